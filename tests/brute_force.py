@@ -108,7 +108,7 @@ def parse_csv(text):
     if text is None:
         return "missing", []
     records, fields, state, has_content = [], [""], "start", False
-    for letter in text.removeprefix("﻿") + "\n":
+    for letter in text.removeprefix("\ufeff") + "\n":
         if state == "quoted":
             state = "closed" if letter == '"' else state
             fields[-1] += "" if letter == '"' else letter

@@ -52,7 +52,7 @@ _BOOLEAN = r"(?i)\A(?:true|false)\z"
 
 def without_byte_order_mark(text: Column) -> Column:
     """Drop a leading U+FEFF."""
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:
@@ -79,8 +79,7 @@ def is_well_formed(text: Column, column_count: Column) -> Column:
 
 def missing_as_null(field: Column) -> Column:
     """Null for an empty field or a missing marker, else the field."""
-    markers = F.expr(f"array({', '.join(map(repr, MISSING_MARKERS))})")
-    return F.when(~F.array_contains(markers, field), field)
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def inferred_type(value: Column, record_count: Column) -> Column:

@@ -4,16 +4,17 @@ Two keys match if both of their scores, rounded down, exceed the threshold. One
 sequence score is blind to swapped words, and the token-set score gives 100 to any subset of words.
 
 Built-in expressions settle most pairs inside the JVM: equal keys match, and an edit-distance bound rules out
-distant ones without loss. Only the pairs in between carry their texts to Python, in Arrow batches.
+distant ones without loss. Only the pairs in between are scored in Python, in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions import scoring
@@ -22,12 +23,18 @@ DEFAULT_THRESHOLD = 90
 DEFAULT_TOKEN_SET_THRESHOLD = 88
 
 Threshold = int | Column
+# The arguments of a batch function. Spark runs a Python function on every row, whatever condition surrounds the
+# call, so the first argument is made null where no answer is wanted.
+Request = tuple[Column, ...]
+
+_SCORES_TYPE = "struct<sequence_score: double, token_set_score: int>"
 
 
 def sequence_score(first: Column, second: Column) -> Column:
     """Ratcliff/Obershelp similarity from 0 to 100. Case, word order and which text comes first all count."""
-    score = _batch_scorer(lambda *texts: pa.array(scoring.sequence_scores(*texts)), "double")
-    return F.when(first == second, 100.0).otherwise(score(first != second, first, second))
+    request = F.when(first != second, first), second
+    score = _in_python(lambda *texts: pa.array(scoring.sequence_scores(*texts)), "double", {"score": request})
+    return F.when(first == second, 100.0).otherwise(score["score"])
 
 
 def token_set_score(first: Column, second: Column) -> Column:
@@ -35,20 +42,26 @@ def token_set_score(first: Column, second: Column) -> Column:
 
     Characters U+0080 to U+00FF are deleted first, and a text without any word scores 0 even against itself.
     """
-    score = _batch_scorer(lambda *texts: pa.array(scoring.token_set_scores(*texts)), "int")
     identical = _identical_with_a_word(first, second)
-    return F.when(identical, 100).otherwise(score(~identical & second.isNotNull(), first, second))
+    request = F.when(~identical & second.isNotNull(), first), second
+    score = _in_python(lambda *texts: pa.array(scoring.token_set_scores(*texts)), "int", {"score": request})
+    return F.when(identical, 100).otherwise(score["score"])
 
 
 def match_scores(first: Column, second: Column, threshold: Threshold = DEFAULT_THRESHOLD) -> Column:
     """A struct of ``sequence_score`` and ``token_set_score`` if the keys match, else null."""
-    score = _batch_scorer(_scores_of_matches, "sequence_score double, token_set_score int")
-    identical = _identical_with_a_word(first, second)
-    perfect = F.struct(F.lit(100.0).alias("sequence_score"), F.lit(100).alias("token_set_score"))
-    undecided = ~identical & could_match(first, second, threshold)
-    return F.when(identical & (F.lit(threshold) < 100), perfect).otherwise(
-        score(undecided, first, second, F.lit(threshold))
-    )
+    settled, request = _triage(first, second, threshold)
+    return F.coalesce(settled, _in_python(_scores_of_matches, _SCORES_TYPE, {"scores": request})["scores"])
+
+
+def with_match_scores(
+    rows: DataFrame, pairs: Mapping[str, tuple[Column, Column]], threshold: Threshold = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Add the ``match_scores`` of several pairs of keys per row. A pair that nearby rows share is scored once."""
+    triaged = {name: _triage(first, second, threshold) for name, (first, second) in pairs.items()}
+    scored = _in_python(_scores_of_matches, _SCORES_TYPE, {name: request for name, (_, request) in triaged.items()})
+    scores = {name: F.coalesce(settled, f"_scored.{name}") for name, (settled, _) in triaged.items()}
+    return rows.withColumn("_scored", scored).withColumns(scores).drop("_scored")
 
 
 def keys_match(first: Column, second: Column, threshold: Threshold = DEFAULT_THRESHOLD) -> Column:
@@ -68,7 +81,7 @@ def could_match(first: Column, second: Column, threshold: Threshold = DEFAULT_TH
     always suffice to turn one text into the other.
     """
     unmatched_percent = 99 - F.greatest(F.least(F.lit(threshold), F.lit(99)), F.lit(-1))
-    edits = F.floor((F.length(first).cast("long") + F.length(second)) * unmatched_percent / 100)
+    edits = (F.length(first).cast("long") + F.length(second)) * unmatched_percent / 100
     return F.call_function("levenshtein", first, second, edits.cast("int")) >= 0
 
 
@@ -76,6 +89,13 @@ def _identical_with_a_word(first: Column, second: Column) -> Column:
     return (first == second) & first.rlike("[0-9A-Za-z_]")
 
 
+def _triage(first: Column, second: Column, threshold: Threshold) -> tuple[Column, Request]:
+    """Return the scores of pairs that plainly match, and the request for those that have to be scored."""
+    identical, threshold = _identical_with_a_word(first, second), F.lit(threshold)
+    settled = F.when(identical & (threshold < 100), F.expr(f"cast(struct(100, 100) AS {_SCORES_TYPE})"))
+    return settled, (F.when(~identical & could_match(first, second, threshold), first), second, threshold)
+
+
 def _scores_of_matches(firsts: list[str], seconds: list[str], thresholds: list[int]) -> pa.Array:
     matches, sequence, token_set = scoring.apply_match_rule(firsts, seconds, thresholds)
     return pa.StructArray.from_arrays(
@@ -83,27 +103,21 @@ def _scores_of_matches(firsts: list[str], seconds: list[str], thresholds: list[i
     )
 
 
-def _batch_scorer(score_batch: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """Wrap a batch function as ``f(wanted, *arguments)``, which is null wherever ``wanted`` isn't true.
-
-    Spark runs a Python function on every row, whatever condition surrounds it, so unwanted rows travel as
-    nulls. Repeated arguments are scored once per batch.
-    """
+def _in_python(score_batch: Callable[..., pa.Array], score_type: str, requests: Mapping[str, Request]) -> Column:
+    """Answer named requests with one struct of scores. Each batch scores its different requests once."""
+    names = list(requests)
 
-    def score(requests: pa.Array) -> pa.Array:
-        fields = [field.to_pylist() for field in requests.drop_null().flatten()]
+    def score(*columns: pa.Array) -> pa.Array:
+        arity, size = len(columns) // len(names), len(columns[0])
+        stacked = [pa.concat_arrays(columns[place::arity]) for place in range(arity)]
+        wanted = stacked[0].is_valid().to_numpy(zero_copy_only=False)
+        arguments = [column.filter(wanted).to_numpy(zero_copy_only=False).tolist() for column in stacked]
         slots: dict[tuple, int] = {}
-        unwanted = requests.is_null().to_numpy(zero_copy_only=False)
-        slot_of_row = np.zeros(len(requests), dtype=np.int64)
-        slot_of_row[~unwanted] = [slots.setdefault(request, len(slots)) for request in zip(*fields)]
-        scores = score_batch(*(zip(*slots) if slots else fields))
-        return scores.take(pa.array(slot_of_row, mask=unwanted))
+        slot_of_row = np.zeros(len(wanted), dtype=np.int64)
+        slot_of_row[wanted] = [slots.setdefault(request, len(slots)) for request in zip(*arguments)]
+        answers = score_batch(*(zip(*slots) if slots else arguments)).take(pa.array(slot_of_row, mask=~wanted))
+        return pa.StructArray.from_arrays([answers.slice(place * size, size) for place in range(len(names))], names)
 
     # The flag stops the optimizer from copying the call into later filters, which would score pairs twice.
-    udf = F.arrow_udf(score, return_type).asNondeterministic()
-
-    def call(wanted: Column, *arguments: Column) -> Column:
-        request = F.struct(*(argument.alias(f"argument_{number}") for number, argument in enumerate(arguments)))
-        return udf(F.when(wanted, request))
-
-    return call
+    udf = F.arrow_udf(score, ", ".join(f"{name} {score_type}" for name in names)).asNondeterministic()
+    return udf(*chain.from_iterable(requests.values()))

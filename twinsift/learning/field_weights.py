@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
 from twinsift.operators.ordering import with_neighbours
+from twinsift.operators.reports import report_table
 
 # Keeps the number of agreement patterns, 3 to the power of the columns, near half a million at most.
 _MAX_COLUMNS = 12
@@ -45,7 +46,8 @@ def learn_field_weights(keyed: DataFrame, id_column: str, columns: Sequence[str]
         share = float((matches.sum() + 1) / (pair_counts.sum() + 2))
 
     fitted = np.column_stack([m, u, np.log2(m / u), np.log2((1 - m) / (1 - u))]).tolist()
-    return keyed.sparkSession.createDataFrame(
+    return report_table(
+        keyed.sparkSession,
         [(name, *values, share) for name, values in zip(columns, fitted)],
         "column_name string, m_probability double, u_probability double, "
         "agree_weight double, disagree_weight double, match_share double",

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ _FEATURES = [
 class PairModel:
     """A trained match model. It can be saved, and loaded by later runs that only score."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, judged: DataFrame) -> PairModel:
@@ -39,13 +39,13 @@ class PairModel:
         training = materialize(examples.union(blanks)).select(
             array_to_vector(features).alias("features"), F.col("verdict").cast("double").alias("label"), "count"
         )
-        regression = LogisticRegression(weightCol="count", regParam=1e-3, standardization=False, maxIter=40, tol=1e-4)
+        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.005, tol=0.01)
         return cls(regression.fit(training))
 
     @classmethod
     def load(cls, folder: str) -> PairModel:
         """Load the model that ``save`` put below ``folder``."""
-        return cls(LogisticRegressionModel.load(f"{folder}/pair_model"))
+        return cls(GeneralizedLinearRegressionModel.load(f"{folder}/pair_model"))
 
     def save(self, folder: str) -> None:
         """Save the model as ``pair_model`` below ``folder``, replacing an earlier one."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.keys import join_texts
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, DEFAULT_TOKEN_SET_THRESHOLD, keys_match, passes
 from twinsift.operators.pairs import with_scores
+from twinsift.operators.reports import report_table
 from twinsift.sizing import spread
 
 
@@ -61,7 +62,7 @@ def learn_thresholds(judged: DataFrame, candidates: range = range(50, 100)) -> D
     train, held_out = pairs
     train_f1, *best = max((f1(train, first, second), first, second) for first in candidates for second in candidates)
     schema = "sequence_threshold int, token_set_threshold int, train_f1 double, held_out_f1 double"
-    return judged.sparkSession.createDataFrame([(*best, train_f1, f1(held_out, *best))], schema)
+    return report_table(judged.sparkSession, [(*best, train_f1, f1(held_out, *best))], schema)
 
 
 def learn_key_columns(judged: DataFrame, columns: Sequence[str], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -85,7 +86,7 @@ def learn_key_columns(judged: DataFrame, columns: Sequence[str], threshold: int
     rated = [(",".join(subset), f1.get((no, False), 0.0), f1.get((no, True), 0.0)) for no, subset in enumerate(subsets)]
     best = min(rated, key=lambda row: (-row[1], row[0]))
     schema = "key_columns string, train_f1 double, held_out_f1 double, chosen boolean"
-    return judged.sparkSession.createDataFrame([(*row, row is best) for row in rated], schema)
+    return report_table(judged.sparkSession, [(*row, row is best) for row in rated], schema)
 
 
 def _scored(judged: DataFrame) -> DataFrame:

@@ -52,17 +52,19 @@ def estimate_key_counts(keyed: DataFrame, by: Sequence[str]) -> DataFrame:
 def frequent_values(records: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """List every non-null value that fills at least ``min_share`` of a column, with its number of ``rows``.
 
-    A Misra-Gries summary of fixed size names the candidates and misses none; a second scan counts just those.
-    Neither scan shuffles the table.
+    A Misra-Gries summary names at most 1 / ``min_share`` candidates per column and misses none. A second scan
+    counts just those, so the table is never shuffled.
     """
-    texts = records.select(*(named(name).cast("string").alias(f"text_{number}") for number, name in enumerate(columns)))
-    candidates = texts.stat.freqItems(texts.columns, min_share).first()
-    entries = [
-        F.when(text.isin(values), F.struct(F.lit(name).alias("column_name"), text.alias("value")))
-        for name, text, values in zip(columns, map(F.col, texts.columns), candidates)
-    ]
-    counts = texts.select(F.inline(F.array_compact(F.array(*entries)))).groupBy("column_name", "value").count()
-    return counts.where(F.col("count") / max(records.count(), 1) >= min_share).withColumnRenamed("count", "rows")
+    texts = records.select(*(named(name).cast("string").alias(f"text_{place}") for place, name in enumerate(columns)))
+    summaries = texts.stat.freqItems(texts.columns, min_share)
+    candidates = summaries.select(F.posexplode(F.array("*"))).select("pos", F.explode("col").alias("value"))
+    counts = (
+        texts.select(F.posexplode(F.array("*")).alias("pos", "value"))
+        .join(F.broadcast(materialize(candidates)), ["pos", "value"])
+        .groupBy(F.get(F.lit(list(columns)), "pos").alias("column_name"), "value")
+        .agg(F.count("*").alias("rows"))
+    )
+    return counts.where(F.col("rows") / max(records.count(), 1) >= min_share)
 
 
 def estimate_score_quantiles(keyed: DataFrame, percent_levels: Sequence[int]) -> DataFrame:

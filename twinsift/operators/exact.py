@@ -7,16 +7,20 @@ much of the table costs no more than any other.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from twinsift.functions.columns import named, row_of
 from twinsift.functions.keys import with_match_key
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
 from twinsift.operators.labels import EXACT_MATCH, label_keyed
+from twinsift.operators.reports import with_zero_rows
 from twinsift.operators.skew import salted_join
 from twinsift.storage import materialize
 
@@ -45,18 +49,21 @@ def count_repeats(records: DataFrame, id_column: str, subsets: Mapping[str, Sequ
 
 def count_repeats_per_column(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column: its different values (null counting as one), the rows that repeat one, and its nulls."""
-
-    def profile(name: str):
-        nulls = F.count("*") - F.count(named(name))
-        distinct = F.count_distinct(named(name)) + (nulls > 0).cast("long")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            distinct.alias("distinct_values"),
-            (F.count("*") - distinct).alias("duplicate_count"),
-            nulls.alias("null_count"),
-        )
-
-    return records.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    names_by_type: dict[DataType, list[str]] = defaultdict(list)
+    for name in columns:
+        names_by_type[records.schema[name].dataType].append(name)
+
+    def value_counts(names: list[str]) -> DataFrame:
+        values = records.unpivot([], [named(name) for name in names], "column_name", "value")
+        return values.groupBy("column_name", "value").count().withColumn("value", F.col("value").isNull())
+
+    counts = reduce(DataFrame.unionByName, map(value_counts, names_by_type.values())).withColumnRenamed("value", "is_null")
+    profiles = counts.groupBy("column_name").agg(
+        F.count("*").alias("distinct_values"),
+        F.sum(F.col("count") - 1).alias("duplicate_count"),
+        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+    )
+    return with_zero_rows(profiles, "column_name", columns)
 
 
 def drop_repeats(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, all_of, name_list, named
 from twinsift.functions.keys import normalized_text, with_match_key
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, Threshold, match_scores
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, Threshold, with_match_scores
 from twinsift.operators.ordering import SortRanges, with_neighbours
 from twinsift.sizing import spread
 from twinsift.storage import materialize
@@ -85,7 +85,6 @@ def compare_neighbours(
 
     Next to ``sort_position`` and ``match_level``, each row gets its two neighbours (``previous_row``,
     ``next_row``) and its scores with them (``previous_scores``, ``next_scores``; null unless they match).
-    A side whose result isn't selected isn't scored.
     """
     ordered = with_neighbours(
         keyed, ["match_key", *name_list(tiebreak)], within=within, carry=require_equal, ranges=ranges
@@ -95,14 +94,14 @@ def compare_neighbours(
         agrees = all_of(neighbour[column].eqNullSafe(named(column)) for column in require_equal)
         return F.when(agrees, neighbour["match_key"])
 
-    # Scoring from both sides is cheaper than shifting one result by a row, which would take a second shuffle.
+    # Each row asks about both neighbours, since shifting one answer by a row would take a second shuffle.
     key = F.col("match_key")
-    scores = {
-        "previous_scores": match_scores(eligible_key(F.col("previous_row")), key, threshold),
-        "next_scores": match_scores(key, eligible_key(F.col("next_row")), threshold),
+    pairs = {
+        "previous_scores": (eligible_key(F.col("previous_row")), key),
+        "next_scores": (key, eligible_key(F.col("next_row"))),
     }
     level = match_level(F.col("previous_scores").isNotNull(), F.col("next_scores").isNotNull())
-    return ordered.withColumns(scores).withColumn("match_level", level)
+    return with_match_scores(ordered, pairs, threshold).withColumn("match_level", level)
 
 
 def match_level(matches_previous: Column, matches_next: Column) -> Column:

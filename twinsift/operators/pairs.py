@@ -12,12 +12,12 @@ from twinsift.functions.similarity import (
     DEFAULT_THRESHOLD,
     DEFAULT_TOKEN_SET_THRESHOLD,
     keys_match,
+    match_scores,
     passes,
     sequence_score,
     token_set_score,
 )
 from twinsift.operators.keys import distinct_keys, stack_keys
-from twinsift.operators.labels import compare_neighbours
 from twinsift.operators.ordering import with_neighbours, with_position
 from twinsift.storage import materialize
 
@@ -38,8 +38,16 @@ def with_scores(rows: DataFrame, first: Column, second: Column) -> DataFrame:
     )
 
 
+def compare_with_next(
+    keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD, *, within: Sequence[str] = ()
+) -> DataFrame:
+    """The forward half of ``compare_neighbours``: add ``sort_position``, ``next_row`` and ``next_scores``."""
+    ordered = with_neighbours(keyed, ["match_key", id_column], within=within).drop("previous_row")
+    return ordered.withColumn("next_scores", match_scores(F.col("match_key"), F.col("next_row.match_key"), threshold))
+
+
 def matching_pairs(compared: DataFrame, id_columns: ColumnNames) -> DataFrame:
-    """From the result of ``compare_neighbours``, list each row that matches the next, with positions and scores."""
+    """From rows that were compared with the next, list the matching pairs with their positions and scores."""
     matched = compared.where(F.col("next_scores").isNotNull())
     return matched.select(*_pair_columns(name_list(id_columns)), "next_scores.*")
 
@@ -76,7 +84,7 @@ def multi_pass_pairs(
 ) -> DataFrame:
     """Unite the matching neighbours under several key orders: one row per pair of ids, one flag per pass."""
     stacked = stack_keys(records, list(passes_by_name.values()), id_column)
-    compared = compare_neighbours(stacked, id_column, threshold, within=["pass_no"])
+    compared = compare_with_next(stacked, id_column, threshold, within=["pass_no"])
     own_id, next_id = named(id_column), F.col("next_row")[id_column]
     return (
         compared.where(F.col("next_scores").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, name_list, named, row_of
-from twinsift.sizing import rows_per_task
+from twinsift.sizing import rows_per_task, shuffle_width
 
 # Bounds the broadcast. A key outside the most frequent thousand holds less than 0.1% of the rows.
 _MAX_HOT_KEYS = 1_000
@@ -40,7 +40,7 @@ def salted_join(
     rows_per_salt = max(rows_per_task(rows.sparkSession) // max(fan_out, 10), 1)
     hot_keys = _hot_keys(rows if keys_from is None else keys_from, on, rows_per_salt)
     if hot_keys is None:
-        return rows.join(table, on, how)
+        return _join(rows, table, on, how, fan_out)
 
     # Hashes depend on the type, so both sides are hashed in the types of ``rows``.
     key_hash = F.xxhash64(*(named(name).try_cast(rows.schema[name].dataType) for name in on))
@@ -52,7 +52,7 @@ def salted_join(
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.hash(row_of(name_list(spread_by))), salts))
     copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     helpers = ("_key_hash", "_salts")
-    return dealt.drop(*helpers).join(copied.drop(*helpers), [*on, "_salt"], how).drop("_salt")
+    return _join(dealt.drop(*helpers), copied.drop(*helpers), [*on, "_salt"], how, fan_out).drop("_salt")
 
 
 def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str, ends: Mapping[str, str]) -> DataFrame:
@@ -67,6 +67,13 @@ def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str, ends: Mappi
     return found
 
 
+def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, fan_out: int) -> DataFrame:
+    if fan_out > 1:
+        # Small inputs can still make a huge result, so Spark mustn't size this join by its inputs.
+        left, right = (side.repartition(shuffle_width(side.sparkSession), *map(named, on)) for side in (left, right))
+    return left.join(right, on, how)
+
+
 def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame | None:
     """Return the hashes of the keys that need several salts, as a fixed table that both join sides agree on."""
     fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)

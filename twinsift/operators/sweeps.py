@@ -8,6 +8,7 @@ left, so the result equals that of one sequential sweep.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import count
 
@@ -20,7 +21,7 @@ from twinsift.functions.columns import named
 from twinsift.functions.scoring import apply_match_rule
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, keys_match
 from twinsift.operators.keys import distinct_keys
-from twinsift.operators.ordering import with_neighbours
+from twinsift.operators.ordering import MAX_RANGES, with_neighbours
 from twinsift.operators.skew import salted_join
 from twinsift.sizing import piece_size
 from twinsift.storage import materialize
@@ -69,13 +70,17 @@ def _distances_to_anchor(
     keys: list[str], matches_previous: np.ndarray, received: Handover, threshold: int
 ) -> tuple[np.ndarray, Handover]:
     """Outcome: how many keys back the anchor is. Handover: that distance for the last key, and its anchor."""
+    # Most keys that don't directly follow their anchor are two places from it; score those in one batch.
+    thirds = np.flatnonzero(matches_previous[1:-1]) + 2
+    likely = [keys[place - 2] for place in thirds], [keys[place] for place in thirds]
+    known = dict(zip(zip(*likely), apply_match_rule(*likely, threshold)[0]))
+
     distance, anchor = received[0] if received else (0, None)
     outcome = np.zeros(len(keys), dtype=np.int64)
     for place, key in enumerate(keys):
-        if anchor is None:
-            joins = False
-        else:
-            joins = matches_previous[place] if distance == 0 else apply_match_rule([anchor], [key], threshold)[0][0]
+        joins = anchor is not None and (known.get((anchor, key)) if distance else matches_previous[place])
+        if joins is None:
+            joins = apply_match_rule([anchor], [key], threshold)[0][0]
         distance, anchor = (distance + 1, anchor) if joins else (0, key)
         outcome[place] = distance
     return outcome, [(distance, anchor)]
@@ -109,23 +114,25 @@ def _removal_times(
 def _sweep_keys(keyed: DataFrame, id_column: str, sweep: Sweep, threshold: int) -> DataFrame:
     """Return the different keys with ``rank``, ``lowest_id``, ``key_rows``, ``matches_itself`` and ``outcome``."""
     keys = distinct_keys(keyed, id_column)
-    block_size = piece_size(keys.sparkSession, keys.count())
+    key_count = keys.count()
+    block_size = piece_size(keys.sparkSession, key_count)
+    partitions = min(max(math.ceil(key_count / block_size), 1), MAX_RANGES)
     key = F.col("match_key")
     ranked = with_neighbours(keys, ["match_key"]).select(
         *keys.columns,
         F.col("sort_position").alias("rank"),
-        F.expr(f"sort_position div {block_size}").alias("block"),
+        F.expr(f"int(sort_position div {block_size})").alias("block"),
         keys_match(key, key, threshold).alias("matches_itself"),
         keys_match(F.col("previous_row.match_key"), key, threshold).alias("matches_previous"),
     )
-    swept = _sweep_blocks(ranked.withColumn("received", F.lit(None).cast(_HANDOVER_TYPE)), sweep, threshold)
+    swept = _sweep_blocks(ranked.withColumn("received", F.array().cast(_HANDOVER_TYPE)), partitions, sweep, threshold)
     while not (stale := _stale_blocks(swept, threshold)).isEmpty():
         again = swept.select(*ranked.columns).join(stale, "block")
-        swept = swept.join(stale, "block", "left_anti").unionByName(_sweep_blocks(again, sweep, threshold))
+        swept = swept.join(stale, "block", "left_anti").unionByName(_sweep_blocks(again, partitions, sweep, threshold))
     return swept
 
 
-def _sweep_blocks(keys: DataFrame, sweep: Sweep, threshold: int) -> DataFrame:
+def _sweep_blocks(keys: DataFrame, partitions: int, sweep: Sweep, threshold: int) -> DataFrame:
     """Sweep each block. Its first row records the handover it ``received`` and the one it has ``sent``."""
 
     def sweep_block(block: pa.Table) -> pa.Table:
@@ -139,7 +146,7 @@ def _sweep_blocks(keys: DataFrame, sweep: Sweep, threshold: int) -> DataFrame:
 
     added = {"outcome": "bigint", "received": _HANDOVER_TYPE, "sent": _HANDOVER_TYPE}
     schema = keys.drop("received").withColumns({name: F.lit(None).cast(ddl) for name, ddl in added.items()}).schema
-    return materialize(keys.groupBy("block").applyInArrow(sweep_block, schema))
+    return materialize(keys.repartitionById(partitions, "block").groupBy("block").applyInArrow(sweep_block, schema))
 
 
 def _stale_blocks(swept: DataFrame, threshold: int) -> DataFrame:

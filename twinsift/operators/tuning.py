@@ -11,6 +11,7 @@ from twinsift.functions.columns import named
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
 from twinsift.operators.keys import stack_keys
 from twinsift.operators.labels import DUPLICATE, FIRST, UNIQUE, compare_neighbours, label_counts, match_level, opens_key
+from twinsift.operators.reports import with_zero_rows
 
 
 def sweep_thresholds(keyed: DataFrame, id_column: str, thresholds: Sequence[int]) -> DataFrame:
@@ -34,7 +35,7 @@ def sweep_thresholds(keyed: DataFrame, id_column: str, thresholds: Sequence[int]
         .groupBy("threshold")
         .agg(*(F.sum(F.when(level == label, F.col("count"))).alias(name) for name, label in totals.items()))
     )
-    return _with_zeros(counts, "threshold", thresholds)
+    return with_zero_rows(counts, "threshold", thresholds)
 
 
 def compare_key_choices(
@@ -60,10 +61,4 @@ def compare_key_choices(
             F.count_if(~matched & F.col("matched_at_first")).alias("no_longer_matched"),
         )
     )
-    return _with_zeros(counts.drop("total_rows"), "column_selection", list(choices))
-
-
-def _with_zeros(counts: DataFrame, column: str, values: Sequence) -> DataFrame:
-    """Make sure that every value has its row, also when the input was empty."""
-    wanted = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
-    return wanted.join(counts, column, "left").fillna(0)
+    return with_zero_rows(counts.drop("total_rows"), "column_selection", list(choices))

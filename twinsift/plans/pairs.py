@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.jobs.matching import find_runs, list_token_set_pairs
 from twinsift.operators import pairs, similar
-from twinsift.operators.labels import compare_neighbours
 from twinsift.plans.register import KEY_COLUMNS, KEY_ORDERS, keyed_people, people
 
 _AS_ROW_AND_NEXT = {
@@ -19,7 +18,7 @@ _AS_ROW_AND_NEXT = {
 
 def match_pair_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every matching pair of neighbours with positions and scores, as the audit trail of a run."""
-    return pairs.matching_pairs(compare_neighbours(keyed_people(spark, data_dir), "rec_id"), "rec_id")
+    return pairs.matching_pairs(pairs.compare_with_next(keyed_people(spark, data_dir), "rec_id"), "rec_id")
 
 
 def anchored_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:

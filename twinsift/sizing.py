@@ -19,9 +19,18 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def piece_size(spark: SparkSession, total_rows: int) -> int:
-    """Return the rows per piece that keep all cores busy on ``total_rows`` without overloading any task."""
-    even_share = math.ceil(total_rows / spark.sparkContext.defaultParallelism)
-    return min(max(even_share, _SMALLEST_USEFUL_TASK), rows_per_task(spark))
+    """Return the rows per piece that divide ``total_rows`` into full waves of tasks, none of them overloaded."""
+    cores, most_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
+    waves = max(math.ceil(total_rows / (cores * most_rows)), 1)
+    return min(max(math.ceil(total_rows / (cores * waves)), _SMALLEST_USEFUL_TASK), most_rows)
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """Return the partitions for a shuffle whose work is out of proportion to its bytes.
+
+    Naming the number keeps adaptive execution, which goes by bytes, from merging them.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def spread(stored: DataFrame) -> DataFrame:

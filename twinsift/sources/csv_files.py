@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructType
 
@@ -72,7 +72,7 @@ def read_csv(
     if order_column:
         place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
         raw = raw.withColumn(order_column, place)
-    texts = _regular_records(materialize(raw), fields, path, crlf)
+    texts = _regular_records(raw, fields, path, crlf)
 
     types = _infer_types(texts, fields) if schema is None else [field.dataType for field in schema]
     columns = [F.col(field).cast(data_type).alias(name) for field, data_type, name in zip(fields, types, names)]
@@ -97,7 +97,7 @@ def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No such input: {path}") from error
         raise
-    first = lines.select(F.col("value").endswith("\r")).first()
+    first = lines.select(F.col("value").rlike(r"\A[^\r]*+\r\z")).first()
     if first is None:
         raise EmptyInputError(f"{path} is empty.")
     return first[0]
@@ -113,15 +113,17 @@ def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
 def _regular_records(raw: DataFrame, fields: list[str], path: str, crlf: bool) -> DataFrame:
     """Spark flags every record that doesn't fit the header. Drop the blank ones, keep the short ones, else fail."""
     irregular = F.col("_irregular")
-    broken = raw.where(~is_well_formed(irregular, F.lit(len(fields)))).count()
-    if broken:
-        raise MalformedInputError(f"{path} has {broken} record(s) with too many fields or an open quote.")
 
-    def value(field: str):
-        ends_line = F.lit(crlf) & (irregular.isNotNull() | F.lit(field == fields[-1]))
-        return missing_as_null(F.when(ends_line, F.regexp_replace(field, r"\r\z", "")).otherwise(F.col(field)))
+    def value(field: str) -> Column:
+        if not crlf:
+            return missing_as_null(F.col(field))
+        may_end_line = irregular.isNotNull() | F.lit(field == fields[-1])
+        return missing_as_null(F.when(may_end_line, F.regexp_replace(field, r"\r\z", "")).otherwise(F.col(field)))
 
-    return raw.where(irregular.isNull() | irregular.rlike(r"\S")).withColumns({field: value(field) for field in fields})
+    stored = materialize(raw.withColumns({field: value(field) for field in fields}))
+    if broken := stored.where(~is_well_formed(irregular, F.lit(len(fields)))).count():
+        raise MalformedInputError(f"{path} has {broken} record(s) with too many fields or an open quote.")
+    return stored.where(irregular.isNull() | irregular.rlike(r"\S"))
 
 
 def _infer_types(texts: DataFrame, fields: list[str]) -> list[str]:

@@ -61,9 +61,10 @@ def unreadable_files(uploads: DataFrame) -> DataFrame:
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:
-    """One row per record: ``file_id``, ``header``, ``record_no`` from 0, and ``fields`` with null for missing.
+    """One row per record: ``file_id``, ``header``, ``record_no`` from 0, and ``fields``.
 
-    The records of a large file are dealt out to all tasks before their fields are parsed.
+    Missing and absent fields are null. The records of a large file are dealt out to all tasks before their
+    fields are parsed.
     """
 
     def raw_records(files: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
 
     is_large = F.col("record_count") > rows_per_task(uploads.sparkSession) // 50
     dealt = raw_records(uploads.where(is_large)).repartition("file_id", "record_no")
-    fields = F.transform(split_fields(F.col("record")), missing_as_null)
+    fields = F.zip_with("header", split_fields(F.col("record")), lambda _, field: missing_as_null(field))
     records = raw_records(uploads.where(~is_large)).unionByName(dealt)
     return records.select("file_id", "header", F.col("record_no").cast("long"), fields.alias("fields"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import row_of
 from twinsift.functions.keys import with_match_key
 from twinsift.operators.bursts import SERIES, find_bursts
+from twinsift.operators.skew import salted_join
 from twinsift.storage import materialize
 from twinsift.streaming.base import BatchwiseJob
 from twinsift.streaming.feed import first_deliveries
@@ -41,9 +42,10 @@ class DoubleEntries(BatchwiseJob):
         self.entries.write(batch, batch_id)
         history = batch
         if earlier_batches := self.entries.batches(before=batch_id):
-            touched = batch.select(row_of(SERIES).alias("_touched")).distinct()
-            earlier = self.entries.read_batches(earlier_batches).drop("batch")
-            history = materialize(earlier.join(touched, row_of(SERIES) == F.col("_touched"), "left_semi").unionByName(batch))
+            earlier = self.entries.read_batches(earlier_batches).withColumn("series", row_of(SERIES))
+            touched = batch.select(row_of(SERIES).alias("series")).distinct()
+            related = salted_join(earlier, touched, "series", spread_by="message_id").select(batch.columns)
+            history = materialize(related.unionByName(batch))
         self.bursts.write(find_bursts(history, self.gap), batch_id)
 
     def result(self) -> DataFrame:
