@@ -58,7 +58,8 @@ def label(rows, key=key_of, order=lambda row: row["rec_id"], threshold=90, guard
     """Copies of the rows in sort order, with key, position and level."""
     ordered = sorted(({**row, "key": key(row)} for row in rows), key=lambda row: (row["key"], order(row)))
     links = [guard(one, other) and match(one["key"], other["key"], threshold) for one, other in pairwise(ordered)]
-    return [{**row, "position": place, "level": level} for place, (row, level) in enumerate(zip(ordered, levels(links)))]
+    level_at = levels(links)
+    return [{**row, "position": place, "level": level_at[place]} for place, row in enumerate(ordered)]
 
 
 def level_counts(labelled):

@@ -9,7 +9,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import combinations, count, pairwise
+from itertools import combinations, count, pairwise, product
 
 import pyarrow.parquet as pq
 
@@ -43,7 +43,8 @@ class Upload:
         status, records = plain.parse_csv(text)
         header, *records = records or [[]]
         padded = (record + [""] * (len(header) - len(record)) for record in records)
-        return cls(status, header, [[None if field in plain.MARKERS else field for field in record] for record in padded])
+        values = [[None if field in plain.MARKERS else field for field in record] for record in padded]
+        return cls(status, header, values)
 
     @cached_property
     def names(self):
@@ -131,6 +132,9 @@ class Expected:
             margins[pair] += {True: 1, False: -1, None: 0}[vote["same_person"]]
         return {pair: margin > 0 for pair, margin in margins.items() if margin and len(pair) == 2}
 
+    def keys_of(self, pair):
+        return [self.by_id[end]["key"] for end in pair]
+
     def verdict_split(self, held_out):
         return {pair: verdict for pair, verdict in self.verdicts.items() if (pair[0] % 5 == 0) == held_out}
 
@@ -175,7 +179,8 @@ class Expected:
         def key(row):
             text = unicodedata.normalize("NFKD", " ".join(row[name] or "" for name in KEY_COLUMNS))
             text = "".join(letter for letter in text if unicodedata.category(letter)[0] != "M").casefold()
-            return " ".join("".join(letter if unicodedata.category(letter)[0] in "LN" else " " for letter in text).split())
+            text = "".join(letter if unicodedata.category(letter)[0] in "LN" else " " for letter in text)
+            return " ".join(text.split())
 
         return pick(label(self.people, key), "rec_id", "key", "level")
 
@@ -222,14 +227,13 @@ class Expected:
         for selection in ("1,2,3", "2,1,3", "3,2,1", "1,2,3,4", "2,3"):
             rows = self.label_by(tuple(PEOPLE[int(number)] for number in selection.split(",")))
             before, now = matched(self.labelled), matched(rows)
-            yield selection, len({row["key"] for row in rows}), *level_counts(rows), len(now - before), len(before - now)
+            keys = {row["key"] for row in rows}
+            yield selection, len(keys), *level_counts(rows), len(now - before), len(before - now)
 
     def match_pair_log(self):
-        return [
-            (*(row[name] for name in ("rec_id", "key", "position") for row in (one, two)), *scores(one["key"], two["key"]))
-            for one, two in pairwise(self.labelled)
-            if two["level"] == DUPLICATE
-        ]
+        for place, ((one, first), (two, second)) in enumerate(pairwise(pick(self.labelled, "rec_id", "key"))):
+            if match(first, second):
+                yield one, two, first, second, place, place + 1, *scores(first, second)
 
     def anchored_runs_job(self):
         ends = plain.run_ends([row["key"] for row in self.labelled])
@@ -281,8 +285,9 @@ class Expected:
         ]
 
     def matching_set_members(self):
-        groups = plain.chains(self.labelled)
-        return [(row["rec_id"], rows[0]["rec_id"], place, len(rows)) for rows in groups for place, row in enumerate(rows)]
+        for rows in plain.chains(self.labelled):
+            for place, row in enumerate(rows):
+                yield row["rec_id"], rows[0]["rec_id"], place, len(rows)
 
     def golden_records(self):
         for rows in plain.chains(self.labelled):
@@ -327,11 +332,13 @@ class Expected:
 
     def source_overlap(self):
         sources = (sorted({row["source_id"] for row in rows} - {None}) for rows in self.sets)
-        return [(*pair, sets) for pair, sets in Counter(pair for ids in sources for pair in combinations(ids, 2)).items()]
+        shared = Counter(pair for ids in sources for pair in combinations(ids, 2))
+        return [(*pair, sets) for pair, sets in shared.items()]
 
     def part_catalog_dedupe(self):
         lines = grouped(self.table("lineitem"), lambda line: line["l_partkey"])
-        parts = label(self.table("part"), lambda row: key_of(row, ("p_name", "p_brand", "p_type")), lambda row: row["p_partkey"])
+        columns = ("p_name", "p_brand", "p_type")
+        parts = label(self.table("part"), lambda row: key_of(row, columns), lambda row: row["p_partkey"])
         for rows in plain.chains(parts):
             quantities = [line["l_quantity"] or 0.0 for row in rows for line in lines[row["p_partkey"]]]
             yield rows[0]["p_partkey"], rows[0]["key"], len(rows), len(quantities), math.fsum(quantities)
@@ -400,8 +407,9 @@ class Expected:
     def label_changes_after_merge(self):
         before = dict(pick(self.labelled, "rec_id", "level"))
         mentioned = {row["rec_id"] for row in self.table("people_feed")}
-        after = pick(self.merged, "rec_id", "level")
-        return [(rec_id, before.get(rec_id), now, rec_id in mentioned) for rec_id, now in after if before.get(rec_id) != now]
+        for rec_id, level in pick(self.merged, "rec_id", "level"):
+            if before.get(rec_id) != level:
+                yield rec_id, before.get(rec_id), level, rec_id in mentioned
 
     def entity_clusters(self):
         found = plain.clusters(self.by_id, [pair[:2] for pair in self.multi_pass_pairs()])
@@ -431,7 +439,7 @@ class Expected:
             "equal_keys": str.__eq__,
         }
         for name, rule in rules.items():
-            seen = Counter((rule(*(self.by_id[end]["key"] for end in pair)), same) for pair, same in self.verdicts.items())
+            seen = Counter((rule(*self.keys_of(pair)), same) for pair, same in self.verdicts.items())
             hits, alarms, misses = seen[True, True], seen[True, False], seen[False, True]
             rates = (hits / (hits + errors) if hits + errors else None for errors in (alarms, misses))
             yield name, hits, alarms, misses, seen[False, False], *rates
@@ -439,7 +447,7 @@ class Expected:
     def learned_thresholds(self):
         def rating(held_out):
             cells = Counter(
-                (*map(int, scores(*(self.by_id[end]["key"] for end in pair))), same)
+                (*map(int, scores(*self.keys_of(pair))), same)
                 for pair, same in self.verdict_split(held_out).items()
             )
 
@@ -452,7 +460,7 @@ class Expected:
             return f1
 
         train = rating(held_out=False)
-        train_f1, *best = max((train(first, second), first, second) for first in range(50, 100) for second in range(50, 100))
+        train_f1, best = max((train(*thresholds), thresholds) for thresholds in product(range(50, 100), repeat=2))
         return [(*best, train_f1, rating(held_out=True)(*best))]
 
     def learned_key_columns(self):

@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.brute_force import key_of
 from tests.expected import TEXTS
 
 ID, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
@@ -25,7 +26,7 @@ SCHEMAS = {
         "balance": pa.float64(),
         "consent": pa.bool_(),
     },
-    "csv_files": {"file_id": ID, "file_name": TEXT, "content": TEXT},
+    "csv_files": {"file_id": ID, "content": TEXT},
     "match_requests": {"request_id": ID, "file_id": ID, "column_selection": TEXT, "threshold": pa.int32()},
     "reviewed_pairs": {"left_rec_id": ID, "right_rec_id": ID, "same_person": pa.bool_()},
     "source_systems": {"source_id": ID, "source_name": TEXT},
@@ -89,7 +90,7 @@ def odd_tables(seed=7):
     people = [{"rec_id": rec_id, **record} for rec_id, record in zip(ids, records)]
     contents = ODD_FILES + [_csv_text(draw.choices(records, k=size)) for size in (1, 12, 30, 520)]
     balances = [None, float("nan"), float("inf"), -0.0, 2e23, 1e16, 1e-5, 0.0001, 7.0, 123456789.123]
-    by_name = sorted(people, key=lambda row: (str(row["given_name"]), str(row["surname"]), row["rec_id"]))
+    by_name = [row["rec_id"] for row in sorted(people, key=lambda row: (key_of(row), row["rec_id"]))]
     return {
         "people": people,
         "people_feed": _feed(draw, people, identities),
@@ -104,7 +105,7 @@ def odd_tables(seed=7):
             }
             for number in range(90)
         ],
-        "csv_files": [{"file_id": number, "file_name": "list.csv", "content": text} for number, text in enumerate(contents)],
+        "csv_files": [{"file_id": number, "content": text} for number, text in enumerate(contents)],
         "match_requests": [
             {
                 "request_id": number,
@@ -116,8 +117,8 @@ def odd_tables(seed=7):
         ],
         "reviewed_pairs": [
             {
-                "left_rec_id": by_name[place]["rec_id"],
-                "right_rec_id": draw.choice([by_name[place - step]["rec_id"] for step in (0, 1, 1, 1, 2)] + [2**40, 9_999]),
+                "left_rec_id": by_name[place],
+                "right_rec_id": draw.choice([*(by_name[place - step] for step in (0, 1, 1, 1, 2)), 2**40, 9_999]),
                 "same_person": draw.choice([True, True, False, False, None]),
             }
             for place in draw.choices(range(len(people)), k=220)
@@ -149,7 +150,8 @@ def _identities(draw):
     identities = []
     for _ in range(30):
         given = draw.choice(["Jonathan", "Maria", "Bartholomew", "Wilhelmina", "Al"])
-        copy = (given, draw.choice(["Smithers", "Gonzalez", "O'Brien"]), f"19{draw.randrange(70, 73)}-02-1{draw.randrange(3)}")
+        surname = draw.choice(["Smithers", "Gonzalez", "O'Brien"])
+        copy = (given, surname, f"19{draw.randrange(70, 73)}-02-1{draw.randrange(3)}")
         for _ in range(draw.choice([1, 1, 2, 4, 9])):
             identities.append(copy)
             copy = _mistyped(draw, copy, draw.randrange(3))
@@ -168,6 +170,7 @@ def _mistyped(draw, identity, slips):
 
 def _record(draw, identity):
     home = draw.randrange(60)
+    entered_at = START + timedelta(minutes=5 * draw.randrange(30), microseconds=draw.randrange(2))
     return {
         **dict(zip(TEXTS, identity)),
         "sex": draw.choice(["F", "M", "u", None]),
@@ -177,7 +180,7 @@ def _record(draw, identity):
         "email": draw.choice([None, None, "", f"{home}@mail.example"]),
         "notes": draw.choice([None] * 8 + [" spaced ", REMARK]),
         "source_id": draw.choice([None, 1, 1, 1, 2, 3, 4]),
-        "entered_at": draw.choice([None, START + timedelta(minutes=5 * draw.randrange(30), microseconds=draw.randrange(2))]),
+        "entered_at": draw.choice([None, entered_at]),
     }
 
 

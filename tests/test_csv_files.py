@@ -32,7 +32,7 @@ def test_an_empty_file_is_another_error(read, text):
         read(text)
 
 
-@pytest.mark.parametrize("text", ["a,b\n1,2\n1,2,3\n", "a,b\n1,2,\n", 'a,b\n"open,2\n'])
+@pytest.mark.parametrize("text", ["a,b\n1,2\n1,2,3\n", "a,b\n1,2,\n", 'a,b\n"open,2\n', 'a,b\n"x\ny","open\n3,4\n'])
 def test_a_long_or_unclosed_record_is_an_error(read, text):
     with pytest.raises(MalformedInputError):
         read(text)
@@ -43,15 +43,27 @@ def test_header_names_are_made_unique(read):
     assert records.columns == ["a", "a.1", "Unnamed: 2", "A.2", "b.c"] and records.count() == 0
 
 
-@pytest.mark.parametrize(("line_end", "multi_line"), [("\n", True), ("\r\n", True), ("\r", True), ("\r\n", False)])
-def test_blank_lines_short_records_and_markers(read, line_end, multi_line):
-    records = read(line_end.join(["a,b,c", "1,NA, x ", "", " \t", "2,y", '3,"null",None', ""]), multi_line=multi_line)
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_blank_lines_short_records_and_markers(read, line_end):
+    records = read(line_end.join(["a,b,c", "1,NA, x ", "", " \t", "2,y", '3,"null",None', ""]))
     assert records.columns == ["a", "b", "c"]
     assert rows_of(records) == [(1, None, " x "), (2, "y", None), (3, None, "None")]
 
 
 def test_line_breaks_inside_quotes_stay_as_they_are(read):
-    assert rows_of(read('a,b\r\n"x\r\ny","p\nq"\r\n')) == [("x\r\ny", "p\nq")]
+    records = read('\ufeffa,b\r\n"x\r\ny","p\nq"\r\n\r\nshort\r\n5" nail,"\r\n"\r\n1,2\r\n')
+    assert records.columns == ["a", "b"]
+    assert rows_of(records) == [("x\r\ny", "p\nq"), ("short", None), ('5" nail', "\r\n"), ("1", "2")]
+
+
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, read):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        records = read("number,text\n" + "".join(f'{number},"a,b"\n' for number in range(1_000)), order_column="place")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(records.inputFiles()) > 3
+    assert [row.number for row in records.orderBy("place").collect()] == list(range(1_000))
 
 
 def test_a_schema_keeps_leading_zeros(read):
@@ -76,5 +88,5 @@ def test_uploads_of_random_text_parse_like_a_character_by_character_reader(spark
         (file_id, upload.status, upload.header or None) for file_id, upload in enumerate(parsed)
     ]
     assert sorted(rows_of(upload_records(uploads).drop("header"))) == [
-        (file_id, number, record) for file_id, upload in enumerate(parsed) for number, record in enumerate(upload.records)
+        (file_id, *numbered) for file_id, upload in enumerate(parsed) for numbered in enumerate(upload.records)
     ]

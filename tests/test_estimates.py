@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.brute_force import key_of, level_counts, match, scores
+from tests.brute_force import DUPLICATE, KEY_COLUMNS, key_of, level_counts, match, scores
 from tests.comparing import rows_of
 from tests.expected import Expected, grouped
 from twinsift.operators.estimates import estimate_duplicate_share
@@ -26,7 +26,8 @@ def data_dir(request, odd_dir, data_root, rows_per_task):
 
 def all_matches(keys, others):
     """Every matching pair of a key and another. Pairs that share too few characters to score 91 aren't scored."""
-    bags = [[(letter, nth) for letter, times in Counter(key).items() for nth in range(times)] for key in [*keys, *others]]
+    tallies = map(Counter, [*keys, *others])
+    bags = [[(letter, nth) for letter, times in tally.items() for nth in range(times)] for tally in tallies]
     columns = {item: place for place, item in enumerate({item for bag in bags for item in bag})}
     holds = np.zeros((len(bags), len(columns)), dtype=np.float32)
     for row, bag in enumerate(bags):
@@ -39,12 +40,20 @@ def all_matches(keys, others):
                 yield keys[start + one], others[other]
 
 
-def test_all_matching_pairs_are_true_and_few_are_missing(spark, data_dir):
-    keys = Expected(data_dir).keys
-    true_pairs = {(first, second, *scores(first, second)) for first, second in all_matches(keys, keys) if first < second}
-    found = rows_of(pairs.approx_all_matching_pairs(spark, data_dir))
+def assert_true_and_nearly_complete(result, keys):
+    true_pairs = {(*pair, *scores(*pair)) for pair in all_matches(keys, keys) if pair[0] < pair[1]}
+    found = rows_of(result)
     assert len(found) == len(set(found)) and set(found) <= true_pairs
-    assert len(found) >= 0.9 * len(true_pairs)
+    assert len(found) >= 0.9 * len(true_pairs) > 0
+
+
+def test_all_matching_pairs(spark, data_dir):
+    assert_true_and_nearly_complete(pairs.approx_all_matching_pairs(spark, data_dir), Expected(data_dir).keys)
+
+
+def test_residual_duplicates_are_the_matches_among_the_survivors(spark, odd_dir):
+    survivors = sorted({row["key"] for row in Expected(odd_dir).labelled if row["level"] != DUPLICATE})
+    assert_true_and_nearly_complete(pairs.residual_duplicates(spark, odd_dir), survivors)
 
 
 def test_best_match_finds_equal_keys_and_nearly_all_best_ones(spark, data_dir):
@@ -94,7 +103,7 @@ def test_key_counts_per_source(spark, data_dir):
 
 def test_frequent_values_are_complete_and_exactly_counted(spark, data_dir):
     rows = [{**row, "match_key": key_of(row)} for row in Expected(data_dir).people]
-    counts = Counter((name, row[name]) for row in rows for name in ("given_name", "surname", "date_of_birth", "match_key"))
+    counts = Counter((name, row[name]) for row in rows for name in (*KEY_COLUMNS, "match_key"))
     frequent = [(*value, times) for value, times in counts.items() if value[1] is not None and times * 500 >= len(rows)]
     assert sorted(rows_of(estimates.approx_frequent_keys(spark, data_dir))) == sorted(frequent)
 

@@ -62,7 +62,8 @@ def test_dedupe_writes_sorted_outputs_and_a_rerun_replaces_them(spark, persons,
     assert ids(out / "matching_sets") == [7, 8, 1, 2, 3, 5, 4, 11, 12, 9, 10]
     assert ids(out / "duplicates") == [8, 2, 3, 4, 12, 10]
     assert ids(out / "clean") == [6, 13, 7, 1, 5, 11, 9]
-    assert written(out / "matching_sets")[0] == dict(zip([*HEADER, "match_level"], ["7", "adam", "lee", "", "M", FIRST]))
+    assert list(written(out / "matching_sets")[0].values()) == ["7", "adam", "lee", "", "M", FIRST]
+    assert list(written(out / "duplicates")[0]) == [*HEADER, "match_level"]
     assert list(written(out / "clean")[0]) == HEADER
     assert [int(pair["first_position"]) for pair in written(out / "match_log")] == [2, 4, 5, 7, 9, 11]
     for message in ("Read 13 records", "Ignoring '17'", "5 firsts + 6 duplicates + 2 uniques = 13", "Wrote 7 records"):
@@ -136,7 +137,8 @@ def test_screening_quarantines_whole_rows(spark, odd_dir, tmp_path):
 
 def test_requests_are_reported_one_by_one(spark, odd_dir, tmp_path, caplog):
     labelled = rows_of(uploads.requested_dedupe_runs(spark, odd_dir, str(tmp_path)))
-    for name, levels in {"matching_sets": (FIRST, DUPLICATE), "duplicates": (DUPLICATE,), "clean": (FIRST, UNIQUE)}.items():
+    outputs = {"matching_sets": (FIRST, DUPLICATE), "duplicates": (DUPLICATE,), "clean": (FIRST, UNIQUE)}
+    for name, levels in outputs.items():
         output = read_table(spark, str(tmp_path), name).select("request_id", "record_no")
         assert_same_rows(output, [row[:2] for row in labelled if row[3] in levels])
 
@@ -159,8 +161,10 @@ def test_merge_and_purge_accounts_for_every_file(spark, odd_dir, tmp_path):
     def output(name):
         return read_table(spark, str(tmp_path), name)
 
-    assert_same_rows(output("clean").select("file_id", "record_no"), [row[:2] for row in labelled if row[3] != DUPLICATE])
-    assert_same_rows(output("unreadable_files"), [(file_id, file.status) for file_id, file in files if file.status != "ok"])
+    kept = [row[:2] for row in labelled if row[3] != DUPLICATE]
+    unreadable = [(file_id, file.status) for file_id, file in files if file.status != "ok"]
+    assert_same_rows(output("clean").select("file_id", "record_no"), kept)
+    assert_same_rows(output("unreadable_files"), unreadable)
     assert_same_rows(
         output("file_report").drop("record_count"),
         [(file_id, counts[file_id, False], counts[file_id, True]) for file_id, file in files if file.status == "ok"],

@@ -43,7 +43,8 @@ def test_a_single_job_reads_selections_like_a_table_of_requests(selection):
 
 def test_keys_of_inferred_csv_columns(spark, tmp_path):
     path = tmp_path / "typed.csv"
-    path.write_text("a,b,c,d,e,f\n1,2.5,x,True,01,\n2,,NA,False,02,7\n3,1e16,null,True,03,8\n4,0.00001, None ,True,04,9\n")
+    lines = ["1,2.5,x,True,01,", "2,,NA,False,02,7", "3,1e16,null,True,03,8", "4,0.00001, None ,True,04,9"]
+    path.write_text("\n".join(["a,b,c,d,e,f", *lines]))
     expected = {
         "a": ("1", "2", "3", "4"),
         "ab": ("1.0 2.5", "2.0 nan", "3.0 1e+16", "4.0 1e-05"),

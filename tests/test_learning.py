@@ -36,7 +36,7 @@ def test_classifier_errs_far_less_than_the_rule_and_can_be_loaded(spark, data_di
     assert len(found) == len(held_out) and {row[:2]: row[2] for row in found} == held_out
     assert all(0 <= chance <= 1 and predicted == (chance >= 0.5) for *_, chance, predicted in found)
 
-    rule_errors = sum(match(*(expected.by_id[end]["key"] for end in pair)) != same for pair, same in held_out.items())
+    rule_errors = sum(match(*expected.keys_of(pair)) != same for pair, same in held_out.items())
     assert sum(verdict != predicted for _, _, verdict, _, predicted in found) <= rule_errors * 2 / 3
 
     probability = PairModel.load(str(tmp_path)).match_probability()

@@ -66,7 +66,8 @@ def test_components_of_a_long_path_a_big_star_and_scattered_edges(spark, rows_pe
     edges = [*pairwise(range(600)), *((1_000, leaf) for leaf in range(700, 1_400))]
     edges += [(draw.randrange(2_000, 2_600), draw.randrange(2_000, 2_600)) for _ in range(300)]
     found = rows_of(connected_components(spark.createDataFrame(edges, "one bigint, other bigint")))
-    named_by_lowest = {node: min(members)[0] for members in grouped(found, lambda row: row[1]).values() for node, _ in members}
+    components = grouped(found, lambda row: row[1]).values()
+    named_by_lowest = {node: min(members)[0] for members in components for node, _ in members}
     expected = {node: lowest for node, (lowest, size) in plain.clusters(range(2_600), edges).items() if size > 1}
     assert len(found) == len(expected) and named_by_lowest == expected
 

@@ -50,7 +50,8 @@ def test_known_scores(spark):
     ]
     first, second = F.col(FIRST), F.col(SECOND)
     pairs = spark.createDataFrame([row[:2] for row in known], [FIRST, SECOND])
-    assert rows_of(pairs.select("*", F.round(sequence_score(first, second), 4), token_set_score(first, second))) == known
+    scored = pairs.select("*", F.round(sequence_score(first, second), 4), token_set_score(first, second))
+    assert rows_of(scored) == known
 
 
 @settings(max_examples=60, deadline=None, database=None)

@@ -6,13 +6,11 @@ from pyspark import cloudpickle
 
 from twinsift.functions.keys import with_match_key
 from twinsift.functions.similarity import keys_match, sequence_score, token_set_score
-from twinsift.jobs.inputs import CsvInput
 from twinsift.jobs.matching import dedupe, find_runs, list_token_set_pairs
 from twinsift.operators.labels import clean_records, duplicates, label_records, matching_sets, summarize_labels
 from twinsift.sources.csv_files import EmptyInputError, MalformedInputError, read_csv, write_csv
 
 __all__ = [
-    "CsvInput",
     "EmptyInputError",
     "MalformedInputError",
     "clean_records",

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, DEFAULT_TOKEN_SET_THRESHOLD
-from twinsift.jobs.inputs import CsvInput
 from twinsift.jobs.matching import dedupe, find_runs, list_token_set_pairs
 from twinsift.operators.runs import match_index
 from twinsift.sources.csv_files import EmptyInputError, MalformedInputError, read_csv, write_csv
@@ -26,42 +25,44 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("twinsift").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        options.run(spark, CsvInput(options.input, options.schema, not options.single_line), options)
+        options.run(spark, options)
     except tuple(_EXIT_CODES) as error:
         logger.error("%s", error)
         return _EXIT_CODES[type(error)]
     return 0
 
 
-def _show_columns(spark: SparkSession, source: CsvInput, _: argparse.Namespace) -> None:
-    records = read_csv(spark, source.path, source.schema, multi_line=source.multi_line)
-    for number, (name, data_type) in enumerate(records.dtypes):
+def _show_columns(spark: SparkSession, options: argparse.Namespace) -> None:
+    for number, (name, data_type) in enumerate(read_csv(spark, options.input, options.schema).dtypes):
         print(f"{number}\t{name}\t{data_type}")
 
 
-def _dedupe(spark: SparkSession, source: CsvInput, options: argparse.Namespace) -> None:
-    summary = dedupe(spark, source, options.columns, options.output, options.threshold, id_column=options.id_column)
+def _dedupe(spark: SparkSession, options: argparse.Namespace) -> None:
+    summary = dedupe(spark, options.input, options.columns, options.output, **_job_options(options))
     for name, value in summary.asDict().items():
         print(f"{name}\t{value}")
 
 
-def _write_runs(spark: SparkSession, source: CsvInput, options: argparse.Namespace) -> None:
-    runs = find_runs(spark, source, options.columns, options.threshold, id_column=options.id_column)
+def _write_runs(spark: SparkSession, options: argparse.Namespace) -> None:
+    runs = find_runs(spark, options.input, options.columns, **_job_options(options)).orderBy("sort_position")
     if options.list_positions:
         runs = runs.withColumn("match_index", match_index())
-    write_csv(runs.orderBy("sort_position"), options.output, "runs")
+    write_csv(runs, options.output, "runs")
 
 
-def _write_pairs(spark: SparkSession, source: CsvInput, options: argparse.Namespace) -> None:
-    pairs = list_token_set_pairs(spark, source, options.columns, options.threshold, id_column=options.id_column)
+def _write_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    pairs = list_token_set_pairs(spark, options.input, options.columns, **_job_options(options))
     write_csv(pairs, options.output, "pairs")
 
 
+def _job_options(options: argparse.Namespace) -> dict:
+    return {"threshold": options.threshold, "id_column": options.id_column, "schema": options.schema}
+
+
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("input", help="a headed CSV file, or a folder of such files with one layout")
     reading.add_argument("--schema", help="names and types such as 'id bigint, postcode string'; default: inferred")
-    reading.add_argument("--single-line", action="store_true", help="no field holds a line break: files can be split")
     reading.add_argument("--log-file", help="log to this file instead of the console")
 
     matching = argparse.ArgumentParser(add_help=False, parents=[reading])
@@ -80,5 +81,5 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[matching], help=purpose)
         command.add_argument("--threshold", type=int, default=threshold, help="score to exceed; default: %(default)s")
         command.set_defaults(run=run)
-    commands.choices["runs"].add_argument("--list-positions", action="store_true", help="spell out each run's positions")
+    commands.choices["runs"].add_argument("--list-positions", action="store_true", help="spell out each run")
     return parser

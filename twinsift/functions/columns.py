@@ -27,6 +27,11 @@ def row_of(names: Iterable[str]) -> Column:
     return F.struct(*map(named, dict.fromkeys(names)))
 
 
+def unordered_pair(one: Column, other: Column) -> list[Column]:
+    """Write two ids as ``low_id`` and ``high_id``, so that a pair looks the same from either end."""
+    return [F.least(one, other).alias("low_id"), F.greatest(one, other).alias("high_id")]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Combine conditions with AND; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

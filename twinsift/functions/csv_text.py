@@ -64,8 +64,9 @@ def split_fields(record: Column) -> Column:
     """The fields of a raw record, without their quoting."""
 
     def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_FIELD, 2))).otherwise(field)
+        inside, appended = (F.regexp_extract(field, _QUOTED_FIELD, group) for group in (1, 2))
+        value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), appended)
+        return F.when(field.startswith('"'), value).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), unquoted)
 
@@ -77,6 +78,11 @@ def is_well_formed(text: Column, column_count: Column) -> Column:
     return F.regexp_like(text, pattern)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text's last field opens a quote and doesn't close it."""
+    return ~text.rlike(rf"\A(?:{_FIELD}(?:[,\r\n]|\z))*+\z")
+
+
 def missing_as_null(field: Column) -> Column:
     """Null for an empty field or a missing marker, else the field."""
     return F.when(~field.isin(*MISSING_MARKERS), field)

@@ -51,6 +51,26 @@ def match_keys(records: DataFrame, selections: Sequence[Sequence[str]]) -> list[
     return [key(selection) for selection in selections]
 
 
+def csv_match_key(values: Column, types: Column) -> Column:
+    """The key of an array of CSV texts, given the array of their inferred column types; rules as in ``match_keys``."""
+    all_float = F.array_contains(types, "float") & F.forall(types, lambda kind: kind.isin("integer", "float"))
+
+    def as_float(value: Column, kind: Column) -> Column:
+        widened = F.when((kind == "integer") & all_float, value.try_cast("bigint").cast("double"))
+        return F.when(kind == "float", value.try_cast("double")).otherwise(widened)
+
+    def as_text(value: Column, kind: Column) -> Column:
+        whole = value.try_cast("bigint").cast("string")
+        return F.when(kind == "integer", whole).when(kind == "boolean", F.initcap(value)).otherwise(value)
+
+    texts = F.zip_with(
+        float_texts(F.zip_with(values, types, as_float)),
+        F.zip_with(values, types, as_text),
+        lambda float_text, other_text: F.coalesce(float_text, other_text),
+    )
+    return F.array_join(texts, " ", MISSING_TEXT)
+
+
 def join_texts(texts: Sequence[Column]) -> Column:
     """Join texts by single spaces. A null takes part as ``nan``; no texts at all give the empty key."""
     return F.concat_ws(" ", *(F.coalesce(text, F.lit(MISSING_TEXT)) for text in texts))

@@ -7,31 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from twinsift.functions.keys import with_match_key
 from twinsift.functions.selection import Selection, resolve_columns
 from twinsift.operators.labels import COMPARISON_COLUMNS
-from twinsift.sources.csv_files import read_csv
+from twinsift.sources.csv_files import Schema, read_csv
 from twinsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
 INPUT_ORDER = "_input_order"
 
-_RESERVED_NAMES = {"sort_position", INPUT_ORDER, *COMPARISON_COLUMNS}
-
-
-@dataclass(frozen=True)
-class CsvInput:
-    """A CSV path with the options of ``read_csv``."""
-
-    path: str
-    schema: StructType | str | None = None
-    multi_line: bool = True
-
-
-Source = str | CsvInput | DataFrame
+_RESERVED_NAMES = {"sort_position", *COMPARISON_COLUMNS}
 
 
 @dataclass(frozen=True)
@@ -44,19 +31,21 @@ class KeyedInput:
     id_columns: tuple[str, ...]
 
 
-def open_input(spark: SparkSession, source: Source, selection: Selection, id_column: str | None) -> KeyedInput:
+def open_input(
+    spark: SparkSession, source: str | DataFrame, selection: Selection, id_column: str | None, schema: Schema | None
+) -> KeyedInput:
     """Open a headed CSV path or a table. Equal keys are ordered by ``id_column``, or else by input order."""
-    if isinstance(source, DataFrame):
-        rows = source if id_column else materialize(source.withColumn(INPUT_ORDER, F.monotonically_increasing_id()))
+    if not isinstance(source, DataFrame):
+        rows = read_csv(spark, source, schema, order_column=None if id_column else INPUT_ORDER)
+    elif id_column:
+        rows = source
     else:
-        csv = source if isinstance(source, CsvInput) else CsvInput(source)
-        order_column = None if id_column else INPUT_ORDER
-        rows = read_csv(spark, csv.path, csv.schema, multi_line=csv.multi_line, order_column=order_column)
+        rows = materialize(source.withColumn(INPUT_ORDER, F.monotonically_increasing_id()))
 
-    columns = rows.columns if id_column else rows.columns[:-1]
+    columns = [name for name in rows.columns if name != INPUT_ORDER]
     if clashes := _RESERVED_NAMES.intersection(map(str.lower, columns)):
         raise ValueError(f"Rename the input columns {sorted(clashes)}: the job uses these names itself.")
     row_count = rows.count()
-    logger.info("Read %d records (%d lines with the header) in %d columns.", row_count, row_count + 1, len(columns))
+    logger.info("Read %d records (%d with the header) in %d columns.", row_count, row_count + 1, len(columns))
     keyed = with_match_key(rows, resolve_columns(columns, selection))
     return KeyedInput(keyed, row_count, id_column or INPUT_ORDER, (id_column,) if id_column else ())

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from twinsift.functions.selection import Selection
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, DEFAULT_TOKEN_SET_THRESHOLD
-from twinsift.jobs.inputs import INPUT_ORDER, Source, open_input
+from twinsift.jobs.inputs import INPUT_ORDER, open_input
 from twinsift.jobs.reporting import report_labels
 from twinsift.operators import labels
 from twinsift.operators.pairs import matching_pairs, token_set_pairs
 from twinsift.operators.runs import with_runs
-from twinsift.sources.csv_files import write_csv
+from twinsift.sources.csv_files import Schema, write_csv
 from twinsift.storage import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -28,12 +28,13 @@ OUTPUTS = {
 
 def dedupe(
     spark: SparkSession,
-    source: Source,
+    source: str | DataFrame,
     selection: Selection,
     output_dir: str,
     threshold: int = DEFAULT_THRESHOLD,
     *,
     id_column: str | None = None,
+    schema: Schema | None = None,
 ) -> Row:
     """Label the near-duplicates of an input, write the results as CSV, and return the reconciled counts.
 
@@ -42,11 +43,12 @@ def dedupe(
     replaces all four, so a stopped run is simply started again.
 
     Args:
-        source: a headed CSV path, a ``CsvInput`` or a table.
+        source: the path of a headed CSV file or folder, or a table.
         selection: the key columns, as typed numbers (``"1,2,3"``) or a list of numbers and names.
         id_column: a unique column that orders equal keys; by default the input order does.
+        schema: the names and types of a CSV input; by default they are inferred.
     """
-    records = open_input(spark, source, selection, id_column)
+    records = open_input(spark, source, selection, id_column, schema)
     compared = labels.compare_neighbours(records.rows, records.tiebreak, threshold)
     # The checkpoint keeps the sorted layout, so none of the four writes needs a shuffle of its own.
     compared = checkpoint(compared.drop(INPUT_ORDER, "previous_row", "previous_scores"))
@@ -62,25 +64,27 @@ def dedupe(
 
 def find_runs(
     spark: SparkSession,
-    source: Source,
+    source: str | DataFrame,
     selection: Selection,
     threshold: int = DEFAULT_THRESHOLD,
     *,
     id_column: str | None = None,
+    schema: Schema | None = None,
 ) -> DataFrame:
     """Return the input with each record's key, position and run of following matches; see ``with_runs``."""
-    records = open_input(spark, source, selection, id_column)
+    records = open_input(spark, source, selection, id_column, schema)
     return with_runs(records.rows, records.tiebreak, threshold).drop(INPUT_ORDER)
 
 
 def list_token_set_pairs(
     spark: SparkSession,
-    source: Source,
+    source: str | DataFrame,
     selection: Selection,
     threshold: int = DEFAULT_TOKEN_SET_THRESHOLD,
     *,
     id_column: str | None = None,
+    schema: Schema | None = None,
 ) -> DataFrame:
     """Return the neighbours of an input that the token-set score alone accepts; see ``token_set_pairs``."""
-    records = open_input(spark, source, selection, id_column)
+    records = open_input(spark, source, selection, id_column, schema)
     return token_set_pairs(records.rows, records.tiebreak, threshold, id_columns=records.id_columns)

@@ -43,7 +43,9 @@ def merge_and_purge(
     write_table(clean_records(labelled), output_dir, "clean")
 
     is_purged = F.col("match_level") == DUPLICATE
-    counts = labelled.groupBy("file_id").agg(F.count_if(~is_purged).alias("kept"), F.count_if(is_purged).alias("purged"))
+    counts = labelled.groupBy("file_id").agg(
+        F.count_if(~is_purged).alias("kept"), F.count_if(is_purged).alias("purged")
+    )
     readable = uploads.where(F.col("status") == OK).select("file_id", "record_count")
     report = write_table(readable.join(counts, "file_id", "left").fillna(0), output_dir, "file_report")
     loaded, kept, purged = report.groupBy().sum("record_count", "kept", "purged").fillna(0).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,15 @@ from twinsift.operators.estimates import frequent_values
 from twinsift.sizing import spread
 from twinsift.storage import materialize
 
-# What entry forms and clerks put in place of a name or a date of birth, and the titles that precede names.
-_PLACEHOLDER_NAMES = ("none", "test", "test user", "unknown")
-_PLACEHOLDER_BIRTH_DATE = "19000101"
+# What is left, after cleaning, of the values that entry forms and clerks put in place of real ones.
+_PLACEHOLDER_NAMES = ("", "none", "test", "test user", "unknown")
+_PLACEHOLDERS = {
+    "given_name": _PLACEHOLDER_NAMES,
+    "surname": _PLACEHOLDER_NAMES,
+    "birth_date": ("", "19000101"),
+    "phone": ("",),
+    "email": ("",),
+}
 _TITLE = r"\A(?:dr|miss|mr|mrs|ms|prof) "
 
 # A phone number or email address on this share of a register, and on this many records, is a dummy.
@@ -67,29 +75,26 @@ def person_profiles(people: DataFrame, id_column: str) -> DataFrame:
     def digits(name: str) -> Column:
         return F.regexp_replace(name, "[^0-9]", "")
 
+    contacts = [digits("phone").alias("phone"), F.lower(missing_as_null(F.trim("email"))).alias("email")]
+    meaningless = {name: list(values) for name, values in _PLACEHOLDERS.items()}
+    for name, value, rows in frequent_values(people.select(*contacts), ["phone", "email"], _DUMMY_SHARE).collect():
+        if rows >= _DUMMY_ROWS:
+            meaningless[name].append(value)
+
     cleaned = spread(people).select(
         named(id_column).alias("id"),
         F.regexp_replace(words("given_name"), _TITLE, "").alias("given_name"),
         words("surname").alias("surname"),
         digits("date_of_birth").alias("birth_date"),
-        F.regexp_extract(F.upper("sex"), r"\A[FM]\z", 0).alias("sex"),
+        F.when(F.upper("sex").isin("F", "M"), F.upper("sex")).alias("sex"),
         F.lower(missing_as_null(F.col("address"))).alias("address"),
         missing_as_null(F.trim("postcode")).alias("postcode"),
-        digits("phone").alias("phone"),
-        F.lower(missing_as_null(F.trim("email"))).alias("email"),
+        *contacts,
     )
-    cleaned = materialize(cleaned)
-
-    meaningless = {name: [""] for name in cleaned.columns[1:]}
-    meaningless["given_name"] += _PLACEHOLDER_NAMES
-    meaningless["surname"] += _PLACEHOLDER_NAMES
-    meaningless["birth_date"].append(_PLACEHOLDER_BIRTH_DATE)
-    for name, value, rows in frequent_values(cleaned, ["phone", "email"], _DUMMY_SHARE).collect():
-        if rows >= _DUMMY_ROWS:
-            meaningless[name].append(value)
-    profiles = cleaned.withColumns({name: F.when(~F.col(name).isin(values), F.col(name)) for name, values in meaningless.items()})
+    blanked = {name: F.when(~F.col(name).isin(values), F.col(name)) for name, values in meaningless.items()}
     # Sorted digits are the same in every date format, and survive swapped digits.
-    return profiles.withColumn("birth_digits", F.array_join(F.sort_array(F.split("birth_date", "")), ""))
+    birth_digits = F.array_join(F.sort_array(F.split("birth_date", "")), "")
+    return materialize(cleaned.withColumns(blanked).withColumn("birth_digits", birth_digits))
 
 
 def with_pattern(pairs: DataFrame) -> DataFrame:
@@ -98,19 +103,20 @@ def with_pattern(pairs: DataFrame) -> DataFrame:
     def distance(one: str, other: str) -> Column:
         return F.expr(f"levenshtein(low.{one}, high.{other}) / greatest(length(low.{one}), length(high.{other}))")
 
+    def level(conditions: Sequence[str]) -> Column:
+        branches = (f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions, 1))
+        return F.expr(f"CASE {' '.join(branches)} ELSE 0 END")
+
     straight = F.array(distance("given_name", "given_name"), distance("surname", "surname"))
     crossed = F.sort_array(F.array(distance("given_name", "surname"), distance("surname", "given_name")), asc=False)
-    # Names are compared crosswise if that fits better, as it does when they were typed into the wrong fields.
-    names = F.expr("if(array_min(crossed) <= 0.2 AND NOT coalesce(array_min(straight) <= 0.2, false), crossed, straight)")
+    # Names are compared crosswise if only that fits, as it does when they were typed into the wrong fields.
+    swapped = F.expr("array_min(crossed) <= 0.2 AND coalesce(array_min(straight), 1) > 0.2")
+    names = F.when(swapped, F.col("crossed")).otherwise(F.col("straight"))
     measures = {
         "given_name_distance": names[0],
         "surname_distance": names[1],
         "birth_date_edits": F.levenshtein("low.birth_date", "high.birth_date"),
     }
-    levels = (
-        "CASE " + " ".join(f"WHEN {condition} THEN {level}" for level, condition in enumerate(conditions, 1)) + " ELSE 0 END"
-        for conditions in COMPARISONS.values()
-    )
     measured = pairs.withColumns({"straight": straight, "crossed": crossed}).withColumns(measures)
     kept = (name for name in pairs.columns if name not in ("low", "high"))
-    return measured.select(*kept, F.array(*map(F.expr, levels)).alias("pattern"))
+    return measured.select(*kept, F.array(*map(level, COMPARISONS.values())).alias("pattern"))

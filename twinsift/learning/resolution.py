@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.columns import unordered_pair
 from twinsift.learning.model import PairModel
 from twinsift.learning.profiles import with_pattern
 from twinsift.operators.clusters import cluster_records, pair_memberships
@@ -32,10 +33,9 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     )
     stacked = materialize(profiles.selectExpr("id", f"inline(array({entries}))").where("shared IS NOT NULL"))
     neighbours = with_neighbours(stacked, ["pass_no", "shared", "rest", "id"])
-    pairs = neighbours.where("next_row.pass_no = pass_no AND next_row.shared = shared").select(
-        F.least("id", "next_row.id").alias("low_id"), F.greatest("id", "next_row.id").alias("high_id")
-    )
-    return with_pattern(look_up_ends(materialize(pairs.distinct()), profiles, "id", {"low_id": "low", "high_id": "high"}))
+    agreeing = neighbours.where("next_row.pass_no = pass_no AND next_row.shared = shared")
+    pairs = agreeing.select(*unordered_pair(F.col("id"), F.col("next_row.id")))
+    return with_pattern(look_up_ends(materialize(pairs.distinct()), profiles, "id"))
 
 
 def resolve_persons(profiles: DataFrame, model: PairModel, min_probability: float = 0.8) -> DataFrame:
@@ -59,17 +59,13 @@ def review_queue(profiles: DataFrame, model: PairModel, voted: DataFrame, judged
     example = F.min(F.struct(F.xxhash64("low_id", "high_id"), "low_id", "high_id"))
     patterns = open_pairs.groupBy("pattern").agg(example.alias("example"), F.count("*").alias("similar_pairs"))
     seen = judged.where(~F.col("held_out")).groupBy("pattern").agg(F.count("*").alias("similar_verdicts"))
+    doubt = F.col("match_probability") * (1 - F.col("match_probability"))
+    priority = doubt * F.log2(1 + F.col("similar_pairs")) / (1 + F.col("similar_verdicts"))
     rated = (
         patterns.join(seen, "pattern", "left")
         .fillna({"similar_verdicts": 0})
         .withColumn("match_probability", model.match_probability())
-        .selectExpr(
-            "example.low_id",
-            "example.high_id",
-            "match_probability",
-            "similar_pairs",
-            "similar_verdicts",
-            "match_probability * (1 - match_probability) * log2(1 + similar_pairs) / (1 + similar_verdicts) AS priority",
-        )
+        .select("example.low_id", "example.high_id", "match_probability", "similar_pairs", "similar_verdicts")
+        .withColumn("priority", priority)
     )
     return top_ranked(rated, [-F.col("priority"), F.col("low_id"), F.col("high_id")], length, "queue_rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import named
+from twinsift.functions.columns import named, unordered_pair
 from twinsift.operators.skew import look_up_ends
 from twinsift.storage import materialize
 
@@ -18,11 +18,10 @@ def voted_pairs(votes: DataFrame, left: str, right: str, vote: str) -> DataFrame
     The verdict is the strict majority of the non-null votes, and null without one. A fixed fifth of the pairs is
     ``held_out`` from all training, so that quality can be measured honestly.
     """
-    ends = (named(left), named(right))
     margin = F.count_if(named(vote)) - F.count_if(~named(vote))
     pairs = (
-        votes.where(ends[0] != ends[1])
-        .groupBy(F.least(*ends).alias("low_id"), F.greatest(*ends).alias("high_id"))
+        votes.where(named(left) != named(right))
+        .groupBy(*unordered_pair(named(left), named(right)))
         .agg(F.when(margin != 0, margin > 0).alias("verdict"))
     )
     return materialize(pairs.withColumn("held_out", F.col("low_id") % _HOLD_OUT_ONE_IN == 0))
@@ -31,4 +30,4 @@ def voted_pairs(votes: DataFrame, left: str, right: str, vote: str) -> DataFrame
 def judged_pairs(pairs: DataFrame, records: DataFrame, id_column: str) -> DataFrame:
     """Store the voted pairs that have a verdict and two known records, which come along as ``low`` and ``high``."""
     decided = pairs.where(F.col("verdict").isNotNull())
-    return materialize(look_up_ends(decided, records, id_column, {"low_id": "low", "high_id": "high"}))
+    return materialize(look_up_ends(decided, records, id_column))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import all_of, named
+from twinsift.functions.columns import all_of, named, unordered_pair
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
 from twinsift.operators.components import connected_components
 from twinsift.operators.keys import stack_keys
@@ -35,7 +35,7 @@ def multi_pass_clusters(
 def shared_value_clusters(records: DataFrame, subsets: Sequence[Sequence[str]], id_column: str) -> DataFrame:
     """Cluster the records that are exactly equal in any of the column subsets. Null and empty equal nothing."""
 
-    def link(number: int, subset: Sequence[str]):
+    def link(number: int, subset: Sequence[str]) -> Column:
         filled = all_of(named(name).cast("string") != "" for name in subset)
         return F.when(filled, F.array(F.lit(str(number)), *(named(name).cast("string") for name in subset)))
 
@@ -57,8 +57,7 @@ def reviewed_clusters(
     confirmed, refuted = verdicts.where("verdict"), verdicts.where("NOT verdict")
     ranges = SortRanges.balanced(keyed, ["match_key", id_column])
     compared = compare_neighbours(keyed, id_column, threshold, ranges=ranges).where(F.col("match_level") != UNIQUE)
-    ids = (named(id_column), F.col("previous_row")[id_column])
-    links = compared.withColumns({"low_id": F.least(*ids), "high_id": F.greatest(*ids)})
+    links = compared.select("*", *unordered_pair(named(id_column), F.col("previous_row")[id_column]))
     opens_chain = (F.col("match_level") == FIRST) | F.col("verdict").isNotNull()
     chains = links.join(refuted, ["low_id", "high_id"], "left").select(
         "match_key", named(id_column), F.when(opens_chain, named(id_column)).alias("hub")
@@ -66,10 +65,10 @@ def reviewed_clusters(
     members = fill_gaps(materialize(chains), ranges, forward="hub").select(named(id_column).alias("member"), "hub")
     clusters = materialize(cluster_records(keyed, id_column, members.unionByName(pair_memberships(confirmed))))
 
-    ends = look_up_ends(refuted, clusters, id_column, {"low_id": "low", "high_id": "high"})
-    contradicted = ends.where("low.cluster_id = high.cluster_id").select("low.cluster_id", F.lit(True).alias("disputed"))
-    flagged = salted_join(clusters, contradicted.distinct(), "cluster_id", "left", spread_by=id_column)
-    return flagged.select(*map(named, clusters.columns), F.col("disputed").isNotNull().alias("disputed"))
+    contradicted = look_up_ends(refuted, clusters, id_column).where("low.cluster_id = high.cluster_id")
+    disputed = contradicted.select("low.cluster_id").distinct().withColumn("disputed", F.lit(True))
+    flagged = salted_join(clusters, disputed, "cluster_id", "left", spread_by=id_column)
+    return flagged.select(*map(named, clusters.columns), "disputed").fillna({"disputed": False})
 
 
 def pair_memberships(pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinsift.functions.columns import unordered_pair
 from twinsift.operators.skew import look_up_ends, salted_join
 from twinsift.sizing import rows_per_task
 from twinsift.storage import materialize
@@ -28,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while edges.count() > small_remainder:
         steps.append(_leaders(edges, seed=len(steps)))
-        renamed = look_up_ends(edges, steps[-1], "node", {"low": "low_end", "high": "high_end"})
-        edges = _simple_graph(renamed, F.col("low_end.leader"), F.col("high_end.leader"))
+        renamed = look_up_ends(edges, steps[-1], "node")
+        edges = _simple_graph(renamed, F.col("low.leader"), F.col("high.leader"))
 
     components = _finish(edges)
     for leaders in reversed(steps):
@@ -41,15 +42,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """Store each edge once, without loops."""
-    ends = rows.where(one != other).select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return materialize(ends.distinct())
+    return materialize(rows.where(one != other).select(*unordered_pair(one, other)).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def candidate(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
-
-    offers = edges.select(F.explode(F.array("low", "high")).alias("node"), F.least(*map(candidate, edges.columns)).alias("offer"))
+    """Store each ``node`` with the ``leader`` that it joins. Every edge offers its better end to both its ends."""
+    ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked_ends).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
 
 
@@ -65,5 +64,5 @@ def _finish(edges: DataFrame) -> DataFrame:
                 root = root[root]
         return pa.table({"node": nodes, "component": nodes[root]})
 
-    schema = edges.select(F.col("low").alias("node"), F.col("high").alias("component")).schema
+    schema = edges.toDF("node", "component").schema
     return edges.groupBy().applyInArrow(resolve, schema)

@@ -55,9 +55,10 @@ def count_repeats_per_column(records: DataFrame, columns: Sequence[str]) -> Data
 
     def value_counts(names: list[str]) -> DataFrame:
         values = records.unpivot([], [named(name) for name in names], "column_name", "value")
-        return values.groupBy("column_name", "value").count().withColumn("value", F.col("value").isNull())
+        counts = values.groupBy("column_name", "value").count()
+        return counts.select("column_name", F.col("value").isNull().alias("is_null"), "count")
 
-    counts = reduce(DataFrame.unionByName, map(value_counts, names_by_type.values())).withColumnRenamed("value", "is_null")
+    counts = reduce(DataFrame.unionByName, map(value_counts, names_by_type.values()))
     profiles = counts.groupBy("column_name").agg(
         F.count("*").alias("distinct_values"),
         F.sum(F.col("count") - 1).alias("duplicate_count"),

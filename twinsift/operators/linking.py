@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, with_match_scores
 from twinsift.operators.ordering import SortRanges, fill_gaps
 from twinsift.operators.skew import salted_join
 from twinsift.storage import materialize
@@ -23,29 +23,32 @@ def link_to_neighbours(
     This is an as-of join in both directions. The different keys of both tables are merged into one order, and
     register keys are handed along it, so it doesn't matter how many entries fall between two of them.
     """
-    both = register.select("match_key", named(register_id).alias("matched_id")).unionByName(
-        entries.select("match_key", F.lit(True).alias("wanted")), allowMissingColumns=True
-    )
-    keys = materialize(both.groupBy("match_key").agg(F.min("matched_id").alias("matched_id"), F.max("wanted").alias("wanted")))
-
     key = F.col("match_key")
-    known = F.when(F.col("matched_id").isNotNull(), F.struct("matched_id", key.alias("matched_key")))
-    marked = keys.select(key, "wanted", known.alias("below"), known.alias("above"))
-    between = fill_gaps(marked, SortRanges.balanced(keys, ["match_key"]), forward="below", backward="above")
+    pairs = {"below_scores": (F.col("below.matched_key"), key), "above_scores": (key, F.col("above.matched_key"))}
+    scored = with_match_scores(_between_register_keys(entries, register, register_id), pairs, threshold)
 
-    def scored(side: str, first: Column, second: Column) -> Column:
-        return F.col(side).withField("sequence_score", match_scores(first, second, threshold)["sequence_score"]).alias(side)
-
-    candidates = between.where("wanted").select(
-        key, scored("below", F.col("below.matched_key"), key), scored("above", key, F.col("above.matched_key"))
-    )
-    top_score = F.greatest("below.sequence_score", "above.sequence_score")
-    best = F.when(F.col("below.sequence_score") == top_score, F.col("below")).otherwise(F.col("above"))
-    links = candidates.where(top_score.isNotNull()).select(key, best.alias("link")).select(key, "link.*")
-    return attach_links(entries, entry_id, links)
+    top_score = F.greatest("below_scores.sequence_score", "above_scores.sequence_score")
+    best = F.when(F.col("below_scores.sequence_score") == top_score, F.col("below")).otherwise(F.col("above"))
+    links = scored.where(top_score.isNotNull()).select(key, best.alias("best"), top_score.alias("sequence_score"))
+    return attach_links(entries, entry_id, links.select(key, "best.*", "sequence_score"))
 
 
 def attach_links(entries: DataFrame, entry_id: str, links: DataFrame) -> DataFrame:
     """Hand the link found for each ``match_key`` to all entries that hold the key."""
     linked = salted_join(entries.select(named(entry_id), "match_key"), links, "match_key", "left", spread_by=entry_id)
     return linked.select(named(entry_id), "matched_id", "matched_key", "sequence_score")
+
+
+def _between_register_keys(entries: DataFrame, register: DataFrame, register_id: str) -> DataFrame:
+    """Each different entry key with the nearest register key ``below`` and ``above``; an equal key is both."""
+    offered = register.select("match_key", named(register_id).alias("matched_id"))
+    asked = entries.select("match_key", F.lit(True).alias("wanted"))
+    keys = materialize(
+        offered.unionByName(asked, allowMissingColumns=True)
+        .groupBy("match_key")
+        .agg(F.min("matched_id").alias("matched_id"), F.max("wanted").alias("wanted"))
+    )
+    known = F.when(F.col("matched_id").isNotNull(), F.struct("matched_id", F.col("match_key").alias("matched_key")))
+    marked = keys.select("match_key", "wanted", known.alias("below"), known.alias("above"))
+    ranges = SortRanges.balanced(keys, ["match_key"])
+    return fill_gaps(marked, ranges, forward="below", backward="above").where("wanted")

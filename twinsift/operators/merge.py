@@ -44,7 +44,8 @@ def merge_feed(register: DataFrame, messages: DataFrame, versioning: Versioning
         return rows.select(named(versioning.record), row_of(register.columns).alias(name))
 
     held, sent = F.col("held"), F.col("sent")
-    both = versions(register, "held").join(versions(newest_messages(messages, versioning), "sent"), versioning.record, "full")
+    newest = newest_messages(messages, versioning)
+    both = versions(register, "held").join(versions(newest, "sent"), versioning.record, "full")
     sent_wins = sent.isNotNull() & (held[versioning.time].isNull() | (sent[versioning.time] >= held[versioning.time]))
     action = F.when(held.isNull(), "inserted").when(sent_wins, "updated").otherwise("kept")
     winners = both.select(F.when(sent_wins, sent).otherwise(held).alias("winner"), action.alias("merge_action"))
@@ -64,10 +65,12 @@ def label_changes(
     """
     record = versioning.record
     before = register.select(*map(named, dict.fromkeys([record, versioning.time, *key_columns])))
-    after = materialize(merge_feed(before, messages.select(*map(named, [versioning.message, *before.columns])), versioning))
+    updates = messages.select(*map(named, [versioning.message, *before.columns]))
+    after = materialize(merge_feed(before, updates, versioning))
 
     def levels(records: DataFrame, name: str) -> DataFrame:
-        return label_records(records, key_columns, record, threshold).select(named(record), F.col("match_level").alias(name))
+        labelled = label_records(records, key_columns, record, threshold)
+        return labelled.select(named(record), F.col("match_level").alias(name))
 
     compared = levels(before, "old_level").join(levels(after, "new_level"), record, "right")
     mentioned = messages.select(named(record), F.lit(True).alias("in_feed")).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import ColumnNames, name_list, named
+from twinsift.functions.columns import ColumnNames, name_list, named, unordered_pair
 from twinsift.functions.similarity import (
     DEFAULT_THRESHOLD,
     DEFAULT_TOKEN_SET_THRESHOLD,
@@ -82,13 +82,12 @@ def scorer_disagreements(keyed: DataFrame, id_column: str, threshold: int = DEFA
 def multi_pass_pairs(
     records: DataFrame, passes_by_name: Mapping[str, Sequence[str]], id_column: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Unite the matching neighbours under several key orders: one row per pair of ids, one flag per pass."""
+    """Unite the matching neighbours under several key orders: ``low_id``, ``high_id`` and a flag per pass."""
     stacked = stack_keys(records, list(passes_by_name.values()), id_column)
     compared = compare_with_next(stacked, id_column, threshold, within=["pass_no"])
-    own_id, next_id = named(id_column), F.col("next_row")[id_column]
     return (
         compared.where(F.col("next_scores").isNotNull())
-        .groupBy(F.least(own_id, next_id).alias(f"low_{id_column}"), F.greatest(own_id, next_id).alias(f"high_{id_column}"))
+        .groupBy(*unordered_pair(named(id_column), F.col("next_row")[id_column]))
         .agg(*(F.bool_or(F.col("pass_no") == number).alias(name) for number, name in enumerate(passes_by_name)))
     )
 
@@ -98,7 +97,7 @@ def wide_neighbourhood_pairs(
 ) -> DataFrame:
     """Compare each different key with the next ``width``, finding matches that an unrelated key between them hides."""
     ranked = with_position(distinct_keys(keyed, id_column), ["match_key"])
-    pairs = pairs_within_distance(ranked, ["match_key", "key_rows"], width).select(
+    pairs = _pairs_within_distance(ranked, ["match_key", "key_rows"], width).select(
         F.col("first.match_key").alias("first_key"),
         F.col("second.match_key").alias("second_key"),
         "distance",
@@ -108,14 +107,15 @@ def wide_neighbourhood_pairs(
     return pairs.where(keys_match(F.col("first_key"), F.col("second_key"), threshold))
 
 
-def pairs_within_distance(ranked: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+def _pairs_within_distance(ranked: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     """Pair each row with the next ``width`` by ``sort_position``, as structs ``first`` and ``second``.
 
     Positions are cut into short windows. The opening rows of each are also lent to the window before it.
     """
     size = max(_KEYS_PER_WINDOW, width)
     own_window = F.expr(f"sort_position div {size}")
-    lent = ranked.withColumn("_window", F.explode(F.sequence(F.expr(f"(sort_position - {width}) div {size}"), own_window)))
+    lent_to = F.expr(f"(sort_position - {width}) div {size}")
+    lent = ranked.withColumn("_window", F.explode(F.sequence(lent_to, own_window)))
     window = Window.partitionBy("_window").orderBy("sort_position")
     row = F.struct(*map(named, columns))
     following = F.array(*(F.lead(row, distance).over(window) for distance in range(1, width + 1)))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.keys import MISSING_TEXT, float_texts
+from twinsift.functions.keys import csv_match_key
 from twinsift.functions.selection import selection_entries
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
 from twinsift.operators.labels import label_keyed, summarize_labels
@@ -43,26 +43,11 @@ def resolve_selections(requests: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def keyed_records(requests: DataFrame, uploads: DataFrame) -> DataFrame:
     """Store one row per request and record of its file, with ``threshold``, ``fields`` and ``match_key``."""
-    types_in_order = F.sort_array(F.collect_list(F.struct("column_no", "column_type")))["column_type"]
-    layouts = upload_columns(uploads).groupBy("file_id").agg(types_in_order.alias("types"))
-    layouts = layouts.join(uploads.select("file_id", "record_count"), "file_id")
-    entries = selection_entries(F.col("column_selection"), F.size("types"))
-    chunks = materialize(
-        salted_join(requests, layouts, "file_id", spread_by="request_id")
-        .withColumn("chosen", F.array_compact(entries["column_no"]))
-        .select(
-            "request_id",
-            "file_id",
-            F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
-            "chosen",
-            F.transform("chosen", lambda number: F.get("types", number)).alias("chosen_types"),
-            F.explode(F.expr(f"sequence(0, record_count div {_RECORDS_PER_CHUNK})")).alias("chunk"),
-        )
-    )
+    chunks = _request_chunks(requests, uploads)
     records = upload_records(uploads).withColumn("chunk", F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
     joined = salted_join(chunks, records, ["file_id", "chunk"], spread_by="request_id", fan_out=_RECORDS_PER_CHUNK)
-    key = _typed_key(F.transform("chosen", lambda number: F.get("fields", number)), F.col("chosen_types"))
-    return materialize(joined.select("request_id", "file_id", "record_no", "threshold", "fields", key.alias("match_key")))
+    key = csv_match_key(_at_chosen("fields"), F.col("chosen_types")).alias("match_key")
+    return materialize(joined.select("request_id", "file_id", "record_no", "threshold", "fields", key))
 
 
 def label_requests(requests: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -79,28 +64,34 @@ def report_requests(requests: DataFrame, uploads: DataFrame, labelled: DataFrame
     files = uploads.select("file_id", "status", "column_names")
     known = salted_join(requests.select("request_id", "file_id"), files, "file_id", "left", spread_by="request_id")
     summary = summarize_labels(labelled, ["request_id"])
-    without_records = {name: True if name == "reconciles" else 0 for name in summary.columns[1:]}
-    counts = {
-        name: F.when(F.col("status") == OK, F.coalesce(name, F.lit(default))) for name, default in without_records.items()
-    }
-    return known.join(summary, "request_id", "left").withColumns(counts).fillna({"status": "unknown_file"})
-
+    reported = known.join(summary, "request_id", "left")
+    filled = reported.fillna({**dict.fromkeys(summary.columns[1:], 0), "reconciles": True, "status": "unknown_file"})
+    return filled.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in summary.columns[1:]})
 
-def _typed_key(values: Column, types: Column) -> Column:
-    """Spell and join CSV values by their column types, under the rules of ``functions.keys.match_keys``."""
-    all_float = F.array_contains(types, "float") & F.forall(types, lambda kind: kind.isin("integer", "float"))
 
-    def as_float(value: Column, kind: Column) -> Column:
-        widened = value.try_cast("bigint").cast("double")
-        return F.when(kind == "float", value.try_cast("double")).when(all_float, widened)
+def _request_chunks(requests: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Store each runnable request once per ``chunk`` of its file, with its ``chosen`` columns and their types."""
+    types_in_order = F.sort_array(F.collect_list(F.struct("column_no", "column_type")))["column_type"]
+    layouts = (
+        upload_columns(uploads)
+        .groupBy("file_id")
+        .agg(types_in_order.alias("types"))
+        .join(uploads.select("file_id", "record_count"), "file_id")
+    )
+    entries = selection_entries(F.col("column_selection"), F.size("types"))
+    return materialize(
+        salted_join(requests, layouts, "file_id", spread_by="request_id")
+        .withColumn("chosen", F.array_compact(entries["column_no"]))
+        .select(
+            "request_id",
+            "file_id",
+            F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)).alias("threshold"),
+            "chosen",
+            _at_chosen("types").alias("chosen_types"),
+            F.explode(F.expr(f"sequence(0, record_count div {_RECORDS_PER_CHUNK})")).alias("chunk"),
+        )
+    )
 
-    def as_text(value: Column, kind: Column) -> Column:
-        whole = value.try_cast("bigint").cast("string")
-        return F.when(kind == "integer", whole).when(kind == "boolean", F.initcap(value)).otherwise(value)
 
-    texts = F.zip_with(
-        float_texts(F.zip_with(values, types, as_float)),
-        F.zip_with(values, types, as_text),
-        lambda float_text, other_text: F.coalesce(float_text, other_text),
-    )
-    return F.array_join(texts, " ", MISSING_TEXT)
+def _at_chosen(per_column: str) -> Column:
+    return F.transform("chosen", lambda column_no: F.get(per_column, column_no))

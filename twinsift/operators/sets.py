@@ -34,8 +34,8 @@ def with_groups(
     labelled = materialize(compared.withColumns(marks).drop(*COMPARISON_COLUMNS))
 
     level, position = F.col("match_level"), F.col("sort_position")
-    head = F.struct(position, named(id_column).alias("id"), "match_key")
-    ends = labelled.withColumns({"_head": F.when(level != DUPLICATE, head), "_end": F.when(F.col("_closes_group"), position)})
+    head = F.when(level != DUPLICATE, F.struct(position, named(id_column).alias("id"), "match_key"))
+    ends = labelled.withColumns({"_head": head, "_end": F.when(F.col("_closes_group"), position)})
     # Lone rows already know both ends of their group and skip the second shuffle.
     members = fill_gaps(ends.where(level != UNIQUE), ranges, forward="_head", backward="_end")
     group = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import all_of, named
 from twinsift.functions.signatures import similarity_signatures, subsequence_signatures
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, could_match, keys_match, match_scores
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, could_match, match_scores
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
 from twinsift.operators.skew import look_up_ends, salted_join
@@ -21,7 +21,7 @@ from twinsift.sizing import spread
 from twinsift.storage import materialize
 
 # In a block up to this size, testing a key against the others is cheaper than signing it.
-_SMALL_BLOCK = 64
+_SMALL_BLOCK = 32
 # Signature joins are many-to-many, so a signature counts as hot much sooner than a key in a lookup.
 _SIGNATURE_FAN_OUT = 1_000
 
@@ -33,9 +33,9 @@ def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAUL
     """
     keys = distinct_keys(keyed, id_column)
     signed = _signed(keys)
-    candidates = _colliding(signed, signed).where(F.col("left_id") < F.col("right_id"))
-    pairs = look_up_ends(materialize(candidates), keys, "lowest_id", {"left_id": "left", "right_id": "right"})
-    return _verified(pairs, F.col("left.match_key"), F.col("right.match_key"), threshold)
+    collisions = _colliding(signed, "low_id", signed, "high_id")
+    pairs = look_up_ends(materialize(collisions.where("low_id < high_id")), keys.drop("key_rows"), "lowest_id")
+    return _verified(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
 
 
 def best_matches(
@@ -45,33 +45,34 @@ def best_matches(
 
     An equal key is always found, by a plain join. For the other entries the search may miss the best match.
     """
-    known = distinct_keys(register, register_id).select("match_key", F.col("lowest_id").alias("matched_id"))
     key = F.col("match_key")
-    wanted = materialize(distinct_keys(entries, entry_id).join(known, "match_key", "left"))
-    equal = wanted.where(F.col("matched_id").isNotNull()).where(keys_match(key, key, threshold))
-    equal_links = equal.select(key, "matched_id", key.alias("matched_key"), F.lit(100.0).alias("sequence_score"))
-
-    unknown = wanted.where(F.col("matched_id").isNull())
-    candidates = materialize(_colliding(_signed(unknown), _signed(known.withColumnRenamed("matched_id", "lowest_id"))))
-    entry_keys = unknown.select(F.col("lowest_id").alias("left_id"), key)
-    register_keys = known.select(F.col("matched_id").alias("right_id"), "matched_id", key.alias("matched_key"))
-    pairs = salted_join(candidates, entry_keys, "left_id", spread_by="right_id")
-    pairs = salted_join(pairs, register_keys, "right_id", spread_by="left_id", keys_from=candidates)
-    matches = _verified(pairs, key, F.col("matched_key"), threshold, keep=["match_key", "matched_id", "matched_key"])
-    best = F.min_by(F.struct(*equal_links.columns), F.struct(-F.col("sequence_score"), "matched_key"))
-    near_links = matches.groupBy("match_key").agg(best.alias("best")).select("best.*")
-    return attach_links(entries, entry_id, equal_links.unionByName(near_links))
+    register_keys = distinct_keys(register, register_id)
+    known = register_keys.selectExpr("lowest_id AS matched_id", "match_key AS matched_key")
+    wanted = materialize(distinct_keys(entries, entry_id).join(known, key == F.col("matched_key"), "left"))
+    equal = wanted.where(F.col("matched_id").isNotNull()).select(key, *known.columns)
+    unknown = wanted.where(F.col("matched_id").isNull()).select("lowest_id", key)
+
+    collisions = materialize(_colliding(_signed(unknown), "lowest_id", _signed(register_keys), "matched_id"))
+    near = salted_join(collisions, unknown, "lowest_id", spread_by="matched_id")
+    near = salted_join(near, known, "matched_id", spread_by="lowest_id", keys_from=collisions)
+
+    candidates = equal.unionByName(near.drop("lowest_id"))
+    matches = _verified(candidates, key, F.col("matched_key"), threshold, keep=candidates.columns)
+    best = F.min_by(F.struct(*known.columns, "sequence_score"), F.struct(-F.col("sequence_score"), "matched_key"))
+    return attach_links(entries, entry_id, matches.groupBy(key).agg(best.alias("best")).select(key, "best.*"))
 
 
 def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find every matching pair of different keys among rows that are equal, and not null, in ``block_columns``.
 
-    The result is exact for blocks of any size. Large blocks are broken up by signatures that lose no match.
+    The result is exact for blocks of any size. Large blocks are broken up by signatures that lose no match; they
+    work best when the key starts with a column that isn't part of the block.
     """
     block = [named(name) for name in block_columns]
-    members = materialize(keyed.where(all_of(column.isNotNull() for column in block)).select(*block, "match_key").distinct())
-    sizes = members.groupBy(*block).agg(F.count("*").alias("_block_size")).where(F.col("_block_size") > 1)
-    members = spread(materialize(salted_join(members, sizes, block_columns, spread_by="match_key")))
+    in_a_block = keyed.where(all_of(column.isNotNull() for column in block))
+    keys = materialize(in_a_block.select(*block, "match_key").distinct())
+    sizes = keys.groupBy(*block).agg(F.count("*").alias("_block_size")).where(F.col("_block_size") > 1)
+    members = spread(materialize(salted_join(keys, sizes, block_columns, spread_by="match_key")))
 
     def signed(name: str, as_shorter: bool) -> DataFrame:
         key_if_crowded = F.when(F.col("_block_size") > _SMALL_BLOCK, F.col("match_key"))
@@ -92,19 +93,21 @@ def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int
 
 
 def _signed(keys: DataFrame) -> DataFrame:
-    """One narrow row per key and signature; the key is represented by its ``lowest_id``."""
-    signed = spread(keys).select("lowest_id", similarity_signatures(F.col("match_key")).alias("signatures"))
-    return materialize(signed).select("lowest_id", F.explode("signatures").alias("signature"))
+    """One narrow row per key and signature, in which the key's lowest ``id`` stands for it."""
+    signatures = similarity_signatures(F.col("match_key"))
+    signed = materialize(spread(keys).select(F.col("lowest_id").alias("id"), signatures.alias("signatures")))
+    return signed.select("id", F.explode("signatures").alias("signature"))
 
 
-def _colliding(left: DataFrame, right: DataFrame) -> DataFrame:
-    left, right = left.withColumnRenamed("lowest_id", "left_id"), right.withColumnRenamed("lowest_id", "right_id")
-    collisions = salted_join(left, right, "signature", spread_by="left_id", fan_out=_SIGNATURE_FAN_OUT)
-    return collisions.select("left_id", "right_id").distinct()
+def _colliding(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
+    """The different pairs of ids, under the given names, that share a signature."""
+    left, right = left.withColumnRenamed("id", left_id), right.withColumnRenamed("id", right_id)
+    collisions = salted_join(left, right, "signature", spread_by=left_id, fan_out=_SIGNATURE_FAN_OUT)
+    return collisions.select(left_id, right_id).distinct()
 
 
 def _verified(pairs: DataFrame, one: Column, other: Column, threshold: int, keep: Sequence[str] = ()) -> DataFrame:
     """Put each pair's keys in order, and keep the pairs that match, with their scores."""
-    ordered = pairs.select(*map(named, keep), F.least(one, other).alias("first_key"), F.greatest(one, other).alias("second_key"))
+    ordered = pairs.withColumns({"first_key": F.least(one, other), "second_key": F.greatest(one, other)})
     scored = ordered.withColumn("_scores", match_scores(F.col("first_key"), F.col("second_key"), threshold))
-    return scored.where(F.col("_scores").isNotNull()).select("*", "_scores.*").drop("_scores")
+    return scored.where(F.col("_scores").isNotNull()).select(*map(named, keep), "first_key", "second_key", "_scores.*")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,15 +53,15 @@ def salted_join(
     return _join(dealt.drop(*helpers), copied.drop(*helpers), [*on, "_salt"], how, fan_out).drop("_salt")
 
 
-def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str, ends: Mapping[str, str]) -> DataFrame:
-    """Attach to each stored pair the rows of ``table`` that its two ends name; pairs with an unknown end are dropped.
+def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+    """Attach to stored pairs of ``low_id`` and ``high_id`` the rows of ``table`` that they name.
 
-    ``ends`` maps each id column of ``pairs`` to the name of the struct column that receives the row.
+    The rows arrive as structs ``low`` and ``high``. A pair with an unknown end is dropped.
     """
     found = pairs
-    for end, name in ends.items():
-        side = table.select(named(id_column).alias(end), row_of(table.columns).alias(name))
-        found = salted_join(found, side, end, spread_by=list(ends), keys_from=pairs)
+    for end in ("low", "high"):
+        side = table.select(named(id_column).alias(f"{end}_id"), row_of(table.columns).alias(end))
+        found = salted_join(found, side, f"{end}_id", spread_by=["low_id", "high_id"], keys_from=pairs)
     return found
 
 

@@ -59,7 +59,7 @@ def remove_until_stable(keyed: DataFrame, id_column: str, threshold: int = DEFAU
     Returns each id with ``removed_in``: the repetition, from 1, that removed it, or null if it survives.
     """
     swept = _sweep_keys(keyed, id_column, _removal_times, threshold)
-    touched = swept.where("outcome > 0 OR (matches_itself AND key_rows > 1)").select("match_key", "lowest_id", "outcome")
+    touched = swept.where("outcome > 0 OR (matches_itself AND key_rows > 1)")
     rows = salted_join(keyed.select(named(id_column), "match_key"), touched, "match_key", "left", spread_by=id_column)
     is_later_copy = named(id_column) != F.col("lowest_id")
     removed_in = F.when(is_later_copy, 1).when(F.col("outcome") > 0, F.col("outcome"))
@@ -141,7 +141,8 @@ def _sweep_blocks(keys: DataFrame, partitions: int, sweep: Sweep, threshold: int
         outcome, sent = sweep(block["match_key"].to_pylist(), block["matches_previous"].to_numpy(), received, threshold)
         result = block.drop_columns("received").append_column("outcome", pa.array(outcome))
         for name, handover in (("received", received), ("sent", sent)):
-            result = result.append_column(name, pa.array([handover, *[None] * (len(block) - 1)], block["received"].type))
+            on_first_row = [handover] + [None] * (len(block) - 1)
+            result = result.append_column(name, pa.array(on_first_row, block["received"].type))
         return result
 
     added = {"outcome": "bigint", "received": _HANDOVER_TYPE, "sent": _HANDOVER_TYPE}

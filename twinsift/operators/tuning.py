@@ -25,7 +25,8 @@ def sweep_thresholds(keyed: DataFrame, id_column: str, thresholds: Sequence[int]
         return F.least(F.floor(f"{scores}.sequence_score"), F.col(f"{scores}.token_set_score"))
 
     compared = compare_neighbours(keyed, id_column, min(thresholds))
-    histogram = compared.groupBy(lower_score("previous_scores").alias("back"), lower_score("next_scores").alias("ahead")).count()
+    lower_scores = (lower_score("previous_scores").alias("back"), lower_score("next_scores").alias("ahead"))
+    histogram = compared.groupBy(*lower_scores).count()
     threshold = F.col("threshold")
     each_threshold = F.explode(F.lit(list(thresholds))).alias("threshold")
     level = match_level(F.col("back") > threshold, F.col("ahead") > threshold)

@@ -102,7 +102,8 @@ def screened_labels(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dedupe_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the clean-up until nothing matches, and say which repetition removed each record."""
-    return remove_until_stable(keyed_people(spark, data_dir), "rec_id").withColumnRenamed("removed_in", "removed_in_round")
+    removals = remove_until_stable(keyed_people(spark, data_dir), "rec_id")
+    return removals.withColumnRenamed("removed_in", "removed_in_round")
 
 
 def duplicate_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

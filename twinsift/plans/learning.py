@@ -11,11 +11,16 @@ from twinsift.learning.profiles import person_profiles, with_pattern
 from twinsift.learning.resolution import resolve_persons, review_queue
 from twinsift.learning.rules import learn_key_columns, learn_thresholds, rate_rules
 from twinsift.learning.verdicts import judged_pairs
-from twinsift.plans.register import CONTACT_COLUMNS, IDENTITY_COLUMNS, clerk_verdicts, keyed_people, people
+from twinsift.plans.register import (
+    AS_RECORD_IDS,
+    CONTACT_COLUMNS,
+    IDENTITY_COLUMNS,
+    clerk_verdicts,
+    keyed_people,
+    people,
+)
 from twinsift.storage import scratch_folder
 
-_AS_RECORD_IDS = {"low_id": "low_rec_id", "high_id": "high_rec_id"}
-
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall of the fixed match rules."""
@@ -45,8 +50,9 @@ def learned_pair_classifier(spark: SparkSession, data_dir: str, output_dir: str
     judged = with_pattern(judged_pairs(clerk_verdicts(spark, data_dir), profiles, "id"))
     model = PairModel.train(judged)
     model.save(output_dir or scratch_folder(spark))
-    scored = judged.where("held_out").select("low_id", "high_id", "verdict", model.match_probability().alias("match_probability"))
-    return scored.withColumn("predicted", F.col("match_probability") >= 0.5).withColumnsRenamed(_AS_RECORD_IDS)
+    probability = model.match_probability().alias("match_probability")
+    scored = judged.where("held_out").select("low_id", "high_id", "verdict", probability)
+    return scored.withColumn("predicted", F.col("match_probability") >= 0.5).withColumnsRenamed(AS_RECORD_IDS)
 
 
 def learned_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +67,4 @@ def learned_review_queue(spark: SparkSession, data_dir: str, length: int = 200)
     profiles = person_profiles(people(spark, data_dir), "rec_id")
     voted = clerk_verdicts(spark, data_dir)
     judged = with_pattern(judged_pairs(voted, profiles, "id"))
-    return review_queue(profiles, PairModel.train(judged), voted, judged, length).withColumnsRenamed(_AS_RECORD_IDS)
+    return review_queue(profiles, PairModel.train(judged), voted, judged, length).withColumnsRenamed(AS_RECORD_IDS)

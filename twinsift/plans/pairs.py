@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinsift.jobs.matching import find_runs, list_token_set_pairs
 from twinsift.operators import pairs, similar
-from twinsift.plans.register import KEY_COLUMNS, KEY_ORDERS, keyed_people, people
+from twinsift.operators.labels import DUPLICATE, label_keyed
+from twinsift.plans.register import AS_RECORD_IDS, KEY_COLUMNS, KEY_ORDERS, keyed_people, people
 
 _AS_ROW_AND_NEXT = {
     "first_rec_id": "rec_id",
@@ -54,7 +56,7 @@ def scorer_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_pass_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unite the matching neighbours of three column orders, catching copies that differ at the start of a key."""
-    return pairs.multi_pass_pairs(people(spark, data_dir), KEY_ORDERS, "rec_id")
+    return pairs.multi_pass_pairs(people(spark, data_dir), KEY_ORDERS, "rec_id").withColumnsRenamed(AS_RECORD_IDS)
 
 
 def wide_neighbourhood_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +73,9 @@ def blocked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_all_matching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find nearly all matching keys in the register, including the many that sorting never brings together."""
     return similar.all_matching_pairs(keyed_people(spark, data_dir), "rec_id")
+
+
+def residual_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the clean-up: list matching keys that both survive it, because they never became neighbours."""
+    survivors = label_keyed(keyed_people(spark, data_dir), "rec_id").where(F.col("match_level") != DUPLICATE)
+    return similar.all_matching_pairs(survivors, "rec_id")

@@ -31,6 +31,9 @@ KEY_ORDERS = {
     "by_birth_date": ("date_of_birth", "surname", "given_name"),
 }
 
+# The operators call the two ends of a pair low_id and high_id.
+AS_RECORD_IDS = {"low_id": "low_rec_id", "high_id": "high_rec_id"}
+
 # Uploaded lists start with the two names and the date of birth.
 UPLOAD_KEY_SELECTION = "0,1,2"
 

@@ -26,7 +26,8 @@ def matching_set_members(spark: SparkSession, data_dir: str, output_dir: str | N
 def golden_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one record per matching set, with the survivor's gaps filled from its duplicates."""
     merged = sets.golden_records(_groups(spark, data_dir, also=TEXT_COLUMNS), TEXT_COLUMNS)
-    return write_table(merged.withColumnRenamed("survivor_id", "rec_id"), output_dir or scratch_folder(spark), "golden_records")
+    golden = merged.withColumnRenamed("survivor_id", "rec_id")
+    return write_table(golden, output_dir or scratch_folder(spark), "golden_records")
 
 
 def matching_set_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from twinsift.storage import scratch_folder
 
 def csv_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every file and count its records and columns."""
-    with_header = (F.col("record_count") + 1).alias("count_with_header")
-    return check_uploads(_files(spark, data_dir)).select("file_id", "status", "column_count", "record_count", with_header)
+    checks = check_uploads(_files(spark, data_dir)).select("file_id", "status", "column_count", "record_count")
+    return checks.withColumn("count_with_header", F.col("record_count") + 1)
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructType
 
+from twinsift.functions import csv_text
 from twinsift.functions.columns import named
-from twinsift.functions.csv_text import SPARK_TYPES, inferred_type, is_well_formed, missing_as_null, unique_names
 from twinsift.functions.keys import value_text
 from twinsift.storage import materialize
 
+Schema = StructType | str
+
 # Spark's defaults would trim values, escape with backslashes and cut timestamps to milliseconds.
 _WRITE_OPTIONS = {
     "header": True,
@@ -29,103 +31,119 @@ class EmptyInputError(ValueError):
 
 
 class MalformedInputError(ValueError):
-    """The input holds a record with more fields than the header, or with a quote that never closes."""
+    """The input holds a record with more fields than the header, or a quote that never closes."""
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    *,
-    multi_line: bool = True,
-    order_column: str | None = None,
+    spark: SparkSession, path: str, schema: Schema | None = None, *, order_column: str | None = None
 ) -> DataFrame:
     """Parse a headed CSV file, or a folder of files with one layout, once into a stored table.
 
-    Missing markers become null, blank lines are skipped, and short records are padded with nulls.
+    Missing markers become null, blank lines are skipped, and short records are padded with nulls. Large files
+    are split among tasks, unless some field holds a line break; then each file is one task.
 
     Args:
         schema: the columns' names and types, in order. Without it, names come from the header and types are
             inferred, which drops the leading zeros of all-digit columns.
-        multi_line: whether fields may hold line breaks. If they may, each file is read by one task; turn it off
-            to let Spark split very large files.
         order_column: the name of an extra column that sorts the records in input order.
 
     Raises:
         FileNotFoundError, EmptyInputError, MalformedInputError
     """
-    options = {"multiLine": multi_line, "escape": '"'}
-    crlf = _lines_end_in_crlf(spark, path) and multi_line
-    if crlf:
-        # Left to itself, the parser would also rewrite the line breaks inside quoted fields.
+    lines = _read_lines(spark, path)
+    multi_line = _has_multi_line_records(lines)
+    options = {"escape": '"', "multiLine": multi_line}
+    # Told that lines end in CRLF, the parser would also rewrite the line breaks inside quoted fields.
+    trailing_cr = multi_line and lines.select(F.col("value").rlike(r"\A[^\r]*+\r\z")).first()[0]
+    if trailing_cr:
         options["lineSep"] = "\n"
+
     header = _read_header(spark, path, options)
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is not None and len(schema) != len(header):
         raise MalformedInputError(f"{path} has {len(header)} columns, but the schema has {len(schema)}.")
-    names = unique_names(header, identity=str.lower) if schema is None else schema.names
 
-    fields = [f"_field_{number}" for number in range(len(names))]
+    fields = [f"_field_{number}" for number in range(len(header))]
     layout = ", ".join(f"{field} string" for field in [*fields, "_irregular"])
     raw = spark.read.options(**options).csv(path, layout, header=True, columnNameOfCorruptRecord="_irregular")
-    if order_column:
-        place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        raw = raw.withColumn(order_column, place)
-    texts = _regular_records(raw, fields, path, crlf)
+    extras = {order_column: _place_in_input()} if order_column else {}
+    texts = _regular_records(raw.withColumns(extras), fields, path, trailing_cr)
 
-    types = _infer_types(texts, fields) if schema is None else [field.dataType for field in schema]
+    if schema is None:
+        names, types = csv_text.unique_names(header, identity=str.lower), _infer_types(texts, fields)
+    else:
+        names, types = schema.names, [column.dataType for column in schema]
     columns = [F.col(field).cast(data_type).alias(name) for field, data_type, name in zip(fields, types, names)]
-    return texts.select(*columns, *([order_column] if order_column else []))
+    return texts.select(*columns, *extras)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
     """Write headed UTF-8 CSV files into ``folder/name``, one per partition, replacing earlier ones."""
-    respelled = (BooleanType, FloatType, DoubleType)
     texts = {
-        field.name: value_text(named(field.name), field.dataType)
-        for field in rows.schema
-        if isinstance(field.dataType, respelled)
+        column.name: value_text(named(column.name), column.dataType)
+        for column in rows.schema
+        if isinstance(column.dataType, (BooleanType, FloatType, DoubleType))
     }
     rows.withColumns(texts).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(f"{folder}/{name}")
 
 
-def _lines_end_in_crlf(spark: SparkSession, path: str) -> bool:
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     try:
-        lines = spark.read.text(path, lineSep="\n")
+        return spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No such input: {path}") from error
         raise
-    first = lines.select(F.col("value").rlike(r"\A[^\r]*+\r\z")).first()
-    if first is None:
-        raise EmptyInputError(f"{path} is empty.")
-    return first[0]
+
+
+def _place_in_input() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+
+
+def _has_multi_line_records(lines: DataFrame) -> bool:
+    """Whether any quoted field spans lines. Fails if one never ends, which the parser would accept in silence."""
+    line = F.col("value")
+    quoted = lines.where(line.contains('"')).select(
+        _place_in_input().alias("place"),
+        F.col("_metadata.file_path"),
+        csv_text.ends_inside_quotes(line).alias("opens"),
+        csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+    )
+    opening = quoted.where("opens")
+    if opening.isEmpty():
+        return False
+
+    # Some lines end in the same state however they begin. From the last of them on, each opening line flips it.
+    settled = quoted.where("opens = stays_open").groupBy("file_path").agg(F.max("place").alias("settled_at"))
+    flips = opening.join(settled, "file_path", "left").where("settled_at IS NULL OR place >= settled_at")
+    if unclosed := flips.groupBy("file_path").count().where("count % 2 = 1").first():
+        raise MalformedInputError(f"{unclosed.file_path} ends inside a quoted field.")
+    return True
 
 
 def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
     header = [(field or "").removesuffix("\r") for field in spark.read.options(**options).csv(path).first() or ()]
     if len(header) <= 1 and not "".join(header).strip():
-        raise EmptyInputError(f"{path} has no header.")
+        raise EmptyInputError(f"{path} is empty.")
     return header
 
 
-def _regular_records(raw: DataFrame, fields: list[str], path: str, crlf: bool) -> DataFrame:
+def _regular_records(raw: DataFrame, fields: list[str], path: str, trailing_cr: bool) -> DataFrame:
     """Spark flags every record that doesn't fit the header. Drop the blank ones, keep the short ones, else fail."""
     irregular = F.col("_irregular")
 
-    def value(field: str) -> Column:
-        if not crlf:
-            return missing_as_null(F.col(field))
+    def text(field: str) -> Column:
+        if not trailing_cr:
+            return F.col(field)
         may_end_line = irregular.isNotNull() | F.lit(field == fields[-1])
-        return missing_as_null(F.when(may_end_line, F.regexp_replace(field, r"\r\z", "")).otherwise(F.col(field)))
+        return F.when(may_end_line, F.regexp_replace(field, r"\r\z", "")).otherwise(F.col(field))
 
-    stored = materialize(raw.withColumns({field: value(field) for field in fields}))
-    if broken := stored.where(~is_well_formed(irregular, F.lit(len(fields)))).count():
-        raise MalformedInputError(f"{path} has {broken} record(s) with too many fields or an open quote.")
+    stored = materialize(raw.withColumns({field: csv_text.missing_as_null(text(field)) for field in fields}))
+    if too_long := stored.where(~csv_text.is_well_formed(irregular, F.lit(len(fields)))).count():
+        raise MalformedInputError(f"{path} has {too_long} record(s) with more fields than the header.")
     return stored.where(irregular.isNull() | irregular.rlike(r"\S"))
 
 
 def _infer_types(texts: DataFrame, fields: list[str]) -> list[str]:
-    found = texts.agg(*(inferred_type(F.col(field), F.count("*")) for field in fields)).first()
-    return [SPARK_TYPES[column_type] for column_type in found]
+    found = texts.agg(*(csv_text.inferred_type(F.col(field), F.count("*")) for field in fields)).first()
+    return [csv_text.SPARK_TYPES[column_type] for column_type in found]

@@ -31,8 +31,12 @@ def check_uploads(files: DataFrame) -> DataFrame:
     Readable files also get their ``header``, unique ``column_names``, ``column_count``, ``records`` and
     ``record_count``; for the others these are null.
     """
-    texts = spread(files).select("file_id", without_byte_order_mark(F.col("content")).alias("text"))
-    split = texts.withColumn("lines", split_records(F.col("text"))).withColumn("header", split_fields(F.get("lines", 0)))
+    split = (
+        spread(files)
+        .select("file_id", without_byte_order_mark(F.col("content")).alias("text"))
+        .withColumn("lines", split_records(F.col("text")))
+        .withColumn("header", split_fields(F.get("lines", 0)))
+    )
     status = (
         F.when(F.col("text").isNull(), "missing")
         .when(~is_well_formed(F.col("text"), F.coalesce(F.array_size("header"), F.lit(1))), "malformed")

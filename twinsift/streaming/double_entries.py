@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from twinsift.functions.columns import row_of
 from twinsift.functions.keys import with_match_key
@@ -36,7 +35,8 @@ class DoubleEntries(BatchwiseJob):
         self.bursts = UpsertTable(spark, f"{folder}/bursts", SERIES)
 
     def _arrivals(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(with_match_key(stream, self.key_columns).select("message_id", *SERIES, "rec_id", "entered_at"))
+        keyed = with_match_key(stream, self.key_columns)
+        return first_deliveries(keyed.select("message_id", *SERIES, "rec_id", "entered_at"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.entries.write(batch, batch_id)

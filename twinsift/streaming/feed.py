@@ -7,6 +7,7 @@ A message has a ``message_id``, the ``rec_id`` and content of a record, its ``so
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,10 +76,9 @@ class HourlyRepeats(StreamJob):
             "messages": first_deliveries(deliveries.drop("match_key")),
             "distinct_keys": deliveries.drop("message_id").dropDuplicates(),
         }
-        first, *others = (rows.select("hour_start", F.lit(name).alias("counts_in")) for name, rows in counted.items())
-        for other in others:
-            first = first.unionByName(other)
-        hours = first.groupBy("hour_start").agg(*(F.count_if(F.col("counts_in") == name).alias(name) for name in counted))
+        ticks = [rows.select("hour_start", F.lit(name).alias("counts_in")) for name, rows in counted.items()]
+        counts = [F.count_if(F.col("counts_in") == name).alias(name) for name in counted]
+        hours = reduce(DataFrame.unionByName, ticks).groupBy("hour_start").agg(*counts)
         repeats = {"redeliveries": F.expr("deliveries - messages"), "repeated_keys": F.expr("messages - distinct_keys")}
         return hours.withColumns(repeats).writeStream.outputMode("update").foreachBatch(self.hours.write)
 

@@ -50,7 +50,8 @@ class ScreenAgainstClean(BatchwiseJob):
         self._occupied_zones = zones_of(self.clean_keys.read())
 
     def _arrivals(self, stream: DataFrame) -> DataFrame:
-        return self.zones.assign(first_deliveries(with_match_key(stream, self.key_columns).select("message_id", "match_key")))
+        keyed = with_match_key(stream, self.key_columns).select("message_id", "match_key")
+        return self.zones.assign(first_deliveries(keyed))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         nearby = self.clean_keys.read().where(in_zones(widened(zones_of(batch), self._occupied_zones)))
@@ -88,7 +89,8 @@ class LabelUpkeep(BatchwiseJob):
         keyed = self._keys(initial_register)
         self.zones = Zones(spark, f"{folder}/zones", keyed, ["match_key", self.id_column])
         if not self.labels.snapshots.batches():
-            self.register.snapshots.write(initial_register.withColumn(versioning.message, F.lit(None).cast("long")), INITIAL)
+            from_no_message = initial_register.withColumn(versioning.message, F.lit(None).cast("long"))
+            self.register.snapshots.write(from_no_message, INITIAL)
             labelled = label_keyed(keyed, self.id_column, threshold).drop("sort_position")
             self.labels.snapshots.write(self.zones.assign(labelled), INITIAL)
 

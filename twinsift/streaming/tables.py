@@ -46,7 +46,8 @@ class AppendTable:
         """The rows of some batches, with their ``batch`` number."""
         if not batches:
             raise FileNotFoundError(f"No batch has been written to {self.path} yet.")
-        return self.spark.read.option("basePath", self.path).parquet(*(f"{self.path}/batch={number}" for number in batches))
+        folders = [f"{self.path}/batch={number}" for number in batches]
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
 
 
 class UpsertTable:

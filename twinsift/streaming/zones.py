@@ -41,9 +41,10 @@ def zones_of(rows: DataFrame) -> list[int]:
 
 def widened(zones: Collection[int], occupied: Sequence[int]) -> set[int]:
     """Add to each zone the nearest ``occupied`` one on either side."""
-    return {
-        near for zone in zones for near in occupied[max(bisect_left(occupied, zone) - 1, 0) : bisect_right(occupied, zone) + 1]
-    }
+    near: set[int] = set()
+    for zone in zones:
+        near.update(occupied[max(bisect_left(occupied, zone) - 1, 0) : bisect_right(occupied, zone) + 1])
+    return near
 
 
 def in_zones(zones: Collection[int]) -> Column:
