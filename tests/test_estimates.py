@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date, timedelta
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 from tests.brute_force import DUPLICATE, KEY_COLUMNS, key_of, level_counts, match, scores
 from tests.comparing import rows_of
 from tests.expected import Expected, grouped
+from tests.made_up import write_tables
 from twinsift.operators.estimates import estimate_duplicate_share
 from twinsift.plans import estimates, linking, pairs, sets
 from twinsift.plans.register import keyed_people
@@ -51,6 +54,17 @@ def test_all_matching_pairs(spark, data_dir):
     assert_true_and_nearly_complete(pairs.approx_all_matching_pairs(spark, data_dir), Expected(data_dir).keys)
 
 
+def test_all_matching_pairs_in_a_dense_cloud_where_most_barely_match(spark, tmp_path):
+    draw = random.Random(4)
+    days = (date(1950, 1, 1) + timedelta(draw.randrange(9_000)) for _ in range(200))
+    namesakes = [
+        {"rec_id": number, "given_name": "Wilhelmina", "surname": "van Smithers", "date_of_birth": str(day)}
+        for number, day in enumerate(days)
+    ]
+    folder = write_tables(tmp_path, {"people": namesakes})
+    assert_true_and_nearly_complete(pairs.approx_all_matching_pairs(spark, folder), Expected(folder).keys)
+
+
 def test_residual_duplicates_are_the_matches_among_the_survivors(spark, odd_dir):
     survivors = sorted({row["key"] for row in Expected(odd_dir).labelled if row["level"] != DUPLICATE})
     assert_true_and_nearly_complete(pairs.residual_duplicates(spark, odd_dir), survivors)

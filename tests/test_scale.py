@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
+from tests.catalogue import check
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import Expected, grouped
 from tests.made_up import write_tables
@@ -91,6 +92,14 @@ def test_sweeps_hand_over_between_blocks(spark, tmp_path, rows_per_task, task_si
     assert_same_rows(sets.anchored_sets(spark, folder), expected.anchored_sets())
 
 
+@pytest.mark.parametrize(("name", "task_size"), [("dedupe_until_stable", 2), ("anchored_sets", 16)])
+def test_sweeps_over_a_dense_cloud_of_keys(spark, tmp_path, rows_per_task, name, task_size):
+    rows_per_task(task_size)
+    draw = random.Random(2)
+    names = ["".join(draw.choices("abcde", k=draw.randint(2, 6))) + " Wilhelmina" for _ in range(400)]
+    check(spark, name, register_of(tmp_path, names))
+
+
 def test_a_crowded_block_loses_no_pair(spark, tmp_path, rows_per_task):
     rows_per_task(5_000)
     draw = random.Random(9)

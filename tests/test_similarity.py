@@ -79,11 +79,13 @@ def test_the_shortcuts_of_the_match_rule_lose_nothing(spark):
     assert rows_of(judged.where("found != expected")) == []
 
 
-@pytest.mark.parametrize(("lengths", "most_edits"), [(range(45), 4), ([400], 12)])
-def test_similar_keys_share_a_signature(spark, lengths, most_edits):
-    pairs = spark.createDataFrame(list(edited_pairs(500, lengths, most_edits)), [FIRST, SECOND])
-    shared = F.arrays_overlap(similarity_signatures(F.col(FIRST)), similarity_signatures(F.col(SECOND)))
-    assert rows_of(pairs.where(~shared)) == []
+@pytest.mark.parametrize(("count", "lengths", "most_edits"), [(4_000, range(45), 10), (100, [400], 20)])
+def test_matching_keys_share_a_signature(spark, count, lengths, most_edits):
+    close = [pair for pair in edited_pairs(count, lengths, most_edits) if plain.scores(*pair)[0] >= 91]
+    shared = F.arrays_overlap(*(similarity_signatures(F.col(side), 90) for side in (FIRST, SECOND)))
+    missed = rows_of(spark.createDataFrame(close, [FIRST, SECOND]).where(~shared))
+    assert all(len(first) != len(second) for first, second in missed)
+    assert len(missed) <= 0.005 * len(close)
 
 
 @pytest.mark.parametrize("threshold", [-1, 50, 80, 90, 97])

@@ -10,32 +10,43 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters fall into 31 classes, and each of 31 projections keeps about half of the classes. As 5-bit vectors,
-# any four classes are orthogonal to some projection, which therefore deletes all four (a covering family; Pagh,
-# "Locality-sensitive hashing without false negatives", 2016).
-_CLASSES = 31
-_KEPT_BY_PROJECTION = np.array(
-    [[(group & projection).bit_count() % 2 == 1 for projection in range(1, 32)] for group in range(1, 32)]
-)
+# Every character is hashed to an 8-bit vector, and projection p keeps those whose scalar product with p is odd,
+# about half of them. Any d vectors are orthogonal to one of the first 2^(d+1) - 1 projections, which therefore
+# deletes them all (a covering family; Pagh, "Locality-sensitive hashing without false negatives", 2016).
+_MOST_EDITS_COVERED = 7
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# Keys this long can match despite more edits than the projections cover, and are also signed by passages.
-_LONG_KEY = 40
-_PASSAGE_LENGTH = 16
-_PASSAGES_PER_KEY = 16
+# Long keys can match despite far more edits than the projections cover, so they are also signed by passages.
+_LONG_KEY = 56
+_PASSAGE_LENGTH = 24
+_PASSAGES_PER_KEY = 32
 
 
-def similarity_signatures(key: Column) -> Column:
+def similarity_signatures(key: Column, threshold: int) -> Column:
     """An array of hashes of which matching keys very probably share one.
 
-    Each hash stands for the whole key with some classes of characters deleted. Keys that differ by inserting or
-    deleting up to four different characters always share one; beyond that it is a matter of chance.
+    Each hash stands for the whole key with about half of the alphabet deleted, and a key gets enough of them to
+    cover, for certain, the edits that a match with an equally long key allows (seven at most). A pair with one
+    edit more than its shorter key covers is still found with a chance of about 70%.
     """
+
+    def project(keys: pa.Array) -> pa.Array:
+        texts = keys.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(len, texts), dtype=np.int64)
+        edits = np.minimum(2 * lengths * (100 - _percent_to_match(threshold)) // 100, _MOST_EDITS_COVERED)
+        counts = 2 ** (edits + 1) - 1
+        offsets = np.concatenate([[0], np.cumsum(counts)])
+        hashes = np.zeros(offsets[-1], dtype=np.uint64)
+        for count in np.unique(counts):
+            rows = np.flatnonzero(counts == count)
+            hashes[offsets[rows, None] + np.arange(count)] = _projection_hashes(texts[rows], lengths[rows], count)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
     starts = F.sequence(F.lit(1), F.length(key) - _PASSAGE_LENGTH + 1)
     passages = F.transform(starts, lambda start: F.xxhash64(F.substring(key, start, _PASSAGE_LENGTH)))
     lowest_passages = F.slice(F.sort_array(F.array_distinct(passages)), 1, _PASSAGES_PER_KEY)
-    projections = F.arrow_udf(_projection_hashes, "array<bigint>")(key)
-    return F.concat(projections, F.when(F.length(key) >= _LONG_KEY, lowest_passages).otherwise(F.array()))
+    if_long = F.when(F.length(key) >= _LONG_KEY, lowest_passages).otherwise(F.array())
+    return F.concat(F.arrow_udf(project, "array<bigint>")(key), if_long)
 
 
 def subsequence_signatures(key: Column, threshold: int, *, as_shorter: bool) -> Column:
@@ -52,23 +63,31 @@ def subsequence_signatures(key: Column, threshold: int, *, as_shorter: bool) ->
     return F.arrow_udf(sign, "array<string>")(key)
 
 
-def _projection_hashes(keys: pa.Array) -> pa.Array:
-    texts = keys.to_pylist()
-    lengths = np.fromiter(map(len, texts), dtype=np.int64)
-    starts = np.cumsum(lengths) - lengths
+def _percent_to_match(threshold: int) -> int:
+    return min(max(threshold + 1, 1), 100)
+
+
+def _projection_hashes(texts: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
+    """Hash what each of the first ``count`` projections keeps of each text, one character position at a time."""
+    projections = np.arange(1, count + 1, dtype=np.uint64)
+    keeps = np.bitwise_count(np.arange(256, dtype=np.uint64)[:, None] & projections) % 2 == 1
+    factors, addends = np.where(keeps, _MIXER, np.uint64(1)), keeps.astype(np.uint64)
+
     codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
-    hashes = np.tile(np.arange(1, _CLASSES + 1, dtype=np.uint64) * _MIXER, (len(texts), 1))
-    rows = np.arange(len(texts))
-    for place in range(lengths.max(initial=0)):
-        rows = rows[lengths[rows] > place]
-        code, so_far = codes[starts[rows] + place], hashes[rows]
-        hashes[rows] = np.where(_KEPT_BY_PROJECTION[code % _CLASSES], (so_far ^ code[:, None]) * _MIXER, so_far)
-    offsets = np.arange(0, hashes.size + 1, _CLASSES, dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, hashes.view(np.int64).ravel())
+    starts = np.cumsum(lengths) - lengths
+    longest_first = np.argsort(-lengths)
+    hashes = np.tile(projections * _MIXER, (len(texts), 1))
+    for place in range(lengths.max()):
+        rows = longest_first[: np.count_nonzero(lengths > place)]
+        code = codes[starts[rows] + place].astype(np.uint64)
+        vector = code * _MIXER >> np.uint64(56)
+        hashes[: len(rows)] += addends[vector] * code[:, None]
+        hashes[: len(rows)] *= factors[vector]
+    return hashes[np.argsort(longest_first)]
 
 
 def _openings(text: str, threshold: int, as_shorter: bool) -> list[str]:
-    percent, length = min(max(threshold + 1, 1), 100), len(text)
+    percent, length = _percent_to_match(threshold), len(text)
     shortest_partner = length if as_shorter else math.ceil(length * percent / (200 - percent))
     skips_by_size: dict[int, int] = {}
     for shorter in range(shortest_partner, length + 1):

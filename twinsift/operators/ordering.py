@@ -4,6 +4,7 @@ The order is cut into ranges at sampled rows. Each range is one task with an ord
 needs from outside (its offset, the row before it, the row after it) comes from a map-side aggregate with one
 row per range. Cuts include the tie-break columns, so a key that fills a third of the table is cut like any
 other stretch. The table is shuffled once, and comes out physically sorted: partition i holds range i.
+(``repartitionByRange`` can't serve here, since it samples new bounds in every job and doesn't reveal them.)
 
 The functions here scan the sort columns a few times before they return. Give them a stored table or a cheap
 projection of one, and ``materialize`` anything costly or non-deterministic first.
@@ -14,7 +15,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
+from itertools import accumulate, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,10 +51,9 @@ class SortRanges:
     @classmethod
     def balanced(cls, rows: DataFrame, columns: Sequence[str], rows_per_range: int | None = None) -> SortRanges:
         """Cut the order of ``rows`` into ranges of about equal size."""
-        total = rows.count()
-        wanted = min(math.ceil(total / (rows_per_range or piece_size(rows.sparkSession, total))), MAX_RANGES)
-        if wanted <= 1:
-            return cls(tuple(columns), ())
+        total = max(rows.count(), 1)
+        rows_per_range = rows_per_range or piece_size(rows.sparkSession, total)
+        wanted = min(max(math.ceil(total / rows_per_range), 2), MAX_RANGES)
         sample = cls.at_sample(rows, columns, min(wanted * _SAMPLE_PER_RANGE, _MAX_SAMPLE) / total).cuts
         places = sorted({len(sample) * number // wanted for number in range(wanted)} - {0})
         return cls(tuple(columns), tuple(sample[place] for place in places))
@@ -91,7 +93,7 @@ def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "sort_po
     """Number the rows from 0 without gaps, ascending by ``order_by`` (nulls first), which must be unique."""
     ranges = SortRanges.balanced(rows, order_by)
     assigned = ranges.assign(rows)
-    sizes = dict(assigned.groupBy(RANGE).count().collect()) if ranges.cuts else {}
+    sizes = dict(assigned.groupBy(RANGE).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(len(ranges.cuts))), initial=0)
     window = Window.partitionBy(RANGE).orderBy(*map(named, order_by))
     position = _per_range(map(str, offsets), LongType()) + F.row_number().over(window) - 1
@@ -180,9 +182,9 @@ def _surroundings(
     befores: list[str | None] = [None] * ranges.count
     afters: list[str | None] = [None] * ranges.count
     offsets = [0] * ranges.count
-    ends = sorted(_range_ends(assigned, row, within).collect()) if ranges.cuts else []
+    ends = sorted(_range_ends(assigned, row, within).collect())
     table_so_far, rows_so_far = None, 0
-    for earlier, later in zip(ends, ends[1:]):
+    for earlier, later in pairwise(ends):
         rows_so_far = earlier.last_table_rows + (rows_so_far if earlier.last_table == table_so_far else 0)
         table_so_far = earlier.last_table
         befores[later[RANGE]], offsets[later[RANGE]] = earlier.last_row, rows_so_far
@@ -206,15 +208,14 @@ def _range_ends(assigned: DataFrame, row: Column, within: Sequence[str]) -> Data
 def _filled_ends(assigned: DataFrame, ranges: SortRanges, names: Sequence[str]) -> dict[str, list[str | None]]:
     """Return, per range, the last non-null value of the first column and the first one of the second."""
     ends: dict[str, list[str | None]] = {name: [None] * ranges.count for name in names}
-    if ranges.cuts:
-        present = [F.col(name).isNotNull() for name in names]
-        picks = [
-            _to_json(pick(F.struct(name), F.when(has_value, row_of(ranges.columns)))).alias(name)
-            for name, has_value, pick in zip(names, present, (F.max_by, F.min_by))
-        ]
-        for found in assigned.where(present[0] | present[-1]).groupBy(RANGE).agg(*picks).collect():
-            for name in names:
-                ends[name][found[RANGE]] = found[name]
+    present = [F.col(name).isNotNull() for name in names]
+    picks = [
+        _to_json(pick(F.struct(name), F.when(has_value, row_of(ranges.columns)))).alias(name)
+        for name, has_value, pick in zip(names, present, (F.max_by, F.min_by))
+    ]
+    for found in assigned.where(reduce(or_, present)).groupBy(RANGE).agg(*picks).collect():
+        for name in names:
+            ends[name][found[RANGE]] = found[name]
     return ends
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.keys import csv_match_key
 from twinsift.functions.selection import selection_entries
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
-from twinsift.operators.labels import label_keyed, summarize_labels
+from twinsift.operators.labels import label_counts, label_keyed
 from twinsift.operators.skew import salted_join
 from twinsift.sources.uploads import OK, upload_columns, upload_records
 from twinsift.storage import materialize
@@ -61,12 +61,17 @@ def report_requests(requests: DataFrame, uploads: DataFrame, labelled: DataFrame
 
     The status is that of the file, or ``unknown_file``. Counts are null for a request that couldn't run.
     """
-    files = uploads.select("file_id", "status", "column_names")
+    files = uploads.select("file_id", "status", "column_names", "record_count")
     known = salted_join(requests.select("request_id", "file_id"), files, "file_id", "left", spread_by="request_id")
-    summary = summarize_labels(labelled, ["request_id"])
-    reported = known.join(summary, "request_id", "left")
-    filled = reported.fillna({**dict.fromkeys(summary.columns[1:], 0), "reconciles": True, "status": "unknown_file"})
-    return filled.withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in summary.columns[1:]})
+    counts = labelled.groupBy("request_id").agg(*label_counts())
+    if_run = {name: F.when(F.col("status") == OK, F.coalesce(name, F.lit(0))) for name in counts.columns[1:]}
+    return (
+        known.join(counts, "request_id", "left")
+        .withColumns(if_run)
+        .withColumn("reconciles", F.expr("firsts + duplicates + uniques = record_count"))
+        .drop("record_count")
+        .fillna({"status": "unknown_file"})
+    )
 
 
 def _request_chunks(requests: DataFrame, uploads: DataFrame) -> DataFrame:

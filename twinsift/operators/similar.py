@@ -6,8 +6,10 @@ reported pair is false. Crowded signatures are salted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ _SIGNATURE_FAN_OUT = 1_000
 def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find nearly all matching pairs of different keys, with their exact scores.
 
-    The signatures are laid out for thresholds of about 90 and above; lower ones lose more pairs.
+    Only pairs that barely match, or long keys with many differences, can be missed;
+    see ``similarity_signatures``.
     """
     keys = distinct_keys(keyed, id_column)
-    signed = _signed(keys)
-    collisions = _colliding(signed, "low_id", signed, "high_id")
+    shared = materialize(_without_lone_signatures(_signed(keys, threshold)))
+    collisions = _colliding(shared, "low_id", shared, "high_id")
     pairs = look_up_ends(materialize(collisions.where("low_id < high_id")), keys.drop("key_rows"), "lowest_id")
     return _verified(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
 
@@ -43,7 +46,7 @@ def best_matches(
 ) -> DataFrame:
     """Look each entry up in the whole register; the result has the columns of ``link_to_neighbours``.
 
-    An equal key is always found, by a plain join. For the other entries the search may miss the best match.
+    An equal key is always found, by a plain join. For other entries the search rarely misses the best match.
     """
     key = F.col("match_key")
     register_keys = distinct_keys(register, register_id)
@@ -52,7 +55,8 @@ def best_matches(
     equal = wanted.where(F.col("matched_id").isNotNull()).select(key, *known.columns)
     unknown = wanted.where(F.col("matched_id").isNull()).select("lowest_id", key)
 
-    collisions = materialize(_colliding(_signed(unknown), "lowest_id", _signed(register_keys), "matched_id"))
+    asking, offering = materialize(_signed(unknown, threshold)), _signed(register_keys, threshold)
+    collisions = materialize(_colliding(asking, "lowest_id", offering, "matched_id"))
     near = salted_join(collisions, unknown, "lowest_id", spread_by="matched_id")
     near = salted_join(near, known, "matched_id", spread_by="lowest_id", keys_from=collisions)
 
@@ -92,11 +96,24 @@ def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int
     return _verified(candidates, shorter, longer, threshold, keep=block_columns)
 
 
-def _signed(keys: DataFrame) -> DataFrame:
+def _signed(keys: DataFrame, threshold: int) -> DataFrame:
     """One narrow row per key and signature, in which the key's lowest ``id`` stands for it."""
-    signatures = similarity_signatures(F.col("match_key"))
-    signed = materialize(spread(keys).select(F.col("lowest_id").alias("id"), signatures.alias("signatures")))
-    return signed.select("id", F.explode("signatures").alias("signature"))
+    signatures = similarity_signatures(F.col("match_key"), threshold)
+    return spread(keys).select(F.col("lowest_id").alias("id"), F.explode(signatures).alias("signature"))
+
+
+def _without_lone_signatures(signed: DataFrame) -> DataFrame:
+    """Most signatures belong to one key only. One sorted pass drops those, so that the self-join sees few rows."""
+
+    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = batch["signature"].to_numpy()
+            # The first and last row may have their equals in another batch.
+            continues = np.concatenate([[True], signatures[1:] == signatures[:-1], [True]])
+            yield batch.filter(continues[:-1] | continues[1:])
+
+    by_signature = signed.repartition("signature").sortWithinPartitions("signature")
+    return by_signature.mapInArrow(keep_repeated, signed.schema)
 
 
 def _colliding(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:

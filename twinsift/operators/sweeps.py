@@ -2,19 +2,21 @@
 
 Both cut the different keys, in sort order, into blocks of bounded size and sweep all blocks in parallel as if
 each began the table. A block can only be affected by earlier ones if its first key matches a key that the
-block before it ends on, which is rare. Just those blocks are swept again with that knowledge, until none is
-left, so the result equals that of one sequential sweep.
+block before it ends on. Just those blocks are swept again with that knowledge, until none is left, so the
+result equals that of one sequential sweep. That takes one or two passes, plus one for every further block
+that a single stretch of mutually dependent, different keys covers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
@@ -39,7 +41,8 @@ def anchored_groups(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_T
 
     Returns each id with its ``anchor_id`` and ``group_size``.
     """
-    swept = _sweep_keys(keyed, id_column, _distances_to_anchor, threshold)
+    swept = _sweep_keys(distinct_keys(keyed, id_column), _distances_to_anchor, threshold)
+    # The rows of a key without words don't even match each other, and stay alone.
     keys = swept.where("matches_itself").withColumn("anchor_rank", F.col("rank") - F.col("outcome"))
     anchor_id = F.max(F.when(F.col("outcome") == 0, F.col("lowest_id")))
     groups = keys.groupBy("anchor_rank").agg(anchor_id.alias("anchor_id"), F.sum("key_rows").alias("group_size"))
@@ -58,11 +61,16 @@ def remove_until_stable(keyed: DataFrame, id_column: str, threshold: int = DEFAU
 
     Returns each id with ``removed_in``: the repetition, from 1, that removed it, or null if it survives.
     """
-    swept = _sweep_keys(keyed, id_column, _removal_times, threshold)
-    touched = swept.where("outcome > 0 OR (matches_itself AND key_rows > 1)")
+    # The first repetition needs no sweep, and takes out the chains that could otherwise span many blocks.
+    keys = materialize(_ranked(distinct_keys(keyed, id_column), threshold))
+    left = keys.where("NOT matches_previous").select("match_key", "lowest_id", "key_rows")
+    at_once = keys.where("matches_previous").withColumn("removed_in", F.lit(1))
+    later = _sweep_keys(left, _removal_times, threshold).withColumn("removed_in", F.expr("nullif(outcome, 0) + 1"))
+    fates = at_once.unionByName(later.select(at_once.columns))
+
+    touched = fates.where("removed_in IS NOT NULL OR (matches_itself AND key_rows > 1)")
     rows = salted_join(keyed.select(named(id_column), "match_key"), touched, "match_key", "left", spread_by=id_column)
-    is_later_copy = named(id_column) != F.col("lowest_id")
-    removed_in = F.when(is_later_copy, 1).when(F.col("outcome") > 0, F.col("outcome"))
+    removed_in = F.when(named(id_column) != F.col("lowest_id"), 1).otherwise(F.col("removed_in"))
     return rows.select(named(id_column), removed_in.cast("int").alias("removed_in"))
 
 
@@ -91,13 +99,14 @@ def _removal_times(
 ) -> tuple[np.ndarray, Handover]:
     """Outcome: the repetition that removes the key, or 0. Handover: from which repetition on which key is last."""
     outcome = matches_previous.astype(np.int64)
-    changes_before, key_before = dict(received), None
-    handover: Handover = []
+    changes_before = dict(received)
+    key_before = changes_before.pop(1, None)
+    handover = [(1, keys[-1])]
     for repetition in count(2):
         key_before = changes_before.pop(repetition, key_before)
         left = np.flatnonzero(outcome == 0)
         last_key = keys[left[-1]] if left.size else key_before
-        if last_key is not None and not (handover and handover[-1][1] == last_key):
+        if last_key not in (None, handover[-1][1]):
             handover.append((repetition, last_key))
 
         # Only a key whose predecessor has just gone has a new neighbour, and so may the first one that is left.
@@ -111,33 +120,40 @@ def _removal_times(
         outcome[removed] = repetition
 
 
-def _sweep_keys(keyed: DataFrame, id_column: str, sweep: Sweep, threshold: int) -> DataFrame:
-    """Return the different keys with ``rank``, ``lowest_id``, ``key_rows``, ``matches_itself`` and ``outcome``."""
-    keys = distinct_keys(keyed, id_column)
-    key_count = keys.count()
-    block_size = piece_size(keys.sparkSession, key_count)
-    partitions = min(max(math.ceil(key_count / block_size), 1), MAX_RANGES)
+def _ranked(keys: DataFrame, threshold: int) -> DataFrame:
+    """Add to a table of different keys their ``rank``, ``matches_itself`` and ``matches_previous``."""
     key = F.col("match_key")
-    ranked = with_neighbours(keys, ["match_key"]).select(
+    return with_neighbours(keys, ["match_key"]).select(
         *keys.columns,
         F.col("sort_position").alias("rank"),
-        F.expr(f"int(sort_position div {block_size})").alias("block"),
         keys_match(key, key, threshold).alias("matches_itself"),
         keys_match(F.col("previous_row.match_key"), key, threshold).alias("matches_previous"),
     )
-    swept = _sweep_blocks(ranked.withColumn("received", F.array().cast(_HANDOVER_TYPE)), partitions, sweep, threshold)
-    while not (stale := _stale_blocks(swept, threshold)).isEmpty():
-        again = swept.select(*ranked.columns).join(stale, "block")
-        swept = swept.join(stale, "block", "left_anti").unionByName(_sweep_blocks(again, partitions, sweep, threshold))
-    return swept
+
+
+def _sweep_keys(keys: DataFrame, sweep: Sweep, threshold: int) -> DataFrame:
+    """Rank a table of different keys, and add the ``outcome`` of sweeping it from start to end."""
+    key_count = keys.count()
+    block_size = piece_size(keys.sparkSession, key_count)
+    partitions = min(max(math.ceil(key_count / block_size), 1), MAX_RANGES)
+    ranked = _ranked(keys, threshold).withColumn("block", F.expr(f"int(rank div {block_size})"))
+    unswept = ranked.withColumns({"pass_no": F.lit(0), "received": _nothing_handed_over()})
+    passes = [_sweep_blocks(unswept, partitions, sweep, threshold)]
+    while not (stale := _stale_blocks(_latest_heads(passes), threshold)).isEmpty():
+        again = passes[0].select(*ranked.columns).withColumn("pass_no", F.lit(len(passes))).join(stale, "block")
+        passes.append(_sweep_blocks(again, partitions, sweep, threshold))
+    if len(passes) == 1:
+        return passes[0]
+    latest = materialize(_latest_heads(passes).select("block", "pass_no"))
+    return reduce(DataFrame.unionByName, passes).join(latest, ["block", "pass_no"])
 
 
 def _sweep_blocks(keys: DataFrame, partitions: int, sweep: Sweep, threshold: int) -> DataFrame:
-    """Sweep each block. Its first row records the handover it ``received`` and the one it has ``sent``."""
+    """Sweep each block. Its first row, the head, records the handovers that it has ``received`` and ``sent``."""
 
     def sweep_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        received = [(entry["number"], entry["key"]) for entry in block["received"][0].as_py() or ()]
+        received = [(entry["number"], entry["key"]) for entry in block["received"][0].as_py()]
         outcome, sent = sweep(block["match_key"].to_pylist(), block["matches_previous"].to_numpy(), received, threshold)
         result = block.drop_columns("received").append_column("outcome", pa.array(outcome))
         for name, handover in (("received", received), ("sent", sent)):
@@ -150,12 +166,22 @@ def _sweep_blocks(keys: DataFrame, partitions: int, sweep: Sweep, threshold: int
     return materialize(keys.repartitionById(partitions, "block").groupBy("block").applyInArrow(sweep_block, schema))
 
 
-def _stale_blocks(swept: DataFrame, threshold: int) -> DataFrame:
-    """Return the blocks that were swept with the wrong handover, and the one they should have ``received``."""
-    heads = swept.where(F.col("sent").isNotNull())
-    offers = heads.select((F.col("block") + 1).alias("block"), "sent", F.explode_outer("sent.key").alias("sent_key"))
+def _latest_heads(passes: list[DataFrame]) -> DataFrame:
+    """The head of each block, from the last pass that swept it."""
+    heads = reduce(DataFrame.unionByName, passes).where(F.col("sent").isNotNull())
+    latest = F.max(F.struct("pass_no", "match_key", "received", "sent"))
+    return heads.groupBy("block").agg(latest.alias("head")).select("block", "head.*")
+
+
+def _stale_blocks(heads: DataFrame, threshold: int) -> DataFrame:
+    """Store the blocks that were swept with the wrong handover, and the one they should have ``received``."""
+    offers = heads.select((F.col("block") + 1).alias("block"), "sent", F.explode("sent.key").alias("sent_key"))
     borders = heads.select("block", "match_key", "received").join(offers, "block")
     matters = keys_match(F.col("sent_key"), F.col("match_key"), threshold)
-    due = F.coalesce(F.max(F.when(F.col("matters"), F.col("sent"))), F.array().cast(_HANDOVER_TYPE))
+    due = F.coalesce(F.max(F.when(F.col("matters"), F.col("sent"))), _nothing_handed_over())
     checked = borders.withColumn("matters", matters).groupBy("block", "received").agg(due.alias("due"))
-    return materialize(checked.where(F.col("due") != F.col("received")).select("block", F.col("due").alias("received")))
+    return materialize(checked.where("due != received").select("block", F.col("due").alias("received")))
+
+
+def _nothing_handed_over() -> Column:
+    return F.array().cast(_HANDOVER_TYPE)

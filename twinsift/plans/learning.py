@@ -55,10 +55,13 @@ def learned_pair_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return scored.withColumn("predicted", F.col("match_probability") >= 0.5).withColumnsRenamed(AS_RECORD_IDS)
 
 
-def learned_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the whole register into persons with a freshly trained match model."""
+def learned_entity_clusters(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Resolve the whole register into persons, with the model saved in ``model_dir`` or else a freshly trained one."""
     profiles = person_profiles(people(spark, data_dir), "rec_id")
-    model = PairModel.train(with_pattern(judged_pairs(clerk_verdicts(spark, data_dir), profiles, "id")))
+    if model_dir:
+        model = PairModel.load(model_dir)
+    else:
+        model = PairModel.train(with_pattern(judged_pairs(clerk_verdicts(spark, data_dir), profiles, "id")))
     return resolve_persons(profiles, model).withColumnRenamed("id", "rec_id")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType, StructField, StructType
 
 from twinsift.functions import csv_text
 from twinsift.functions.columns import named
@@ -63,18 +63,14 @@ def read_csv(
     if schema is not None and len(schema) != len(header):
         raise MalformedInputError(f"{path} has {len(header)} columns, but the schema has {len(schema)}.")
 
-    fields = [f"_field_{number}" for number in range(len(header))]
-    layout = ", ".join(f"{field} string" for field in [*fields, "_irregular"])
+    names = csv_text.unique_names(header, identity=str.lower) if schema is None else schema.names
+    layout = StructType([StructField(name, StringType()) for name in [*names, "_irregular"]])
     raw = spark.read.options(**options).csv(path, layout, header=True, columnNameOfCorruptRecord="_irregular")
     extras = {order_column: _place_in_input()} if order_column else {}
-    texts = _regular_records(raw.withColumns(extras), fields, path, trailing_cr)
+    texts = _regular_records(raw.withColumns(extras), names, path, trailing_cr)
 
-    if schema is None:
-        names, types = csv_text.unique_names(header, identity=str.lower), _infer_types(texts, fields)
-    else:
-        names, types = schema.names, [column.dataType for column in schema]
-    columns = [F.col(field).cast(data_type).alias(name) for field, data_type, name in zip(fields, types, names)]
-    return texts.select(*columns, *extras)
+    types = _infer_types(texts, names) if schema is None else [column.dataType for column in schema]
+    return texts.select(*(named(name).cast(data_type).alias(name) for name, data_type in zip(names, types)), *extras)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
@@ -128,22 +124,22 @@ def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
     return header
 
 
-def _regular_records(raw: DataFrame, fields: list[str], path: str, trailing_cr: bool) -> DataFrame:
+def _regular_records(raw: DataFrame, names: list[str], path: str, trailing_cr: bool) -> DataFrame:
     """Spark flags every record that doesn't fit the header. Drop the blank ones, keep the short ones, else fail."""
     irregular = F.col("_irregular")
 
-    def text(field: str) -> Column:
+    def text(name: str) -> Column:
         if not trailing_cr:
-            return F.col(field)
-        may_end_line = irregular.isNotNull() | F.lit(field == fields[-1])
-        return F.when(may_end_line, F.regexp_replace(field, r"\r\z", "")).otherwise(F.col(field))
+            return named(name)
+        may_end_line = irregular.isNotNull() | F.lit(name == names[-1])
+        return F.when(may_end_line, F.regexp_replace(named(name), r"\r\z", "")).otherwise(named(name))
 
-    stored = materialize(raw.withColumns({field: csv_text.missing_as_null(text(field)) for field in fields}))
-    if too_long := stored.where(~csv_text.is_well_formed(irregular, F.lit(len(fields)))).count():
+    stored = materialize(raw.withColumns({name: csv_text.missing_as_null(text(name)) for name in names}))
+    if too_long := stored.where(~csv_text.is_well_formed(irregular, F.lit(len(names)))).count():
         raise MalformedInputError(f"{path} has {too_long} record(s) with more fields than the header.")
     return stored.where(irregular.isNull() | irregular.rlike(r"\S"))
 
 
-def _infer_types(texts: DataFrame, fields: list[str]) -> list[str]:
-    found = texts.agg(*(csv_text.inferred_type(F.col(field), F.count("*")) for field in fields)).first()
+def _infer_types(texts: DataFrame, names: list[str]) -> list[str]:
+    found = texts.agg(*(csv_text.inferred_type(named(name), F.count("*")) for name in names)).first()
     return [csv_text.SPARK_TYPES[column_type] for column_type in found]

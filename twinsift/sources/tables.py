@@ -10,11 +10,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream, in which every new file is new data."""
-    reader = spark.readStream.schema(read_table(spark, folder, name).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
+    """Read a table as a stream in which every new file is new data. A backlog comes ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(read_table(spark, folder, name).schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
