@@ -11,7 +11,8 @@ from tests.expected import Expected
 from tests.made_up import START, odd_tables, write_rows, write_tables
 from twinsift.plans.register import KEY_COLUMNS, people
 from twinsift.sources.tables import stream_table
-from twinsift.streaming.register import LabelUpkeep
+from twinsift.streaming.feed import DropRedeliveries
+from twinsift.streaming.register import LabelUpkeep, ScreenAgainstClean
 from twinsift.streaming.tables import AppendTable, UpsertTable
 
 
@@ -28,6 +29,35 @@ def test_a_restarted_job_carries_on(spark, tmp_path, rows_per_task, name):
     check(spark, name, data_dir, output_dir)
 
 
+def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    messages = [{"message_id": 2**60 + number} for number in [*range(50), *[7] * 30_000]]
+    data_dir = write_tables(tmp_path / "data", {"people_feed": messages})
+    job = DropRedeliveries(spark, str(tmp_path / "out"))
+    query = job.start(stream_table(spark, data_dir, "people_feed"), availableNow=True)
+    query.awaitTermination()
+    assert job.result().count() == 50
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_screening_one_message_at_a_time_finds_neighbours_across_zones(spark, tmp_path, rows_per_task):
+    """Zones hold two keys here, and each message sorts just before its match, so every other one crosses a border."""
+    rows_per_task(200)
+    register = [
+        {"rec_id": number, "given_name": letter * 8, "surname": "Lee", "date_of_birth": "1980-02-14"}
+        for number, letter in enumerate("abcdefghijkl")
+    ]
+    data_dir = write_tables(tmp_path / "data", {"people": register})
+    for number, row in enumerate(register[4:8]):
+        message = {**row, "message_id": number, "date_of_birth": "1980-02-13"}
+        write_rows(tmp_path / "data" / "people_feed.parquet" / f"{number}.parquet", "people_feed", [message])
+
+    job = ScreenAgainstClean(spark, str(tmp_path / "out"), people(spark, data_dir), KEY_COLUMNS, "rec_id")
+    screened = job.catch_up(stream_table(spark, data_dir, "people_feed", batch_bytes=1))
+    assert len(job.screened.batches()) == screened.where("is_known").count() == 4
+    columns = ("message_id", "is_known", "matched_id", "sequence_score")
+    assert_same_rows(screened.select(*columns), Expected(data_dir).stream_screen_against_clean())
+
+
 class StopsAfterWriting(LabelUpkeep):
     """Fails when a batch's outputs are written but the stream hasn't recorded that yet."""
 

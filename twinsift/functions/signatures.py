@@ -27,7 +27,7 @@ def similarity_signatures(key: Column, threshold: int) -> Column:
 
     Each hash stands for the whole key with about half of the alphabet deleted, and a key gets enough of them to
     cover, for certain, the edits that a match with an equally long key allows (seven at most). A pair with one
-    edit more than its shorter key covers is still found with a chance of about 70%.
+    edit more than its shorter key covers is still found with a chance of 50 to 70%.
     """
 
     def project(keys: pa.Array) -> pa.Array:
@@ -53,7 +53,8 @@ def subsequence_signatures(key: Column, threshold: int, *, as_shorter: bool) ->
     """An array of texts such that the shorter and the longer of two matching keys are certain to share one.
 
     Matching keys have a common subsequence that skips only a few characters of either. The signatures are all
-    the ways in which that subsequence can begin. They only propose pairs; whole keys decide the match.
+    the ways in which that subsequence can begin. They only propose pairs; whole keys decide the match. Keys so
+    long that there would be too many ways (over about 110 characters at threshold 90) all get the same one.
     """
 
     def sign(keys: pa.Array) -> pa.Array:
@@ -87,6 +88,7 @@ def _projection_hashes(texts: np.ndarray, lengths: np.ndarray, count: int) -> np
 
 
 def _openings(text: str, threshold: int, as_shorter: bool) -> list[str]:
+    """For each length that the pair's shorter key may have: the openings of its size, after the skips it allows."""
     percent, length = _percent_to_match(threshold), len(text)
     shortest_partner = length if as_shorter else math.ceil(length * percent / (200 - percent))
     skips_by_size: dict[int, int] = {}

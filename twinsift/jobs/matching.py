@@ -14,7 +14,7 @@ from twinsift.operators import labels
 from twinsift.operators.pairs import matching_pairs, token_set_pairs
 from twinsift.operators.runs import with_runs
 from twinsift.sources.csv_files import Schema, write_csv
-from twinsift.storage import checkpoint
+from twinsift.storage import checkpoint, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -48,10 +48,11 @@ def dedupe(
         id_column: a unique column that orders equal keys; by default the input order does.
         schema: the names and types of a CSV input; by default they are inferred.
     """
-    records = open_input(spark, source, selection, id_column, schema)
-    compared = labels.compare_neighbours(records.rows, records.tiebreak, threshold)
-    # The checkpoint keeps the sorted layout, so none of the four writes needs a shuffle of its own.
-    compared = checkpoint(compared.drop(INPUT_ORDER, "previous_row", "previous_scores"))
+    with scratch_scope(spark):
+        records = open_input(spark, source, selection, id_column, schema)
+        compared = labels.compare_neighbours(records.rows, records.tiebreak, threshold)
+        # The checkpoint keeps the sorted layout, so none of the four writes needs a shuffle of its own.
+        compared = checkpoint(compared.drop(INPUT_ORDER, "previous_row", "previous_scores"))
     labelled = compared.drop(*labels.COMPARISON_COLUMNS)
     summary = report_labels(labelled, records.row_count).first()
 

@@ -12,6 +12,7 @@ from twinsift.functions.columns import named
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, keys_match
 from twinsift.operators.ordering import SortRanges, rows_across_cuts, with_neighbours
 from twinsift.operators.pairs import with_scores
+from twinsift.sizing import shuffle_width
 from twinsift.storage import materialize
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
@@ -56,7 +57,8 @@ def frequent_values(records: DataFrame, columns: Sequence[str], min_share: float
     counts just those, so the table is never shuffled.
     """
     texts = records.select(*(named(name).cast("string").alias(f"text_{place}") for place, name in enumerate(columns)))
-    summaries = texts.stat.freqItems(texts.columns, min_share)
+    # Every partition's summary is merged in one task, so keep their number independent of the number of files.
+    summaries = texts.coalesce(shuffle_width(records.sparkSession)).stat.freqItems(texts.columns, min_share)
     candidates = summaries.select(F.posexplode(F.array("*"))).select("pos", F.explode("col").alias("value"))
     counts = (
         texts.select(F.posexplode(F.array("*")).alias("pos", "value"))

@@ -31,8 +31,7 @@ _SIGNATURE_FAN_OUT = 1_000
 def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find nearly all matching pairs of different keys, with their exact scores.
 
-    Only pairs that barely match, or long keys with many differences, can be missed;
-    see ``similarity_signatures``.
+    Only pairs that barely match, or long keys with many differences, can be missed; see ``similarity_signatures``.
     """
     keys = distinct_keys(keyed, id_column)
     shared = materialize(_without_lone_signatures(_signed(keys, threshold)))

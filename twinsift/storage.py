@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders created inside the block when it ends, so that streams don't pile them up."""
+    """Remove the scratch folders created inside the block as soon as it ends, so that they don't pile up."""
     created: list[str] = []
     token = _folders_in_scope.set(created)
     try:

@@ -13,7 +13,7 @@ from twinsift.operators.bursts import SERIES, find_bursts
 from twinsift.operators.skew import salted_join
 from twinsift.storage import materialize
 from twinsift.streaming.base import BatchwiseJob
-from twinsift.streaming.feed import first_deliveries
+from twinsift.streaming.repeats import first_deliveries
 from twinsift.streaming.tables import AppendTable, UpsertTable
 
 

@@ -15,14 +15,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from twinsift.functions.keys import with_match_key
 from twinsift.streaming.base import StreamJob
+from twinsift.streaming.repeats import first_deliveries, once_per_value
 from twinsift.streaming.tables import UpsertTable
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Let each message pass once, however late it comes again. The state holds only the ids."""
-    return feed.dropDuplicates(["message_id"])
-
-
 class DropRedeliveries(StreamJob):
     """Append each message once to the table ``messages``."""
 
@@ -74,7 +70,7 @@ class HourlyRepeats(StreamJob):
         counted = {
             "deliveries": deliveries,
             "messages": first_deliveries(deliveries.drop("match_key")),
-            "distinct_keys": deliveries.drop("message_id").dropDuplicates(),
+            "distinct_keys": once_per_value(deliveries.drop("message_id"), ["hour_start", "match_key"]),
         }
         ticks = [rows.select("hour_start", F.lit(name).alias("counts_in")) for name, rows in counted.items()]
         counts = [F.count_if(F.col("counts_in") == name).alias(name) for name in counted]

@@ -15,7 +15,7 @@ from twinsift.operators.linking import link_to_neighbours
 from twinsift.operators.merge import Versioning, newest_messages
 from twinsift.storage import materialize
 from twinsift.streaming.base import BatchwiseJob
-from twinsift.streaming.feed import first_deliveries
+from twinsift.streaming.repeats import first_deliveries
 from twinsift.streaming.tables import INITIAL, AppendTable, UpsertTable
 from twinsift.streaming.zones import Zones, in_zones, widened, zones_of
 
