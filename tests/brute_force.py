@@ -10,6 +10,7 @@ from functools import cache
 from itertools import pairwise
 
 FIRST, DUPLICATE, UNIQUE = "First in matching set", "Duplicate", "Unique"
+OUTPUT_LEVELS = {"matching_sets": (FIRST, DUPLICATE), "duplicates": (DUPLICATE,), "clean": (FIRST, UNIQUE)}
 KEY_COLUMNS = ("given_name", "surname", "date_of_birth")
 MARKERS = {
     *("", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "-NaN", "-nan", "<NA>", "#NA", "#N/A", "#N/A N/A"),

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tests.brute_force import DUPLICATE, FIRST, UNIQUE
+from tests.brute_force import DUPLICATE, FIRST, OUTPUT_LEVELS
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import PEOPLE, Expected
 from twinsift import dedupe, find_runs, list_token_set_pairs
@@ -137,8 +137,7 @@ def test_screening_quarantines_whole_rows(spark, odd_dir, tmp_path):
 
 def test_requests_are_reported_one_by_one(spark, odd_dir, tmp_path, caplog):
     labelled = rows_of(uploads.requested_dedupe_runs(spark, odd_dir, str(tmp_path)))
-    outputs = {"matching_sets": (FIRST, DUPLICATE), "duplicates": (DUPLICATE,), "clean": (FIRST, UNIQUE)}
-    for name, levels in outputs.items():
+    for name, levels in OUTPUT_LEVELS.items():
         output = read_table(spark, str(tmp_path), name).select("request_id", "record_no")
         assert_same_rows(output, [row[:2] for row in labelled if row[3] in levels])
 

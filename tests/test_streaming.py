@@ -5,15 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.brute_force import OUTPUT_LEVELS
 from tests.catalogue import QUERIES, check
 from tests.comparing import assert_same_rows
-from tests.expected import Expected
+from tests.expected import Expected, pick
 from tests.made_up import START, odd_tables, write_rows, write_tables
 from twinsift.plans.register import KEY_COLUMNS, people
 from twinsift.sources.tables import stream_table
 from twinsift.streaming.feed import DropRedeliveries
 from twinsift.streaming.register import LabelUpkeep, ScreenAgainstClean
 from twinsift.streaming.tables import AppendTable, UpsertTable
+from twinsift.streaming.uploads import DedupeUploads
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
@@ -29,6 +31,19 @@ def test_a_restarted_job_carries_on(spark, tmp_path, rows_per_task, name):
     check(spark, name, data_dir, output_dir)
 
 
+def test_uploads_land_in_the_outputs_or_in_quarantine(spark, odd_dir, tmp_path):
+    job = DedupeUploads(spark, str(tmp_path), "0,1,2")
+    job.catch_up(stream_table(spark, odd_dir, "csv_files"))
+    files = Expected(odd_dir).uploads.items()
+    unreadable = [(file_id, file.status) for file_id, file in files if file.status != "ok"]
+    assert_same_rows(job.output("quarantine").read().select("file_id", "reason"), unreadable)
+
+    labelled = [{**row, "file_id": file_id} for file_id, file in files for row in file.labelled()]
+    for name, levels in OUTPUT_LEVELS.items():
+        expected = pick((row for row in labelled if row["level"] in levels), "file_id", "rec_id", "position")
+        assert_same_rows(job.output(name).read().select("file_id", "record_no", "position"), expected)
+
+
 def test_copies_of_one_message_are_thinned_out_before_the_shuffle(spark, tmp_path):
     messages = [{"message_id": 2**60 + number} for number in [*range(50), *[7] * 30_000]]
     data_dir = write_tables(tmp_path / "data", {"people_feed": messages})

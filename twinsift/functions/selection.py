@@ -45,9 +45,8 @@ def selection_entries(selection: Column, column_count: Column) -> Column:
     The outcome is ``selected``, ``not_integer``, ``negative`` or ``too_large``. Null reads as one empty entry.
     """
 
-    def read(entry: Column) -> Column:
-        digits = F.regexp_extract(entry, rf"(?U)\A{_WHOLE_NUMBER}\z", 1)
-        number = digits.try_cast("decimal(38, 0)")
+    def read(entry: Column, digits: Column) -> Column:
+        number = F.when(digits != "", digits.try_cast("decimal(38, 0)"))
         column_no = F.when((number >= 0) & (number < column_count), number.try_cast("int"))
         outcome = (
             F.when(column_no.isNotNull(), "selected")
@@ -57,4 +56,6 @@ def selection_entries(selection: Column, column_count: Column) -> Column:
         )
         return F.struct(entry.alias("entry_text"), outcome.alias("outcome"), column_no.alias("column_no"))
 
-    return F.transform(F.array_distinct(F.split(F.coalesce(selection, F.lit("")), ",")), read)
+    entries = F.array_distinct(F.split(F.coalesce(selection, F.lit("")), ","))
+    signed_digits = F.transform(entries, lambda entry: F.regexp_extract(entry, rf"(?U)\A{_WHOLE_NUMBER}\z", 1))
+    return F.zip_with(entries, signed_digits, read)

@@ -61,8 +61,8 @@ def run_requests(requests: DataFrame, files: DataFrame, output_dir: str) -> Data
     """
     uploads = read_uploads(files)
     labelled = materialize(label_requests(requests, uploads))
-    for name, (select, _) in OUTPUTS.items():
-        write_table(select(labelled), output_dir, name)
+    for name, rows in request_outputs(labelled).items():
+        write_table(rows, output_dir, name)
 
     report = write_table(report_requests(requests, uploads, labelled), output_dir, "request_report")
     report_failures(report.where(F.col("status") != OK).select(F.col("status").alias("reason")), "request(s)")
@@ -71,6 +71,12 @@ def run_requests(requests: DataFrame, files: DataFrame, output_dir: str) -> Data
     return labelled
 
 
+def request_outputs(labelled: DataFrame) -> dict[str, DataFrame]:
+    """The three outputs of many requests. Tables have no row order, so each record keeps its sorted ``position``."""
+    placed = labelled.withColumnRenamed("sort_position", "position")
+    return {name: select(placed) for name, (select, _) in OUTPUTS.items()}
+
+
 def list_matches_per_file(
     files: DataFrame, selection: str, output_dir: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.functions.similarity import DEFAULT_THRESHOLD
-from twinsift.jobs.matching import OUTPUTS
+from twinsift.jobs.uploads import request_outputs
 from twinsift.operators.requests import label_requests, one_request_per_file, report_requests
 from twinsift.sources.uploads import read_uploads, unreadable_files
 from twinsift.storage import materialize
@@ -32,7 +32,7 @@ class DedupeUploads(BatchwiseJob):
         uploads = read_uploads(batch)
         requests = one_request_per_file(uploads, self.selection, self.threshold)
         labelled = materialize(label_requests(requests, uploads))
-        outputs = {name: select(labelled) for name, (select, _) in OUTPUTS.items()}
+        outputs = request_outputs(labelled)
         outputs["quarantine"] = batch.join(unreadable_files(uploads), "file_id")
         outputs["file_report"] = report_requests(requests, uploads, labelled)
         for name, rows in outputs.items():
