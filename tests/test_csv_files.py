@@ -38,6 +38,12 @@ def test_a_long_or_unclosed_record_is_an_error(read, text):
         read(text)
 
 
+def test_another_encoding_is_an_error(spark, tmp_path):
+    (tmp_path / "input.csv").write_bytes("name\nZoé\n".encode("latin-1"))
+    with pytest.raises(MalformedInputError, match="UTF-8"):
+        read_csv(spark, str(tmp_path / "input.csv"))
+
+
 def test_header_names_are_made_unique(read):
     records = read("\ufeffa,a,,A,b.c\n")
     assert records.columns == ["a", "a.1", "Unnamed: 2", "A.2", "b.c"] and records.count() == 0

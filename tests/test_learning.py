@@ -47,7 +47,7 @@ def test_classifier_errs_far_less_than_the_rule_and_can_be_loaded(spark, data_di
 def test_held_out_verdicts_do_not_reach_the_model(judged):
     flipped = judged.withColumn("verdict", F.col("verdict") != F.col("held_out"))
     models = [PairModel.train(with_pattern(pairs)).regression for pairs in (judged, flipped)]
-    assert models[0].coefficients.toArray() == pytest.approx(models[1].coefficients.toArray())
+    assert (models[0].coefficients, models[0].intercept) == (models[1].coefficients, models[1].intercept)
 
 
 def test_the_order_of_a_pair_does_not_matter(judged):

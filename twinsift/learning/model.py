@@ -36,7 +36,9 @@ class PairModel:
             F.array_repeat(F.lit(0), len(COMPARISONS)), F.col("id") == 1, F.lit(1)
         )
         features = F.expr(f"array({', '.join(f'double(pattern[{place}] = {level})' for place, level in _FEATURES)})")
-        training = materialize(examples.union(blanks)).select(
+        # There are only some 40,000 possible patterns. Summing them in one fixed order makes the fit repeat exactly.
+        ordered = examples.union(blanks).repartition(1).sortWithinPartitions("pattern", "verdict", "count")
+        training = materialize(ordered).select(
             array_to_vector(features).alias("features"), F.col("verdict").cast("double").alias("label"), "count"
         )
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.005, tol=0.01)
@@ -53,6 +55,6 @@ class PairModel:
 
     def match_probability(self) -> Column:
         """The chance that a row's ``pattern`` shows one person, as a plain expression that needs no vectors."""
-        weights = zip(_FEATURES, self.regression.coefficients.toArray().tolist())
+        weights = zip(_FEATURES, self.regression.coefficients.toArray().tolist(), strict=True)
         terms = (f"if(pattern[{place}] = {level}, {weight!r}D, 0D)" for (place, level), weight in weights)
         return F.expr(f"1 / (1 + exp(-({self.regression.intercept!r}D + {' + '.join(terms)})))")

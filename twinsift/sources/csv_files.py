@@ -31,7 +31,7 @@ class EmptyInputError(ValueError):
 
 
 class MalformedInputError(ValueError):
-    """The input holds a record with more fields than the header, or a quote that never closes."""
+    """The input isn't UTF-8, or holds a record with more fields than the header or a quote that never closes."""
 
 
 def read_csv(
@@ -84,12 +84,16 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The physical lines. Fails on another encoding, whose letters the parser would replace in silence."""
     try:
-        return spark.read.text(path, lineSep="\n")
+        lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No such input: {path}") from error
         raise
+    if garbled := lines.where(~F.is_valid_utf8("value")).count():
+        raise MalformedInputError(f"{path} has {garbled} line(s) that are not UTF-8.")
+    return lines
 
 
 def _place_in_input() -> Column:

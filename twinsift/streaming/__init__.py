@@ -1,5 +1,6 @@
 """Structured Streaming jobs on the live feed of records and on arriving uploads.
 
 None of them sets a watermark: messages can be years late and must still count. Their results therefore don't
-depend on arrival order, batch borders or restarts.
+depend on arrival order, batch borders or restarts. Cast integer key columns to text first: how an integer is
+spelled in a key depends on its whole column, which a stream never sees.
 """
