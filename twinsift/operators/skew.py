@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, name_list, named, row_of
-from twinsift.sizing import rows_per_task, shuffle_width
+from twinsift.sizing import fits_broadcast, rows_per_task, shuffle_width
 
-# Bounds the broadcast. A key outside the most frequent thousand holds less than 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 10_000
+# Bounds the broadcast: a key that doesn't make the list holds less than a tenth of an average partition.
+_HOT_KEYS_PER_PARTITION = 10
+# More salts than this only copy partners without spreading a key any further.
+_SALTS_PER_PARTITION = 25
 _SAMPLED_ROWS_PER_SALT = 20
 
 
@@ -53,15 +54,25 @@ def salted_join(
     return _join(dealt.drop(*helpers), copied.drop(*helpers), [*on, "_salt"], how, fan_out).drop("_salt")
 
 
+def look_up(rows: DataFrame, stored: DataFrame, on: str, how: str = "inner", *, spread_by: ColumnNames) -> DataFrame:
+    """Join a stored table to ``rows``: by broadcast if it is measured to be small, else with hot keys salted."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), on, how)
+    return salted_join(rows, stored, on, how, spread_by=spread_by)
+
+
 def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
     """Attach to stored pairs of ``low_id`` and ``high_id`` the rows of ``table`` that they name.
 
     The rows arrive as structs ``low`` and ``high``. A pair with an unknown end is dropped.
     """
-    found = pairs
+    found, is_small = pairs, fits_broadcast(table)
     for end in ("low", "high"):
         side = table.select(named(id_column).alias(f"{end}_id"), row_of(table.columns).alias(end))
-        found = salted_join(found, side, f"{end}_id", spread_by=["low_id", "high_id"], keys_from=pairs)
+        if is_small:
+            found = found.join(F.broadcast(side), f"{end}_id")
+        else:
+            found = salted_join(found, side, f"{end}_id", spread_by=["low_id", "high_id"], keys_from=pairs)
     return found
 
 
@@ -75,7 +86,9 @@ def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, fan_out: i
 def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame | None:
     """Return the hashes of the keys that need several salts, as a fixed table that both join sides agree on."""
     fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(_MAX_SALTS)).cast("int")
+    partitions = shuffle_width(rows.sparkSession)
+    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
+    salts = F.least(needed, F.lit(_SALTS_PER_PARTITION * partitions)).cast("int")
     hot = (
         rows.select(*map(named, on))
         .sample(fraction, seed=0)
@@ -83,7 +96,7 @@ def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame |
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
-        .limit(_MAX_HOT_KEYS)
+        .limit(_HOT_KEYS_PER_PARTITION * partitions)
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None

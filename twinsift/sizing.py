@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from twinsift.functions.columns import named
 
 ROWS_PER_TASK_SETTING = "spark.twinsift.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -12,6 +16,10 @@ DEFAULT_ROWS_PER_TASK = 500_000
 # Below this many rows a task costs more to schedule than to run.
 _SMALLEST_USEFUL_TASK = 2_000
 
+BROADCAST_BYTES = 32 * 2**20
+# What a row costs in a hash table besides its values.
+_ROW_OVERHEAD_BYTES = 32
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """Return the most rows that an operator aims to hand to one task."""
@@ -37,3 +45,32 @@ def spread(stored: DataFrame) -> DataFrame:
     """Deal a stored table out to all cores ahead of costly per-row work, unless its scan already uses them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
+def measure(stored: DataFrame) -> tuple[int, int]:
+    """Return the rows of a stored table and about how many bytes they take in memory."""
+    widths = (_width(named(field.name), field.dataType) for field in stored.schema)
+    rows, size = stored.agg(F.count("*"), F.sum(sum(widths, F.lit(_ROW_OVERHEAD_BYTES)))).first()
+    return rows, size or 0
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored table and tell whether it is small enough to be sent to every executor."""
+    rows, size = measure(stored)
+    return rows <= rows_per_task(stored.sparkSession) and size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is measured to be small. Otherwise joins shuffle it as usual."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_width(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _width(item, kind.elementType)), slot)
+    if isinstance(kind, (StringType, BinaryType, MapType)):
+        return F.coalesce(slot + F.octet_length(value.cast("string")), slot)
+    return slot
