@@ -8,36 +8,31 @@ and Todor, "In-database connected component analysis", 2020).
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import unordered_pair
-from twinsift.operators.skew import look_up_ends, salted_join
-from twinsift.sizing import rows_per_task
-from twinsift.storage import materialize
+from twinsift.operators.skew import look_up, look_up_ends
+from twinsift.storage import materialize, stored_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that shares an edge with another its ``component``, named after one of its nodes.
 
-    ``edges`` has two columns, the two ends.
+    ``edges`` has two columns, the two ends. The result is stored.
     """
-    edges = _simple_graph(edges, edges[0], edges[1])
-    small_remainder = rows_per_task(edges.sparkSession) // 5
-    steps: list[DataFrame] = []
-    while edges.count() > small_remainder:
-        steps.append(_leaders(edges, seed=len(steps)))
-        renamed = look_up_ends(edges, steps[-1], "node")
-        edges = _simple_graph(renamed, F.col("low.leader"), F.col("high.leader"))
+    return stored_result(edges.sparkSession, lambda: _contract(_simple_graph(edges, edges[0], edges[1]), seed=0))
 
-    components = _finish(edges)
-    for leaders in reversed(steps):
-        of_leaders = components.withColumnRenamed("node", "leader")
-        found = salted_join(leaders, of_leaders, "leader", "left", spread_by="node")
-        components = materialize(found.select("node", F.coalesce("component", "leader").alias("component")))
-    return components
+
+def _contract(edges: DataFrame, seed: int) -> DataFrame:
+    """Merge every node into its leader, solve the graph of the leaders, and hand their components down."""
+    leaders = _leaders(edges, seed)
+    remaining = _simple_graph(look_up_ends(edges, leaders, "node"), F.col("low.leader"), F.col("high.leader"))
+    if remaining.count() == 0:
+        return leaders.withColumnRenamed("leader", "component")
+    of_leaders = stored_result(edges.sparkSession, lambda: _contract(remaining, seed + 1))
+    found = look_up(leaders, of_leaders.withColumnRenamed("node", "leader"), "leader", "left", spread_by="node")
+    return found.select("node", F.coalesce("component", "leader").alias("component"))
 
 
 def _simple_graph(rows: DataFrame, one: Column, other: Column) -> DataFrame:
@@ -50,19 +45,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
     offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked_ends).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Resolve a remainder that has been counted and found to fill only a fraction of one task."""
-
-    def resolve(remainder: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.stack([column.to_numpy() for column in remainder.columns]), return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    schema = edges.toDF("node", "component").schema
-    return edges.groupBy().applyInArrow(resolve, schema)
