@@ -10,11 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 * 2**20
+# Charged to every text, so that a slice of tiny texts stays small too.
+_ROW_BYTES = 128
 
 
 def slice_bounds(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut texts into row ranges of about ``size`` bytes, which bounds the working memory. No text is split."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
     starts = np.flatnonzero(run_starts(ends // size))
     return pairwise([*starts.tolist(), len(texts)])
 
@@ -39,6 +41,14 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return counts, coded.indices.to_numpy(), coded.dictionary
 
 
+def mix(hashes: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit numbers, one to one."""
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> 32
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    return mixed
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Mark the elements that differ from the one before them."""
     starts = np.ones(len(values), dtype=bool)
@@ -51,6 +61,6 @@ def offsets_of(counts: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
-def as_lists(values: np.ndarray, counts: Iterable[int]) -> pa.ListArray:
+def as_lists(values: np.ndarray | pa.Array, counts: Iterable[int]) -> pa.ListArray:
     """Group consecutive values into lists of the given sizes."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(values))

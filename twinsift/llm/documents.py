@@ -57,7 +57,7 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
 
 
 def list_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Store for each document its ``key``, ``n_bytes`` and ``first_id``, the smallest id with the very same text.
+    """Store each document's ``key``, ``n_bytes``, ``n_rows`` with its id, and ``first_id`` with the very same text.
 
     A document is an id with one text. Rows without an id aren't listed, repeated rows are listed once, and of
     different texts under one id only the one with the smallest digest is.
@@ -67,17 +67,21 @@ def list_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         text = text_of(text_column)
         digest, size = F.unhex(F.sha2(text, 256)), F.octet_length(text)
         entry = F.struct(digest.alias("digest"), row_key(id_column, text_column), size.alias("n_bytes"))
-        entries = docs.where(named(id_column).isNotNull()).select(named(id_column).alias("id"), entry.alias("entry"))
-        entries = materialize(entries.groupBy("id").agg(F.min("entry").alias("entry")).select("id", "entry.*"))
+        rows = docs.where(named(id_column).isNotNull()).select(named(id_column).alias("id"), entry.alias("entry"))
+        by_id = materialize(rows).groupBy("id").agg(F.min("entry").alias("entry"), F.count("*").alias("n_rows"))
+        entries = materialize(by_id.select("id", "entry.*", "n_rows"))
         groups = entries.groupBy("digest").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         found = look_up(entries, materialize(groups.where("copies > 1")), "digest", "left", spread_by="id")
-        return found.select("key", "n_bytes", F.coalesce("first_id", "id").cast("bigint").alias("first_id"))
+        return found.select("key", "n_bytes", "n_rows", F.coalesce("first_id", "id").cast("bigint").alias("first_id"))
 
     return stored_result(docs.sparkSession, compute)
 
 
 def first_copies(docs: DataFrame, copies: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Return ``doc_id`` and ``text`` of the rows that ``copies`` lists as the first with their text."""
-    firsts = broadcast_if_small(copies.where("key.id = first_id").select("key"))
+    """Return ``doc_id`` and ``text``, once each, of the documents that ``copies`` lists as the first with their text."""
+    firsts = copies.where("key.id = first_id").select("key", "n_rows")
     keyed = spread(docs.select(row_key(id_column, text_column), text_of(text_column).alias("text")))
-    return keyed.join(firsts, "key", "left_semi").select(F.col("key.id").cast("bigint").alias("doc_id"), "text")
+    texts = keyed.join(broadcast_if_small(firsts), "key")
+    if firsts.where("n_rows > 1").count():
+        texts = texts.where("n_rows = 1").union(texts.where("n_rows > 1").distinct())
+    return texts.select(F.col("key.id").cast("bigint").alias("doc_id"), "text")

@@ -11,13 +11,18 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.llm.bpe import BytePairModel, decode, encode
 from twinsift.llm.decontamination import find_contamination
-from twinsift.llm.documents import constant_table
+from twinsift.llm.documents import constant_table, text_of
+from twinsift.llm.extraction import extract_main_text
+from twinsift.llm.jaccard import near_duplicate_groups
 from twinsift.llm.licenses import scan_licenses
+from twinsift.llm.neighbours import VectorIndex
+from twinsift.llm.repeats import find_repeats, kept_bytes
+from twinsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, judge_toxicity, train_model
 from twinsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from twinsift.sizing import spread
 from twinsift.sources.tables import read_table
@@ -74,6 +79,12 @@ FROM worded LEFT JOIN counts USING (id) WHERE NOT is_item
 """
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the five nearest other ones for every embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by ``URL_RULES``. What no rule fits is allowed."""
     rules = constant_table(spark, URL_RULES, RULE_SCHEMA)
@@ -85,6 +96,38 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).select("doc_id", "licenses", "matches")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report for every document what remains once all 100-byte strings that occurred earlier are removed."""
+    removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return find_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"),
+        removed.cast("bigint").alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2(kept_bytes(text_of("text"), F.col("repeats")), 256).alias("kept_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document. ``predicted`` cuts the score at 0.5, and ``rejected`` at its language's ``threshold``."""
+    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    model = train_model(docs, labels)
+    judged = judge_toxicity(docs, model, calibrate_thresholds(docs, labels, model))
+    predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
+    return judged.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the token count and the digests of ids and decoded bytes."""
 
@@ -118,3 +161,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_vocabulary(tokenizer_dir: str | None = None) -> BytePairModel:
     """Load the multilingual vocabulary from a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return BytePairModel.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels that may be learned from. A fifth of the documents is held out to measure the classifier."""
+    return read_table(spark, data_dir, "labels").where(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
