@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, name_list, named, row_of
 from twinsift.sizing import fits_broadcast, rows_per_task, shuffle_width
+from twinsift.sources.tables import constant_table
 
 # Bounds the broadcast: a key that doesn't make the list holds less than a tenth of an average partition.
 _HOT_KEYS_PER_PARTITION = 10
@@ -97,6 +98,6 @@ def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame |
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_HOT_KEYS_PER_PARTITION * partitions)
-        .toArrow()
+        .collect()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    return constant_table(rows.sparkSession, hot, "_key_hash bigint, _salts int") if hot else None

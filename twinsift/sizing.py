@@ -12,9 +12,13 @@ from twinsift.functions.columns import named
 
 ROWS_PER_TASK_SETTING = "spark.twinsift.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
+MAX_RANGES_SETTING = "spark.twinsift.maxRanges"
+DEFAULT_MAX_RANGES = 65_536
 
 # Below this many rows a task costs more to schedule than to run.
 _SMALLEST_USEFUL_TASK = 2_000
+# The usual size of a Parquet row group, which is the least that a scan gives to a task.
+_SPLITTABLE_BYTES = 128 * 2**20
 
 BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a hash table besides its values.
@@ -26,6 +30,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def max_ranges(spark: SparkSession) -> int:
+    """Return the most ranges that a sort order is cut into. The driver holds three rows for each."""
+    return int(spark.conf.get(MAX_RANGES_SETTING, str(max(DEFAULT_MAX_RANGES, shuffle_width(spark)))))
+
+
 def piece_size(spark: SparkSession, total_rows: int) -> int:
     """Return the rows per piece that divide ``total_rows`` into full waves of tasks, none of them overloaded."""
     cores, most_rows = spark.sparkContext.defaultParallelism, rows_per_task(spark)
@@ -44,7 +53,9 @@ def shuffle_width(spark: SparkSession) -> int:
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a stored table out to all cores ahead of costly per-row work, unless its scan already uses them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+    estimated_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_wide = estimated_bytes >= cores * _SPLITTABLE_BYTES or len(stored.inputFiles()) >= cores
+    return stored if is_wide else stored.repartition(cores)
 
 
 def measure(stored: DataFrame) -> tuple[int, int]:
