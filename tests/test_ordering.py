@@ -60,3 +60,11 @@ def test_gaps_are_filled_across_many_ranges(rows, rows_per_task, marked):
         return list(accumulate(marks, lambda last, mark: last if mark is None else mark))
 
     assert sorted(rows_of(filled)) == list(zip(range(60), carried(range(60)), carried(range(59, -1, -1))[::-1]))
+
+
+def test_plans_stay_short_with_thousands_of_ranges_and_long_keys(spark, rows_per_task):
+    rows_per_task(2)
+    rows = spark.range(4_000).withColumn("text", F.repeat(F.lpad("id", 4, "0"), 100))
+    ordered = with_neighbours(rows, ["text", "id"]).select("sort_position", "previous_row.id", "next_row.id")
+    assert len(ordered._jdf.queryExecution().executedPlan().toString()) < 200_000
+    assert [tuple(row) for row in ordered.take(5)] == [(0, None, 1), (1, 0, 2), (2, 1, 3), (3, 2, 4), (4, 3, 5)]

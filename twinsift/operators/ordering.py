@@ -19,21 +19,21 @@ from functools import reduce
 from itertools import accumulate, pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 from twinsift.functions.columns import all_of, named, row_of, uniform_draw
-from twinsift.sizing import piece_size
+from twinsift.sizing import max_ranges, piece_size
 
 RANGE = "_range"
 
-# These two bound everything that is collected here, whatever the size of the table.
-MAX_RANGES = 65_536
-_MAX_SAMPLE = 1_000_000
 _SAMPLE_PER_RANGE = 100
+# Longer lists of cuts or border rows enter a plan through a subquery, so that its text stays short.
+_LONGEST_LITERAL = 16_384
 
-# Border rows return into the plan as JSON literals; the default formats would cut off microseconds.
+# Cuts and border rows travel as JSON; the default formats would cut off microseconds.
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -49,14 +49,19 @@ class SortRanges:
     cuts: tuple[str, ...]
 
     @classmethod
-    def balanced(cls, rows: DataFrame, columns: Sequence[str], rows_per_range: int | None = None) -> SortRanges:
-        """Cut the order of ``rows`` into ranges of about equal size."""
-        total = max(rows.count(), 1)
+    def balanced(
+        cls, rows: DataFrame, columns: Sequence[str], rows_per_range: int | None = None, total_rows: int | None = None
+    ) -> SortRanges:
+        """Cut the order of ``rows`` into ranges of about equal size. Only the cuts leave the executors."""
+        total = max(rows.count() if total_rows is None else total_rows, 1)
         rows_per_range = rows_per_range or piece_size(rows.sparkSession, total)
-        wanted = min(max(math.ceil(total / rows_per_range), 2), MAX_RANGES)
-        sample = cls.at_sample(rows, columns, min(wanted * _SAMPLE_PER_RANGE, _MAX_SAMPLE) / total).cuts
-        places = sorted({len(sample) * number // wanted for number in range(wanted)} - {0})
-        return cls(tuple(columns), tuple(sample[place] for place in places))
+        wanted = min(max(math.ceil(total / rows_per_range), 2), max_ranges(rows.sparkSession))
+        value, in_order = row_of(columns), Window.orderBy("value")
+        drawn = rows.where(uniform_draw(value, 0) <= wanted * _SAMPLE_PER_RANGE / total).select(value.alias("value"))
+        tiles = drawn.distinct().coalesce(1).withColumn("tile", F.ntile(wanted).over(in_order))
+        firsts = tiles.withColumn("previous_tile", F.lag("tile").over(in_order)).where("tile > previous_tile")
+        cuts = sorted(firsts.select("tile", _to_json(F.col("value"))).collect())
+        return cls(tuple(columns), tuple(cut for _, cut in cuts))
 
     @classmethod
     def at_sample(cls, rows: DataFrame, columns: Sequence[str], fraction: float, seed: int = 0) -> SortRanges:
@@ -230,7 +235,13 @@ def _per_range(json_values: Iterable[str | None], data_type: DataType) -> Column
 
 def _literal_array(json_values: Iterable[str | None], element_type: DataType) -> Column:
     text = "[" + ",".join(value or "null" for value in json_values) + "]"
-    return F.from_json(F.lit(text), ArrayType(element_type), {**_JSON_OPTIONS, "mode": "FAILFAST"})
+
+    def parsed(source: Column) -> Column:
+        return F.from_json(source, ArrayType(element_type), {**_JSON_OPTIONS, "mode": "FAILFAST"})
+
+    if len(text) <= _LONGEST_LITERAL:
+        return parsed(F.lit(text))
+    return SparkSession.active().createDataFrame(pa.table({"text": [text]})).select(parsed(F.col("text"))).scalar()
 
 
 def _to_json(value: Column) -> Column:
