@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -10,13 +11,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
+from tests.made_up import write_tables
 from twinsift.functions import scoring
-from twinsift.functions.signatures import similarity_signatures, subsequence_signatures
+from twinsift.functions.signatures import similarity_signatures
 from twinsift.functions.similarity import keys_match, sequence_score, token_set_score
+from twinsift.operators import similar
+from twinsift.plans.linking import approx_best_match
+from twinsift.plans.pairs import approx_all_matching_pairs, residual_duplicates
 
 FIRST, SECOND = "first", "second"
 LETTERS = "aabbe  _-Zé0İΣж𝐙\0"
+IDEOGRAPHS = "".join(map(chr, range(0x4E00, 0x4F00)))
 
 
 def edited_pairs(count, lengths, most_edits, seed=1):
@@ -88,12 +94,53 @@ def test_matching_keys_share_a_signature(spark, count, lengths, most_edits):
     assert len(missed) <= 0.005 * len(close)
 
 
+def test_recall_holds_at_every_key_length(spark, tmp_path):
+    """Each copy has as many evenly spread typos as a match allows. The first one sorts it away from its original."""
+    draw, true = random.Random(6), {length: set() for length in (30, 60, 85, 125, 400)}
+    for length, found in true.items():
+        while len(found) < 60:
+            # From 200 characters on, the sequence score sets frequent characters aside, so those keys need rare ones.
+            name = draw.choices(ascii_lowercase + IDEOGRAPHS * (length > 200), k=length - 4)
+            copy, typos = list(name), length * 9 // 100
+            for place in range(0, len(name) // typos * typos, len(name) // typos):
+                copy[place] = draw.choice(ascii_lowercase.replace(name[place], ""))
+            keys = sorted("".join(letters) + " x y" for letters in (name, copy))
+            if plain.match(*keys):
+                found.add(tuple(keys))
+
+    def persons(keys, id_column):
+        rest = {"surname": "x", "date_of_birth": "y"}
+        return [{id_column: number, "given_name": key[:-4], **rest} for number, key in enumerate(keys)]
+
+    firsts, seconds = zip(*sorted(set().union(*true.values())))
+    together = write_tables(tmp_path / "together", {"people": persons(firsts + seconds, "rec_id")})
+    two_lists = {"enrolments": persons(firsts, "enrolment_id"), "people": persons(seconds, "rec_id")}
+    apart = write_tables(tmp_path / "apart", two_lists)
+    self_joins = approx_all_matching_pairs, residual_duplicates
+    results = [{row[:2] for row in rows_of(query(spark, together))} for query in self_joins]
+    results.append({(firsts[row[0]], row[2]) for row in rows_of(approx_best_match(spark, apart))})
+    assert min(len(found & result) / len(found) for found in true.values() for result in results) >= 0.95
+
+
 @pytest.mark.parametrize("threshold", [-1, 50, 80, 90, 97])
-def test_subsequence_signatures_lose_no_match(spark, threshold):
-    edited = edited_pairs(1_200, [*range(45), 120], most_edits=7)
-    close = [sorted(pair, key=len) for pair in edited if int(plain.scores(*pair)[0]) > threshold]
-    shared = F.arrays_overlap(
-        subsequence_signatures(F.col(FIRST), threshold, as_shorter=True),
-        subsequence_signatures(F.col(SECOND), threshold, as_shorter=False),
-    )
-    assert rows_of(spark.createDataFrame(close, [FIRST, SECOND]).where(~shared)) == []
+def test_blocked_pairs_lose_no_match(spark, threshold):
+    edited = [*edited_pairs(900, [*range(60), 120], most_edits=7), *edited_pairs(300, [51, 80, 190], most_edits=30)]
+    rows = [(block, key) for block, pair in enumerate(edited) for key in pair]
+    found = similar.blocked_pairs(spark.createDataFrame(rows, "block int, match_key string"), ["block"], threshold)
+    different = [(block, *sorted(pair)) for block, pair in enumerate(edited) if pair[0] != pair[1]]
+    matching = [row for row in different if plain.match(*row[1:], threshold)]
+    assert_same_rows(found.select("block", "first_key", "second_key"), matching)
+
+
+@pytest.mark.parametrize(("opening", "letters"), [("Baby girl of ", 10), ("", 131)])
+def test_a_crowded_block_is_far_from_being_compared_pair_by_pair(spark, monkeypatch, opening, letters):
+    draw, joined, colliding = random.Random(7), [], similar._colliding
+
+    def counting(left, *rest):
+        joined.append(left.groupBy("signature").count().selectExpr("sum(count * count)").first()[0] or 0)
+        return colliding(left, *rest)
+
+    monkeypatch.setattr(similar, "_colliding", counting)
+    keys = [f"{opening}{''.join(draw.choices(ascii_lowercase, k=letters))} Unknown 1900-01-01" for _ in range(2_000)]
+    similar.blocked_pairs(spark.createDataFrame([(1, key) for key in keys], "block int, match_key string"), ["block"])
+    assert joined[0] < len(keys) ** 2 / 10

@@ -2,108 +2,112 @@
 
 from __future__ import annotations
 
-import math
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character is hashed to an 8-bit vector, and projection p keeps those whose scalar product with p is odd,
+# Every character is hashed to a vector of bits, and projection p keeps those whose scalar product with p is odd,
 # about half of them. Any d vectors are orthogonal to one of the first 2^(d+1) - 1 projections, which therefore
 # deletes them all (a covering family; Pagh, "Locality-sensitive hashing without false negatives", 2016).
-_MOST_EDITS_COVERED = 7
+_VECTOR_BITS = 10
+COVERED_EDITS = _VECTOR_BITS - 1
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-# Long keys can match despite far more edits than the projections cover, so they are also signed by passages.
-_LONG_KEY = 56
-_PASSAGE_LENGTH = 24
-_PASSAGES_PER_KEY = 32
+# A passage spans this many edits of the poorest match. About one projection in 2^7.5 then deletes them and picks that
+# passage in both keys, so the 1,023 projections miss such a pair with a chance of under 1%.
+_EDITS_PER_PASSAGE = 6.5
+_LONGEST_PASSAGE = 64
+_HASHES_AT_ONCE = 2**16
 
 
 def similarity_signatures(key: Column, threshold: int) -> Column:
-    """An array of hashes of which matching keys very probably share one.
+    """An array of hashes of which matching keys share one: surely up to ``COVERED_EDITS``, and nearly always beyond.
 
-    Each hash stands for the whole key with about half of the alphabet deleted, and a key gets enough of them to
-    cover, for certain, the edits that a match with an equally long key allows (seven at most). A pair with one
-    edit more than its shorter key covers is still found with a chance of 50 to 70%.
+    Each projection deletes about half of the alphabet from the whole key, and signs what is left by its passage with
+    the lowest hash. A projection that deletes all edited characters leaves two keys the same, and one that deletes
+    those around the lowest passage still gives them the same signature. Matches have a bounded share of edits, so the
+    chance of that doesn't fall as keys get longer.
     """
+    percent = _percent_to_match(threshold)
+    with_longest_partner = F.floor(F.length(key) * 2.0 * (100 - percent) / percent)
+    # A kept character stands for two of the key, and each of those for twice the unmatched share in edits.
+    edits_per_kept_character = 4 * max(100 - percent, 1) / 100
+    passage_length = min(int(_EDITS_PER_PASSAGE / edits_per_kept_character), _LONGEST_PASSAGE)
+    return _projections(key, with_longest_partner, passage_length)
 
-    def project(keys: pa.Array) -> pa.Array:
-        texts = keys.to_numpy(zero_copy_only=False)
-        lengths = np.fromiter(map(len, texts), dtype=np.int64)
-        edits = np.minimum(2 * lengths * (100 - _percent_to_match(threshold)) // 100, _MOST_EDITS_COVERED)
-        counts = 2 ** (edits + 1) - 1
-        offsets = np.concatenate([[0], np.cumsum(counts)])
-        hashes = np.zeros(offsets[-1], dtype=np.uint64)
-        for count in np.unique(counts):
-            rows = np.flatnonzero(counts == count)
-            hashes[offsets[rows, None] + np.arange(count)] = _projection_hashes(texts[rows], lengths[rows], count)
-        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
 
-    starts = F.sequence(F.lit(1), F.length(key) - _PASSAGE_LENGTH + 1)
-    passages = F.transform(starts, lambda start: F.xxhash64(F.substring(key, start, _PASSAGE_LENGTH)))
-    lowest_passages = F.slice(F.sort_array(F.array_distinct(passages)), 1, _PASSAGES_PER_KEY)
-    if_long = F.when(F.length(key) >= _LONG_KEY, lowest_passages).otherwise(F.array())
-    return F.concat(F.arrow_udf(project, "array<bigint>")(key), if_long)
+def covering_signatures(key: Column, edits: Column) -> Column:
+    """An array of hashes of which keys share one if they are within so many ``edits``, at most ``COVERED_EDITS``."""
+    return _projections(key, edits, _LONGEST_PASSAGE)
 
 
-def subsequence_signatures(key: Column, threshold: int, *, as_shorter: bool) -> Column:
-    """An array of texts such that the shorter and the longer of two matching keys are certain to share one.
+def allowed_edits(length: Column, other_length: Column, threshold: int) -> Column:
+    """The most unmatched characters that matching keys of two lengths have between them; null if none can match."""
+    total = length.cast("bigint") + other_length
+    matched = F.ceil(total * max(threshold + 1, 0) / 200)
+    return F.when(matched <= F.least(length, other_length), total - 2 * matched)
 
-    Matching keys have a common subsequence that skips only a few characters of either. The signatures are all
-    the ways in which that subsequence can begin. They only propose pairs; whole keys decide the match. Keys so
-    long that there would be too many ways (over about 110 characters at threshold 90) all get the same one.
-    """
 
-    def sign(keys: pa.Array) -> pa.Array:
-        signed = (None if text is None else _openings(text, threshold, as_shorter) for text in keys.to_pylist())
-        return pa.array(signed, pa.list_(pa.string()))
+def grams_and_losses(key: Column, threshold: int) -> tuple[Column, Column]:
+    """Return the distinct short substrings of a key, and how many of them a matching key can lack at most.
 
-    return F.arrow_udf(sign, "array<string>")(key)
+    Every unmatched character of the key breaks up to q substrings of length q, and every one of its partner q - 1.
+    """
+    percent = _percent_to_match(threshold)
+    own, partners = 2 * (100 - percent) / (200 - percent), 2 * (100 - percent) / percent
+    q = min(max(int(0.7 / max(own, 0.1)), 2), 4)
+    starts = F.sequence(F.lit(1), F.greatest(F.length(key) - q + 1, F.lit(1)))
+    grams = F.array_distinct(F.transform(starts, lambda start: F.substring(key, start, q)))
+    return grams, F.floor(F.greatest(F.length(key), F.lit(1)) * max(q * own, (q - 1) * partners) + 1e-9)
 
 
 def _percent_to_match(threshold: int) -> int:
     return min(max(threshold + 1, 1), 100)
 
 
-def _projection_hashes(texts: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
-    """Hash what each of the first ``count`` projections keeps of each text, one character position at a time."""
-    projections = np.arange(1, count + 1, dtype=np.uint64)
-    keeps = np.bitwise_count(np.arange(256, dtype=np.uint64)[:, None] & projections) % 2 == 1
-    factors, addends = np.where(keeps, _MIXER, np.uint64(1)), keeps.astype(np.uint64)
+def _projections(key: Column, edits: Column, passage_length: int) -> Column:
+    def project(keys: pa.Array, covered: pa.Array) -> pa.Array:
+        texts = keys.to_numpy(zero_copy_only=False)
+        lengths = np.fromiter(map(len, texts), dtype=np.int64)
+        counts = 2 ** (covered.to_numpy() + 1) - 1
+        offsets = np.concatenate([[0], np.cumsum(counts)])
+        hashes = np.zeros(offsets[-1], dtype=np.uint64)
+        for count in np.unique(counts[counts > 0]):
+            alike = np.flatnonzero(counts == count)
+            for rows in np.array_split(alike[np.argsort(-lengths[alike])], len(alike) * count // _HASHES_AT_ONCE + 1):
+                hashes[offsets[rows, None] + np.arange(count)] = _lowest_passages(texts[rows], count, passage_length)
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
+    return F.arrow_udf(project, "array<bigint>")(key, F.least(F.coalesce(edits, F.lit(-1)), F.lit(COVERED_EDITS)))
+
 
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32)
+def _lowest_passages(texts: np.ndarray, count: int, passage_length: int) -> np.ndarray:
+    """Sign texts, given longest first, under ``count`` projections. What is too short for a passage is signed whole."""
+    projections = np.arange(1, count + 1, dtype=np.uint16)
+    lengths = np.fromiter(map(len, texts), dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
-    longest_first = np.argsort(-lengths)
-    hashes = np.tile(projections * _MIXER, (len(texts), 1))
-    for place in range(lengths.max()):
-        rows = longest_first[: np.count_nonzero(lengths > place)]
-        code = codes[starts[rows] + place].astype(np.uint64)
-        vector = code * _MIXER >> np.uint64(56)
-        hashes[: len(rows)] += addends[vector] * code[:, None]
-        hashes[: len(rows)] *= factors[vector]
-    return hashes[np.argsort(longest_first)]
-
-
-def _openings(text: str, threshold: int, as_shorter: bool) -> list[str]:
-    """For each length that the pair's shorter key may have: the openings of its size, after the skips it allows."""
-    percent, length = _percent_to_match(threshold), len(text)
-    shortest_partner = length if as_shorter else math.ceil(length * percent / (200 - percent))
-    skips_by_size: dict[int, int] = {}
-    for shorter in range(shortest_partner, length + 1):
-        fewest_matched = math.ceil((shorter + length) * percent / 200)
-        skips_by_size.setdefault(_opening_size(shorter, percent), length - fewest_matched)
-    return list(
-        {"".join(kept) for size, skips in skips_by_size.items() for kept in combinations(text[: size + skips], size)}
-    )
-
-
-def _opening_size(shorter_length: int, percent: int, most_signatures: int = 256) -> int:
-    """The longest opening for which even the longest partner needs few signatures; both sides arrive at the same."""
-    skips = shorter_length * (200 - percent) // percent - shorter_length
-    size = 0
-    while size < shorter_length * percent // 100 and math.comb(skips + size + 1, skips) <= most_signatures:
-        size += 1
-    return size if size > 1 else 0
+    letters = _scramble(_scramble(np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32) + np.uint64(1)))
+    # Each kept character pushes the earlier ones up by some bits, until they fall off the top.
+    shift = 64 // passage_length
+    letters <<= np.uint64(64 - shift * passage_length)
+
+    rolling = np.zeros((len(texts), count), np.uint64)
+    lowest, kept = rolling.copy(), np.zeros(rolling.shape, np.int32)
+    salts = _scramble(projections.astype(np.uint64))
+    for place in range(lengths[0]):
+        rows = slice(np.count_nonzero(lengths > place))
+        letter = letters[starts[rows] + place, None]
+        keeps = np.bitwise_count((letter >> np.uint64(64 - _VECTOR_BITS)).astype(np.uint16) & projections) & 1
+        rolling[rows] <<= keeps * np.uint8(shift)
+        rolling[rows] += keeps * letter
+        kept[rows] += keeps
+        if place + 1 >= passage_length:
+            passage = _scramble(rolling[rows] ^ salts)
+            lowest[rows] = np.where(kept[rows] > passage_length, np.minimum(lowest[rows], passage), passage)
+    return np.where(kept > passage_length, lowest, _scramble(rolling ^ salts))
+
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    product = numbers * _MIXER
+    return (product ^ product >> np.uint64(32)) * _MIXER

@@ -10,20 +10,24 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import all_of, named
-from twinsift.functions.signatures import similarity_signatures, subsequence_signatures
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, could_match, match_scores
+from twinsift.functions.columns import all_of, named, row_of
+from twinsift.functions.signatures import (
+    COVERED_EDITS,
+    allowed_edits,
+    covering_signatures,
+    grams_and_losses,
+    similarity_signatures,
+)
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
 from twinsift.operators.skew import look_up_ends, salted_join
 from twinsift.sizing import spread
-from twinsift.storage import materialize
+from twinsift.storage import materialize, stored_result
 
-# In a block up to this size, testing a key against the others is cheaper than signing it.
-_SMALL_BLOCK = 32
 # Signature joins are many-to-many, so a signature counts as hot much sooner than a key in a lookup.
 _SIGNATURE_FAN_OUT = 1_000
 
@@ -31,12 +35,12 @@ _SIGNATURE_FAN_OUT = 1_000
 def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find nearly all matching pairs of different keys, with their exact scores.
 
-    Only pairs that barely match, or long keys with many differences, can be missed; see ``similarity_signatures``.
+    Pairs of keys with up to 50 characters are all found at the default threshold. Of longer ones, however long, about
+    1% of those that barely match are missed; see ``similarity_signatures``.
     """
     keys = distinct_keys(keyed, id_column)
-    shared = materialize(_without_lone_signatures(_signed(keys, threshold)))
-    collisions = _colliding(shared, "low_id", shared, "high_id")
-    pairs = look_up_ends(materialize(collisions.where("low_id < high_id")), keys.drop("key_rows"), "lowest_id")
+    candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(_signed(keys, threshold)))
+    pairs = look_up_ends(candidates, keys.drop("key_rows"), "lowest_id")
     return _verified(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
 
 
@@ -68,31 +72,56 @@ def best_matches(
 def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find every matching pair of different keys among rows that are equal, and not null, in ``block_columns``.
 
-    The result is exact for blocks of any size. Large blocks are broken up by signatures that lose no match; they
-    work best when the key starts with a column that isn't part of the block.
+    The result is exact for blocks of any size and keys of any length, since keys meet on signatures that lose no match:
+    projections where those cover every allowed edit, and the key's rarest substrings where they don't.
     """
-    block = [named(name) for name in block_columns]
-    in_a_block = keyed.where(all_of(column.isNotNull() for column in block))
-    keys = materialize(in_a_block.select(*block, "match_key").distinct())
-    sizes = keys.groupBy(*block).agg(F.count("*").alias("_block_size")).where(F.col("_block_size") > 1)
-    members = spread(materialize(salted_join(keys, sizes, block_columns, spread_by="match_key")))
-
-    def signed(name: str, as_shorter: bool) -> DataFrame:
-        key_if_crowded = F.when(F.col("_block_size") > _SMALL_BLOCK, F.col("match_key"))
-        signatures = F.coalesce(subsequence_signatures(key_if_crowded, threshold, as_shorter=as_shorter), F.lit([""]))
-        return members.select(*block, F.col("match_key").alias(name), F.explode(signatures).alias("_signature"))
-
-    shorter, longer = F.col("_shorter"), F.col("_longer")
-    collisions = salted_join(
-        signed("_shorter", as_shorter=True),
-        signed("_longer", as_shorter=False),
-        [*block_columns, "_signature"],
-        spread_by="_shorter",
-        fan_out=_SIGNATURE_FAN_OUT,
-    )
-    in_role = F.struct(F.length(shorter), shorter.alias("key")) < F.struct(F.length(longer), longer.alias("key"))
-    candidates = collisions.where(in_role & could_match(shorter, longer, threshold)).drop("_signature").distinct()
-    return _verified(candidates, shorter, longer, threshold, keep=block_columns)
+    in_a_block = keyed.where(all_of(named(name).isNotNull() for name in block_columns))
+
+    def members() -> DataFrame:
+        keys = materialize(in_a_block.select(row_of(block_columns).alias("block"), "match_key").distinct())
+        length = F.length("match_key")
+        blocks = keys.groupBy("block").agg(F.count("*").alias("size"), F.collect_set(length).alias("lengths"))
+        # Numbering the stored rows, rather than the joined ones, gives the same numbers when a task is retried.
+        numbered = keys.withColumns({"lowest_id": F.monotonically_increasing_id(), "block_hash": F.xxhash64("block")})
+        in_company = salted_join(numbered, blocks.where("size > 1"), "block", spread_by="match_key")
+        budgets = F.array_compact(F.transform("lengths", lambda other: allowed_edits(length, other, threshold)))
+        return in_company.select(*numbered.columns, F.array_distinct(budgets).alias("budgets"))
+
+    def candidates() -> DataFrame:
+        edits = F.array_max(F.filter("budgets", lambda budget: budget <= COVERED_EDITS))
+        projections = F.explode(covering_signatures(F.col("match_key"), edits)).alias("signature")
+        signed = spread(keys).select("lowest_id", "block_hash", projections).union(_rarest_grams(keys, threshold))
+        in_block = F.xxhash64("block_hash", "signature").alias("signature")
+        return _sharing_a_signature(signed.select(F.col("lowest_id").alias("id"), in_block))
+
+    keys = stored_result(keyed.sparkSession, members)
+    proposed = stored_result(keyed.sparkSession, candidates)
+    pairs = look_up_ends(proposed, keys, "lowest_id").where("low.block = high.block")
+    spelt = pairs.select("low.block.*", F.col("low.match_key").alias("_one"), F.col("high.match_key").alias("_other"))
+    return _verified(spelt, F.col("_one"), F.col("_other"), threshold, keep=block_columns)
+
+
+def _rarest_grams(keys: DataFrame, threshold: int) -> DataFrame:
+    """Sign the keys that projections don't cover with their rarest substrings, one more than a match can lack.
+
+    Two matching keys then both hold the rarest substring that they share, and text that a whole block has in common is
+    used last. A final blank brings together the keys that could match without sharing any.
+    """
+    grams, losses = grams_and_losses(F.col("match_key"), threshold)
+    uncovered = keys.where(F.array_max("budgets") > COVERED_EDITS)
+    gram = F.explode(F.array_append(grams, "")).alias("gram")
+    listed = uncovered.select("lowest_id", "block_hash", losses.alias("losses"), gram)
+    frequencies = listed.groupBy("block_hash", "gram").count()
+    counted = salted_join(listed, frequencies, ["block_hash", "gram"], spread_by="lowest_id")
+    rarity = F.row_number().over(Window.partitionBy("lowest_id").orderBy(F.col("gram") == "", "count", "gram"))
+    rarest = counted.withColumn("rarity", rarity).where("rarity <= losses + 1")
+    return rarest.select("lowest_id", "block_hash", F.xxhash64("gram").alias("signature"))
+
+
+def _sharing_a_signature(signed: DataFrame) -> DataFrame:
+    """The different pairs of ``low_id`` and ``high_id`` within one signed table."""
+    shared = materialize(_without_lone_signatures(signed))
+    return _colliding(shared, "low_id", shared, "high_id").where("low_id < high_id")
 
 
 def _signed(keys: DataFrame, threshold: int) -> DataFrame:
