@@ -72,12 +72,61 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, read):
     assert [row.number for row in records.orderBy("place").collect()] == list(range(1_000))
 
 
+@pytest.mark.parametrize(
+    ("text", "records"),
+    [
+        ('a,b\n"x\ry",p\n', [("x\ry", "p")]),
+        ('a,b\n"x\ny",p\r\nq,r\r\ns,t\n', [("x\ny", "p"), ("q", "r"), ("s", "t")]),
+        ('a,b\r\n"x\ny","r\r"\r\n', [("x\ny", "r\r")]),
+        ('a,b\n"x\ny",p\r"Bob" Smith,r\n', [("x\ny", "p"), ("Bob Smith", "r")]),
+    ],
+)
+def test_mixed_line_ends_and_text_after_quotes(read, text, records):
+    assert rows_of(read(text)) == records
+
+
+@pytest.mark.parametrize("lines_per_piece", [1, 7])
+def test_many_tasks_parse_a_file_of_random_text_like_one_reader(spark, read, rows_per_task, lines_per_piece):
+    draw = random.Random(lines_per_piece)
+    snippets = ["".join(draw.choices('aé,,"""\n\n\r \t\\', k=draw.randrange(14))) + "\n" for _ in range(1_500)]
+    header = "\n" * 40 + 'h,"e\n\n",a,d\n'
+    body = [snippet for snippet in snippets if Upload.parse(header + snippet).status == "ok"]
+    text = "".join([header, "a,a,a,a\n", *body, '"' + "long\n" * 900 + '"'])
+    rows_per_task(100 * lines_per_piece)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        records = read(text, order_column="place")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(records.inputFiles()) > 3
+    assert list(map(list, rows_of(records.orderBy("place").drop("place")))) == Upload.parse(text).records
+
+
+def test_files_with_different_headers_are_an_error(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("given,surname\nann,lee\n")
+    (tmp_path / "other.csv").write_text("surname,given\nlee,ann\n")
+    with pytest.raises(MalformedInputError, match="header"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_value_that_does_not_fit_the_schema_is_an_error(read):
+    with pytest.raises(MalformedInputError, match="column id"):
+        read("id\n1\nx\n", "id int")
+
+
+def test_blank_records_of_a_single_column_are_written(spark, tmp_path):
+    rows = [("ann",), (None,), (" ",)]
+    write_csv(spark.createDataFrame(rows, "name string"), str(tmp_path), "out")
+    assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)
+
+
 def test_a_schema_keeps_leading_zeros(read):
     assert rows_of(read("id,postcode\n01,00123\n", "id int, postcode string")) == [(1, "00123")]
 
 
 def test_values_survive_writing_and_reading(spark, tmp_path):
-    texts = ['say "hi"', '"', "a,b", " outer ", "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "#1", "ж𝐙", None]
+    texts = ['say "hi"', '"', "a,b", " outer ", "back\\slash\\", '\\"', "#1", "ж𝐙", None]
+    texts += ["two\nlines", "cr\r\nlf", "c\rr"]
     rows = [(number, text, 1e16 * number, number % 2 == 0) for number, text in enumerate(texts)]
     write_csv(spark.createDataFrame(rows, "id long, text string, size double, even boolean"), str(tmp_path), "out")
     assert_same_rows(read_csv(spark, str(tmp_path / "out")), rows)

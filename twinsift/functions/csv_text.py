@@ -83,6 +83,12 @@ def ends_inside_quotes(text: Column) -> Column:
     return ~text.rlike(rf"\A(?:{_FIELD}(?:[,\r\n]|\z))*+\z")
 
 
+def rest_of_open_record(text: Column) -> Column:
+    """For a text that begins inside a quoted field: its length up to the end of that record, or null if it has none."""
+    record = F.regexp_substr(F.concat(F.lit('"'), text), F.lit(rf"\A{_FIELD}(?:,{_FIELD})*+[\r\n]"))
+    return F.length(record) - 1
+
+
 def missing_as_null(field: Column) -> Column:
     """Null for an empty field or a missing marker, else the field."""
     return F.when(~field.isin(*MISSING_MARKERS), field)

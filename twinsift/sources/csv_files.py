@@ -1,16 +1,22 @@
-"""Headed CSV files, read and written by Spark's CSV source with the conventions of ``functions.csv_text``."""
+"""Headed CSV files, in the dialect of ``functions.csv_text``."""
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructType
 
 from twinsift.functions import csv_text
 from twinsift.functions.columns import named
 from twinsift.functions.keys import value_text
-from twinsift.storage import materialize
+from twinsift.sizing import rows_per_task, shuffle_width
+from twinsift.storage import materialize, stored_result
+
+logger = logging.getLogger(__name__)
 
 Schema = StructType | str
 
@@ -24,6 +30,7 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
+_PIECES_PER_TASK = 100
 
 
 class EmptyInputError(ValueError):
@@ -31,16 +38,37 @@ class EmptyInputError(ValueError):
 
 
 class MalformedInputError(ValueError):
-    """The input isn't UTF-8, or holds a record with more fields than the header or a quote that never closes."""
+    """The input isn't UTF-8, has a quote that never closes, or has a record that doesn't fit its header or schema."""
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """Return the fields of an input's header, reading hardly more than that.
+
+    Raises:
+        FileNotFoundError, EmptyInputError, MalformedInputError
+    """
+    lines = _read_lines(spark, path)
+    for attempt in count(1):
+        opening = lines.select(F.make_valid_utf8("value")).take(16**attempt)
+        text = F.lit("\n".join(line for (line,) in opening))
+        first_record = csv_text.split_fields(F.get(csv_text.split_records(text), 0))
+        header, is_open = spark.sql("VALUES 0").select(first_record, csv_text.ends_inside_quotes(text)).first()
+        is_whole = len(opening) < 16**attempt
+        if header is not None:
+            return header
+        if is_open and (is_whole or len(opening) > rows_per_task(spark)):
+            raise MalformedInputError(f"The header of {path} opens a quote and doesn't close it.")
+        if is_whole:
+            raise EmptyInputError(f"{path} is empty.")
 
 
 def read_csv(
     spark: SparkSession, path: str, schema: Schema | None = None, *, order_column: str | None = None
 ) -> DataFrame:
-    """Parse a headed CSV file, or a folder of files with one layout, once into a stored table.
+    """Parse a headed CSV file, or a folder of files with the same header, once into a stored table.
 
-    Missing markers become null, blank lines are skipped, and short records are padded with nulls. Large files
-    are split among tasks, unless some field holds a line break; then each file is one task.
+    Missing markers become null, blank lines are skipped, and short records are padded with nulls. A large file is
+    parsed by many tasks, also if its fields hold line breaks.
 
     Args:
         schema: the columns' names and types, in order. Without it, names come from the header and types are
@@ -50,100 +78,124 @@ def read_csv(
     Raises:
         FileNotFoundError, EmptyInputError, MalformedInputError
     """
-    lines = _read_lines(spark, path)
-    multi_line = _has_multi_line_records(lines)
-    options = {"escape": '"', "multiLine": multi_line}
-    # Told that lines end in CRLF, the parser would also rewrite the line breaks inside quoted fields.
-    trailing_cr = multi_line and lines.select(F.col("value").rlike(r"\A[^\r]*+\r\z")).first()[0]
-    if trailing_cr:
-        options["lineSep"] = "\n"
-
-    header = _read_header(spark, path, options)
+    header = read_header(spark, path)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is not None and len(schema) != len(header):
         raise MalformedInputError(f"{path} has {len(header)} columns, but the schema has {len(schema)}.")
 
-    names = csv_text.unique_names(header, identity=str.lower) if schema is None else schema.names
-    layout = StructType([StructField(name, StringType()) for name in [*names, "_irregular"]])
-    raw = spark.read.options(**options).csv(path, layout, header=True, columnNameOfCorruptRecord="_irregular")
-    extras = {order_column: _place_in_input()} if order_column else {}
-    texts = _regular_records(raw.withColumns(extras), names, path, trailing_cr)
+    stored = stored_result(spark, lambda: _parse(_whole_records(_read_lines(spark, path)), header, schema))
+    if faulty := stored.where("fault IS NOT NULL").select("place.file_path", "fault").first():
+        raise MalformedInputError(f"{faulty.file_path} has {faulty.fault}.")
+    records, texts = stored.where("NOT is_header"), [F.col(f"field_{number}") for number in range(len(header))]
 
-    types = _infer_types(texts, names) if schema is None else [column.dataType for column in schema]
-    return texts.select(*(named(name).cast(data_type).alias(name) for name, data_type in zip(names, types)), *extras)
+    if schema is None:
+        inferred = records.agg(*(csv_text.inferred_type(text, F.count("*")) for text in texts)).first()
+        columns = zip(csv_text.unique_names(header, identity=str.lower), map(csv_text.SPARK_TYPES.get, inferred))
+    else:
+        columns = ((column.name, column.dataType) for column in schema)
+    order = [F.col("place").alias(order_column)] if order_column else []
+    typed = (text.cast(data_type).alias(name) for text, (name, data_type) in zip(texts, columns))
+    return records.select(*typed, *order)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> None:
-    """Write headed UTF-8 CSV files into ``folder/name``, one per partition, replacing earlier ones."""
+    """Write headed UTF-8 CSV files into ``folder/name``, one per partition, replacing earlier ones. Logs a failure."""
     texts = {
         column.name: value_text(named(column.name), column.dataType)
         for column in rows.schema
         if isinstance(column.dataType, (BooleanType, FloatType, DoubleType))
     }
-    rows.withColumns(texts).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(f"{folder}/{name}")
+    # Without quotes, a record of one empty field would be a blank line, which readers skip.
+    writer = rows.withColumns(texts).write.options(**_WRITE_OPTIONS, quoteAll=len(rows.columns) == 1)
+    try:
+        writer.mode("overwrite").csv(f"{folder}/{name}")
+    except Exception as error:
+        logger.error("Could not write %s/%s: %s", folder, name, error)
+        raise
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines. Fails on another encoding, whose letters the parser would replace in silence."""
     try:
-        lines = spark.read.text(path, lineSep="\n")
+        return spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No such input: {path}") from error
         raise
-    if garbled := lines.where(~F.is_valid_utf8("value")).count():
-        raise MalformedInputError(f"{path} has {garbled} line(s) that are not UTF-8.")
-    return lines
 
 
-def _place_in_input() -> Column:
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Regroup the lines into pieces of ``text`` that begin and end between records, each with its ``place``.
 
-
-def _has_multi_line_records(lines: DataFrame) -> bool:
-    """Whether any quoted field spans lines. Fails if one never ends, which the parser would accept in silence."""
-    line = F.col("value")
-    quoted = lines.where(line.contains('"')).select(
-        _place_in_input().alias("place"),
-        F.col("_metadata.file_path"),
-        csv_text.ends_inside_quotes(line).alias("opens"),
-        csv_text.ends_inside_quotes(F.concat(F.lit('"'), line)).alias("stays_open"),
+    Whether a line break ends a record depends on all quotes before it. So each piece first works out how it would end
+    for both ways of beginning. Chaining just those two bits tells which pieces begin inside a quoted field, and they
+    hand the rest of that record back to the piece where it started.
+    """
+    pieces = _cut_into_pieces(lines)
+    layout = materialize(_chain(pieces))
+    if faulty := layout.where("fault IS NOT NULL").first():
+        raise MalformedInputError(f"{faulty.place.file_path} {faulty.fault}.")
+
+    def fragment(owner: str, text: str) -> Column:
+        return F.struct(F.col(owner).alias("owner"), F.expr(text).alias("text"))
+
+    both = F.array(fragment("earlier", "left(text, handed_back)"), fragment("place", "substr(text, handed_back + 1)"))
+    fragments = pieces.join(layout, "place").select("place", "holds_header", F.inline(both)).where("text != ''")
+    dealt = fragments.repartition(shuffle_width(lines.sparkSession), "owner")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
+    regrouped = dealt.groupBy("owner").agg(text.alias("text"), F.bool_or("holds_header").alias("holds_header"))
+    return regrouped.withColumnRenamed("owner", "place")
+
+
+def _cut_into_pieces(lines: DataFrame) -> DataFrame:
+    size = max(rows_per_task(lines.sparkSession) // _PIECES_PER_TASK, 1)
+    line = F.monotonically_increasing_id().alias("line")
+    numbered = lines.select("_metadata.file_path", "_metadata.file_block_start", line, "value")
+    place = F.struct("file_path", "file_block_start", F.expr(f"line div {size}").alias("piece")).alias("place")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    pieces, text = numbered.groupBy(place).agg(F.concat(joined, F.lit("\n")).alias("text")), F.col("text")
+    facts = {
+        "is_utf8": F.is_valid_utf8(text),
+        "is_filled": text.rlike(r"[^ \t\r\n]"),
+        "opens": csv_text.ends_inside_quotes(text),
+        "stays_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
+        "rest": csv_text.rest_of_open_record(text),
+        "size": F.length(text),
+    }
+    return materialize(pieces.withColumns(facts))
+
+
+def _chain(pieces: DataFrame) -> DataFrame:
+    """Follow the quotes through each file, on one narrow row per piece."""
+    in_file = Window.partitionBy("place.file_path").orderBy("place")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # Some pieces end alike however they begin. From the last of them on, each piece that opens a quote flips the state.
+    settled = F.last(F.when(F.col("opens") == F.col("stays_open"), F.col("flips")), ignorenulls=True).over(before)
+    counted = pieces.drop("text").withColumn("flips", F.count_if("opens").over(before))
+    chained = counted.withColumn("inside", (F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1)
+
+    is_unclosed = F.expr("if(inside, stays_open, opens)") & F.lead("size").over(in_file).isNull()
+    return chained.select(
+        "place",
+        F.expr("if(inside, coalesce(rest, size), 0)").alias("handed_back"),
+        F.last(F.expr("if(inside AND rest IS NULL, NULL, place)"), ignorenulls=True).over(before).alias("earlier"),
+        (F.col("is_filled") & (F.count_if("is_filled").over(before) == 0)).alias("holds_header"),
+        F.when(~F.col("is_utf8"), "is not UTF-8").when(is_unclosed, "ends inside a quoted field").alias("fault"),
     )
-    opening = quoted.where("opens")
-    if opening.isEmpty():
-        return False
-
-    # Some lines end in the same state however they begin. From the last of them on, each opening line flips it.
-    settled = quoted.where("opens = stays_open").groupBy("file_path").agg(F.max("place").alias("settled_at"))
-    flips = opening.join(settled, "file_path", "left").where("settled_at IS NULL OR place >= settled_at")
-    if unclosed := flips.groupBy("file_path").count().where("count % 2 = 1").first():
-        raise MalformedInputError(f"{unclosed.file_path} ends inside a quoted field.")
-    return True
-
-
-def _read_header(spark: SparkSession, path: str, options: dict) -> list[str]:
-    header = [(field or "").removesuffix("\r") for field in spark.read.options(**options).csv(path).first() or ()]
-    if len(header) <= 1 and not "".join(header).strip():
-        raise EmptyInputError(f"{path} is empty.")
-    return header
 
 
-def _regular_records(raw: DataFrame, names: list[str], path: str, trailing_cr: bool) -> DataFrame:
-    """Spark flags every record that doesn't fit the header. Drop the blank ones, keep the short ones, else fail."""
-    irregular = F.col("_irregular")
-
-    def text(name: str) -> Column:
-        if not trailing_cr:
-            return named(name)
-        may_end_line = irregular.isNotNull() | F.lit(name == names[-1])
-        return F.when(may_end_line, F.regexp_replace(named(name), r"\r\z", "")).otherwise(named(name))
-
-    stored = materialize(raw.withColumns({name: csv_text.missing_as_null(text(name)) for name in names}))
-    if too_long := stored.where(~csv_text.is_well_formed(irregular, F.lit(len(names)))).count():
-        raise MalformedInputError(f"{path} has {too_long} record(s) with more fields than the header.")
-    return stored.where(irregular.isNull() | irregular.rlike(r"\S"))
-
-
-def _infer_types(texts: DataFrame, names: list[str]) -> list[str]:
-    found = texts.agg(*(csv_text.inferred_type(named(name), F.count("*")) for name in names)).first()
-    return [csv_text.SPARK_TYPES[column_type] for column_type in found]
+def _parse(pieces: DataFrame, header: list[str], schema: StructType | None) -> DataFrame:
+    record = F.posexplode(csv_text.split_records(F.col("text"))).alias("number", "record")
+    records = pieces.select("place", "holds_header", record)
+    split = records.select(
+        F.col("place").withField("record", F.col("number")).alias("place"),
+        F.expr("holds_header AND number = 0").alias("is_header"),
+        csv_text.split_fields(F.col("record")).alias("fields"),
+    )
+    texts = {f"field_{number}": csv_text.missing_as_null(F.get("fields", number)) for number in range(len(header))}
+    other_header = F.when(F.col("fields") != F.lit(header), "a header that differs from another file's")
+    fault = F.when(F.col("is_header"), other_header)
+    fault = fault.when(F.size("fields") > len(header), "a record with more fields than the header")
+    for name, column in zip(texts, schema or ()):
+        misfits = F.col(name).isNotNull() & F.col(name).try_cast(column.dataType).isNull()
+        fault = fault.when(misfits, f"a value in column {column.name} that is no {column.dataType.simpleString()}")
+    return split.withColumns(texts).withColumn("fault", fault).drop("fields")
