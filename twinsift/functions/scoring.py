@@ -14,6 +14,7 @@ _LONG_TEXT = 200
 _FEWEST_PAIRS_FOR_ARRAYS = 8
 # Character comparisons held in memory at once.
 _CELLS_PER_SLICE = 1 << 21
+_PAIRS_PER_STEP = 50_000
 
 _LATIN_1_SUPPLEMENT = re.compile("[\x80-\xff]")
 _NON_WORD = re.compile(r"\W")
@@ -75,6 +76,26 @@ def apply_match_rule(
     return close & (token_set > thresholds), sequence, token_set
 
 
+def count_following_matches(
+    anchors: np.ndarray, keys: np.ndarray, starts: np.ndarray, limits: np.ndarray, threshold: int
+) -> np.ndarray:
+    """Count for each anchor how many of ``keys[start:limit]`` match it before the first that doesn't.
+
+    All anchors advance together, so every step scores one batch. Steps lengthen as runs do, while batches stay bounded.
+    """
+    reached, going, step = starts.copy(), np.flatnonzero(starts < limits), 1
+    while going.size:
+        sizes = np.minimum(limits[going] - reached[going], max(step, _FEWEST_PAIRS_FOR_ARRAYS // going.size))
+        firsts = np.cumsum(sizes) - sizes
+        asking, distances = np.repeat(going, sizes), np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+        matches = apply_match_rule(anchors[asking], keys[reached[asking] + distances], threshold)[0]
+        advanced = np.minimum.reduceat(np.where(matches, np.repeat(sizes, sizes), distances), firsts)
+        reached[going] += advanced
+        going = going[(advanced == sizes) & (reached[going] < limits[going])]
+        step = min(2 * step, _PAIRS_PER_STEP // max(going.size, 1) + 1)
+    return reached - starts
+
+
 def _words(text: str) -> frozenset[str]:
     return frozenset(_NON_WORD.sub(" ", _LATIN_1_SUPPLEMENT.sub("", text)).lower().split())
 

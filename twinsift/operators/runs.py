@@ -2,26 +2,33 @@
 
 A run is always one stretch of the sort order, so it is stated by its end, and the result stays linear in the
 input even where a key has millions of copies. All copies of a key share that end, so the search works on the
-different keys only.
+different keys only. Most runs end at the next key, which the sort itself settles; the others are followed within
+blocks of positions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import ColumnNames, name_list, named, row_of
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, keys_match
-from twinsift.operators.ordering import with_neighbours
-from twinsift.operators.skew import salted_join
-from twinsift.sizing import spread
+from twinsift.functions.columns import ColumnNames, name_list, row_of
+from twinsift.functions.scoring import count_following_matches
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, with_match_scores
+from twinsift.operators.ordering import SortRanges, with_neighbours
+from twinsift.operators.skew import look_up
+from twinsift.sizing import piece_size
 from twinsift.storage import materialize
 
-# Each step looks this many times further ahead than the last, so even long runs take few steps.
-_GROWTH = 8
+# The first step looks at least this many rows ahead, and each further one this many times as far as the last.
+_REACH = 256
+_BLOCKS_PER_TASK = 4
 
 
 def with_runs(
@@ -32,18 +39,36 @@ def with_runs(
     A run stops before the first row that doesn't match, or at the end of the table; it has no length limit.
     All columns of ``keyed`` are stored once, so select first.
     """
-    ordered = with_neighbours(keyed, ["match_key", *name_list(tiebreak)], within=within)
-    key, position = F.col("match_key"), F.col("sort_position")
-    closes_key = ~F.col("next_row.match_key").eqNullSafe(key)
-    rows = materialize(ordered.withColumn("_closes_key", closes_key).drop("previous_row", "next_row"))
+    order, total = ["match_key", *name_list(tiebreak)], keyed.count()
+    ranges = SortRanges.balanced(keyed, [*within, *order], total_rows=total)
+    key, next_key, position = F.col("match_key"), F.col("next_row.match_key"), F.col("sort_position")
+    closing_key = F.when(~next_key.eqNullSafe(key), key)
+    pairs = {"_itself": (closing_key, key), "_next": (closing_key, next_key)}
+    scored = with_match_scores(with_neighbours(keyed, order, within=within, ranges=ranges), pairs, threshold)
+    marks = {
+        "_closes_key": closing_key.isNotNull(),
+        "_closes_table": next_key.isNull(),
+        "_itself": F.col("_itself").isNotNull() & F.col("previous_row.match_key").eqNullSafe(key),
+        "_next": F.col("_next").isNotNull(),
+    }
+    rows = materialize(scored.withColumns(marks).drop("previous_row", "next_row"))
     rows = rows.withColumn("_key", row_of([*within, "match_key"]))
 
-    keys = rows.where("_closes_key").select("_key", *map(named, within), key, position.alias("last_position"))
-    ends = _run_ends(keys, within, threshold)
-    found = salted_join(rows, ends, "_key", "left", spread_by="sort_position")
+    def ending_here(condition: str) -> DataFrame:
+        return rows.where(condition).select("_key", position.alias("_end"))
+
+    block_size = math.ceil(piece_size(keyed.sparkSession, total) / _BLOCKS_PER_TASK)
+    closed, still_open, reach = [ending_here("_itself AND NOT _next")], ending_here("_next"), _REACH
+    while reach == _REACH or still_open.count():
+        step = _extend(still_open, rows, within, min(reach, total), block_size, ranges.count, threshold)
+        extended = materialize(step)
+        closed.append(extended.where("NOT is_open").drop("is_open"))
+        still_open, reach = extended.where("is_open").drop("is_open"), reach * _REACH
+
+    found = look_up(rows, reduce(DataFrame.unionByName, closed), "_key", "left", spread_by="sort_position")
     run_end = F.when(F.col("_end") > position, F.col("_end"))
     run = {"run_length": F.coalesce(run_end - position, F.lit(0)), "run_end": run_end}
-    return found.withColumns(run).drop("_key", "_closes_key", "_end")
+    return found.withColumns(run).drop("_key", "_end", *marks)
 
 
 def match_index() -> Column:
@@ -55,47 +80,42 @@ def match_index() -> Column:
     return F.coalesce(F.array_join(positions.cast("array<string>"), ","), F.lit(""))
 
 
-def _run_ends(keys: DataFrame, within: Sequence[str], threshold: int) -> DataFrame:
-    """Return ``_key`` and ``_end`` for every key that matches at least itself."""
-    ordered = with_neighbours(keys, ["last_position"], within=within, carry=["match_key"])
-    key = F.col("match_key")
-    ranked = materialize(
-        ordered.select(
-            "_key",
-            "last_position",
-            F.col("sort_position").alias("rank"),
-            F.col("previous_row.last_position").alias("previous_last_position"),
-            F.col("next_row.last_position").alias("next_last_position"),
-            keys_match(key, key, threshold).alias("matches_itself"),
-            keys_match(key, F.col("next_row.match_key"), threshold).alias("matches_next"),
-        )
-    )
-    closed = [ranked.where("matches_itself AND NOT matches_next").select("_key", F.col("last_position").alias("_end"))]
-    still_open = ranked.where("matches_next").select("_key", "rank", F.col("next_last_position").alias("_end"))
-    reach = 1
-    while not still_open.isEmpty():
-        extended = materialize(_extend(spread(still_open), ranked, within, reach + 1, reach * _GROWTH, threshold))
-        closed.append(extended.where("NOT is_open").select("_key", "_end"))
-        still_open = extended.where("is_open").drop("is_open")
-        reach *= _GROWTH
-    return reduce(DataFrame.unionByName, closed)
-
-
 def _extend(
-    runs: DataFrame, ranked: DataFrame, within: Sequence[str], nearest: int, farthest: int, threshold: int
+    runs: DataFrame, rows: DataFrame, within: Sequence[str], reach: int, block_size: int, tasks: int, threshold: int
 ) -> DataFrame:
-    """Compare each open run's key with the keys ``nearest`` to ``farthest`` places on, and move its end."""
-
-    def place(rank: Column) -> Column:
-        return F.struct(*(F.col("_key")[name].alias(name) for name in within), rank.alias("rank")).alias("place")
-
-    wanted = runs.withColumn("distance", F.explode(F.sequence(F.lit(nearest), F.lit(farthest))))
-    probes = wanted.select("*", place(F.col("rank") + F.col("distance")))
-    target_key = F.col("_key.match_key").alias("target_key")
-    targets = ranked.select(place(F.col("rank")), target_key, "previous_last_position", "last_position")
-    hit = keys_match(F.col("_key.match_key"), F.col("target_key"), threshold)
-    compared = probes.join(targets, "place", "left").withColumn("hit", hit)
-
-    before_first_miss = F.min(F.when(~F.col("hit"), F.col("previous_last_position")))
-    end = F.coalesce(before_first_miss, F.max("last_position"), F.max("_end"))
-    return compared.groupBy("_key", "rank").agg(end.alias("_end"), F.bool_and("hit").alias("is_open"))
+    """Follow each open run through all blocks within ``reach`` rows of its end at once, and move its end."""
+
+    def follow(task: pa.Table) -> pa.Table:
+        task = task.sort_by([(name, "ascending") for name in ("block", "position", "is_run")])
+        is_run = task["is_run"].to_numpy()
+        asked, stops = task.filter(is_run), task.filter(~is_run)
+        blocks = np.cumsum(np.concatenate([[False], pc.not_equal(task["block"][1:], task["block"][:-1])]))
+        starts, limits = np.cumsum(~is_run)[is_run], np.searchsorted(blocks[~is_run], blocks[is_run], side="right")
+        keys, stop_keys = (side["match_key"].to_numpy() for side in (asked, stops))
+        ends = starts + count_following_matches(keys, stop_keys, starts, limits, threshold)
+        reached = stops.take(pa.array(ends - 1, mask=ends == starts))
+        is_open = (ends == limits) & ~reached["closes_table"].fill_null(True).to_numpy()
+        found = asked.select(["_key", "block_no"]).append_column("reached", reached["position"])
+        return found.append_column("is_open", [is_open])
+
+    def in_blocks(side: DataFrame, position: str, closes_table: Column, is_run: bool) -> DataFrame:
+        block = F.to_json(F.struct(*(F.col("_key")[name] for name in within), "block_no")).alias("block")
+        facts = [F.col(position).alias("position"), closes_table.alias("closes_table"), F.lit(is_run).alias("is_run")]
+        return side.select("_key", "_key.match_key", "block_no", block, *facts)
+
+    # A block's last row stands in for a key that goes on beyond it.
+    stops = rows.where(f"_closes_key OR (sort_position + 1) % {block_size} = 0")
+    stops = stops.withColumn("block_no", F.expr(f"sort_position div {block_size}"))
+    ahead = F.expr(f"explode(sequence((_end + 1) div {block_size}, (_end + {max(reach, 1)}) div {block_size}))")
+    probes = runs.withColumn("block_no", ahead)
+    both = in_blocks(stops, "sort_position", F.col("_closes_table"), is_run=False)
+    both = both.union(in_blocks(probes, "_end", F.lit(False), is_run=True))
+    dealt = both.withColumn("task", F.pmod(F.hash("block"), F.lit(tasks))).repartitionById(tasks, "task")
+    schema = both.selectExpr("_key", "block_no", "bigint(NULL) AS reached", "is_run AS is_open").schema
+    followed = dealt.groupBy("task").applyInArrow(follow, schema)
+
+    # A run that matches nothing in a block ends just before it, if it gets that far.
+    end = F.coalesce("reached", F.col("block_no") * block_size - 1)
+    first_stop = F.min(F.when(~F.col("is_open"), end))
+    outcome = [F.coalesce(first_stop, F.max(end)).alias("_end"), first_stop.isNull().alias("is_open")]
+    return followed.groupBy("_key").agg(*outcome)

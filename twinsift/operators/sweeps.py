@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
-from twinsift.functions.scoring import apply_match_rule
+from twinsift.functions.scoring import apply_match_rule, count_following_matches
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, keys_match
 from twinsift.operators.keys import distinct_keys
-from twinsift.operators.ordering import MAX_RANGES, with_neighbours
+from twinsift.operators.ordering import with_neighbours
 from twinsift.operators.skew import salted_join
 from twinsift.sizing import piece_size
 from twinsift.storage import materialize
@@ -34,6 +34,7 @@ Handover = list[tuple[int, str]]
 Sweep = Callable[[list[str], np.ndarray, Handover, int], tuple[np.ndarray, Handover]]
 
 _HANDOVER_TYPE = "array<struct<number: bigint, key: string>>"
+_SHORT_RUN = 15
 
 
 def anchored_groups(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -78,20 +79,25 @@ def _distances_to_anchor(
     keys: list[str], matches_previous: np.ndarray, received: Handover, threshold: int
 ) -> tuple[np.ndarray, Handover]:
     """Outcome: how many keys back the anchor is. Handover: that distance for the last key, and its anchor."""
-    # Most keys that don't directly follow their anchor are two places from it; score those in one batch.
-    thirds = np.flatnonzero(matches_previous[1:-1]) + 2
-    likely = [keys[place - 2] for place in thirds], [keys[place] for place in thirds]
-    known = dict(zip(zip(*likely), apply_match_rule(*likely, threshold)[0]))
-
-    distance, anchor = received[0] if received else (0, None)
-    outcome = np.zeros(len(keys), dtype=np.int64)
-    for place, key in enumerate(keys):
-        joins = anchor is not None and (known.get((anchor, key)) if distance else matches_previous[place])
-        if joins is None:
-            joins = apply_match_rule([anchor], [key], threshold)[0][0]
-        distance, anchor = (distance + 1, anchor) if joins else (0, key)
-        outcome[place] = distance
-    return outcome, [(distance, anchor)]
+    texts, size = np.array(keys, dtype=object), len(keys)
+
+    def run_ends(anchors: np.ndarray, starts: np.ndarray, reach: int) -> np.ndarray:
+        return starts + count_following_matches(anchors, texts, starts, np.minimum(starts + reach, size), threshold)
+
+    outcome, free = np.zeros(size, dtype=np.int64), 0
+    if received:
+        distance, anchor = received[0]
+        free = run_ends(np.array([anchor], dtype=object), np.array([0]), size)[0]
+        outcome[:free] = distance + 1 + np.arange(free)
+
+    # Any key that matches the next may turn out to be an anchor, so all their runs are followed a short way at once.
+    hopefuls = np.flatnonzero(matches_previous[1:])
+    for place, end in zip(hopefuls.tolist(), run_ends(texts[hopefuls], hopefuls + 2, _SHORT_RUN).tolist()):
+        if place >= free:
+            free = end if end < place + 2 + _SHORT_RUN else run_ends(texts[[place]], np.array([end]), size)[0]
+            outcome[place:free] = np.arange(free - place)
+    last = int(outcome[-1])
+    return outcome, [(last, keys[-1 - last] if last < size else received[0][1])]
 
 
 def _removal_times(
@@ -135,7 +141,7 @@ def _sweep_keys(keys: DataFrame, sweep: Sweep, threshold: int) -> DataFrame:
     """Rank a table of different keys, and add the ``outcome`` of sweeping it from start to end."""
     key_count = keys.count()
     block_size = piece_size(keys.sparkSession, key_count)
-    partitions = min(max(math.ceil(key_count / block_size), 1), MAX_RANGES)
+    partitions = max(math.ceil(key_count / block_size), 1)
     ranked = _ranked(keys, threshold).withColumn("block", F.expr(f"int(rank div {block_size})"))
     unswept = ranked.withColumns({"pass_no": F.lit(0), "received": _nothing_handed_over()})
     passes = [_sweep_blocks(unswept, partitions, sweep, threshold)]
