@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import f1, match
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import Expected, grouped
+from tests.made_up import write_tables
 from twinsift.learning.model import PairModel
 from twinsift.learning.profiles import person_profiles, with_pattern
 from twinsift.learning.verdicts import judged_pairs
@@ -50,6 +51,17 @@ def test_held_out_verdicts_do_not_reach_the_model(judged):
     assert (models[0].coefficients, models[0].intercept) == (models[1].coefficients, models[1].intercept)
 
 
+@pytest.mark.parametrize("strangers", [0, 30_000])
+def test_dummy_contacts_are_told_from_busy_ones_at_any_size(spark, tmp_path, strangers):
+    # Made-up numbers: one that eight persons give, and one of a single person with many records and a few slips.
+    contacts = [(f"19{70 + year}-01-01", "000") for year in range(8)]
+    contacts += [(f"1980-02-{10 + max(copy - 90, 0)}", "111") for copy in range(100)]
+    contacts += [("1990-01-01", f"9{number}") for number in range(strangers)]
+    rows = [{"rec_id": no, "date_of_birth": born, "phone": phone} for no, (born, phone) in enumerate(contacts)]
+    profiles = person_profiles(people(spark, write_tables(tmp_path, {"people": rows})), "rec_id")
+    assert_same_rows(profiles.where("id < 108").groupBy("phone").count(), [(None, 8), ("111", 100)])
+
+
 def test_the_order_of_a_pair_does_not_matter(judged):
     swapped = judged.withColumns({"low": F.col("high"), "high": F.col("low")})
     assert sorted(rows_of(with_pattern(swapped))) == sorted(rows_of(with_pattern(judged)))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.functions.csv_text import missing_as_null
 from twinsift.functions.keys import normalized_text
-from twinsift.operators.estimates import frequent_values
+from twinsift.operators.skew import look_up
 from twinsift.sizing import spread
-from twinsift.storage import materialize
+from twinsift.storage import materialize, stored_result
 
 # What is left, after cleaning, of the values that entry forms and clerks put in place of real ones.
 _PLACEHOLDER_NAMES = ("", "none", "test", "test user", "unknown")
@@ -25,9 +25,10 @@ _PLACEHOLDERS = {
 }
 _TITLE = r"\A(?:dr|miss|mr|mrs|ms|prof) "
 
-# A phone number or email address on this share of a register, and on this many records, is a dummy.
-_DUMMY_SHARE = 0.002
-_DUMMY_ROWS = 50
+# A phone number or email address is a dummy if it comes with more birth dates than a household has, and none of them
+# stands out as it does among the slips in one person's many records. Neither depends on the size of the register.
+_HOUSEHOLD_BIRTH_DATES = 5
+_OWNERS_SHARE = 1 / 3
 
 # Each comparison of the profiles `low` and `high` takes the level of the first condition that holds, from 1.
 # Level 0 is left for a missing value. All conditions are symmetric, so the order of a pair can't matter.
@@ -75,12 +76,6 @@ def person_profiles(people: DataFrame, id_column: str) -> DataFrame:
     def digits(name: str) -> Column:
         return F.regexp_replace(name, "[^0-9]", "")
 
-    contacts = [digits("phone").alias("phone"), F.lower(missing_as_null(F.trim("email"))).alias("email")]
-    meaningless = {name: list(values) for name, values in _PLACEHOLDERS.items()}
-    for name, value, rows in frequent_values(people.select(*contacts), ["phone", "email"], _DUMMY_SHARE).collect():
-        if rows >= _DUMMY_ROWS:
-            meaningless[name].append(value)
-
     cleaned = spread(people).select(
         named(id_column).alias("id"),
         F.regexp_replace(words("given_name"), _TITLE, "").alias("given_name"),
@@ -89,12 +84,25 @@ def person_profiles(people: DataFrame, id_column: str) -> DataFrame:
         F.when(F.upper("sex").isin("F", "M"), F.upper("sex")).alias("sex"),
         F.lower(missing_as_null(F.col("address"))).alias("address"),
         missing_as_null(F.trim("postcode")).alias("postcode"),
-        *contacts,
+        digits("phone").alias("phone"),
+        F.lower(missing_as_null(F.trim("email"))).alias("email"),
     )
-    blanked = {name: F.when(~F.col(name).isin(values), F.col(name)) for name, values in meaningless.items()}
+    blanked = {name: F.when(~F.col(name).isin(*values), F.col(name)) for name, values in _PLACEHOLDERS.items()}
     # Sorted digits are the same in every date format, and survive swapped digits.
     birth_digits = F.array_join(F.sort_array(F.split("birth_date", "")), "")
-    return materialize(cleaned.withColumns(blanked).withColumn("birth_digits", birth_digits))
+    profiles = cleaned.withColumns(blanked).withColumn("birth_digits", birth_digits)
+    return stored_result(people.sparkSession, lambda: _without_dummies(materialize(profiles)))
+
+
+def _without_dummies(profiles: DataFrame) -> DataFrame:
+    is_dummy = (F.count("*") > _HOUSEHOLD_BIRTH_DATES) & (F.max("count") <= _OWNERS_SHARE * F.sum("count"))
+    cleared = profiles
+    for contact in ("phone", "email"):
+        holders = profiles.dropna(subset=[contact, "birth_date"]).groupBy(contact, "birth_date").count()
+        dummies = materialize(holders.groupBy(contact).agg(is_dummy.alias("is_dummy")).where("is_dummy"))
+        marked = look_up(cleared, dummies, contact, "left", spread_by="id")
+        cleared = marked.withColumn(contact, F.when(F.isnull("is_dummy"), F.col(contact))).select(profiles.columns)
+    return cleared
 
 
 def with_pattern(pairs: DataFrame) -> DataFrame:
