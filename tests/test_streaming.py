@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,9 +14,10 @@ from tests.expected import Expected, pick
 from tests.made_up import START, odd_tables, write_rows, write_tables
 from twinsift.plans.register import KEY_COLUMNS, people
 from twinsift.sources.tables import stream_table
+from twinsift.streaming import register as upkeep
 from twinsift.streaming.feed import DropRedeliveries
 from twinsift.streaming.register import LabelUpkeep, ScreenAgainstClean
-from twinsift.streaming.tables import AppendTable, UpsertTable
+from twinsift.streaming.tables import AppendTable, UpsertTable, in_clusters
 from twinsift.streaming.uploads import DedupeUploads
 
 
@@ -107,6 +110,42 @@ def test_labels_are_right_after_every_small_batch_also_when_it_is_replayed(spark
     assert AppendTable(spark, f"{folder}/labels/changes").read().count() <= 12
 
 
+def test_a_small_batch_sorts_and_scores_little_also_after_an_empty_start(spark, tmp_path, rows_per_task, monkeypatch):
+    rows_per_task(2_000)
+    draw, sizes = random.Random(8), {}
+    names = ["".join(draw.choices("abc", k=9)) for _ in range(3_002)]
+    messages = [{"message_id": no, "rec_id": no % 3_001, "given_name": name} for no, name in enumerate(names)]
+    data_dir = write_tables(tmp_path / "data", {"people": []})
+    job = LabelUpkeep(spark, str(tmp_path / "out"), people(spark, data_dir), KEY_COLUMNS)
+
+    def deliver(name, rows):
+        write_rows(tmp_path / "data" / "people_feed.parquet" / f"{name}.parquet", "people_feed", rows)
+        return job.catch_up(stream_table(spark, data_dir, "people_feed"))
+
+    def counting(step):
+        def counted(rows, *rest, **options):
+            sizes[step.__name__] = rows.count()
+            return step(rows, *rest, **options)
+
+        return counted
+
+    deliver("large", messages[:-2])
+    for step in (upkeep.with_neighbours, upkeep.with_match_scores):
+        monkeypatch.setattr(upkeep, step.__name__, counting(step))
+    assert_same_rows(deliver("small", messages[-2:]), Expected(data_dir).stream_label_upkeep())
+    assert sizes["with_neighbours"] < 700 and sizes["with_match_scores"] <= 8
+
+
+def test_a_clustered_table_reads_only_the_pages_that_are_asked_for(spark, tmp_path, rows_per_task):
+    rows_per_task(20_000)
+    table = UpsertTable(spark, str(tmp_path), ["id"], cluster_by="bucket")
+    table.write(spark.range(100_000).selectExpr("id", "int(id % 5000) AS bucket"), 0)
+    found = table.read().where(in_clusters("bucket", range(0, 5_000, 250)))
+    assert len(found.collect()) == 400
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+
+
 def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=3)
     batches = [[("a", 1), ("a", 2), (None, 3)], [("b", 4)], [("a", 5)], [(None, 6)], []]

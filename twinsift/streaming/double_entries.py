@@ -14,15 +14,16 @@ from twinsift.operators.skew import salted_join
 from twinsift.storage import materialize
 from twinsift.streaming.base import BatchwiseJob
 from twinsift.streaming.repeats import first_deliveries
-from twinsift.streaming.tables import AppendTable, UpsertTable
+from twinsift.streaming.tables import UpsertTable, bucket_of, clusters_of, in_clusters
 
 
 class DoubleEntries(BatchwiseJob):
     """Keep the table of bursts current; see ``find_bursts``.
 
     A late message can lengthen an old burst or join two. Session windows would drop it, and per-key state would
-    put a hot key's whole history into one task. So the messages' times are stored, and each batch works out the
-    bursts again for just the sources and keys that it touches. Bursts never vanish, so upserts are enough.
+    put a hot key's whole history into one task. So the messages' times are stored in buckets by source and key.
+    Each batch reads just its own buckets, and works out the bursts again for the sources and keys that it touches.
+    Bursts never vanish, so upserts are enough.
     """
 
     def __init__(
@@ -31,18 +32,20 @@ class DoubleEntries(BatchwiseJob):
         super().__init__(spark, folder)
         self.key_columns = key_columns
         self.gap = gap
-        self.entries = AppendTable(spark, f"{folder}/entries")
+        self.entries = UpsertTable(spark, f"{folder}/entries", ["message_id"], cluster_by="bucket")
         self.bursts = UpsertTable(spark, f"{folder}/bursts", SERIES)
 
     def _arrivals(self, stream: DataFrame) -> DataFrame:
         keyed = with_match_key(stream, self.key_columns)
-        return first_deliveries(keyed.select("message_id", *SERIES, "rec_id", "entered_at"))
+        entries = keyed.select("message_id", *SERIES, "rec_id", "entered_at")
+        return first_deliveries(entries.withColumn("bucket", bucket_of(SERIES)))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         self.entries.write(batch, batch_id)
         history = batch
-        if earlier_batches := self.entries.batches(before=batch_id):
-            earlier = self.entries.read_batches(earlier_batches).withColumn("series", row_of(SERIES))
+        if self.entries.changes.batches(before=batch_id):
+            nearby = in_clusters("bucket", clusters_of(batch, "bucket"))
+            earlier = self.entries.read(before=batch_id).where(nearby).withColumn("series", row_of(SERIES))
             touched = batch.select(row_of(SERIES).alias("series")).distinct()
             related = salted_join(earlier, touched, "series", spread_by="message_id").select(batch.columns)
             history = materialize(related.unionByName(batch))

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
 from twinsift.functions.keys import with_match_key
-from twinsift.functions.similarity import DEFAULT_THRESHOLD
-from twinsift.operators.labels import DUPLICATE, label_keyed
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, with_match_scores
+from twinsift.operators.labels import DUPLICATE, label_keyed, match_level
 from twinsift.operators.linking import link_to_neighbours
 from twinsift.operators.merge import Versioning, newest_messages
-from twinsift.storage import materialize
+from twinsift.operators.ordering import with_neighbours
+from twinsift.storage import materialize, scratch_scope
 from twinsift.streaming.base import BatchwiseJob
 from twinsift.streaming.repeats import first_deliveries
-from twinsift.streaming.tables import INITIAL, AppendTable, UpsertTable
-from twinsift.streaming.zones import Zones, in_zones, widened, zones_of
+from twinsift.streaming.tables import INITIAL, AppendTable, UpsertTable, bucket_of, clusters_of, in_clusters
+from twinsift.streaming.zones import Zones, widened
 
 
 class ScreenAgainstClean(BatchwiseJob):
@@ -43,18 +44,22 @@ class ScreenAgainstClean(BatchwiseJob):
         self.screened = AppendTable(spark, f"{folder}/screened")
 
         keyed = with_match_key(register, key_columns).select(named(id_column), "match_key")
-        self.zones = Zones(spark, f"{folder}/zones", keyed, ["match_key"])
+        divisions = AppendTable(spark, f"{folder}/zones")
         if not self.clean_keys.batches():
-            clean = label_keyed(keyed, id_column, threshold).where(F.col("match_level") != DUPLICATE)
-            self.clean_keys.write(self.zones.assign(clean.select(named(id_column), "match_key")), INITIAL)
-        self._occupied_zones = zones_of(self.clean_keys.read())
+            with scratch_scope(spark):
+                clean = label_keyed(keyed, id_column, threshold).where(F.col("match_level") != DUPLICATE)
+                zones = Zones.cut(keyed, ["match_key"], divisions, INITIAL)
+                zoned = materialize(zones.assign(clean.select(named(id_column), "match_key")))
+                self.clean_keys.write(zoned, INITIAL, cluster_by="zone")
+        self.zones = Zones.load(["match_key"], divisions, INITIAL)
+        self._occupied_zones = clusters_of(self.clean_keys.read(), "zone")
 
     def _arrivals(self, stream: DataFrame) -> DataFrame:
-        keyed = with_match_key(stream, self.key_columns).select("message_id", "match_key")
-        return self.zones.assign(first_deliveries(keyed))
+        return first_deliveries(with_match_key(stream, self.key_columns).select("message_id", "match_key"))
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        nearby = self.clean_keys.read().where(in_zones(widened(zones_of(batch), self._occupied_zones)))
+        touched = clusters_of(self.zones.assign(batch), "zone")
+        nearby = self.clean_keys.read().where(in_clusters("zone", widened(touched, self._occupied_zones)))
         links = link_to_neighbours(batch, "message_id", nearby, self.id_column, self.threshold)
         self.screened.write(links.withColumn("is_known", F.col("matched_id").isNotNull()), batch_id)
 
@@ -66,7 +71,9 @@ class LabelUpkeep(BatchwiseJob):
     """Upsert the feed into the stored ``register``, and keep the stored ``labels`` right after every batch.
 
     A record that arrives, or moves because its key changed, can change the labels of the rows next to its old and
-    its new place. Only those surroundings are labelled again, and only labels that differ are written.
+    its new place. A batch reads the register's buckets that hold its records and the zones of labels around those
+    places, scores only the rows with a new key or neighbour, and writes only labels that differ. Zones are cut anew
+    with every snapshot, so they stay short as the register grows.
     """
 
     def __init__(
@@ -83,43 +90,71 @@ class LabelUpkeep(BatchwiseJob):
         self.threshold = threshold
         self.versioning = versioning
         self.id_column = versioning.record
-        self.register = UpsertTable(spark, f"{folder}/register", [self.id_column])
-        self.labels = UpsertTable(spark, f"{folder}/labels", [self.id_column])
+        self._order = ["match_key", self.id_column]
+        self._divisions = AppendTable(spark, f"{folder}/zones")
+        self.register = UpsertTable(spark, f"{folder}/register", [self.id_column], cluster_by="bucket")
+        self.labels = UpsertTable(
+            spark, f"{folder}/labels", [self.id_column], cluster_by="zone", rearrange=self._rezone
+        )
 
-        keyed = self._keys(initial_register)
-        self.zones = Zones(spark, f"{folder}/zones", keyed, ["match_key", self.id_column])
         if not self.labels.snapshots.batches():
-            from_no_message = initial_register.withColumn(versioning.message, F.lit(None).cast("long"))
-            self.register.snapshots.write(from_no_message, INITIAL)
-            labelled = label_keyed(keyed, self.id_column, threshold).drop("sort_position")
-            self.labels.snapshots.write(self.zones.assign(labelled), INITIAL)
+            with scratch_scope(spark):
+                records = self._filed(initial_register.withColumn(versioning.message, F.lit(None).cast("long")))
+                self.register.write_snapshot(records, INITIAL)
+                labelled = label_keyed(records.select(named(self.id_column), "match_key"), self.id_column, threshold)
+                self.labels.write_snapshot(labelled.drop("sort_position"), INITIAL)
+
+    def result(self) -> DataFrame:
+        return self.labels.read().drop("zone")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = self._winning_messages(batch, self.register.read(before=batch_id))
-        self.register.write(winners, batch_id)
-        self.labels.write(self._changed_labels(winners, self.labels.read(before=batch_id)), batch_id)
+        winners = self._winning_messages(self._filed(batch), self.register.read(before=batch_id))
+        self.register.write(winners.drop("_former_key"), batch_id)
+        zones = Zones.load(self._order, self._divisions, self.labels.snapshots.batches(before=batch_id)[-1])
+        self.labels.write(self._changed_labels(winners, self.labels.read(before=batch_id), zones), batch_id)
+
+    def _filed(self, records: DataFrame) -> DataFrame:
+        return with_match_key(records, self.key_columns).withColumn("bucket", bucket_of([self.id_column]))
+
+    def _rezone(self, labels: DataFrame, batch_id: int) -> DataFrame:
+        stored = materialize(labels.drop("zone"))
+        return Zones.cut(stored, self._order, self._divisions, batch_id).assign(stored)
 
     def _winning_messages(self, batch: DataFrame, register: DataFrame) -> DataFrame:
-        held = register.select(named(self.id_column), self.versioning.recency().alias("_held"))
+        """Store the messages that replace or add a record, with the ``_former_key`` of those that they replace."""
+        record, recency = named(self.id_column), self.versioning.recency()
+        nearby = register.where(in_clusters("bucket", clusters_of(batch, "bucket")))
+        held = nearby.select(record, recency.alias("_held"), F.col("match_key").alias("_former_key"))
         offered = newest_messages(batch, self.versioning).join(held, self.id_column, "left")
-        newer = offered.where(F.col("_held").isNull() | (self.versioning.recency() > F.col("_held")))
-        return materialize(newer.to(register.schema))
-
-    def _changed_labels(self, winners: DataFrame, labels: DataFrame) -> DataFrame:
-        arrived = materialize(self.zones.assign(self._keys(winners)))
-        departed = labels.join(arrived, self.id_column, "left_semi")
+        newer = offered.where(F.col("_held").isNull() | (recency > F.col("_held")))
+        return materialize(newer.to(register.withColumn("_former_key", F.col("match_key")).schema))
+
+    def _changed_labels(self, winners: DataFrame, labels: DataFrame, zones: Zones) -> DataFrame:
+        record = named(self.id_column)
+        places = winners.select(record, F.posexplode(F.array("match_key", "_former_key")).alias("age", "match_key"))
+        places = materialize(zones.assign(places.dropna(subset="match_key")))
+        arrived = places.where("age = 0").drop("age")
         current = labels.join(arrived, self.id_column, "left_anti").unionByName(arrived, allowMissingColumns=True)
 
-        occupied = zones_of(current)
-        affected = widened(zones_of(departed.select("zone").union(arrived.select("zone"))), occupied)
+        touched = clusters_of(places, "zone")
+        occupied = zones.occupied_around(touched, lambda near: current.where(in_clusters("zone", near)), wanted=2)
+        affected = widened(touched, occupied)
         # The outermost affected rows need their own neighbours, so one more zone on each side is read.
-        surroundings = current.where(in_zones(widened(affected, occupied))).withColumnRenamed("match_level", "_stored")
-        relabelled = label_keyed(materialize(surroundings), self.id_column, self.threshold)
-        changed = relabelled.where(in_zones(affected) & ~F.col("_stored").eqNullSafe(F.col("match_level")))
-        return changed.select(*map(named, labels.columns))
-
-    def _keys(self, records: DataFrame) -> DataFrame:
-        return with_match_key(records, self.key_columns).select(named(self.id_column), "match_key")
-
-    def result(self) -> DataFrame:
-        return self.labels.read().drop("zone")
+        around = in_clusters("zone", {*touched, *widened(affected, occupied)})
+        before = labels.where(around).withColumn("is_current", F.lit(False))
+        after = current.where(around).withColumn("is_current", F.lit(True))
+        moved = self._with_new_neighbours(materialize(before.unionByName(after))).where(in_clusters("zone", affected))
+
+        key = F.col("match_key")
+        pairs = {"back": (F.col("previous_key"), key), "ahead": (key, F.col("next_key"))}
+        level = match_level(F.col("back").isNotNull(), F.col("ahead").isNotNull())
+        changed = with_match_scores(moved, pairs, self.threshold).where(~level.eqNullSafe(F.col("match_level")))
+        return changed.withColumn("match_level", level).select(*map(named, labels.columns))
+
+    def _with_new_neighbours(self, versions: DataFrame) -> DataFrame:
+        """Keep the current rows that had another key, or other keys next to them, before the batch."""
+        neighbours = [F.col(f"{side}_row.match_key").alias(f"{side}_key") for side in ("previous", "next")]
+        ordered = with_neighbours(versions, self._order, within=["is_current"])
+        settings = ordered.groupBy(*map(named, self._order), "zone", *neighbours)
+        facts = F.bool_and("is_current").alias("is_new"), F.max("match_level").alias("match_level")
+        return settings.agg(*facts).where("is_new")

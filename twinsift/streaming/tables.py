@@ -8,17 +8,49 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named, row_of
+from twinsift.sizing import rows_per_task
 from twinsift.storage import list_paths
 
 # The batch number of whatever a job stores before its first micro-batch.
 INITIAL = -1
 
+_BUCKETS = 2**16
+_MOST_PUSHED_SPANS = 128
+
+
+def cluster_rows(spark: SparkSession) -> int:
+    """Return the rows in the smallest stretch of a clustered table that can be read by itself."""
+    return max(rows_per_task(spark) // 100, 2)
+
+
+def bucket_of(names: Sequence[str]) -> Column:
+    """A small number to cluster a table by, so that the rows with given values in some columns can be found."""
+    return F.pmod(F.hash(*(named(name).cast("string") for name in names)), F.lit(_BUCKETS))
+
+
+def clusters_of(rows: DataFrame, column: str) -> list[int]:
+    """The buckets or zones that hold any of the rows, ascending."""
+    return sorted(number for (number,) in rows.select(column).distinct().collect())
+
+
+def in_clusters(column: str, numbers: Collection[int]) -> Column:
+    """A filter on buckets or zones. It also names them as spans, since Parquet can skip pages only by those."""
+    ordered = sorted(numbers)
+    if not ordered:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(ordered)), key=lambda at: ordered[at - 1] - ordered[at])
+    starts = sorted([0, *(at for at in by_gap[:_MOST_PUSHED_SPANS] if ordered[at] > ordered[at - 1] + 1)])
+    bounds = ((ordered[start], ordered[end - 1]) for start, end in pairwise([*starts, len(ordered)]))
+    spans = (f"{column} >= {low} AND {column} <= {high}" for low, high in bounds)
+    return F.expr(f"{column} IN ({', '.join(map(str, ordered))}) AND ({' OR '.join(spans)})")
+
 
 class AppendTable:
     """A table to which each batch adds rows."""
@@ -27,10 +59,13 @@ class AppendTable:
         self.spark = spark
         self.path = path
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch_id}")
+    def write(self, rows: DataFrame, batch_id: int, cluster_by: str | None = None) -> None:
+        """Store the rows of one batch; with ``cluster_by``, in that order and in short pages that readers can skip."""
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if cluster_by:
+            rows = rows.orderBy(cluster_by)
+            options["parquet.page.row.count.limit"] = str(cluster_rows(self.spark))
+        rows.write.mode("overwrite").options(**options).parquet(f"{self.path}/batch={batch_id}")
 
     def batches(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
         """The numbers of the finished batches between two others, ascending."""
@@ -56,24 +91,52 @@ class UpsertTable:
     A batch stores only its changes. Every ``snapshot_every`` batches they are folded into a snapshot, so a read
     merges one snapshot with a bounded number of changes. Older folders are no longer read, and are left to the
     storage's retention policy.
+
+    Args:
+        cluster_by: a bucket or zone column by which snapshots are ordered, so that a filter from ``in_clusters`` reads
+            only its part of them. Such a table also takes a snapshot whenever its changes outgrow the last one.
+        rearrange: gives the rows of a new snapshot, with its batch number, other cluster numbers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 25) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 25,
+        *,
+        cluster_by: str | None = None,
+        rearrange: Callable[[DataFrame, int], DataFrame] = lambda rows, batch_id: rows,
+    ) -> None:
         self.keys = keys
         self.snapshot_every = snapshot_every
+        self.cluster_by = cluster_by
+        self.rearrange = rearrange
         self.snapshots = AppendTable(spark, f"{path}/snapshots")
         self.changes = AppendTable(spark, f"{path}/changes")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new rows of the keys that changed in one batch."""
         self.changes.write(rows, batch_id)
-        if (batch_id + 1) % self.snapshot_every == 0:
-            self.snapshots.write(self._merged(self.snapshots.batches(before=batch_id), batch_id + 1), batch_id)
+        snapshots = self.snapshots.batches(before=batch_id)
+        if (batch_id + 1) % self.snapshot_every == 0 or (self.cluster_by and self._is_outgrown(snapshots, batch_id)):
+            self.write_snapshot(self._merged(snapshots, batch_id + 1), batch_id)
+
+    def write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the whole table as it is after a batch."""
+        self.snapshots.write(self.rearrange(rows, batch_id), batch_id, self.cluster_by)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as it was before a batch; by default, as it is now."""
         return self._merged(self.snapshots.batches(before=before), before)
 
+    def _is_outgrown(self, snapshots: list[int], batch_id: int) -> bool:
+        unfolded = self.changes.batches(after=max(snapshots, default=-math.inf), before=batch_id + 1)
+        changed = self.changes.read_batches(unfolded).count()
+        if changed <= cluster_rows(self.changes.spark):
+            return False
+        return not snapshots or changed > self.snapshots.read_batches(snapshots[-1:]).count()
+
     def _merged(self, snapshots: list[int], before: float) -> DataFrame:
         batches = self.changes.batches(after=max(snapshots, default=-math.inf), before=before)
         if not batches:

@@ -1,42 +1,65 @@
-"""Zones: short, fixed stretches of a stored register's sort order.
+"""Zones: short stretches of a stored register's sort order.
 
-A micro-batch only concerns the rows that sort near its own. Each stored row carries its zone number, so a batch
-sorts and scores the zones around its rows instead of the whole register. Lists of zones are bounded by
-``MAX_RANGES``.
+A micro-batch only concerns the rows that sort near its own. Each stored row carries its zone number and is stored in
+that order, so a batch reads and sorts the zones around its rows instead of the whole register. Lists of zones are
+bounded by the setting ``spark.twinsift.maxRanges``.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.operators.ordering import RANGE, SortRanges
-from twinsift.sizing import rows_per_task
-from twinsift.streaming.tables import INITIAL, AppendTable
+from twinsift.streaming.tables import AppendTable, cluster_rows, clusters_of
 
 
+@dataclass(frozen=True)
 class Zones:
-    """The zones of one register. They are cut when it is first seen, and kept at ``path`` from then on."""
+    """One division of a register into zones."""
 
-    def __init__(self, spark: SparkSession, path: str, register: DataFrame, order_by: Sequence[str]) -> None:
-        stored = AppendTable(spark, path)
-        if not stored.batches():
-            cuts = SortRanges.balanced(register, order_by, max(rows_per_task(spark) // 100, 2)).cuts
-            stored.write(spark.range(1, numPartitions=1).select(F.lit("\n".join(cuts)).alias("cuts")), INITIAL)
-        text = stored.read().first().cuts
-        self._ranges = SortRanges(tuple(order_by), tuple(text.split("\n")) if text else ())
+    ranges: SortRanges
+
+    @classmethod
+    def cut(cls, register: DataFrame, order_by: Sequence[str], store: AppendTable, batch_id: int) -> Zones:
+        """Divide the register as it is now, and keep the division under a batch number."""
+        ranges = SortRanges.balanced(register, order_by, cluster_rows(store.spark))
+        store.write(store.spark.range(1, numPartitions=1).select(F.lit("\n".join(ranges.cuts)).alias("cuts")), batch_id)
+        return cls(ranges)
+
+    @classmethod
+    def load(cls, order_by: Sequence[str], store: AppendTable, batch_id: int) -> Zones:
+        """Read the division that was kept under a batch number."""
+        text = store.read_batches([batch_id]).first().cuts
+        return cls(SortRanges(tuple(order_by), tuple(text.split("\n")) if text else ()))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``zone``. Store the result before filtering on it."""
-        return self._ranges.assign(rows).withColumnRenamed(RANGE, "zone")
+        return self.ranges.assign(rows).withColumnRenamed(RANGE, "zone")
+
+    def occupied_around(self, zones: Collection[int], read: Callable[[set[int]], DataFrame], wanted: int) -> list[int]:
+        """List enough occupied zones to give each of ``zones`` the ``wanted`` nearest on either side.
 
+        Only the zones close by are read, and further ones only where those turn out to be empty.
+        """
+        occupied: list[int] = []
+        reach, count = wanted, self.ranges.count
 
-def zones_of(rows: DataFrame) -> list[int]:
-    """The zones that hold any of the rows, ascending."""
-    return sorted(row.zone for row in rows.select("zone").distinct().collect())
+        def is_surrounded(zone: int) -> bool:
+            below = bisect_left(occupied, zone) - bisect_left(occupied, zone - reach)
+            above = bisect_right(occupied, zone + reach) - bisect_right(occupied, zone)
+            return (below >= wanted or zone <= reach) and (above >= wanted or zone + reach >= count - 1)
+
+        while zones:
+            near = set().union(*(range(max(zone - reach, 0), min(zone + reach + 1, count)) for zone in zones))
+            occupied = sorted({*occupied, *clusters_of(read(near), "zone")})
+            zones = [zone for zone in zones if not is_surrounded(zone)]
+            reach *= 8
+        return occupied
 
 
 def widened(zones: Collection[int], occupied: Sequence[int]) -> set[int]:
@@ -45,8 +68,3 @@ def widened(zones: Collection[int], occupied: Sequence[int]) -> set[int]:
     for zone in zones:
         near.update(occupied[max(bisect_left(occupied, zone) - 1, 0) : bisect_right(occupied, zone) + 1])
     return near
-
-
-def in_zones(zones: Collection[int]) -> Column:
-    """A filter on ``zone`` that reaches the Parquet scan."""
-    return F.expr(f"zone IN ({', '.join(map(str, sorted(zones)))})") if zones else F.lit(False)
