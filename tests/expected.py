@@ -32,6 +32,10 @@ def grouped(rows, key):
     return groups
 
 
+def survivors_of(labelled):
+    return {row["rec_id"]: rows[0]["rec_id"] for rows in plain.chains(labelled) for row in rows}
+
+
 @dataclass
 class Upload:
     status: str
@@ -289,6 +293,25 @@ class Expected:
             for place, row in enumerate(rows):
                 yield row["rec_id"], rows[0]["rec_id"], place, len(rows)
 
+    def dedupe_error_audit(self):
+        survivors = survivors_of(self.labelled)
+        for (low, high), verdict in self.verdicts.items():
+            together, alike = survivors[low] == survivors[high], match(*self.keys_of((low, high)))
+            causes = ("missed_by_rule", "missed_by_order") if verdict else ("merged_by_chain", "merged_by_rule")
+            distance = abs(self.by_id[low]["position"] - self.by_id[high]["position"])
+            yield low, high, verdict, together, alike, distance, "right" if together == verdict else causes[alike]
+
+    def stable_person_ids_job(self):
+        old, new = survivors_of(self.labelled), survivors_of(self.merged)
+        shared = Counter((old[rec_id], new[rec_id]) for rec_id in old)
+        offered, inherited = {}, {}
+        for old_id, survivor in sorted(shared, key=lambda pair: (-shared[pair], pair)):
+            if offered.setdefault(old_id, survivor) == survivor:
+                inherited.setdefault(survivor, old_id)
+        fresh = zip(sorted({*new.values()} - {*inherited}), count(max(old.values(), default=0) + 1))
+        ids = inherited | dict(fresh)
+        return [(rec_id, old.get(rec_id), group, inherited.get(group), ids[group]) for rec_id, group in new.items()]
+
     def golden_records(self):
         for rows in plain.chains(self.labelled):
             values = (next((row[name] for row in rows if row[name] is not None), None) for name in TEXTS)

@@ -35,3 +35,9 @@ def report_failures(failures: DataFrame, what: str) -> None:
     """Warn once for each ``reason`` in a table of failures."""
     for reason, count in sorted(failures.groupBy("reason").count().collect()):
         logger.warning("%d %s set aside: %s.", count, what, reason)
+
+
+def report_outcomes(rows: DataFrame, what: str) -> None:
+    """Log how many rows have each ``outcome``."""
+    for outcome, count in sorted(rows.groupBy("outcome").count().collect()):
+        logger.info("%d %s: %s.", count, what, outcome)

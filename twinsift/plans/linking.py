@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.functions.keys import with_match_key
+from twinsift.jobs.identities import assign_person_ids
 from twinsift.operators.linking import link_to_neighbours
 from twinsift.operators.merge import label_changes, merge_feed
+from twinsift.operators.sets import with_groups
 from twinsift.operators.similar import best_matches
 from twinsift.plans.register import KEY_COLUMNS, keyed_people, people
 from twinsift.sources.tables import read_table, write_table
-from twinsift.storage import scratch_folder
+from twinsift.storage import materialize, scratch_folder
 
 MERGED_REGISTER_SQL = """
     SELECT * EXCLUDE (message_id),
@@ -44,5 +46,15 @@ def label_changes_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_changes(people(spark, data_dir), read_table(spark, data_dir, "people_feed"), KEY_COLUMNS)
 
 
+def stable_person_ids_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name the register's persons after their survivors, merge the feed in, and carry those ids over."""
+    earlier_ids = with_groups(keyed_people(spark, data_dir), "rec_id").selectExpr("rec_id", "survivor_id AS person_id")
+    register = people(spark, data_dir).select("rec_id", "entered_at", *KEY_COLUMNS)
+    merged = merge_feed(register, read_table(spark, data_dir, "people_feed").select("message_id", *register.columns))
+    folder = output_dir or scratch_folder(spark)
+    assigned = assign_person_ids(materialize(merged), KEY_COLUMNS, "rec_id", materialize(earlier_ids), folder)
+    return assigned.withColumnRenamed("survivor_id", "survivor_rec_id")
+
+
 def _enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_match_key(read_table(spark, data_dir, "enrolments"), KEY_COLUMNS)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.functions.keys import with_match_key
+from twinsift.jobs.reporting import report_outcomes
 from twinsift.operators import sets
+from twinsift.operators.audit import audit_groups
 from twinsift.operators.sweeps import anchored_groups
-from twinsift.plans.register import CONTACT_COLUMNS, TEXT_COLUMNS, keyed_people
+from twinsift.plans.register import AS_RECORD_IDS, CONTACT_COLUMNS, TEXT_COLUMNS, clerk_verdicts, keyed_people
 from twinsift.sources.tables import read_table, write_table
-from twinsift.storage import scratch_folder
+from twinsift.storage import materialize, scratch_folder, stored_result
 
 
 def matching_set_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -23,6 +25,17 @@ def matching_set_members(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(mapping, output_dir or scratch_folder(spark), "matching_set_members")
 
 
+def dedupe_error_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each pair that the clerks judged whether the clean-up got it right, and if not, why. Logs the totals."""
+
+    def audit() -> DataFrame:
+        return audit_groups(materialize(_groups(spark, data_dir)), "rec_id", clerk_verdicts(spark, data_dir))
+
+    audited = stored_result(spark, audit)
+    report_outcomes(audited, "judged pair(s)")
+    return audited.withColumnsRenamed(AS_RECORD_IDS)
+
+
 def golden_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return one record per matching set, with the survivor's gaps filled from its duplicates."""
     merged = sets.golden_records(_groups(spark, data_dir, also=TEXT_COLUMNS), TEXT_COLUMNS)
