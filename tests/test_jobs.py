@@ -5,17 +5,20 @@ from __future__ import annotations
 import csv
 import logging
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tests.brute_force import DUPLICATE, FIRST, OUTPUT_LEVELS
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import PEOPLE, Expected
-from twinsift import dedupe, find_runs, list_token_set_pairs
+from twinsift import dedupe, find_runs, label_records, list_token_set_pairs
 from twinsift.cli import main
+from twinsift.jobs.identities import assign_person_ids
 from twinsift.jobs.reporting import reconcile
 from twinsift.plans import exact, labelling, uploads
 from twinsift.sources.tables import read_table
+from twinsift.storage import CHECKPOINT_SETTING
 
 PERSONS = """rec_id,given_name,surname,date_of_birth,sex
 1,jonathan,smithers,1980-02-14,M
@@ -90,6 +93,35 @@ def test_no_records_or_no_valid_column_gives_no_duplicates(spark, tmp_path, text
 def test_a_clashing_column_name_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="sort_position"):
         dedupe(spark, spark.range(1).toDF("sort_position"), "0", str(tmp_path))
+    with pytest.raises(ValueError, match="next_row"):
+        label_records(spark.range(1).selectExpr("id", "'mine' AS next_row"), ["id"], "id")
+
+
+def test_dedupe_leaves_no_scratch_data(spark, persons, tmp_path):
+    def scratch_files():
+        return {path for path in Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*") if path.is_file()}
+
+    before = scratch_files()
+    dedupe(spark, persons, "1", str(tmp_path / "out"))
+    assert scratch_files() == before
+
+
+def test_a_failed_write_is_logged_and_ends_the_run(spark, persons, caplog):
+    assert main(["dedupe", persons, "--columns", "1", "--output", persons]) == 6
+    assert f"Could not write {persons}/" in caplog.text
+
+
+def test_retired_person_ids_are_never_handed_out_again(spark, tmp_path):
+    def run(names, earlier):
+        records = spark.createDataFrame(names.items(), "rec_id bigint, name string")
+        assign_person_ids(records, ["name"], "rec_id", earlier, str(tmp_path))
+        return [read_table(spark, str(tmp_path), name) for name in ("person_ids", "retired_ids")]
+
+    first = spark.createDataFrame([(1, 1), (2, 9), (3, 3)], "rec_id bigint, person_id bigint")
+    second, retired = run({1: "ann", 2: "ann"}, first)
+    assert_same_rows(second, [(1, 1, 9), (2, 1, 9)])
+    assert_same_rows(retired, [(9, 1), (3, None)])
+    assert_same_rows(run({1: "ann", 2: "bob"}, second)[0], [(1, 1, 10), (2, 10, 10)])
 
 
 def test_runs_follow_the_row_itself_and_not_the_chain(spark):
@@ -110,6 +142,8 @@ def test_counts_that_do_not_add_up_are_a_warning(caplog):
 
 def test_command_line(spark, persons, tmp_path, capsys):
     assert main(["columns", persons]) == 0
+    assert "1\tgiven_name\n" in capsys.readouterr().out
+    assert main(["columns", persons, "--types"]) == 0
     assert "1\tgiven_name\tstring" in capsys.readouterr().out
 
     assert main(["runs", persons, "--columns", "1,2,3", "--output", str(tmp_path), "--list-positions"]) == 0

@@ -27,7 +27,7 @@ COLUMNS = ["c0", "c1", "c2"]
         ("0,-1", ["c0"], 1),
         ("0,x,", ["c0"], 2),
         ("c1", [], 1),
-        ([2, "c1", "c9"], ["c2", "c1"], 1),
+        ([2, "c1", 9], ["c2", "c1"], 1),
     ],
 )
 def test_selection(caplog, selection, chosen, warnings):
@@ -35,6 +35,11 @@ def test_selection(caplog, selection, chosen, warnings):
     assert sum(record.levelno == logging.WARNING for record in caplog.records) == warnings
 
 
+def test_a_misspelt_name_is_an_error():
+    with pytest.raises(ValueError, match="c9"):
+        resolve_columns(COLUMNS, ["c1", "c9"])
+
+
 @pytest.mark.parametrize("selection", [selection for selection in SELECTIONS if selection is not None])
 def test_a_single_job_reads_selections_like_a_table_of_requests(selection):
     entries = Upload("ok", COLUMNS, []).entries(selection)

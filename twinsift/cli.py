@@ -6,16 +6,19 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+from twinsift.functions.csv_text import unique_names
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, DEFAULT_TOKEN_SET_THRESHOLD
 from twinsift.jobs.matching import dedupe, find_runs, list_token_set_pairs
 from twinsift.operators.runs import match_index
-from twinsift.sources.csv_files import EmptyInputError, MalformedInputError, read_csv, write_csv
+from twinsift.sources.csv_files import EmptyInputError, MalformedInputError, read_csv, read_header, write_csv
 
 logger = logging.getLogger("twinsift")
 
-_EXIT_CODES = {FileNotFoundError: 3, EmptyInputError: 4, MalformedInputError: 5}
+_EXIT_CODES = {FileNotFoundError: 3, EmptyInputError: 4, MalformedInputError: 5, PySparkException: 6, Py4JJavaError: 6}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,13 +31,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         options.run(spark, options)
     except tuple(_EXIT_CODES) as error:
         logger.error("%s", error)
-        return _EXIT_CODES[type(error)]
+        return next(code for kind, code in _EXIT_CODES.items() if isinstance(error, kind))
     return 0
 
 
 def _show_columns(spark: SparkSession, options: argparse.Namespace) -> None:
-    for number, (name, data_type) in enumerate(read_csv(spark, options.input, options.schema).dtypes):
-        print(f"{number}\t{name}\t{data_type}")
+    if options.types or options.schema:
+        columns = read_csv(spark, options.input, options.schema).dtypes
+    else:
+        columns = zip(unique_names(read_header(spark, options.input), identity=str.lower))
+    for number, facts in enumerate(columns):
+        print(number, *facts, sep="\t")
 
 
 def _dedupe(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -61,7 +68,7 @@ def _job_options(options: argparse.Namespace) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("input", help="a headed CSV file, or a folder of such files with one layout")
+    reading.add_argument("input", help="a headed CSV file, or a folder of such files with the same header")
     reading.add_argument("--schema", help="names and types such as 'id bigint, postcode string'; default: inferred")
     reading.add_argument("--log-file", help="log to this file instead of the console")
 
@@ -72,7 +79,9 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="twinsift", description="Find nearly duplicate records in CSV files.")
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("columns", parents=[reading], help="list the numbered columns").set_defaults(run=_show_columns)
+    listing = commands.add_parser("columns", parents=[reading], help="list the numbered columns")
+    listing.add_argument("--types", action="store_true", help="also infer their types, which reads the whole input")
+    listing.set_defaults(run=_show_columns)
     for name, run, threshold, purpose in (
         ("dedupe", _dedupe, DEFAULT_THRESHOLD, "write matching sets, duplicates and clean records"),
         ("runs", _write_runs, DEFAULT_THRESHOLD, "give each record the following records that match it"),

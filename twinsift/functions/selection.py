@@ -22,13 +22,21 @@ _WHOLE_NUMBER = r"\s*([+-]?\d+)\s*"
 
 
 def resolve_columns(columns: Sequence[str], selection: Selection) -> list[str]:
-    """Turn typed text, or a list of column numbers and names, into column names. Logs a warning per bad entry."""
+    """Turn typed text, or a list of column numbers and names, into column names.
+
+    Logs a warning for each entry that it ignores.
+
+    Raises:
+        ValueError: if a list names an unknown column. A key that silently lacked it would merge different records.
+    """
     typed = isinstance(selection, str)
     chosen = []
     for entry in dict.fromkeys(selection.split(",") if typed else selection):
         digits = re.fullmatch(_WHOLE_NUMBER, str(entry))
         if not typed and entry in columns:
             chosen.append(entry)
+        elif digits is None and not typed:
+            raise ValueError(f"There is no column {entry!r} among {list(columns)}.")
         elif digits is None:
             logger.warning("Ignoring %r in the column selection: it is not a whole number.", entry)
         elif 0 <= (number := Decimal(digits[1])) < len(columns):

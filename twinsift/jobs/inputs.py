@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.keys import with_match_key
 from twinsift.functions.selection import Selection, resolve_columns
-from twinsift.operators.labels import COMPARISON_COLUMNS
+from twinsift.operators.labels import refuse_reserved_names
 from twinsift.sources.csv_files import Schema, read_csv
 from twinsift.storage import materialize
 
@@ -18,8 +18,6 @@ logger = logging.getLogger(__name__)
 
 INPUT_ORDER = "_input_order"
 
-_RESERVED_NAMES = {"sort_position", *COMPARISON_COLUMNS}
-
 
 @dataclass(frozen=True)
 class KeyedInput:
@@ -43,8 +41,7 @@ def open_input(
         rows = materialize(source.withColumn(INPUT_ORDER, F.monotonically_increasing_id()))
 
     columns = [name for name in rows.columns if name != INPUT_ORDER]
-    if clashes := _RESERVED_NAMES.intersection(map(str.lower, columns)):
-        raise ValueError(f"Rename the input columns {sorted(clashes)}: the job uses these names itself.")
+    refuse_reserved_names(rows)
     row_count = rows.count()
     logger.info("Read %d records (%d with the header) in %d columns.", row_count, row_count + 1, len(columns))
     keyed = with_match_key(rows, resolve_columns(columns, selection))

@@ -20,7 +20,7 @@ from twinsift.operators.labels import FIRST, UNIQUE, compare_neighbours
 from twinsift.operators.ordering import SortRanges, fill_gaps
 from twinsift.operators.sets import set_members, with_groups
 from twinsift.operators.skew import look_up_ends, salted_join
-from twinsift.storage import materialize
+from twinsift.storage import materialize, stored_result
 
 
 def multi_pass_clusters(
@@ -63,7 +63,7 @@ def reviewed_clusters(
         "match_key", named(id_column), F.when(opens_chain, named(id_column)).alias("hub")
     )
     members = fill_gaps(materialize(chains), ranges, forward="hub").select(named(id_column).alias("member"), "hub")
-    clusters = materialize(cluster_records(keyed, id_column, members.unionByName(pair_memberships(confirmed))))
+    clusters = cluster_records(keyed, id_column, members.unionByName(pair_memberships(confirmed)))
 
     contradicted = look_up_ends(refuted, clusters, id_column).where("low.cluster_id = high.cluster_id")
     disputed = contradicted.select("low.cluster_id").distinct().withColumn("disputed", F.lit(True))
@@ -78,6 +78,10 @@ def pair_memberships(pairs: DataFrame) -> DataFrame:
 
 def cluster_records(records: DataFrame, id_column: str, memberships: DataFrame) -> DataFrame:
     """Give every record the ``cluster_id`` (its lowest id) and ``cluster_size`` of the groups connected to it."""
+    return stored_result(records.sparkSession, lambda: _clusters(records, id_column, memberships))
+
+
+def _clusters(records: DataFrame, id_column: str, memberships: DataFrame) -> DataFrame:
     memberships = materialize(memberships.select("member", "hub"))
     homes = materialize(memberships.groupBy("member").agg(F.min("hub").alias("node"), F.max("hub").alias("last_hub")))
     bridges = salted_join(memberships, homes.where("node != last_hub"), "member", spread_by="hub")

@@ -46,6 +46,9 @@ def label_records(
         threshold: the value that both scores must exceed; may be a column.
         within: columns whose every combination is labelled as a table of its own.
         require_equal: columns that must also be exactly equal (null equals null) for neighbours to match.
+
+    Raises:
+        ValueError: if a column is named ``sort_position`` or like one of ``COMPARISON_COLUMNS``.
     """
     keyed = with_match_key(records, key_columns)
     return label_keyed(keyed, tiebreak, threshold, within=within, require_equal=require_equal)
@@ -86,6 +89,7 @@ def compare_neighbours(
     Next to ``sort_position`` and ``match_level``, each row gets its two neighbours (``previous_row``,
     ``next_row``) and its scores with them (``previous_scores``, ``next_scores``; null unless they match).
     """
+    refuse_reserved_names(keyed)
     ordered = with_neighbours(
         keyed, ["match_key", *name_list(tiebreak)], within=within, carry=require_equal, ranges=ranges
     )
@@ -104,6 +108,12 @@ def compare_neighbours(
     return with_match_scores(ordered, pairs, threshold).withColumn("match_level", level)
 
 
+def refuse_reserved_names(records: DataFrame) -> None:
+    """Raise ``ValueError`` if labelling would replace a column of the input and then drop it."""
+    if clashes := {"sort_position", *COMPARISON_COLUMNS}.intersection(map(str.lower, records.columns)):
+        raise ValueError(f"Rename the input columns {sorted(clashes)}: labelling uses these names itself.")
+
+
 def match_level(matches_previous: Column, matches_next: Column) -> Column:
     """The label of a row, given which of its neighbours it matches."""
     return F.when(matches_previous, DUPLICATE).when(matches_next, FIRST).otherwise(UNIQUE)

@@ -61,9 +61,15 @@ def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Data
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which keeps the partitions and their row order."""
+    """Compute ``rows`` once into a reliable checkpoint, which keeps the partitions and their row order.
+
+    Inside a ``scratch_scope``, the checkpoint is removed with the scratch folders.
+    """
     _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (in_scope := _folders_in_scope.get()) is not None:
+        in_scope.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
