@@ -39,7 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
     """Cut every passage of 100 bytes or more that occurred earlier, and update ``n_chars`` of the texts that shrink."""
     cut = cut_repeats(find_repeats(docs.select("doc_id", "text", F.struct("*").alias("row"))))
     n_chars = F.when(F.size("repeats") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    return cut.select(F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars).alias("row")).select("row.*")
+    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return cut.select(updated.alias("row")).select("row.*")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def result_of(stages: list) -> DataFrame:
         *earlier, (_, stage) = stages
-        docs = stored_result(spark, partial(result_of, earlier)) if earlier else read_table(spark, data_dir, "documents")
+        if not earlier:
+            return stage(spark, read_table(spark, data_dir, "documents"), data_dir)
+        docs = stored_result(spark, partial(result_of, earlier))
         return stage(spark, docs, data_dir)
 
     return stored_result(spark, partial(result_of, STAGES))
