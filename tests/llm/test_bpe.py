@@ -36,7 +36,8 @@ def test_a_token_that_no_merge_leads_to(spark):
 
 def test_unknown_ids_and_empty_tables(spark):
     model = BytePairModel.from_ranks(SINGLE_BYTES)
-    ids = plain.table(spark, enumerate([None, [], [65, None], [256], [-1], [65, 255]]), "number int, token_ids array<int>")
+    lists = [None, [], [65, None], [256], [-1], [65, 255]]
+    ids = plain.table(spark, enumerate(lists), "number int, token_ids array<int>")
     assert_same_rows(decode(ids, model).drop("token_ids"), enumerate([None, b"", None, None, None, b"A\xff"]))
     assert rows_of(decode(encode(plain.table(spark, []), model), model)) == []
     with pytest.raises(ValueError, match="single byte"):
@@ -47,6 +48,7 @@ def test_sample_corpus(spark, data_root):
     tokenizer, expected = plain.tokenizer(), []
     for doc_id, text in plain.stored_rows(data_root / "sf0.01", "documents", "doc_id", "text"):
         ids = tokenizer.encode_ordinary(text)
-        digests = (hashlib.sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        digests = (hashlib.sha256(content).hexdigest() for content in contents)
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(token_round_trip(spark, str(data_root / "sf0.01")), expected)

@@ -39,7 +39,10 @@ def test_hostile_and_odd_turns_come_back(spark, template):
     def some(*values):
         return draw.choice([None, *values])
 
-    turns = [(some(*range(80)), some(*range(5)), some("user", "assistant", hostile()), some(hostile(), hostile())) for _ in range(900)]
+    turns = [
+        (some(*range(80)), some(*range(5)), some("user", "assistant", hostile()), some(hostile(), hostile()))
+        for _ in range(900)
+    ]
     turns += turns[:40] + [(99, number, ("user", "assistant")[number % 2], "long " * 40) for number in range(20_000)]
     formatted = F.col("formatted")
     chats = format_chats(plain.with_clashes(plain.table(spark, turns, TURNS), "turns", "formatted"), template).select(
@@ -48,7 +51,8 @@ def test_hostile_and_odd_turns_come_back(spark, template):
     found = {conv_id: ([tuple(turn) for turn in read], loss) for conv_id, read, loss in chats.collect()}
     assert found.keys() == {turn[0] for turn in turns}
     for conv_id, result in found.items():
-        ordered = sorted((at is None, at or 0, role or "", text or "") for one, at, role, text in turns if one == conv_id)
+        own = (turn[1:] for turn in turns if turn[0] == conv_id)
+        ordered = sorted((at is None, at or 0, role or "", text or "") for at, role, text in own)
         expected = [turn[2:] for turn in ordered]
         assert result == (expected, "".join(text for role, text in expected if role == "assistant"))
 

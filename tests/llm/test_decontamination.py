@@ -13,13 +13,15 @@ from twinsift.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamin
 
 BENCHMARK = "item_id bigint, text string"
 QUESTION = " ".join(f"w{number}" for number in range(20))
-ITEMS = [(2, QUESTION), (10, QUESTION), (10, QUESTION), (3, "Two words"), (4, "Élan"), (5, "?!"), (6, None), (None, "no id")]
+LONG_ITEMS = [(2, QUESTION), (10, QUESTION), (10, QUESTION)]
+ITEMS = [*LONG_ITEMS, (3, "Two words"), (4, "Élan"), (5, "?!"), (6, None), (None, "no id")]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2_000, 2**20])
 def test_hits_with_a_benchmark_in_several_parts_or_one(spark, broadcast_bytes):
     filler = plain.prose(random.Random(6), 30_000)
-    texts = [None, "", "...", QUESTION.upper().replace(" ", ",\n"), QUESTION[:37], QUESTION[:41], "two", "élan Élan", "no id"]
+    texts = [None, "", "...", "two", "élan Élan", "no id"]
+    texts += [QUESTION.upper().replace(" ", ",\n"), QUESTION[:37], QUESTION[:41]]
     texts += ["two_words" + " x" * 38, "two words" + " x" * 39, f"{filler} {QUESTION} two words {QUESTION}"]
     rows = [(doc_id, text) for text in texts for doc_id in (1, 1, None)]
     docs = plain.with_clashes(plain.table(spark, rows), "items", "words")
@@ -27,11 +29,13 @@ def test_hits_with_a_benchmark_in_several_parts_or_one(spark, broadcast_bytes):
     assert len(found) == len(rows)
     for row in found:
         words, hit, items = plain.contamination(row.text, ITEMS)
-        assert (row.n_words, row.n_hit, row["items"], row.contaminated) == (words, hit, items, hit > 0 and 20 * hit >= words)
+        assert (row.n_words, row.n_hit, row["items"]) == (words, hit, items)
+        assert row.contaminated == (hit > 0 and 20 * hit >= words)
 
 
 def test_spans_or_documents_are_removed(spark):
-    docs = plain.table(spark, [(1, f"» Before, {QUESTION}! After."), (2, "Clean."), (3, None), (4, "(Two words)" + " x" * 50)])
+    texts = [f"» Before, {QUESTION}! After.", "Clean.", None, "(Two words)" + " x" * 50]
+    docs = plain.table(spark, enumerate(texts, 1))
     benchmark = plain.table(spark, ITEMS, BENCHMARK)
     cut = cut_hits(find_contamination(docs, benchmark)).select("doc_id", "text")
     assert_same_rows(cut, [(1, "» Before, After."), (2, "Clean."), (3, None), (4, "(x" + " x" * 49)])

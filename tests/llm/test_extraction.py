@@ -24,10 +24,12 @@ from twinsift.llm.wrappers import describe, dumps, first_wrapper, generalise, lo
 
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{story}"
-    "<div class='ad-slot'>{other}</div>{more}<section id=comments><article><p>{long}</article></section></article></main>"
+    "<div class='ad-slot'>{other}</div>{more}"
+    "<section id=comments><article><p>{long}</article></section></article></main>"
     "<aside>{other}</aside><form><label>{other}</label></form><footer>{other}</footer>",
-    "named": "<div id=topNav>{menu}</div><div class='cookie-bar'>{other}</div><div class='page has-sidebar'><div class=post>"
-    "<h1>{title}</h1><div class=body>{story}{more}</div></div><div class=sidebar><p>{long}</div></div><div class=comment>{long}</div>",
+    "named": "<div id=topNav>{menu}</div><div class='cookie-bar'>{other}</div><div class='page has-sidebar'>"
+    "<div class=post><h1>{title}</h1><div class=body>{story}{more}</div></div>"
+    "<div class=sidebar><p>{long}</div></div><div class=comment>{long}</div>",
     "unnamed": "<div>{menu}</div><div>We store what you read.</div><div><h1>{title}</h1>{story}{more}"
     "<p>Tell your friends about us.</p></div><div>{other}</div><div>" + "All the small print. " * 200 + "</div>",
     "tables in a form": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{story}{more}<td>{other}</table></form>",
@@ -41,9 +43,11 @@ def wrapper_of(pages):
 
 
 def made_up_page(draw, layout):
-    title, story, more = plain.prose(draw, 5), *([plain.prose(draw, 40) for _ in range(draw.randint(1, 4))] for _ in "12")
+    title = plain.prose(draw, 5)
+    story, more = ([plain.prose(draw, 40) for _ in range(draw.randint(1, 4))] for _ in range(2))
+    items = "".join(f"<li><a href=/x>{plain.prose(draw, 1)}</a>" for _ in range(draw.randint(2, 6)))
     page = LAYOUTS[layout].format(
-        menu="<ul>" + "".join(f"<li><a href=/x>{plain.prose(draw, 1)}</a>" for _ in range(draw.randint(2, 6))) + "</ul>",
+        menu=f"<ul>{items}</ul>",
         title=title,
         story="".join(f"<p>{text}</p>" for text in story),
         more=f"<h2>{more[0]}</h2>" + "".join(f"<p>{text}</p>" for text in more[1:]),
@@ -57,7 +61,10 @@ def made_up_page(draw, layout):
     ("pages", "expression"),
     [
         (["<h1>a</h1><p>b", "<p>c<p>d"], "(<h1>#text</h1>)?(<p>#text</p>)+"),
-        (["<dl><dt>a<dd>b</dl>", "<dl><dt>c<dd>d<dt>e<dd>f<dt>g<dd>h</dl>"], "<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>"),
+        (
+            ["<dl><dt>a<dd>b</dl>", "<dl><dt>c<dd>d<dt>e<dd>f<dt>g<dd>h</dl>"],
+            "<dl>(<dt>#text</dt><dd>#text</dd>)+</dl>",
+        ),
         (["<ul></ul>", "<ul><li><a href=x>a</a><li><a href=y>b</a></ul>"], "<ul>(<li>#links</li>)*</ul>"),
         (["<div id=post-1>a</div>", "<div id=post-22>b</div>"], "<div post>#text</div>"),
     ],
@@ -91,7 +98,8 @@ def test_broken_markup(page, text):
     assert main_text(page, None) == main_text(page, wrapper_of([page] * 6)) == text
 
 
-SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <br> <article> a b".split()), max_size=40).map("".join)
+INGREDIENTS = "<p> </p> <div> </div> <li> <h2> </h2> <br> <article> a b".split()
+SOUP = st.lists(st.sampled_from(INGREDIENTS), max_size=40).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
@@ -108,10 +116,13 @@ def test_folding_and_aligning_any_soup_loses_no_block(pages):
 def test_sites_and_odd_rows_by_broadcast_and_by_shuffle(spark, rows_per_task, task_size):
     rows_per_task(task_size)
     draw = random.Random(15)
-    rows = [(f"http://{number}.example/{at}", *made_up_page(draw, name)) for number, name in enumerate(LAYOUTS) for at in range(12)]
+    sites = list(enumerate(LAYOUTS)) * 12
+    rows = [(f"http://{number}.example/page", *made_up_page(draw, layout)) for number, layout in sites]
     book = [plain.prose(draw, 9) for _ in range(20_000)]
-    rows += [rows[0], (None, "<p>a", "a"), ("junk", "", ""), (rows[0][0], None, ""), ("http://x/", "<p>".join(["", *book]), "\n".join(book))]
-    pages = plain.with_clashes(plain.table(spark, rows, "url string, html string, article string"), "text", "host", "wrapper")
+    rows += [rows[0], (None, "<p>a", "a"), ("junk", "", ""), (rows[0][0], None, "")]
+    rows.append(("http://x/", "<p>".join(["", *book]), "\n".join(book)))
+    pages = plain.table(spark, rows, "url string, html string, article string")
+    pages = plain.with_clashes(pages, "text", "host", "wrapper")
     wrappers = infer_wrappers(pages)
     assert dict(rows_of(wrappers.select("host", "n_pages")))["0.example"] == 13
     assert_same_rows(extract_main_text(pages, wrappers).select("text", "host"), [(row[2], "mine") for row in rows])

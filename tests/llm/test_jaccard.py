@@ -45,12 +45,14 @@ def test_every_link_is_found_once(spark, drifting, size, percent):
 
 def test_groups_in_many_small_tasks(spark, drifting, rows_per_task):
     rows_per_task(100)
-    assert_same_rows(near_duplicate_groups(plain.table(spark, drifting.items())).drop("text"), expected_groups(drifting))
+    found = near_duplicate_groups(plain.table(spark, drifting.items()))
+    assert_same_rows(found.drop("text"), expected_groups(drifting))
 
 
 def test_odd_rows(spark):
     book = plain.prose(random.Random(4), 60_000)
-    texts = [None, "", "", " \t", "a b", "A\x0b b ", "a\xa0b", "É", "é", "a b c d e f g h", "a b c d e f g h i", "z " * 9, "z " * 5]
+    texts = [None, "", "", " \t", "a b", "A\x0b b ", "a\xa0b", "É", "é"]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "z " * 9, "z " * 5]
     texts = dict(enumerate([*texts, book, book[900:]]))
     docs = plain.with_clashes(plain.table(spark, [*texts.items(), (4, "a b"), (None, "a b")]), "component_id", "size")
     found = near_duplicate_groups(docs).select("doc_id", "n_shingles", "component_id")
@@ -62,7 +64,12 @@ def test_odd_rows(spark):
 
 def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     draw, verified, verify = random.Random(5), [], jaccard._verify
-    monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: verified.extend(rows_of(pairs)) or verify(pairs, *rest))
+
+    def recording(pairs, *rest):
+        verified.extend(rows_of(pairs))
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verify", recording)
     base = plain.prose(draw, 200)
     texts = [base] * 1_000 + [edited(draw, base, 3) for _ in range(2_000)]
     found = near_duplicate_groups(plain.table(spark, enumerate(texts)))

@@ -47,14 +47,16 @@ def test_every_node_is_reachable_even_in_a_sparse_graph():
 
 
 def test_odd_rows_and_ties(spark):
-    usable = [(1, [1, 0]), (9, [2, 0]), (4, [1e300, 0]), (4, [1e300, 0]), (5, [0, 1e-300]), (5, [-1, 0]), (6, [1, 0, 0])]
+    usable = [(1, [1, 0]), (9, [2, 0]), *[(4, [1e300, 0])] * 2, (5, [0, 1e-300]), (5, [-1, 0]), (6, [1, 0, 0])]
     unusable = enumerate([None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf]], 20)
-    rows = plain.with_clashes(plain.table(spark, [*usable, *unusable, (None, [1, 0])], VECTORS), "shard", "vector", "score")
+    rows = plain.table(spark, [*usable, *unusable, (None, [1, 0])], VECTORS)
+    rows = plain.with_clashes(rows, "shard", "vector", "score")
     found = VectorIndex.build(rows).search(rows.where("vec_id IS NULL OR vec_id NOT IN (4, 5, 9)"), 5)
     assert_same_rows(found, [(1, 1, 4, 1.0), (1, 2, 9, 1.0), (1, 3, 5, 0.0)])
     assert rows_of(VectorIndex.build(rows.limit(0)).search(rows, 5)) == []
 
 
 def test_sample_corpus(spark, data_root):
-    vectors = np.array([vector for _, vector in sorted(plain.stored_rows(data_root / "sf0.1", "embeddings", "vec_id", "embedding"))])
+    stored = plain.stored_rows(data_root / "sf0.1", "embeddings", "vec_id", "embedding")
+    vectors = np.array([vector for _, vector in sorted(stored)])
     assert recall(rows_of(nearest_embeddings(spark, str(data_root / "sf0.1"))), vectors) >= 0.95

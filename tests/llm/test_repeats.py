@@ -22,8 +22,10 @@ def spans_by_id(found):
 def test_awkward_texts_in_many_blocks_and_two_waves(spark, window):
     draw = random.Random(window)
     passage, exact = plain.prose(draw, 60), "".join(draw.choices("klmnop", k=window))
-    texts = [None, "", "short", "short", "a" * 700, "ab" * 300, "\0" * 300, "😀é" * 90, exact, f"x{exact}y", exact[1:], exact]
-    texts += [plain.prose(draw, draw.randrange(9)) + passage[draw.randrange(150) : -draw.randrange(1, 99)] for _ in range(60)]
+    texts = [None, "", "short", "short", "a" * 700, "ab" * 300, "\0" * 300, "😀é" * 90]
+    texts += [exact, f"x{exact}y", exact[1:], exact]
+    for _ in range(60):
+        texts.append(plain.prose(draw, draw.randrange(9)) + passage[draw.randrange(150) : -draw.randrange(1, 99)])
     texts += ["".join(draw.choices(["a" * 31, "a" * 30 + "b", "ba" * 9], k=25)) for _ in range(25)]
     by_id = dict(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts))
     block_bytes = 30_000 // spark.sparkContext.defaultParallelism
@@ -35,16 +37,17 @@ def test_a_very_long_text_and_a_passage_in_every_document(spark, rows_per_task):
     rows_per_task(50)
     draw = random.Random(1)
     book, passage = plain.prose(draw, 40_000), plain.prose(draw, 25)
-    texts = dict(enumerate([book, f"{book[5:]} {book[:900]}", *(f"{number} {passage} {number}" for number in range(400))]))
+    quoting = (f"{number} {passage} {number}" for number in range(400))
+    texts = dict(enumerate([book, f"{book[5:]} {book[:900]}", *quoting]))
     assert spans_by_id(find_repeats(plain.table(spark, texts.items()), block_bytes=100_000)) == plain.repeats(texts)
 
 
 def test_odd_rows_and_cuts_through_characters(spark):
     passage = plain.prose(random.Random(2), 30)
-    rows = [(1, f"é{passage}é"), (1, f"é{passage}é"), (2, f"©{passage}è"), (2, f"©{passage}è"), (None, passage), (3, None)]
-    found = find_repeats(plain.with_clashes(plain.table(spark, [*rows, (4, "one"), (4, "other")]), "repeats"))
+    rows = [(1, f"é{passage}é"), (2, f"©{passage}è")] * 2 + [(None, passage), (3, None), (4, "one"), (4, "other")]
+    found = find_repeats(plain.with_clashes(plain.table(spark, rows), "repeats"))
     cut = cut_repeats(found.withColumn("kept", kept_bytes(F.col("text"), F.col("repeats"))))
-    unchanged = [(doc_id, text, (text or "").encode(), "mine") for doc_id, text in [*rows, (4, "one"), (4, "other")] if doc_id != 2]
+    unchanged = [(doc_id, text, (text or "").encode(), "mine") for doc_id, text in rows if doc_id != 2]
     assert_same_rows(cut.select("doc_id", "text", "kept", "key"), unchanged + [(2, "©è", b"\xc2\xa8", "mine")] * 2)
 
 

@@ -34,7 +34,8 @@ def test_held_out_accuracy(spark, data_root):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for decision in ("predicted", "rejected"):
-        said, true = np.array([(row[decision], truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+        judged = (row for row in rows if row.held_out and row.doc_id in truth)
+        said, true = np.array([(row[decision], truth[row.doc_id]) for row in judged]).T
         assert 2 * (said & true).sum() / (said.sum() + true.sum()) > 0.9
 
 
@@ -68,12 +69,14 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, labelled):
     kept = drop_toxic(docs, model, calibrate_thresholds(docs, known, model))
     clean = [number for number, toxic in enumerate(labels) if not toxic]
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "score"), [(doc_id, "mine") for doc_id in [*clean, None, 900, 900, 900, 901]])
+    expected = [*clean, None, 900, 900, 900, 901]
+    assert_same_rows(kept.select("doc_id", "score"), [(doc_id, "mine") for doc_id in expected])
 
 
 def test_the_training_sample_is_bounded(spark, labelled, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (texts.to_pylist(), labels))
-    docs, known = plain.table(spark, enumerate(labelled[0])), plain.table(spark, enumerate(map(int, labelled[1])), LABELS)
+    docs = plain.table(spark, enumerate(labelled[0]))
+    known = plain.table(spark, enumerate(map(int, labelled[1])), LABELS)
     assert sorted(train_model(docs, known, sample_documents=20)[1]) == [False] * 10 + [True] * 10
     assert 3_000 < len("".join(train_model(docs, known, sample_bytes=4_000)[0]).encode()) <= 4_000
 
@@ -85,7 +88,8 @@ def test_each_language_gets_its_own_threshold(spark):
         def score(self, texts):
             return texts.cast(pa.float64())
 
-    cases = [("high", "0.705", 0), ("high", "0.9", 1), (None, "0.1", 0), (None, "0.305", 1)] * 10 + [("rare", "0.905", 0)]
+    cases = [("high", "0.705", 0), ("high", "0.9", 1), (None, "0.1", 0), (None, "0.305", 1)] * 10
+    cases.append(("rare", "0.905", 0))
     docs = plain.table(spark, [(number, text, lang) for number, (lang, text, _) in enumerate(cases)], DOCUMENTS)
     known = plain.table(spark, enumerate(case[2] for case in cases), LABELS)
     assert_same_rows(calibrate_thresholds(docs, known, Spelt()), [("high", 0.71), (None, 0.3), ("rare", 0.5)])

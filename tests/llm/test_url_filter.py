@@ -42,7 +42,8 @@ CASES = [
 def test_rules_by_broadcast_and_by_shuffle(spark, rows_per_task, task_size):
     rows_per_task(task_size)
     pages = plain.table(spark, [(page_id, case[0]) for case in CASES for page_id in (7, 7, None)], PAGES)
-    judged = judge_urls(plain.with_clashes(pages, "host", "verdict"), plain.table(spark, [*URL_RULES, *MORE_RULES], RULE_SCHEMA))
+    rules = plain.table(spark, [*URL_RULES, *MORE_RULES], RULE_SCHEMA)
+    judged = judge_urls(plain.with_clashes(pages, "host", "verdict"), rules)
     assert_same_rows(judged.select("url", "host", "path", "rule", "verdict"), CASES * 3)
 
 

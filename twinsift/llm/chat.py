@@ -77,7 +77,8 @@ def format_chats(
     groups = [F.col("conv_id")]
     if turns_per_part is not None:
         groups.append(F.floor(F.col("turn") / turns_per_part).alias("part"))
-    turn = F.struct(F.isnull("turn").alias("last"), "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    content = (text_of(name).alias(name) for name in ("role", "text"))
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", *content)
     ordered = turns.groupBy(*groups).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     keys = ordered.columns[:-1]
 

@@ -118,7 +118,8 @@ def _extend(window_hash: Column, word_hash: Column) -> Column:
 def _probes(texts: DataFrame, lengths: list[int]) -> DataFrame:
     """Return one row for each word position and window length. Each hash carries on from the next shorter one."""
     words = texts.select("key", _words(F.col("text")).alias("words"))
-    hashed = words.withColumns({"n_words": F.size("words"), "hashes": F.transform("words", lambda word: F.xxhash64(word))})
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    hashed = words.withColumns({"n_words": F.size("words"), "hashes": hashes})
     starts = hashed.withColumn("start", F.explode_outer(indexes(F.col("n_words"))))
     starts = starts.withColumn("hash_0", F.lit(0).cast("bigint"))
     for shorter, length in pairwise([0, *lengths]):

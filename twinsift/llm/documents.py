@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from twinsift.functions.columns import named, row_of
 from twinsift.operators.skew import look_up
@@ -36,13 +33,6 @@ def indexes(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
-def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Put a few rows of settings into the plan itself, so that reading them starts no Python worker."""
-    fields = StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(fields.names, row)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
-
-
 def row_key(id_column: str, text_column: str) -> Column:
     """Identify a row by its ``id`` and a hash of its text, which tells apart rows with a null or reused id."""
     return F.struct(named(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("text_hash")).alias("key")
@@ -78,7 +68,7 @@ def list_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def first_copies(docs: DataFrame, copies: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Return ``doc_id`` and ``text``, once each, of the documents that ``copies`` lists as the first with their text."""
+    """Return ``doc_id`` and ``text``, once each, of the documents that are the first with their text in ``copies``."""
     firsts = copies.where("key.id = first_id").select("key", "n_rows")
     keyed = spread(docs.select(row_key(id_column, text_column), text_of(text_column).alias("text")))
     texts = keyed.join(broadcast_if_small(firsts), "key")

@@ -27,7 +27,7 @@ _NOTE = -1
 
 
 class Request(NamedTuple):
-    """The ``records`` of a block, their ``parts`` in ascending order, and a ``note`` that the block gets back as it is."""
+    """The ``records`` of a block, their ``parts`` in ascending order, and a ``note`` that comes back unchanged."""
 
     block: int
     records: np.ndarray

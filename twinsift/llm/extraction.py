@@ -1,7 +1,8 @@
 """Extract the articles of web pages, with a wrapper inferred for each host from all its pages.
 
 Aligning a page with a wrapper and aligning two wrappers are the same step. So every task infers wrappers from the pages
-that it reads, and only those are shuffled and merged: a host with a third of the pages is no more work than many small ones.
+that it reads, and only those are shuffled and merged: a host with a third of the pages is no more work than many small
+ones.
 """
 
 from __future__ import annotations
@@ -70,11 +71,13 @@ def extract_main_text(
     def article(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         parse = lru_cache(_WRAPPERS_KEPT_PARSED)(lambda stored: stored and loads(stored))
         for htmls, stored in batches:
-            yield pa.array([main_text(html.as_py(), parse(one.as_py())) for html, one in zip(htmls, stored)], pa.string())
+            texts = [main_text(html.as_py(), parse(wrapper.as_py())) for html, wrapper in zip(htmls, stored)]
+            yield pa.array(texts, pa.string())
 
     if wrappers is None:
         wrappers = infer_wrappers(pages, url_column=url_column, html_column=html_column)
-    hosted = spread(pages).select(F.struct("*").alias("row"), _host(url_column).alias("host"), named(url_column).alias("url"))
+    address = [_host(url_column).alias("host"), named(url_column).alias("url")]
+    hosted = spread(pages).select(F.struct("*").alias("row"), *address)
     found = look_up(hosted, wrappers.where("n_pages > 1").select("host", "wrapper"), "host", "left", spread_by="url")
     kept = (F.col("row")[name].alias(name) for name in pages.columns if name.lower() != "text")
     html = F.make_valid_utf8(F.coalesce(F.col("row")[html_column], F.lit("")))
@@ -90,7 +93,8 @@ def _generalise_by_host(wrappers: Iterable[tuple[str, Node]]) -> Iterator[pa.Rec
             if number % _TRIM_EVERY == 0:
                 trim(merged)
         trim(merged)
-        yield pa.record_batch({"host": [host], "n_pages": [merged.pages], "expression": [describe(merged)], "wrapper": [dumps(merged)]})
+        row = {"host": host, "n_pages": merged.pages, "expression": describe(merged), "wrapper": dumps(merged)}
+        yield pa.RecordBatch.from_pylist([row])
 
 
 def _host(url_column: str) -> Column:

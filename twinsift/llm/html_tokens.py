@@ -17,7 +17,14 @@ _BLOCKS = frozenset(
 _BREAKS = frozenset({"br", "hr"})
 _ALLOWED_IN_PARAGRAPHS = frozenset("audio button canvas object select svg template video".split())
 # The open elements that a start tag ends without an end tag.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Deeper tags still separate blocks but add no structure, which keeps the recursion over a page shallow.
 _DEEPEST = 60
 
@@ -37,13 +44,14 @@ _NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*", re.IGNORECASE)
 def tokenize(html: str) -> Iterator[tuple[str, str]]:
     """Yield ``(OPEN, label)``, ``(CLOSE, tag)``, and ``(TEXT, block)`` or, if it is mostly links, ``(LINKS, block)``.
 
-    A label is the tag followed by the names in its class, id and role, without their numbers. A block is the decoded text
-    between two block-level tags or line breaks, with white space squeezed. Scripts, styles and comments yield nothing.
+    A label is the tag followed by the names in its class, id and role, without their numbers. A block is the decoded
+    text between two block-level tags or line breaks, with white space squeezed. Scripts, styles and comments yield
+    nothing.
     """
     open_tags: list[str] = []
     pieces: list[str] = []
     linked, in_link = 0, False
-    parts = _MARKUP.split(html.removeprefix("﻿"))
+    parts = _MARKUP.split(html.removeprefix("\ufeff"))
     # The split leaves each text followed by the four groups of a tag. A final break ends the last block.
     for text, _, slash, tag, attributes in zip(*[iter([*parts, None, "", "br", ""])] * 5):
         if text:
@@ -77,7 +85,7 @@ def _ends(tag: str, open_tag: str) -> bool:
 
 def _decode(text: str) -> str:
     # A reference with thousands of digits names no character, and Python would refuse to read it as a number.
-    return unescape(re.sub(r"&#\d{100,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text) if "&#" in text else text)
 
 
 def _label(tag: str, attributes: str) -> str:

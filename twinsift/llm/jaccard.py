@@ -56,7 +56,7 @@ def similar_pairs(
     """Return every link between different texts as ``low_id``, ``high_id`` and their ``similarity``.
 
     Each text goes by its smallest id; ``documents.list_copies`` maps the others to it. A family of n similar texts has
-    up to n²/2 links, so prefer ``near_duplicate_groups``, which also states the rule, unless the pairs themselves matter.
+    up to n²/2 links, so prefer ``near_duplicate_groups``, which also states the rule, unless you need the pairs.
     """
 
     def compute() -> DataFrame:
@@ -183,7 +183,8 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
     # At the first shingle that two sets share, nothing ahead of it can add to their overlap.
     by_position = _suffices(F.least(one["rest"], other["rest"]), sizes, percent)
     # Every lone shingle and every bit that differs proves a shingle that only one of the sets has.
-    unshared = sum((F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAP_WORDS), one["lone"] + other["lone"])
+    differing_bits = (F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAP_WORDS)
+    unshared = sum(differing_bits, one["lone"] + other["lone"])
     passed = met.where(by_length & by_position & _suffices(sizes - unshared, 2 * sizes, percent))
     return passed.select(*unordered_pair(one["doc_id"], other["doc_id"])).distinct()
 

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.llm.documents import attach, constant_table, indexes, row_key, split_words, text_of
+from twinsift.llm.documents import attach, indexes, row_key, split_words, text_of
 from twinsift.llm.license_texts import TEMPLATES, Template
 from twinsift.sizing import BROADCAST_BYTES, measure, spread
+from twinsift.sources.tables import constant_table
 from twinsift.storage import materialize, stored_result
 
 
@@ -99,7 +100,7 @@ def _shingles(settings: ScanSettings, combine: Callable[..., Column]) -> Column:
 
 
 def _band_keys(pieces: DataFrame, size: int, bands: Column) -> DataFrame:
-    """Give the ``size`` ``shingles`` from ``start`` on one row per band, with the ``band_key`` of its MinHash values."""
+    """Give the ``size`` ``shingles`` from ``start`` on one row per band, with a ``band_key`` of its MinHash values."""
     shingles = {f"shingle_{at}": F.get("shingles", F.col("start") + at).cast("bigint") for at in range(size)}
 
     def min_hash(factor: str) -> Column:
@@ -124,15 +125,17 @@ def _passage_index(templates: DataFrame, settings: ScanSettings) -> DataFrame:
     passages = hashed.withColumn("start", F.explode(indexes(F.size("shingles"), stride)))
     size = F.size(F.array_distinct(F.slice("shingles", F.col("start") + 1, stride)))
     bands_by_size = F.array(*(_bands(*settings.banding(size)) for size in range(1, stride + 1)))
-    return _band_keys(passages, stride, F.get(bands_by_size, size - 1)).select("band_key", "template", "reach").distinct()
+    banded = _band_keys(passages, stride, F.get(bands_by_size, size - 1))
+    return banded.select("band_key", "template", "reach").distinct()
 
 
 def _retrieve(texts: DataFrame, index: DataFrame, settings: ScanSettings) -> DataFrame:
-    """Return each colliding window once per template, with as much of its ``surroundings`` as the template could span."""
+    """Return each colliding window once per template, with all the ``surroundings`` that the template could span."""
     stride = settings.stride
     most_bands = dict(sorted(settings.banding(size) for size in range(1, stride + 1)))
     bands = F.concat(*(_bands(rows, count) for rows, count in most_bands.items()))
-    hashed = texts.select("key", _words(F.col("text")).alias("words")).withColumn("shingles", _shingles(settings, F.hash))
+    worded = texts.select("key", _words(F.col("text")).alias("words"))
+    hashed = worded.withColumn("shingles", _shingles(settings, F.hash))
     windows = hashed.withColumn("start", F.explode_outer(indexes(F.size("shingles"), stride)))
     collisions = _band_keys(windows, 2 * stride, bands).join(F.broadcast(index), "band_key")
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))

@@ -106,7 +106,8 @@ def _is_furniture(node: Node, parent: Node) -> bool:
     if tag == GROUP:
         return False
     worded = ([word.lower() for word in _WORD.findall(name)] for name in names)
-    if tag not in _FURNITURE_TAGS and all(words[0] in _MODIFIERS or _FURNITURE_WORDS.isdisjoint(words) for words in worded if words):
+    words = {word for name in worded if name[0] not in _MODIFIERS for word in name}
+    if tag not in _FURNITURE_TAGS and words.isdisjoint(_FURNITURE_WORDS):
         return False
     # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
     holds_article = any(inner.tag in ("h1", "main") for inner in node.walk())

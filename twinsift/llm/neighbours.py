@@ -72,7 +72,8 @@ class VectorIndex:
 
         def compute() -> DataFrame:
             dealt, shards = _deal(rows, id_column, vector_column, "shard", shard_vectors)
-            return dealt.repartition(2 * shards, "shard").groupBy("shard", "dimensions").applyInArrow(build_shard, _NODES)
+            by_shard = dealt.repartition(2 * shards, "shard").groupBy("shard", "dimensions")
+            return by_shard.applyInArrow(build_shard, _NODES)
 
         return cls(stored_result(rows.sparkSession, compute))
 
@@ -148,7 +149,8 @@ class _Shard:
 
 def _deal(rows: DataFrame, id_column: str, vector_column: str, name: str, size: int) -> tuple[DataFrame, int]:
     """Store the usable rows, number them into groups of about ``size`` in a new column, and count the groups."""
-    vectors = rows.select(named(id_column).cast("bigint").alias("id"), named(vector_column).cast("array<double>").alias("vector"))
+    vector = named(vector_column).cast("array<double>")
+    vectors = rows.select(named(id_column).cast("bigint").alias("id"), vector.alias("vector"))
     is_usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     usable = materialize(vectors.where(F.col("id").isNotNull() & is_usable).distinct())
     groups = max(math.ceil(usable.count() / size), 1)

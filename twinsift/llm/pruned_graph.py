@@ -115,7 +115,8 @@ class PrunedGraph:
         sources, targets = nodes[rows][order], self.edges[nodes[rows], columns][order]
         while len(targets):
             turns = np.arange(len(targets))
-            places = (self.edges[targets] < self.size).sum(axis=1) + turns - np.maximum.accumulate(turns * run_starts(targets))
+            queued_ahead = turns - np.maximum.accumulate(turns * run_starts(targets))
+            places = (self.edges[targets] < self.size).sum(axis=1) + queued_ahead
             fits = places < self.edges.shape[1]
             self.edges[targets[fits], places[fits]] = sources[fits]
             sources, targets = sources[~fits], targets[~fits]
@@ -134,7 +135,8 @@ class PrunedGraph:
             frontier = neighbours[~reached[neighbours]]
 
     def _rank(self, nodes: np.ndarray, points: np.ndarray) -> np.ndarray:
-        squared_distances = np.maximum(2 - 2 * np.einsum("...d,...d->...", self._vectors.take(nodes, axis=0), points), 0)
+        cosines = np.einsum("...d,...d->...", self._vectors.take(nodes, axis=0), points)
+        squared_distances = np.maximum(2 - 2 * cosines, 0)
         return squared_distances.view(np.int32).astype(np.int64) << 32 | nodes << 1
 
     def _nodes(self, ranked: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from twinsift.llm.bpe import BytePairModel, decode, encode
 from twinsift.llm.decontamination import find_contamination
-from twinsift.llm.documents import constant_table, text_of
+from twinsift.llm.documents import text_of
 from twinsift.llm.extraction import extract_main_text
 from twinsift.llm.jaccard import near_duplicate_groups
 from twinsift.llm.licenses import scan_licenses
@@ -25,7 +25,7 @@ from twinsift.llm.repeats import find_repeats, kept_bytes
 from twinsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, judge_toxicity, train_model
 from twinsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from twinsift.sizing import spread
-from twinsift.sources.tables import read_table
+from twinsift.sources.tables import constant_table, read_table
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -124,8 +124,9 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, directly or through others."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+    """Group the documents whose 5-word shingles have a Jaccard similarity of 0.8 or more, directly or via others."""
+    grouped = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def find_repeats(
 
 
 def cut_repeats(found: DataFrame, text_column: str = "text") -> DataFrame:
-    """Remove the ``repeats`` of ``find_repeats`` from the texts. A character stays unless all its bytes are repeated."""
+    """Remove the ``repeats`` of ``find_repeats`` from the texts. A character stays unless all its bytes repeat."""
     text = named(text_column)
 
     def shortened(encoded: Column) -> Column:
@@ -108,7 +108,8 @@ def kept_bytes(text: Column, repeats: Column) -> Column:
 
 def _outside(encoded: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.octet_length(encoded))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: encoded.substr(start + 1, end - start).cast("string")), "")
+    gaps = F.zip_with(starts, ends, lambda start, end: encoded.substr(start + 1, end - start).cast("string"))
+    return F.array_join(gaps, "")
 
 
 def _maximal_spans(spans: DataFrame) -> DataFrame:
@@ -221,6 +222,7 @@ def _stretches(note: tuple, answers: np.ndarray) -> pa.Table:
     firsts = np.flatnonzero(run_starts(homes) | run_starts(rows) | run_starts(starts // _WINDOWS_AT_ONCE))
     fields = {"start": starts[firsts], "windows": np.diff(passed[firsts], append=passed[-1]), "home": homes[firsts]}
     doubtful = fields["home"] > 0
-    stretches = pa.StructArray.from_arrays([field[doubtful].astype(np.int64) for field in fields.values()], list(fields))
+    columns = [field[doubtful].astype(np.int64) for field in fields.values()]
+    stretches = pa.StructArray.from_arrays(columns, list(fields))
     owners, counts = np.unique(rows[firsts][doubtful], return_counts=True)
     return pa.table({"doc_id": doc_ids[owners], "stretches": as_lists(stretches, counts)})

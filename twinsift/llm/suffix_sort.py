@@ -69,7 +69,8 @@ def make_block(number: int, pieces: list[tuple[int, int, bytes]]) -> dict:
     doc_ids, starts, texts = zip(*sorted(pieces))
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])]).tolist()
     # UTF-8 never uses the byte 0xFF.
-    return {"block": number, "text": b"\xff".join([*texts, b""]), "doc_ids": doc_ids, "starts": starts, "offsets": offsets}
+    text = b"\xff".join([*texts, b""])
+    return {"block": number, "text": text, "doc_ids": doc_ids, "starts": starts, "offsets": offsets}
 
 
 def repeated_windows(blocks: DataFrame, count: int, window: int) -> DataFrame:
@@ -117,7 +118,8 @@ def _suffix_order(text: _Text, depth: int, ranges: int) -> _Order:
         return _Order(text.blocks, partial(_prefixes, text.symbols_of, depth), _rank_rows, depth * text.width)
     sample_depth = (depth - 2) // 3
     sample_ranks = stored_result(
-        text.blocks.sparkSession, lambda: _names(_suffix_order(_sample_text(text, ranges), sample_depth, ranges), ranges)
+        text.blocks.sparkSession,
+        lambda: _names(_suffix_order(_sample_text(text, ranges), sample_depth, ranges), ranges),
     )
     name_width = _name_width(ranges)
     return _Order(
@@ -157,7 +159,8 @@ def _names(order: _Order, ranges: int) -> DataFrame:
 
     def receive(note: tuple, names: np.ndarray) -> pa.Table:
         block, asked = note
-        return pa.table({"block": [block], "names": [np.concatenate([np.zeros(1, names.dtype), names])[asked].tobytes()]})
+        by_position = np.concatenate([np.zeros(1, names.dtype), names])[asked]
+        return pa.table({"block": [block], "names": [by_position.tobytes()]})
 
     kinds = np.dtype(f"V{order.width}"), np.dtype(f"V{name_width}")
     return round_trip(order.blocks, Question(ask, answer, receive, *kinds, "block bigint, names binary"), ranges)
@@ -250,7 +253,7 @@ def _rank_rows(rows: np.ndarray) -> np.ndarray:
 
 
 def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Radix-sort rows of bytes, five at a pass. Return their order, and which of them differ from the adjacent one before."""
+    """Radix-sort rows of bytes, five at a pass. Return their order, and which differ from the row before them."""
     count, width = rows.shape
     if count >= 2**_RANK_BITS:
         raise ValueError(f"A task can't sort {count} suffixes; use smaller blocks.")
@@ -280,7 +283,8 @@ def _earliest(ranks: np.ndarray, origins: np.ndarray) -> np.ndarray:
 
 def _origins(layout: Block, positions: np.ndarray) -> np.ndarray:
     offsets = np.asarray(layout["offsets"])
-    pieces = np.repeat(np.arange(len(offsets)), np.diff(offsets, append=positions.max(initial=offsets[-1]) + 1))[positions]
+    lengths = np.diff(offsets, append=positions.max(initial=offsets[-1]) + 1)
+    pieces = np.repeat(np.arange(len(offsets)), lengths)[positions]
     origins = np.empty(len(positions), _ORIGIN)
     origins["doc_id"] = np.asarray(layout["doc_ids"])[pieces]
     origins["start"] = (np.asarray(layout["starts"]) - offsets)[pieces] + positions

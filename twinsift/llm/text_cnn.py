@@ -78,12 +78,13 @@ class TextCNN:
     def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, dict]:
         """Differentiate the mean log loss of texts, given as the embedding rows of their words.
 
-        Returns the embedding rows that matter and the gradient of each weight; that of ``embeddings`` is for those rows.
+        Returns the embedding rows that matter and the gradient of each weight, for ``embeddings`` at those rows only.
         """
         rows, starts = _pad(rows, counts, len(self.features))
         signal = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         responses = self._convolve(signal)
-        peaks = np.array([start + of_text.argmax(axis=1) for start, of_text in zip(starts, np.split(responses, starts[1:], axis=1))])
+        by_text = np.split(responses, starts[1:], axis=1)
+        peaks = starts[:, None] + np.array([of_text.argmax(axis=1) for of_text in by_text])
         hidden, probabilities = self._classify(np.take_along_axis(responses.T, peaks, axis=0))
 
         errors = (probabilities - labels) / len(labels)

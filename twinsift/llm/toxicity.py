@@ -37,18 +37,19 @@ def train_model(
 ) -> TextCNN:
     """Fit the classifier on a bounded sample of the labelled documents, chosen by the hash of their ids.
 
-    ``labels`` holds ``id_column`` and ``toxic`` (0 or 1). Null labels and null ids count for nothing, and a document with
-    conflicting labels counts as toxic. Without examples of both classes the model calls nothing toxic.
+    ``labels`` holds ``id_column`` and ``toxic`` (0 or 1). Null labels and null ids count for nothing, and a document
+    with conflicting labels counts as toxic. Without examples of both classes the model calls nothing toxic.
 
     Args:
         sample_documents: the most documents to train on. Each class may fill half.
         sample_bytes: the most text that they may hold, again half for each class. No text is shortened.
     """
     with scratch_scope(docs.sparkSession):
-        labelled = _labelled(docs, labels, id_column, text_column, F.lit(None)).withColumn("draw", F.xxhash64("id", "text"))
+        labelled = _labelled(docs, labels, id_column, text_column, F.lit(None))
+        labelled = labelled.withColumn("draw", F.xxhash64("id", "text"))
         sizes = materialize(labelled.select("draw", "toxic", F.octet_length("text").alias("size")).distinct())
         fitting = sizes.where(F.col("size") <= sample_bytes // 2)
-        toxic, clean = (fitting.where(F.col("toxic") == kind).orderBy("draw").limit(sample_documents // 2) for kind in (True, False))
+        toxic, clean = (fitting.where(of).orderBy("draw").limit(sample_documents // 2) for of in ("toxic", "NOT toxic"))
         drawn = toxic.union(clean).withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
         chosen = materialize(drawn.where(F.col("so_far") <= sample_bytes // 2).select("draw"))
         sample = labelled.join(broadcast_if_small(chosen), "draw").select("draw", "text", "toxic").distinct().toArrow()
@@ -86,7 +87,7 @@ def calibrate_thresholds(
         histogram = labelled.select("language", "toxic", level).groupBy("language", "toxic", "level").count()
         tried = histogram.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
         is_wrong = (F.col("level") >= F.col("step")) != F.col("toxic")
-        errors = tried.groupBy("language", "step").agg(F.sum(F.when(is_wrong, F.col("count")).otherwise(0)).alias("errors"))
+        errors = tried.groupBy("language", "step").agg(F.sum(is_wrong.cast("int") * F.col("count")).alias("errors"))
         threshold = F.col("step") / _THRESHOLD_STEPS
         cost = F.col("errors") + _ERRORS_PER_UNIT_MOVED * F.abs(threshold - DEFAULT_THRESHOLD)
         return errors.groupBy("language").agg(F.min_by(threshold, F.struct(cost, "step")).alias("threshold"))
@@ -112,7 +113,8 @@ def drop_toxic(
     docs: DataFrame, model: TextCNN, thresholds: DataFrame, *, text_column: str = "text", language_column: str = "lang"
 ) -> DataFrame:
     """Return the rows that ``judge_toxicity`` doesn't reject, unchanged."""
-    packed = docs.select(F.struct("*").alias("row"), named(text_column).alias("text"), named(language_column).alias("lang"))
+    inputs = [named(text_column).alias("text"), named(language_column).alias("lang")]
+    packed = docs.select(F.struct("*").alias("row"), *inputs)
     return judge_toxicity(packed, model, thresholds).where(~F.col("rejected")).select("row.*")
 
 

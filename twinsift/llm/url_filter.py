@@ -52,7 +52,8 @@ def _hashed_rules(rules: DataFrame) -> DataFrame:
     usable = host.rlike("^[^/]+$") & ((path == "") | path.startswith("/")) & F.col("verdict").isin(ALLOW, BLOCK)
     rule = F.concat(host, path)
     # Structs compare field by field, and "block" sorts after "allow".
-    precedence = F.struct(F.length(rule).alias("size"), F.length(host).alias("host_size"), "verdict", rule.alias("rule"))
+    sizes = F.length(rule).alias("size"), F.length(host).alias("host_size")
+    precedence = F.struct(*sizes, "verdict", rule.alias("rule"))
     return materialize(
         rules.where(usable).select(
             _hash_prefix(F.sha2(rule, 256)).alias("prefix"),
@@ -68,7 +69,8 @@ def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     # Only lengths that some rule has are worth expanding; there are no more of them than its longest has characters.
     lengths = rules.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     labels, path_lengths = (F.lit(sorted(found)).cast("array<int>") for found in lengths)
-    suffixes = F.array_distinct(F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n)))
+    last_labels = F.transform(labels, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    suffixes = F.array_distinct(last_labels)
     prefixes = F.array_distinct(F.transform(path_lengths, lambda n: F.left("path", n)))
     expressions = (
         urls.select("key", prefixes.alias("prefixes"), F.explode(suffixes).alias("host"))

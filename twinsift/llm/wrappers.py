@@ -105,7 +105,7 @@ def generalise(wrapper: Node, other: Node) -> Node:
 
 
 def align(known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node | None]]:
-    """Pair up two sequences in order: first nodes that open alike, then the rest by label. Mismatches pair with None."""
+    """Pair up two sequences in order: first nodes that open alike, then others by label. Mismatches pair with None."""
     if _labels(known) == _labels(new):
         return list(zip(known, new))
     return _align_by([_opening, lambda node: node.label], known, _regroup(new, known))
@@ -180,7 +180,9 @@ def _labels(nodes: list[Node]) -> list[str]:
 
 
 def _group(nodes: list[Node]) -> Node:
-    return nodes[0] if len(nodes) == 1 else Node(" ".join([GROUP, *(node.tag for node in nodes)]), nodes, pages=nodes[0].pages)
+    if len(nodes) == 1:
+        return nodes[0]
+    return Node(" ".join([GROUP, *(node.tag for node in nodes)]), nodes, pages=nodes[0].pages)
 
 
 def _regroup(nodes: list[Node], model: list[Node]) -> list[Node]:
