@@ -50,6 +50,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, groups: int) -> int:
+    """Return the partitions for costly groups: one each, as long as that isn't far more than a shuffle usually has."""
+    return min(groups, 8 * shuffle_width(spark))
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Deal a stored table out to all cores ahead of costly per-row work, unless its scan already uses them."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
