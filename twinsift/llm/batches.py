@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 2 * 2**20
 # Charged to every text, so that a slice of tiny texts stays small too.
@@ -41,6 +42,11 @@ def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return counts, coded.indices.to_numpy(), coded.dictionary
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Return a 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers, one to one."""
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.batches import run_starts
+from twinsift.sizing import tasks_for
 
 _MESSAGES = "block bigint, part bigint, payload binary"
 _NOTE = -1
@@ -52,8 +53,8 @@ class Question(NamedTuple):
     schema: str
 
 
-def round_trip(rows: DataFrame, question: Question, tasks: int) -> DataFrame:
-    """Run a question over ``rows``, in two shuffles to so many ``tasks``."""
+def round_trip(rows: DataFrame, question: Question, part_count: int) -> DataFrame:
+    """Run a question over ``rows``, in two shuffles. A task holds one part or one block at a time."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, records, parts, note in question.ask(batches):
@@ -74,6 +75,7 @@ def round_trip(rows: DataFrame, question: Question, tasks: int) -> DataFrame:
         ordered = messages.sort_by("part")
         return question.receive(pickle.loads(ordered["payload"][0].as_py()), _unpack(ordered[1:], question.reply_type))
 
+    tasks = tasks_for(rows.sparkSession, part_count)
     address = F.when(F.col("part") == _NOTE, _NOTE - F.col("block")).otherwise(F.col("part"))
     requests = rows.mapInArrow(send, _MESSAGES).withColumn("address", address)
     replies = requests.repartition(tasks, "address").groupBy("address").applyInArrow(reply, _MESSAGES)

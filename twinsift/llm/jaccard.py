@@ -17,12 +17,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import unordered_pair
-from twinsift.llm.batches import as_lists, coded_words, mix, offsets_of, run_starts, slices
+from twinsift.llm.batches import as_lists, coded_words, hash_words, mix, offsets_of, run_starts, slices
 from twinsift.llm.documents import attach, first_copies, list_copies, row_key
 from twinsift.llm.exchange import Question, Request, block_numbers, parts_of, round_trip
 from twinsift.operators.components import connected_components
@@ -235,9 +234,8 @@ def _shingle_sets(texts: DataFrame, copies: DataFrame, shingle_words: int, perce
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct pairs of shingle hash and row, in ascending order."""
     counts, codes, vocabulary = coded_words(pc.ascii_lower(texts))
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.cast(pa.binary()).to_pylist()), np.uint64)
     # Blanks after each text fill up its one short shingle, if that is all it has.
-    padded = np.insert(word_hashes[codes], np.repeat(offsets_of(counts)[1:], shingle_words), 0)
+    padded = np.insert(hash_words(vocabulary)[codes], np.repeat(offsets_of(counts)[1:], shingle_words), 0)
     hashes = np.zeros(len(padded) - shingle_words, np.uint64)
     for offset in range(shingle_words):
         hashes = mix(hashes ^ padded[offset : offset + len(hashes)])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.llm.batches import as_lists
 from twinsift.llm.pruned_graph import GraphSettings, PrunedGraph
+from twinsift.sizing import tasks_for
 from twinsift.storage import materialize, stored_result
 
 SHARD_VECTORS = 5_000
@@ -51,7 +52,8 @@ class VectorIndex:
         """Index every usable row, about ``shard_vectors`` to a task. Equal vectors in a shard share a node.
 
         A row takes no part if its integer id is null, or its vector is null, empty, zero, or holds a null or non-finite
-        component. Repeated rows count once. Vectors are only ever compared with those of the same length.
+        component. Of several vectors under one id only the greatest counts. Vectors are only ever compared with those
+        of the same length.
         """
 
         def build_shard(members: pa.Table) -> pa.Table:
@@ -72,8 +74,8 @@ class VectorIndex:
 
         def compute() -> DataFrame:
             dealt, shards = _deal(rows, id_column, vector_column, "shard", shard_vectors)
-            by_shard = dealt.repartition(2 * shards, "shard").groupBy("shard", "dimensions")
-            return by_shard.applyInArrow(build_shard, _NODES)
+            by_shard = dealt.repartition(tasks_for(rows.sparkSession, 2 * shards), "shard")
+            return by_shard.groupBy("shard", "dimensions").applyInArrow(build_shard, _NODES)
 
         return cls(stored_result(rows.sparkSession, compute))
 
@@ -91,7 +93,7 @@ class VectorIndex:
         """Return each query's ``k`` nearest found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id. Queries that
-        ``build`` would leave out get no rows. An id with several vectors counts once, with its best score.
+        ``build`` would leave out get no rows.
 
         Args:
             beam: the width of the search in each shard. A wider one is slower and misses fewer neighbours.
@@ -109,17 +111,17 @@ class VectorIndex:
 
         asked, blocks = _deal(queries, id_column, vector_column, "block", block_queries)
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
+        tasks, meeting = tasks_for(queries.sparkSession, shards * blocks), ["shard", "block", "dimensions"]
         nodes, asked = (
-            side.repartition(shards * blocks, "shard", "block", "dimensions").groupBy("shard", "block", "dimensions")
+            side.repartition(tasks, *meeting).groupBy(*meeting)
             for side in (self.nodes.withColumn("block", each(blocks)), asked.withColumn("shard", each(shards)))
         )
         found = nodes.cogroup(asked).applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
         if exclude_own_id:
             found = found.where("query_id != vec_id")
-        # An id with several vectors comes up once for each, so the ranking has to see it only once.
-        best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        # Spark applies a limit on a rank before the shuffle, so a query's answers from all shards never meet.
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 class _Shard:
@@ -152,7 +154,8 @@ def _deal(rows: DataFrame, id_column: str, vector_column: str, name: str, size:
     vector = named(vector_column).cast("array<double>")
     vectors = rows.select(named(id_column).cast("bigint").alias("id"), vector.alias("vector"))
     is_usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
-    usable = materialize(vectors.where(F.col("id").isNotNull() & is_usable).distinct())
+    by_id = vectors.where(F.col("id").isNotNull() & is_usable).groupBy("id")
+    usable = materialize(by_id.agg(F.max("vector").alias("vector")))
     groups = max(math.ceil(usable.count() / size), 1)
     return usable.withColumns({"dimensions": F.size("vector"), name: F.pmod(F.xxhash64("id"), F.lit(groups))}), groups
 

@@ -25,7 +25,7 @@ from twinsift.llm.batches import as_lists, mix, offsets_of, run_starts, slices
 from twinsift.llm.documents import attach, first_copies, list_copies, row_key
 from twinsift.llm.exchange import Question, Request, block_numbers, parts_of, round_trip
 from twinsift.llm.suffix_sort import BLOCK_SCHEMA, make_block, repeated_windows
-from twinsift.sizing import broadcast_if_small
+from twinsift.sizing import broadcast_if_small, tasks_for
 from twinsift.storage import materialize, stored_result
 
 WINDOW_BYTES = 100
@@ -37,6 +37,7 @@ _SPANS = "array<struct<start: int, end: int>>"
 _STRETCHES = "doc_id bigint, stretches array<struct<start: bigint, windows: bigint, home: bigint>>"
 _ANCHOR = np.dtype([("hash", "<u4"), ("home", "<u4"), ("recurs", "?")])
 _TEXT_BLOCKS_PER_ANCHOR_PART = 16
+_BLOCKS_PER_PACKING_TASK = 4
 _WINDOWS_AT_ONCE = 2**16
 
 
@@ -137,7 +138,8 @@ def _doubtful_blocks(texts: DataFrame, size: int, window: int, block_bytes: int,
     piece = F.col("text").substr((F.col("start") + 1).cast("int"), length.cast("int")).alias("piece")
     order = ["wave", "home", "doc_id", "start"]
     pieces = materialize(located.select(wave, *order[1:], piece))
-    ordered = pieces.repartitionByRange(math.ceil(doubtful / (4 * block_bytes)), *order).sortWithinPartitions(*order)
+    tasks = tasks_for(texts.sparkSession, math.ceil(doubtful / (_BLOCKS_PER_PACKING_TASK * block_bytes)))
+    ordered = pieces.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     schema = StructType.fromDDL(f"wave bigint, {BLOCK_SCHEMA}")
     return ordered.mapInArrow(partial(_pack_blocks, block_bytes, to_arrow_schema(schema)), schema)
 

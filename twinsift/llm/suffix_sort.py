@@ -24,9 +24,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsift.llm.batches import run_starts
 from twinsift.llm.exchange import Question, Request, round_trip
+from twinsift.sizing import max_ranges
 from twinsift.storage import materialize, stored_result
 
 BLOCK_SCHEMA = "block bigint, text binary, doc_ids array<bigint>, starts array<int>, offsets array<int>"
@@ -79,9 +81,10 @@ def repeated_windows(blocks: DataFrame, count: int, window: int) -> DataFrame:
     Args:
         blocks: ``count`` stored rows made by ``make_block``. No window may lie in more than one piece.
     """
-    order = _suffix_order(_Text(blocks, _bytes_of, 1), window, count)
+    ranges = min(count, max_ranges(blocks.sparkSession))
+    order = _suffix_order(_Text(blocks, _bytes_of, 1), window, ranges)
     describe, rank, width = order.describe, order.rank, order.width
-    splitters = _splitters(order, count)
+    splitters = _splitters(order, ranges)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
         for block in _rows(batches):
@@ -109,7 +112,7 @@ def repeated_windows(blocks: DataFrame, count: int, window: int) -> DataFrame:
         return pa.table({"doc_id": origins["doc_id"].copy(), "start": origins["start"].copy(), "end": last_byte})
 
     question = Question(ask, answer, receive, np.dtype(f"V{width + _ORIGIN.itemsize}"), np.dtype(bool), _SPANS)
-    return round_trip(order.blocks, question, count)
+    return round_trip(order.blocks, question, ranges)
 
 
 def _suffix_order(text: _Text, depth: int, ranges: int) -> _Order:
@@ -167,7 +170,7 @@ def _names(order: _Order, ranges: int) -> DataFrame:
 
 
 def _splitters(order: _Order, ranges: int) -> np.ndarray:
-    """Choose the records at which the sort ranges begin, from a few evenly spaced ones of every block."""
+    """Choose the records at which the sort ranges begin, from a few evenly spaced ones of as many blocks."""
     describe = order.describe
 
     def few(positions: np.ndarray) -> np.ndarray:
@@ -177,7 +180,8 @@ def _splitters(order: _Order, ranges: int) -> np.ndarray:
         for block in _rows(batches):
             yield pa.record_batch({"records": [describe(block, few)[2].tobytes()]})
 
-    drawn = order.blocks.mapInArrow(sample, "records binary").collect() if ranges > 1 else []
+    samples = order.blocks.mapInArrow(sample, "records binary")
+    drawn = samples.orderBy(F.xxhash64("records")).take(ranges) if ranges > 1 else []
     records = np.frombuffer(b"".join(row.records for row in drawn), np.uint8).reshape(-1, order.width)
     return records[np.argsort(order.rank(records))[np.arange(1, min(ranges, len(records))) * len(records) // ranges]]
 
@@ -256,7 +260,7 @@ def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Radix-sort rows of bytes, five at a pass. Return their order, and which differ from the row before them."""
     count, width = rows.shape
     if count >= 2**_RANK_BITS:
-        raise ValueError(f"A task can't sort {count} suffixes; use smaller blocks.")
+        raise ValueError(f"A task can't sort {count} suffixes; use smaller blocks or allow more ranges.")
     padded = np.zeros((count, width + 8), np.uint8)
     padded[:, :width] = rows
     places, order = np.arange(count, dtype=np.uint64), np.arange(count)

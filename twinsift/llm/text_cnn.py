@@ -13,9 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from twinsift.llm.batches import coded_words, offsets_of, slice_bounds
+from twinsift.llm.batches import coded_words, hash_words, offsets_of, slice_bounds
 
 _PREFIX_LENGTHS = (4, 5, 6)
 _FILTER_WIDTHS = (1, 2, 3)
@@ -178,11 +177,7 @@ def _featurize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return each text's number of words, all words as positions in a vocabulary, and the feature hashes of that."""
     counts, codes, words = coded_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN \n]+", " "))
     spellings = {0: words} | {length: pc.utf8_slice_codeunits(words, 0, length) for length in _PREFIX_LENGTHS}
-    columns = []
-    for seed, spelt in spellings.items():
-        coded = spelt.cast(pa.binary()).dictionary_encode()
-        hashes = np.array([xxhash.xxh32_intdigest(one, seed) for one in coded.dictionary.to_pylist()], np.uint32)
-        columns.append(hashes[coded.indices.to_numpy()])
+    columns = [(hash_words(spelt) + length).astype(np.uint32) for length, spelt in spellings.items()]
     return counts, codes, np.stack(columns, axis=1)
 
 
