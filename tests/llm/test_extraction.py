@@ -82,6 +82,12 @@ def test_the_article_is_found_in_each_layout(layouts):
         assert main_text(page, wrapper) == article
 
 
+def test_a_headline_with_a_summary_does_not_displace_the_story():
+    story = "Long story. " * 40
+    page = f"<div class=a><h1>Title</h1><p>{'Summary. ' * 9}<p>By me</div><div class=b><p>{story}<p>{story}</div>"
+    assert main_text(page, None).split("\n") == ["Title", story.strip(), story.strip()]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -90,7 +96,7 @@ def test_the_article_is_found_in_each_layout(layouts):
         ("<article><p>same<p>same<p><a href=x>a link</a><p hidden>no</article>", "same\nsame\na link"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("&#" + "9" * 5_000 + ";" + "<a " * 5_000, "\ufffd"),
-        ("<nav>only furniture</nav>", ""),
+        ("<nav class=ſ>only furniture</nav>", ""),
     ],
     ids=range(6),
 )

@@ -38,7 +38,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*", re.IGNORECASE)
+_NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*", re.IGNORECASE | re.ASCII)
 
 
 def tokenize(html: str) -> Iterator[tuple[str, str]]:

@@ -33,14 +33,23 @@ _PAGES_TO_PROVE_A_TEMPLATE = 5
 # The share of the varying text that makes a container the article, without and with markup that says so.
 _DOMINANT_SHARE = 0.7
 _DECLARED_SHARE = 0.1
+# A container with less text than this many times its headline is only the head of a story.
+_STORY_PER_HEADLINE = 10
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Part:
-    """A part of a page without its furniture. ``weight`` is the varying text that it holds on an average page."""
+    """A part of a page without its furniture.
+
+    Attributes:
+        weight: the varying text that it holds on an average page of the site.
+        in_boxes: how much of that lies in repeated containers, as comments and teasers do.
+        is_declared: whether it is or holds an ``article`` or ``main`` element.
+    """
 
     tag: str
     weight: float = 0.0
+    in_boxes: float = 0.0
     blocks: list[tuple[int, str]] = field(default_factory=list)
     headlines: list[tuple[int, str]] = field(default_factory=list)
     parts: list[_Part] = field(default_factory=list)
@@ -80,27 +89,38 @@ def _survey(node: Node, known: Node, proof: float, in_paragraph: bool) -> _Part:
             part.parts.append(below)
             part.blocks += below.blocks
             part.weight += below.weight
+            part.in_boxes += below.in_boxes
             part.is_declared |= below.is_declared
     if part.tag == "h1":
         part.headlines = part.blocks
-    is_headed_story = bool(part.headlines) and sum(len(one.blocks) for one in part.parts if one.tag != "h1") > 1
-    part.is_declared |= part.tag in ("article", "main") or (is_headed_story and part.tag in _CONTAINERS)
+    if known.repeated and part.tag in _CONTAINERS:
+        part.in_boxes = part.weight
+    part.is_declared |= part.tag in ("article", "main")
     return part
 
 
 def _article(part: _Part) -> list[tuple[int, str]]:
     """Narrow a page down to the innermost container of its article, and keep a headline that stands outside it."""
     headlines = part.headlines
-    while part.parts and part.tag != "article":
-        declared = [one for one in part.parts if one.is_declared and one.weight >= _DECLARED_SHARE * part.weight]
-        heaviest = max(declared or part.parts, key=lambda one: one.weight)
-        is_dominant = heaviest.tag in _CONTAINERS and heaviest.weight >= _DOMINANT_SHARE * part.weight
-        if not declared and (not is_dominant or any(one.tag in _PARAGRAPHS - {"h1"} for one in part.parts)):
-            break
-        part, headlines = heaviest, heaviest.headlines or headlines
+    while part.parts and part.tag != "article" and (inner := _container_of_article(part)):
+        part, headlines = inner, inner.headlines or headlines
     return headlines + part.blocks
 
 
+def _container_of_article(whole: _Part) -> _Part | None:
+    """Pick the one part that holds the article: by its markup, by its headline, or by holding most of the text."""
+    sizeable = [part for part in whole.parts if part.weight >= _DECLARED_SHARE * whole.weight]
+    if declared := [part for part in sizeable if part.is_declared]:
+        return max(declared, key=lambda part: part.weight)
+    containers = [part for part in sizeable if part.tag in _CONTAINERS]
+    if not containers or any(part.tag in _PARAGRAPHS and part.tag != "h1" for part in whole.parts):
+        return None
+    story = max(whole.parts, key=lambda part: part.weight - part.in_boxes)
+    if story in containers and story.headlines and story.weight > _STORY_PER_HEADLINE * _chars(story.headlines):
+        return story
+    return next((part for part in containers if part.weight >= _DOMINANT_SHARE * whole.weight), None)
+
+
 def _is_furniture(node: Node, parent: Node) -> bool:
     tag, *names = node.label.split()
     if tag == GROUP:
