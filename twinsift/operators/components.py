@@ -3,18 +3,27 @@
 In each step every node joins the member of its closed neighbourhood with the lowest random priority, and the
 edges are renamed accordingly. That removes a constant share of the nodes in expectation, whatever the shape
 of the graph, so the number of steps is logarithmic and every step is smaller than the last (Bögeholz, Brand
-and Todor, "In-database connected component analysis", 2020).
+and Todor, "In-database connected component analysis", 2020). Before the shuffle, every batch of edges follows
+its own paths to their end, as an aggregate combines on the map side. That saves steps, and changes no result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import unordered_pair
 from twinsift.operators.skew import look_up, look_up_ends
+from twinsift.sizing import rows_per_task
 from twinsift.storage import materialize, stored_result
 
+_BATCHES_PER_TASK = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that shares an edge with another its ``component``, named after one of its nodes.
@@ -41,7 +50,31 @@ def _simple_graph(rows: DataFrame, one: Column, other: Column) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Store each ``node`` with the ``leader`` that it joins. Every edge offers its better end to both its ends."""
-    ranked_ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ranked_ends).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("leader")))
+    """Store each ``node`` with the ``leader`` that it joins: the best one that any batch of edges offers it."""
+    batch_edges = max(rows_per_task(edges.sparkSession) // _BATCHES_PER_TASK, 1)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_edges):
+                yield _best_connected(batch.slice(start, batch_edges))
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id"))
+
+    ends = edges.select(ranked("low_id").alias("node"), ranked("high_id").alias("offer"))
+    offers = ends.mapInArrow(offer, ends.schema).groupBy(F.col("node.id").alias("node"))
+    return materialize(offers.agg(F.min("offer")["id"].alias("leader")))
+
+
+def _best_connected(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Offer each node of some edges the node with the lowest priority that just those edges connect it to."""
+    ends = pa.concat_arrays(edges.columns)
+    by_priority = pc.unique(ends.sort().field("id"))
+    ranks = pc.index_in(ends.field("id"), by_priority).to_numpy()
+    nodes = ends.take(pc.index_in(by_priority, ends.field("id")))
+    best, pairs = np.arange(len(nodes)), ranks.reshape(2, -1)
+    while (best[pairs[0]] != best[pairs[1]]).any():
+        np.minimum.at(best, best[pairs].max(axis=0), best[pairs].min(axis=0))
+        while (best[best] != best).any():
+            best = best[best]
+    return pa.record_batch({"node": nodes, "offer": nodes.take(best)})
