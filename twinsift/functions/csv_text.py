@@ -68,7 +68,8 @@ def split_fields(record: Column) -> Column:
         value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), appended)
         return F.when(field.startswith('"'), value).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), unquoted)
+    by_pattern = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD)), unquoted)
+    return F.when(record.contains('"'), by_pattern).otherwise(F.split(record, ","))
 
 
 def is_well_formed(text: Column, column_count: Column) -> Column:
