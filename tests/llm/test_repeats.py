@@ -12,6 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
 from twinsift.llm.queries import repeated_passages
 from twinsift.llm.repeats import cut_repeats, find_repeats, kept_bytes
+from twinsift.llm.suffix_sort import BLOCK_SCHEMA, make_block, repeated_windows
 
 
 def spans_by_id(found):
@@ -33,6 +34,19 @@ def test_awkward_texts_in_many_blocks_and_two_waves(spark, window):
     assert spans_by_id(found) == plain.repeats(by_id, window)
 
 
+def test_names_stay_in_order_across_hundreds_of_ranges(spark):
+    draw = random.Random(3)
+    texts = {doc_id: "".join(draw.choices("ab", k=150)) for doc_id in range(24)}
+    blocks = [make_block(doc_id, [(doc_id, 0, text.encode())]).values() for doc_id, text in texts.items()]
+    found = rows_of(repeated_windows(plain.table(spark, blocks, BLOCK_SCHEMA), 300, 16))
+    expected = [(doc_id, *span) for doc_id, spans in plain.repeats(texts, 16).items() for span in spans]
+
+    def covered(spans):
+        return {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
+
+    assert expected and covered(found) == covered(expected)
+
+
 def test_a_very_long_text_and_a_passage_in_every_document(spark, rows_per_task):
     rows_per_task(50)
     draw = random.Random(1)

@@ -53,7 +53,7 @@ class Question(NamedTuple):
     schema: str
 
 
-def round_trip(rows: DataFrame, question: Question, part_count: int) -> DataFrame:
+def round_trip(rows: DataFrame, question: Question, wanted_tasks: int) -> DataFrame:
     """Run a question over ``rows``, in two shuffles. A task holds one part or one block at a time."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +75,7 @@ def round_trip(rows: DataFrame, question: Question, part_count: int) -> DataFram
         ordered = messages.sort_by("part")
         return question.receive(pickle.loads(ordered["payload"][0].as_py()), _unpack(ordered[1:], question.reply_type))
 
-    tasks = tasks_for(rows.sparkSession, part_count)
+    tasks = tasks_for(rows.sparkSession, wanted_tasks)
     address = F.when(F.col("part") == _NOTE, _NOTE - F.col("block")).otherwise(F.col("part"))
     requests = rows.mapInArrow(send, _MESSAGES).withColumn("address", address)
     replies = requests.repartition(tasks, "address").groupBy("address").applyInArrow(reply, _MESSAGES)

@@ -73,9 +73,9 @@ def find_repeats(
         wave_bytes = block_bytes * blocks_per_core * spark.sparkContext.defaultParallelism
         blocks = stored_result(spark, lambda: _doubtful_blocks(texts, size, window, block_bytes, wave_bytes))
         found = [copies.where("key.id != first_id").select(F.col("key.id").alias("doc_id"), F.lit(0), "n_bytes")]
-        for wave, count in sorted(blocks.groupBy("wave").count().collect()):
-            of_wave = blocks.where(F.col("wave") == wave).drop("wave")
-            found.append(stored_result(spark, partial(repeated_windows, of_wave, count, window)))
+        for wave, text_bytes in sorted(blocks.groupBy("wave").agg(F.sum(F.length("text"))).collect()):
+            of_wave, ranges = blocks.where(F.col("wave") == wave).drop("wave"), math.ceil(text_bytes / block_bytes)
+            found.append(stored_result(spark, partial(repeated_windows, of_wave, ranges, window)))
         spans = _maximal_spans(reduce(DataFrame.union, found).toDF("doc_id", "start", "end"))
         return copies.join(spans, F.col("key.id") == F.col("doc_id")).select("key", "repeats")
 

@@ -17,8 +17,10 @@ bytes, and a row of zeros separates strings: no prefix reaches across it. Every
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,8 +39,10 @@ _SPANS = "doc_id bigint, start int, end int"
 # Up to this depth a prefix is no longer than the record that a merge would need for it, plus a triple.
 _DIRECT_DEPTH = 10
 _SAMPLES_PER_BLOCK = 16
+_RANGES_PER_TASK = 3
 # A task sorts about a million records at a time; their positions and ranks get this many bits.
 _RANK_BITS = 24
+_DIGIT_BYTES = (64 - _RANK_BITS) // 8
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("start", "<i4")])
 
 Block = dict
@@ -75,13 +79,14 @@ def make_block(number: int, pieces: list[tuple[int, int, bytes]]) -> dict:
     return {"block": number, "text": text, "doc_ids": doc_ids, "starts": starts, "offsets": offsets}
 
 
-def repeated_windows(blocks: DataFrame, count: int, window: int) -> DataFrame:
+def repeated_windows(blocks: DataFrame, wanted_ranges: int, window: int) -> DataFrame:
     """Return the byte spans (``doc_id``, ``start``, ``end``) of all runs of windows that also start earlier.
 
     Args:
-        blocks: ``count`` stored rows made by ``make_block``. No window may lie in more than one piece.
+        blocks: stored rows made by ``make_block``. No window may lie in more than one piece.
+        wanted_ranges: into how many ranges each sort is cut; about one for each megabyte of text.
     """
-    ranges = min(count, max_ranges(blocks.sparkSession))
+    ranges = min(wanted_ranges, max_ranges(blocks.sparkSession))
     order = _suffix_order(_Text(blocks, _bytes_of, 1), window, ranges)
     describe, rank, width = order.describe, order.rank, order.width
     splitters = _splitters(order, ranges)
@@ -89,30 +94,30 @@ def repeated_windows(blocks: DataFrame, count: int, window: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
         for block in _rows(batches):
             size, positions, records = describe(block, np.asarray)
-            firsts, inverse, parts = _route(records, splitters, rank)
-            # A window that recurs within the block needs no answer: every occurrence but the first is a repeat.
-            asked = np.zeros(size, np.int32)
-            asked[positions] = -1
-            asked[positions[firsts]] = inverse[firsts] + 1
+            firsts, _, parts = _route(records, splitters, rank)
+            asked, is_window = positions[firsts].astype(np.int32), np.zeros(size, bool)
+            is_window[positions] = True
             layout = {name: block[name] for name in ("doc_ids", "starts", "offsets")}
-            sent = np.hstack([_take(records, firsts), _as_rows(_origins(layout, positions[firsts]))])
-            yield Request(block["block"], _as_items(sent), parts, (asked, layout))
+            sent = _side_by_side(_take(records, firsts), _as_rows(_origins(layout, asked)))
+            yield Request(block["block"], _as_items(sent), parts, (asked, np.packbits(is_window), layout))
 
     def answer(_: int, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         records = _as_rows(items)
-        origins = _as_items(records[:, width:]).view(_ORIGIN)
-        return np.arange(len(items)), ~_earliest(rank(records[:, :width]), origins)
+        origins = records[:, width:].view(_ORIGIN)[:, 0]
+        return np.arange(len(items)), ~_earliest(rank(_side_by_side(records[:, :width])), origins)
 
     def receive(note: tuple, is_later: np.ndarray) -> pa.Table:
-        asked, layout = note
-        repeated = np.concatenate([[False], is_later, [True]])[asked]
+        asked, is_window, layout = note
+        # A window that recurs within the block needs no answer: every occurrence but the first is a repeat.
+        repeated = np.unpackbits(is_window).view(bool)
+        repeated[asked] = is_later
         begins, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
         origins = _origins(layout, begins)
         last_byte = (origins["start"] + ends - begins + window - 1).astype(np.int32)
         return pa.table({"doc_id": origins["doc_id"].copy(), "start": origins["start"].copy(), "end": last_byte})
 
     question = Question(ask, answer, receive, np.dtype(f"V{width + _ORIGIN.itemsize}"), np.dtype(bool), _SPANS)
-    return round_trip(order.blocks, question, ranges)
+    return round_trip(order.blocks, question, math.ceil(ranges / _RANGES_PER_TASK))
 
 
 def _suffix_order(text: _Text, depth: int, ranges: int) -> _Order:
@@ -137,8 +142,7 @@ def _sample_text(text: _Text, ranges: int) -> _Text:
     """Name the sampled triples in sorted order. Three bytes are shorter than a rank, and so serve as their own name."""
     symbols_of, name_width = text.symbols_of, _name_width(ranges)
     if 3 * text.width <= name_width:
-        own_names = text.blocks.select("block", "text")
-        return _Text(own_names, lambda block: _scatter(*_triples(symbols_of, block, np.asarray)), 3 * text.width)
+        return _Text(text.blocks.select("block", "text"), lambda block: _own_names(symbols_of(block)), 3 * text.width)
     names = materialize(_names(_Order(text.blocks, partial(_triples, symbols_of), _rank_rows, 3 * text.width), ranges))
     return _Text(names, lambda block: np.frombuffer(block["names"], np.uint8).reshape(-1, name_width), name_width)
 
@@ -151,22 +155,29 @@ def _names(order: _Order, ranges: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
         for block in _rows(batches):
             size, positions, records = describe(block, np.asarray)
-            firsts, inverse, parts = _route(records, splitters, rank)
-            asked = np.zeros(size, np.int32)
-            asked[positions] = inverse + 1
-            yield Request(block["block"], _as_items(records)[firsts], parts, (block["block"], asked))
+            firsts, equals, parts = _route(records, splitters, rank)
+            # The distance back to the first equal record is the same all along a repeated passage, so its runs suffice.
+            distances = np.zeros(size, np.int32)
+            distances[positions] = positions - positions[equals]
+            runs = np.flatnonzero(run_starts(distances)).astype(np.int32)
+            lengths = np.diff(runs, append=np.int32(size))
+            note = block["block"], positions[firsts].astype(np.int32), distances[runs], lengths
+            yield Request(block["block"], _as_items(_take(records, firsts)), parts, note)
 
     def answer(part: int, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        names = ((part << _RANK_BITS) + 1 + rank(_as_rows(items))).astype(">u8")
+        names = (np.int64(part << _RANK_BITS) + 1 + rank(_as_rows(items))).astype(">u8")
         return np.arange(len(items)), _as_items(_as_rows(names)[:, -name_width:])
 
     def receive(note: tuple, names: np.ndarray) -> pa.Table:
-        block, asked = note
-        by_position = np.concatenate([np.zeros(1, names.dtype), names])[asked]
-        return pa.table({"block": [block], "names": [by_position.tobytes()]})
+        block, asked, distances, lengths = note
+        sources = np.arange(lengths.sum()) - np.repeat(distances, lengths)
+        by_position = np.zeros(len(sources), names.dtype)
+        by_position[asked] = names
+        return pa.table({"block": [block], "names": [by_position.take(sources).tobytes()]})
 
     kinds = np.dtype(f"V{order.width}"), np.dtype(f"V{name_width}")
-    return round_trip(order.blocks, Question(ask, answer, receive, *kinds, "block bigint, names binary"), ranges)
+    question = Question(ask, answer, receive, *kinds, "block bigint, names binary")
+    return round_trip(order.blocks, question, math.ceil(ranges / _RANGES_PER_TASK))
 
 
 def _splitters(order: _Order, ranges: int) -> np.ndarray:
@@ -187,14 +198,13 @@ def _splitters(order: _Order, ranges: int) -> np.ndarray:
 
 
 def _route(records: np.ndarray, splitters: np.ndarray, rank: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the first of each distinct record in sorted order, which of those each record is, and their ranges."""
+    """Return the first of each distinct record in sorted order, each record's first equal, and the firsts' ranges."""
     count = len(records)
-    ranks = rank(np.vstack([records, splitters]))
-    firsts = np.full(len(ranks), count)
-    np.minimum.at(firsts, ranks[:count], np.arange(count))
-    held = firsts < count
-    ranges = np.searchsorted(ranks[count:], np.flatnonzero(held), side="right")
-    return firsts[held], (np.cumsum(held) - 1)[ranks[:count]], ranges
+    ranks = rank(np.vstack([records, splitters])).astype(np.intp)
+    firsts = np.full(len(ranks), count, np.int32)
+    np.minimum.at(firsts, ranks[:count], np.arange(count, dtype=np.int32))
+    held = np.flatnonzero(firsts < count)
+    return firsts[held], firsts[ranks[:count]], np.searchsorted(ranks[count:], held, side="right")
 
 
 def _prefixes(symbols_of: Callable, depth: int, block: Block, pick: Pick) -> tuple[int, np.ndarray, np.ndarray]:
@@ -213,66 +223,111 @@ def _triples(symbols_of: Callable, block: Block, pick: Pick) -> tuple[int, np.nd
 def _merge_records(
     symbols_of: Callable, depth: int, sample_depth: int, name_width: int, block: Block, pick: Pick
 ) -> tuple[int, np.ndarray, np.ndarray]:
-    """Describe each suffix by its position modulo 3, the ranks of the next two sampled suffixes, its first two symbols,
-    and the last symbols of its prefix, which those ranks may not reach."""
+    """Describe each suffix for the merge.
+
+    A record holds the position modulo 3, the first two symbols, the ranks of the next sampled suffix of either kind,
+    and the last symbols of the prefix, which those ranks may not reach.
+    """
     symbols = symbols_of(block)
     ranks = np.frombuffer(block["sample_ranks"], np.uint8).reshape(-1, name_width)
     positions = pick(np.flatnonzero(_unbroken(symbols, depth)))
-    fields = [
-        (positions % 3).astype(np.uint8)[:, None],
-        _take(ranks, (positions + 1) // 3),
-        _take(ranks, (len(symbols) + 1) // 3 + positions // 3),
+    triples = positions // 3
+    records = _side_by_side(
+        (positions - 3 * triples).astype(np.uint8)[:, None],
         _take(symbols, positions, 2),
-        _take(symbols, positions + 3 * sample_depth, depth - 3 * sample_depth),
-    ]
-    return len(symbols), positions, np.hstack(fields)
+        _take(ranks, (positions + 1) // 3),
+        _take(ranks[(len(symbols) + 1) // 3 :], triples),
+        _take(symbols[3 * sample_depth :], positions, depth - 3 * sample_depth),
+    )
+    return len(symbols), positions, records
 
 
 def _rank_merged(symbol_width: int, name_width: int, records: np.ndarray) -> np.ndarray:
     """Rank merge records by counting the smaller ones. Each shift compares two of the three residues."""
-    lead = 1 + 2 * name_width
-    tail = np.arange(lead + 2 * symbol_width, records.shape[1])
-    members = [np.flatnonzero(records[:, 0] == residue) for residue in range(3)]
-    by_residue = [_take(records, indexes) for indexes in members]
-    smaller = np.zeros(len(records), np.int64)
+    residues = records[:, 0].copy()
+    members = [np.flatnonzero(residues == residue) for residue in range(3)]
+    borders = np.cumsum([1, 2 * symbol_width, name_width, name_width])
+    _, heads, one_ranks, two_ranks, tails = zip(*(np.hsplit(_take(records, rows), borders) for rows in members))
+    smaller = np.zeros(len(records), np.int32)
     for shift in range(3):
-        one, two = (1 - shift) % 3, (2 - shift) % 3
-        skipped = np.arange(lead, lead + shift * symbol_width)
-        keys_of_one = by_residue[one].take(np.r_[skipped, 1 : 1 + name_width, tail], axis=1)
-        keys_of_two = by_residue[two].take(np.r_[skipped, 1 + name_width : lead, tail], axis=1)
-        order, differs = _sort_rows(np.vstack([keys_of_one, keys_of_two]))
-        below = np.maximum.accumulate(np.arange(len(order)) * differs)
+        one, two, skipped = (1 - shift) % 3, (2 - shift) % 3, shift * symbol_width
+        keys_of_one = _side_by_side(heads[one][:, :skipped], one_ranks[one], tails[one])
+        keys_of_two = _side_by_side(heads[two][:, :skipped], two_ranks[two], tails[two])
+        order, differs = _sort_rows(np.vstack([keys_of_one, keys_of_two]), skipped + name_width - 1)
+        below = np.maximum.accumulate(np.arange(len(order), dtype=np.int32) * differs)
         is_one = order < len(keys_of_one)
         # Every residue is ``one`` once and ``two`` once, and counts its own members only the first time.
-        counted = np.where(is_one, below, (np.cumsum(is_one) - is_one)[below])
-        smaller[np.concatenate([members[one], members[two]])[order]] += counted
+        counted = np.empty_like(below)
+        counted[order] = np.maximum(below * is_one, (np.cumsum(is_one, dtype=np.int32) - is_one).take(below))
+        smaller[np.concatenate([members[one], members[two]])] += counted
     return smaller
 
 
 def _rank_rows(rows: np.ndarray) -> np.ndarray:
-    order, differs = _sort_rows(rows)
-    ranks = np.empty(len(rows), np.int64)
-    ranks[order] = np.cumsum(differs) - 1
+    order, differs = _sort_rows(rows, 2 * _DIGIT_BYTES)
+    ranks = np.empty(len(rows), np.int32)
+    ranks[order] = np.cumsum(differs, dtype=np.int32) - 1
     return ranks
 
 
-def _sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Radix-sort rows of bytes, five at a pass. Return their order, and which differ from the row before them."""
+def _sort_rows(rows: np.ndarray, telling: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the order of rows of bytes, and which of them differ from the adjacent one before.
+
+    The first ``telling`` bytes order nearly all rows. Only those that tie there and yet differ are sorted in full.
+    """
     count, width = rows.shape
     if count >= 2**_RANK_BITS:
         raise ValueError(f"A task can't sort {count} suffixes; use smaller blocks or allow more ranges.")
-    padded = np.zeros((count, width + 8), np.uint8)
-    padded[:, :width] = rows
-    places, order = np.arange(count, dtype=np.uint64), np.arange(count)
-    place_mask = np.uint64(2**_RANK_BITS - 1)
-    for offset in reversed(range(0, width, 8 - _RANK_BITS // 8)):
-        digits = padded[:, offset : offset + 8].view(">u8")[:, 0].astype(np.uint64).take(order)
-        digits &= ~place_mask
-        digits |= places
-        digits.sort()
-        digits &= place_mask
-        order = order.take(digits.view(np.int64))
-    return order, run_starts(_as_items(rows).take(order).view(f"S{width}"))
+    lead = min(math.ceil(telling / _DIGIT_BYTES) * _DIGIT_BYTES, width)
+    order = _radix_order(rows, lead)
+    ordered = rows.take(order, axis=0)
+    opens_tie, differs = _changes(ordered, 0, lead), _changes(ordered, lead, width)
+    ties = np.cumsum(opens_tie, dtype=np.int32)
+    unsettled = np.flatnonzero(np.isin(ties, ties[differs & ~opens_tie], kind="table"))
+    finer = unsettled[_radix_order(ordered[unsettled], width)]
+    order[unsettled], differs[unsettled] = order[finer], _changes(ordered[finer], lead, width)
+    return order, opens_tie | differs
+
+
+def _radix_order(rows: np.ndarray, width: int) -> np.ndarray:
+    """Sort by the first bytes, last digit first. Each digit is packed above the row's place, to keep ties in order."""
+    places, order = np.arange(len(rows), dtype=np.uint64), None
+    for start in reversed(range(0, width, _DIGIT_BYTES)):
+        digits = _number_in(rows, start, min(start + _DIGIT_BYTES, width))
+        packed = (digits if order is None else digits.take(order)) << np.uint64(_RANK_BITS)
+        packed |= places
+        packed.sort()
+        packed &= np.uint64(2**_RANK_BITS - 1)
+        order = packed.view(np.int64) if order is None else order.take(packed.view(np.int64))
+    return order
+
+
+def _changes(rows: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Mark the rows in which some of these bytes differ from the row before."""
+    changed = np.zeros(len(rows), bool)
+    for at in range(start, end, 8):
+        changed |= run_starts(_number_in(rows, at, min(at + 8, end)))
+    return changed
+
+
+def _number_in(rows: np.ndarray, start: int, end: int) -> np.ndarray:
+    """Read up to eight bytes of each row as one number."""
+    if rows.shape[1] < 8:
+        rows = np.pad(rows, ((0, 0), (0, 8)))
+    first = min(start, rows.shape[1] - 8)
+    numbers = rows[:, first : first + 8].view(">u8")[:, 0] << np.uint64(8 * (start - first))
+    numbers >>= np.uint64(64 - 8 * (end - start))
+    return numbers
+
+
+def _side_by_side(*fields: np.ndarray) -> np.ndarray:
+    """Like ``np.hstack``, which is slow for narrow fields."""
+    borders = np.cumsum([0, *(field.shape[1] for field in fields)])
+    rows = np.empty((len(fields[0]), borders[-1]), np.uint8)
+    for field, (start, end) in zip(fields, pairwise(borders)):
+        if end > start:
+            rows[:, start:end].view(f"V{end - start}")[:] = field.view(f"V{end - start}")
+    return rows
 
 
 def _earliest(ranks: np.ndarray, origins: np.ndarray) -> np.ndarray:
@@ -321,13 +376,17 @@ def _take(symbols: np.ndarray, positions: np.ndarray, count: int = 1) -> np.ndar
     if length < count:
         return np.empty((0, count * width), np.uint8)
     runs = np.ndarray(length - count + 1, f"V{count * width}", np.ascontiguousarray(symbols), strides=(width,))
-    return _as_rows(runs[positions])
+    return _as_rows(runs.take(positions))
 
 
-def _scatter(length: int, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    symbols = np.zeros(length, f"V{rows.shape[1]}")
-    symbols[positions] = _as_items(rows)
-    return _as_rows(symbols)
+def _own_names(symbols: np.ndarray) -> np.ndarray:
+    """Make each sampled triple one symbol, or a separator if it holds one."""
+    length, width = symbols.shape
+    padded, unbroken = np.pad(symbols, ((0, 2), (0, 0))), _unbroken(symbols, 3)
+    halves = (padded[first : first + (length + 2 - first) // 3 * 3] for first in (1, 2))
+    triples = np.vstack([half.reshape(-1, 3 * width) for half in halves])
+    triples[np.flatnonzero(~np.concatenate([unbroken[1::3], unbroken[2::3]]))] = 0
+    return triples
 
 
 def _as_items(rows: np.ndarray) -> np.ndarray:
