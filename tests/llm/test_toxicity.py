@@ -73,12 +73,10 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark, labelled):
     assert_same_rows(kept.select("doc_id", "score"), [(doc_id, "mine") for doc_id in expected])
 
 
-def test_the_training_sample_is_bounded(spark, labelled, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit", lambda texts, labels: (texts.to_pylist(), labels))
-    docs = plain.table(spark, enumerate(labelled[0]))
-    known = plain.table(spark, enumerate(map(int, labelled[1])), LABELS)
-    assert sorted(train_model(docs, known, sample_documents=20)[1]) == [False] * 10 + [True] * 10
-    assert 3_000 < len("".join(train_model(docs, known, sample_bytes=4_000)[0]).encode()) <= 4_000
+def test_the_training_sample_is_bounded(spark, labelled):
+    rows = plain.table(spark, zip(range(300), *labelled), "id bigint, text string, toxic boolean")
+    assert_same_rows(toxicity._draw_sample(rows, 20, 10**9).groupBy("toxic").count(), [(False, 10), (True, 10)])
+    assert 3_000 < toxicity._draw_sample(rows, 999, 4_000).selectExpr("sum(octet_length(text))").first()[0] <= 4_000
 
 
 def test_each_language_gets_its_own_threshold(spark):

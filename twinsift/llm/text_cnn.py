@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -140,10 +141,11 @@ def _initial_model(features_by_text: list[np.ndarray], labels: np.ndarray, draw:
     Max pooling passes a gradient to just one window per filter. From a random start it would need far more labelled
     texts to come upon the few telling words among thousands.
     """
-    listed = np.concatenate([np.empty(0, np.uint32), *features_by_text])
-    texts = np.repeat(np.arange(len(labels), dtype=np.int32), [len(of_text) for of_text in features_by_text])
-    features, totals = np.unique(listed, return_counts=True)
-    evidence = _blame(np.searchsorted(features, listed[labels[texts]]), texts[labels[texts]], totals)
+    nothing = np.empty(0, np.uint32)
+    features, totals = np.unique(np.concatenate([nothing, *features_by_text]), return_counts=True)
+    positives = list(compress(features_by_text, labels))
+    texts = np.repeat(np.arange(len(positives)), [len(of_text) for of_text in positives])
+    evidence = _blame(np.searchsorted(features, np.concatenate([nothing, *positives])), texts, totals)
     features, evidence = features[totals >= _LEAST_TEXTS], evidence[totals >= _LEAST_TEXTS]
     embeddings = np.zeros((len(features) + 1, _DIMENSIONS), np.float32)
     embeddings[:-1] = draw.normal(0, 0.01, (len(features), _DIMENSIONS))

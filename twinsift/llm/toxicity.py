@@ -5,6 +5,7 @@ A score depends on the text alone. The language only chooses the threshold at wh
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,7 +36,7 @@ def train_model(
     sample_documents: int = SAMPLE_DOCUMENTS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> TextCNN:
-    """Fit the classifier on a bounded sample of the labelled documents, chosen by the hash of their ids.
+    """Fit the classifier in one task, on a bounded sample of the labelled documents that is chosen by their hashes.
 
     ``labels`` holds ``id_column`` and ``toxic`` (0 or 1). Null labels and null ids count for nothing, and a document
     with conflicting labels counts as toxic. Without examples of both classes the model calls nothing toxic.
@@ -44,17 +45,17 @@ def train_model(
         sample_documents: the most documents to train on. Each class may fill half.
         sample_bytes: the most text that they may hold, again half for each class. No text is shortened.
     """
+
+    def train(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by("draw")
+        model = fit(ordered["text"].chunk(0), ordered["toxic"].to_numpy())
+        return pa.table({"weights": [pickle.dumps(vars(model))]})
+
     with scratch_scope(docs.sparkSession):
         labelled = _labelled(docs, labels, id_column, text_column, F.lit(None))
-        labelled = labelled.withColumn("draw", F.xxhash64("id", "text"))
-        sizes = materialize(labelled.select("draw", "toxic", F.octet_length("text").alias("size")).distinct())
-        fitting = sizes.where(F.col("size") <= sample_bytes // 2)
-        toxic, clean = (fitting.where(of).orderBy("draw").limit(sample_documents // 2) for of in ("toxic", "NOT toxic"))
-        drawn = toxic.union(clean).withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
-        chosen = materialize(drawn.where(F.col("so_far") <= sample_bytes // 2).select("draw"))
-        sample = labelled.join(broadcast_if_small(chosen), "draw").select("draw", "text", "toxic").distinct().toArrow()
-    sample = sample.sort_by("draw")
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_pylist())
+        sample = _draw_sample(labelled, sample_documents, sample_bytes)
+        trained = sample.groupBy().applyInArrow(train, "weights binary").collect()
+    return TextCNN(**pickle.loads(trained[0].weights)) if trained else fit(pa.array([], pa.string()), [])
 
 
 def toxicity_score(model: TextCNN, text_column: str = "text") -> Column:
@@ -118,6 +119,16 @@ def drop_toxic(
     return judge_toxicity(packed, model, thresholds).where(~F.col("rejected")).select("row.*")
 
 
+def _draw_sample(labelled: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
+    ticketed = labelled.withColumn("draw", F.xxhash64("id", "text"))
+    sizes = materialize(ticketed.select("draw", "toxic", F.octet_length("text").alias("size")).distinct())
+    fitting = sizes.where(F.col("size") <= most_bytes // 2)
+    toxic, clean = (fitting.where(kind).orderBy("draw").limit(most_documents // 2) for kind in ("toxic", "NOT toxic"))
+    drawn = toxic.union(clean).withColumn("so_far", F.sum("size").over(Window.partitionBy("toxic").orderBy("draw")))
+    chosen = materialize(drawn.where(F.col("so_far") <= most_bytes // 2).select("draw"))
+    return ticketed.join(broadcast_if_small(chosen), "draw").select("draw", "text", "toxic").distinct()
+
+
 def _labelled(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str, language: Column) -> DataFrame:
     verdicts = labels.groupBy(named(id_column).alias("id")).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     text = F.make_valid_utf8(text_of(text_column))
