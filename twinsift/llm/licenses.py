@@ -82,7 +82,7 @@ def scan_licenses(
         if measure(index)[1] + measure(worded)[1] > BROADCAST_BYTES:
             raise ValueError("These templates are too large to broadcast; scan for fewer at a time.")
         texts = spread(docs.select(key, text_of(text_column).alias("text")))
-        return _best_matches(_verify(_retrieve(texts, index, settings), worded, settings))
+        return _best_matches(_verify(_retrieve(texts, worded, index, settings), worded, settings))
 
     found = attach(docs, key, stored_result(spark, compute))
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("licenses", "matches")})
@@ -129,20 +129,29 @@ def _passage_index(templates: DataFrame, settings: ScanSettings) -> DataFrame:
     return banded.select("band_key", "template", "reach").distinct()
 
 
-def _retrieve(texts: DataFrame, index: DataFrame, settings: ScanSettings) -> DataFrame:
+def _retrieve(texts: DataFrame, templates: DataFrame, index: DataFrame, settings: ScanSettings) -> DataFrame:
     """Return each colliding window once per template, with all the ``surroundings`` that the template could span."""
     stride = settings.stride
     most_bands = dict(sorted(settings.banding(size) for size in range(1, stride + 1)))
     bands = F.concat(*(_bands(rows, count) for rows, count in most_bands.items()))
     worded = texts.select("key", _words(F.col("text")).alias("words"))
     hashed = worded.withColumn("shingles", _shingles(settings, F.hash))
-    windows = hashed.withColumn("start", F.explode_outer(indexes(F.size("shingles"), stride)))
+    listed = hashed.withColumn("starts", _window_starts(templates, settings))
+    windows = listed.withColumn("start", F.explode_outer("starts")).where("start IS NOT NULL")
     collisions = _band_keys(windows, 2 * stride, bands).join(F.broadcast(index), "band_key")
     first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
     around = F.slice("words", first + 1, F.col("start") + 2 * stride + F.col("reach") - first)
     return collisions.select("key", "template", "start", F.array_join(around, " ").alias("surroundings")).distinct()
 
 
+def _window_starts(templates: DataFrame, settings: ScanSettings) -> Column:
+    """List the windows worth signing. One that shares no shingle with any template can't collide in any band."""
+    listed = templates.select(F.explode(_shingles(settings, F.hash))).distinct().collect()
+    known, stride = ", ".join(str(shingle) for (shingle,) in listed) or "NULL", settings.stride
+    shares_one = f"exists(slice(shingles, start + 1, {2 * stride}), shingle -> shingle IN ({known}))"
+    return F.expr(f"filter(sequence(0, size(shingles), {stride}), start -> {shares_one})")
+
+
 def _verify(candidates: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
     spelt = _shingles(settings, lambda *words: F.concat_ws(" ", *words))
     wanted = templates.select(
