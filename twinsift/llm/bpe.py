@@ -38,6 +38,7 @@ _BPE_MODEL = 2
 
 _REMEMBERED_PRE_TOKENS = 400_000
 _LONGEST_REMEMBERED = 32
+_ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ class BytePairModel:
         """Serialise a vocabulary that holds all 256 bytes and is ranked from 0 without gaps."""
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("The vocabulary must hold every single byte and be ranked from 0 without gaps.")
-        pieces = [_field(1, _spell(token).encode()) + _field(2, -float(ranks[token])) for token in sorted(ranks, key=ranks.get)]
+        tokens = sorted(ranks, key=ranks.get)
+        pieces = [_field(1, _spell(token).encode()) + _field(2, -float(rank)) for rank, token in enumerate(tokens)]
         pieces.append(_field(1, b"<unk>") + _field(3, _UNKNOWN_PIECE))
         trainer = _field(3, _BPE_MODEL)
         # No dummy prefix, no squeezing of white space, no escaping of it.
@@ -66,7 +68,9 @@ class BytePairModel:
         return cls(b"".join(_field(1, piece) for piece in pieces) + _field(2, trainer) + _field(3, normalizer), pattern)
 
 
-def encode(docs: DataFrame, model: BytePairModel, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode(
+    docs: DataFrame, model: BytePairModel, text_column: str = "text", ids_column: str = "token_ids"
+) -> DataFrame:
     """Add the token ids of every whole text, without special tokens. Null and empty texts get an empty array.
 
     Rows are encoded one by one where they lie. Bytes that aren't valid UTF-8 are read as U+FFFD.
@@ -86,23 +90,23 @@ def encode(docs: DataFrame, model: BytePairModel, text_column: str = "text", ids
     return docs.withColumn(ids_column, token_ids(F.make_valid_utf8(text_of(text_column))))
 
 
-def decode(rows: DataFrame, model: BytePairModel, ids_column: str = "token_ids", bytes_column: str = "decoded") -> DataFrame:
+def decode(
+    rows: DataFrame, model: BytePairModel, ids_column: str = "token_ids", bytes_column: str = "decoded"
+) -> DataFrame:
     """Add the bytes that arrays of token ids stand for; null if the array is null or holds a null or unknown id."""
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    tokens = pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces], pa.binary())
 
-    @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model.proto)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([piece.translate(_BYTE_OF_LETTER).encode("latin-1") for piece in pieces], pa.binary())
-
-        def join(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-            spelt = as_lists(tokens.take(pc.if_else(known, ids, None)), lists.value_lengths().fill_null(0))
-            return pc.if_else(lists.is_valid(), pc.binary_join(spelt, b""), None)
+    def join(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+        spelt = as_lists(tokens.take(pc.if_else(known, ids, None)), lists.value_lengths().fill_null(0))
+        return pc.if_else(lists.is_valid(), pc.binary_join(spelt, b""), None)
 
-        for lists in batches:
-            yield pa.concat_arrays([join(lists[start : start + 256]) for start in range(0, len(lists), 256)])
+    @F.arrow_udf("binary")
+    def decoded(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([join(lists.slice(at, _ROWS_AT_ONCE)) for at in range(0, len(lists), _ROWS_AT_ONCE)])
 
     return rows.withColumn(bytes_column, decoded(named(ids_column)))
 
@@ -112,13 +116,13 @@ class _PreTokenIds(dict):
 
     def __init__(self, proto: bytes) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        self._whole = {piece: [number] for number, piece in enumerate(pieces)}
+        self._unknown = self._processor.unk_id()
 
     def __missing__(self, pre_token: str) -> bytes:
         spelt = _spell(pre_token.encode())
         # A pre-token that is a token itself stays whole, even if no order of merges leads to it.
-        ids = self._whole.get(spelt) or self._processor.encode(spelt)
+        whole = self._processor.piece_to_id(spelt)
+        ids = self._processor.encode(spelt) if whole == self._unknown else [whole]
         packed = struct.pack(f"={len(ids)}i", *ids)
         if len(self) >= _REMEMBERED_PRE_TOKENS:
             self.clear()
