@@ -36,7 +36,7 @@ def test_held_out_accuracy(spark, data_root):
     for decision in ("predicted", "rejected"):
         judged = (row for row in rows if row.held_out and row.doc_id in truth)
         said, true = np.array([(row[decision], truth[row.doc_id]) for row in judged]).T
-        assert 2 * (said & true).sum() / (said.sum() + true.sum()) > 0.9
+        assert 2 * (said & true).sum() / (said.sum() + true.sum()) > 0.95
 
 
 def test_gradients_agree_with_finite_differences(labelled):
@@ -51,13 +51,30 @@ def test_gradients_agree_with_finite_differences(labelled):
     for weights, place, gradient in [
         (model.embeddings, (touched[0], 1), gradients["embeddings"][0, 1]),
         (model.filters, (0, 0, 2), gradients["filters"][0, 0, 2]),
-        (model.output, 0, gradients["output"][0]),
+        (model.output, (1, 0), gradients["output"][1, 0]),
     ]:
         before = loss()
         weights[place] += 1e-6
         assert (loss() - before) / 1e-6 == pytest.approx(gradient, rel=1e-3, abs=1e-7)
 
 
+def test_one_ambiguous_word_is_harmless_and_several_are_not():
+    draw = random.Random(14)
+
+    def text(uses):
+        # The made-up word stands for an insult that has an innocent meaning too.
+        return " ".join(f"{plain.prose(draw, 15)} {'zonk' * (number < uses)}" for number in range(4))
+
+    uses = [0, 0, 0, 0, 0, 0, 1, 3, 4] * 60
+    model = fit(pa.array(map(text, uses)), [count > 1 for count in uses])
+    assert list(model.score(pa.array(map(text, uses[:45]))) >= 0.5) == [count > 1 for count in uses[:45]]
+
+
+def test_a_score_does_not_depend_on_the_other_texts(labelled):
+    model, texts = fit(pa.array(labelled[0]), labelled[1]), ["", "zonkl", *labelled[0][:9], "?", ""]
+    assert model.score(pa.array(texts)) == pytest.approx([model.score(pa.array([text]))[0] for text in texts], abs=1e-5)
+
+
 def test_odd_rows_and_the_end_of_a_very_long_text(spark, labelled):
     texts, labels = labelled
     book = plain.prose(random.Random(13), 500_000)

@@ -2,7 +2,8 @@
 classification" (2014): hashed word embeddings, filters of several widths, max pooling and a logistic output.
 
 A word's embedding is the sum of those of its hashed features: the word and its beginnings, which let unseen
-inflections share what was learned about a stem.
+inflections share what was learned about a stem. Pooling keeps each filter's three highest responses (the k-max pooling
+of Kalchbrenner, Grefenstette and Blunsom, 2014), which tells one ambiguous word from a text that is full of them.
 """
 
 from __future__ import annotations
@@ -17,17 +18,22 @@ import pyarrow.compute as pc
 
 from twinsift.llm.batches import coded_words, hash_words, offsets_of, slice_bounds
 
-_PREFIX_LENGTHS = (4, 5, 6)
+_PREFIX_LENGTHS = (3, 5, 7)
 _FILTER_WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 4
 _DIMENSIONS = 4
 _WIDEST = max(_FILTER_WIDTHS)
+# With its padding, even an empty text has this many windows.
+_PEAKS = _WIDEST
 
 _LEAST_TEXTS = 3
 _BLAME_STEPS = 40
 # Every feature is credited with this many harmless texts, and this share of texts is positive for no reason.
 _BENEFIT_OF_DOUBT = 5
 _UNEXPLAINED = 0.01
+# Before any text is seen, this share of features is thought to raise the log odds, by up to so much.
+_TELLING_SHARE = 0.002
+_MOST_LIFT = 7
 
 _STEPS = 150
 _TEXTS_PER_CLASS_AND_STEP = 16
@@ -43,6 +49,7 @@ class TextCNN:
     Attributes:
         features: the sorted hashes that have an embedding. All others share the last row, which is zero.
         filters: by filter, word offset and dimension. Narrow filters are zero at the offsets that they lack.
+        output: by peak, highest first, and filter.
     """
 
     features: np.ndarray
@@ -59,8 +66,8 @@ class TextCNN:
             counts, codes, hashes = _featurize(texts[start:end])
             vocabulary = self.embeddings[self._rows(hashes)].sum(axis=1)
             signal, starts = _pad(vocabulary.take(codes, axis=0), counts, 0)
-            pooled = np.maximum.reduceat(self._convolve(signal), starts, axis=1)
-            scores[start:end] = self._classify(pooled.T)[1]
+            pooled, _ = _pool(self._convolve(signal), starts)
+            scores[start:end] = self._classify(pooled)[1]
         return scores
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
@@ -73,7 +80,7 @@ class TextCNN:
 
     def _classify(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
-        return hidden, 0.5 + 0.5 * np.tanh((hidden @ self.output + self.output_bias) / 2)
+        return hidden, 0.5 + 0.5 * np.tanh((np.tensordot(hidden, self.output) + self.output_bias) / 2)
 
     def gradients(self, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, dict]:
         """Differentiate the mean log loss of texts, given as the embedding rows of their words.
@@ -82,23 +89,21 @@ class TextCNN:
         """
         rows, starts = _pad(rows, counts, len(self.features))
         signal = sum(self.embeddings.take(column, axis=0) for column in rows.T)
-        responses = self._convolve(signal)
-        by_text = np.split(responses, starts[1:], axis=1)
-        peaks = starts[:, None] + np.array([of_text.argmax(axis=1) for of_text in by_text])
-        hidden, probabilities = self._classify(np.take_along_axis(responses.T, peaks, axis=0))
+        pooled, peaks = _pool(self._convolve(signal), starts)
+        hidden, probabilities = self._classify(pooled)
 
         errors = (probabilities - labels) / len(labels)
-        at_peaks = errors[:, None] * self.output * (hidden > 0)
-        words = peaks[:, :, None] + np.arange(_WIDEST)
+        at_peaks = errors[:, None, None] * self.output * (hidden > 0)
+        words = peaks[..., None] + np.arange(_WIDEST)
         touched, places = np.unique(rows[words], return_inverse=True)
         of_embeddings = np.zeros((len(touched), _DIMENSIONS))
-        np.add.at(of_embeddings, places, (at_peaks[:, :, None, None] * self.filters)[:, :, :, None, :])
+        np.add.at(of_embeddings, places, (at_peaks[..., None, None] * self.filters)[..., None, :])
         known = touched < len(self.features)
         return touched[known], {
             "embeddings": of_embeddings[known],
-            "filters": np.einsum("tf,tfod->fod", at_peaks, signal[words]) * _filter_shape(),
-            "filter_bias": at_peaks.sum(axis=0),
-            "output": errors @ hidden,
+            "filters": np.einsum("tpf,tpfod->fod", at_peaks, signal[words]) * _filter_shape(),
+            "filter_bias": at_peaks.sum(axis=(0, 1)),
+            "output": np.tensordot(errors, hidden, 1),
             "output_bias": errors.sum(keepdims=True),
         }
 
@@ -136,16 +141,17 @@ def fit(texts: pa.Array, labels: Sequence[bool], seed: int = 0) -> TextCNN:
 
 
 def _initial_model(features_by_text: list[np.ndarray], labels: np.ndarray, draw: np.random.Generator) -> TextCNN:
-    """Start with one dimension and one filter that look for the word which speaks most clearly for the positive class.
+    """Start with one dimension and one filter that look for the words which speak most clearly for the positive class.
 
-    Max pooling passes a gradient to just one window per filter. From a random start it would need far more labelled
-    texts to come upon the few telling words among thousands.
+    Max pooling passes a gradient to just a few windows per filter. From a random start it would need far more
+    labelled texts to come upon the few telling words among thousands.
     """
     nothing = np.empty(0, np.uint32)
     features, totals = np.unique(np.concatenate([nothing, *features_by_text]), return_counts=True)
     positives = list(compress(features_by_text, labels))
     texts = np.repeat(np.arange(len(positives)), [len(of_text) for of_text in positives])
-    evidence = _blame(np.searchsorted(features, np.concatenate([nothing, *positives])), texts, totals)
+    in_positives = np.searchsorted(features, np.concatenate([nothing, *positives]))
+    evidence = (_blame(in_positives, texts, totals) + _lift(in_positives, totals)) / 2
     features, evidence = features[totals >= _LEAST_TEXTS], evidence[totals >= _LEAST_TEXTS]
     embeddings = np.zeros((len(features) + 1, _DIMENSIONS), np.float32)
     embeddings[:-1] = draw.normal(0, 0.01, (len(features), _DIMENSIONS))
@@ -153,8 +159,8 @@ def _initial_model(features_by_text: list[np.ndarray], labels: np.ndarray, draw:
 
     shape = _filter_shape()
     filters = (draw.normal(0, 0.3, (len(shape), _WIDEST, _DIMENSIONS)) * shape).astype(np.float32)
-    output = draw.normal(0, 0.1, len(shape))
-    filters[0, 0, 0], output[0] = 3, 3
+    output = draw.normal(0, 0.1, (_PEAKS, len(shape)))
+    filters[0, 0, 0], output[:, 0] = 3, 3
     return TextCNN(features, embeddings, filters, np.zeros(len(shape), np.float32), output, np.array([-4.0]))
 
 
@@ -171,6 +177,35 @@ def _blame(features: np.ndarray, texts: np.ndarray, totals: np.ndarray) -> np.nd
     return np.sqrt(chances)
 
 
+def _lift(features: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Estimate how far each feature by itself raises a text's log odds, as a share of ``_MOST_LIFT``.
+
+    Telling words tend to come together, and then the noisy OR credits only one of them. This posterior mean credits
+    all, while its prior keeps the countless rare words at zero.
+    """
+    positive = np.bincount(features, minlength=len(totals))
+    tallies, inverse = np.unique(totals << 32 | positive, return_inverse=True)
+    lifts = np.arange(_MOST_LIFT + 1)
+    odds = np.log((positive.sum() + 1) / (totals.sum() - positive.sum() + 1)) + lifts
+    fits = np.outer(tallies & 0xFFFFFFFF, odds) - np.outer(tallies >> 32, np.logaddexp(0, odds))
+    posterior = np.exp(fits - fits.max(axis=1, keepdims=True)) * np.where(lifts, _TELLING_SHARE / _MOST_LIFT, 1)
+    return (posterior @ lifts / posterior.sum(axis=1) / _MOST_LIFT)[inverse]
+
+
+def _pool(responses: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the highest responses and their windows, both by text, peak and filter. The responses are used up."""
+    filters, windows = responses.shape
+    flat, firsts = responses.ravel(), (windows * np.arange(filters)[:, None] + starts).ravel()
+    lengths, pooled, peaks = np.diff(firsts, append=len(flat)), [], []
+    for _ in range(_PEAKS):
+        pooled.append(np.maximum.reduceat(flat, firsts))
+        highest = np.flatnonzero(flat == np.repeat(pooled[-1], lengths))
+        peaks.append(highest[np.searchsorted(highest, firsts)])
+        flat[peaks[-1]] = -np.inf
+    pooled, peaks = (np.reshape(found, (_PEAKS, filters, -1)).transpose(2, 0, 1) for found in (pooled, peaks))
+    return pooled, peaks % windows
+
+
 def _filter_shape() -> np.ndarray:
     return (np.arange(_WIDEST) < np.repeat(_FILTER_WIDTHS, _FILTERS_PER_WIDTH)[:, None])[:, :, None]
 
