@@ -9,6 +9,7 @@ from tests.brute_force import f1, match
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import Expected, grouped
 from tests.made_up import write_tables
+from twinsift.learning.field_weights import learn_field_weights
 from twinsift.learning.model import PairModel
 from twinsift.learning.profiles import person_profiles, with_pattern
 from twinsift.learning.verdicts import judged_pairs
@@ -91,3 +92,14 @@ def test_review_queue_holds_doubtful_pairs_that_nobody_voted_on(spark, data_dir,
 def test_every_odd_record_gets_one_cluster(spark, odd_dir):
     found = rows_of(learning.learned_entity_clusters(spark, odd_dir))
     assert sorted(row[0] for row in found) == sorted(Expected(odd_dir).by_id)
+
+
+def test_field_weights_of_a_wide_table(spark):
+    """Every person has two records, which agree in 30 columns. One more column is the same for everybody."""
+    telling = [f"id div 2 AS field_{number}" for number in range(30)]
+    keyed = spark.range(400).selectExpr("id", "lpad(id, 3, '0') AS match_key", "'same' AS constant", *telling)
+    weights = learn_field_weights(keyed, "id", keyed.columns[2:], iterations=3)
+    found = {row.column_name: row for row in weights.collect()}
+    assert found.pop("constant").agree_weight == pytest.approx(0, abs=0.01) and len(found) == 30
+    for row in found.values():
+        assert (row.m_probability, row.u_probability, row.match_share) == pytest.approx((201 / 202, 1 / 201, 201 / 401))

@@ -14,36 +14,22 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.operators.ordering import with_neighbours
 from twinsift.operators.reports import report_table
-
-# Keeps the number of agreement patterns, 3 to the power of the columns, near half a million at most.
-_MAX_COLUMNS = 12
+from twinsift.storage import materialize, scratch_scope
 
 
 def learn_field_weights(keyed: DataFrame, id_column: str, columns: Sequence[str], iterations: int = 20) -> DataFrame:
     """Per column: its chance of agreeing among matches (m) and non-matches (u), and the resulting weights in bits.
 
-    A pair enters the fit only through its pattern of agree, disagree and unknown. So Spark counts the patterns of
-    all neighbours in one pass, and the iterations run on those counts instead of rescanning the table.
+    A pair enters the fit only through its pattern of agree, disagree and unknown. So the patterns of all neighbours
+    are counted and stored in one pass, and each iteration is one aggregate over those counts.
     """
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"At most {_MAX_COLUMNS} columns can be weighed at once.")
-    pairs = with_neighbours(keyed, ["match_key", id_column], carry=columns).where(F.col("next_row").isNotNull())
-    patterns = pairs.groupBy(*(named(name) == F.col("next_row")[name] for name in columns)).count().collect()
-    table = np.array(patterns, dtype=float).reshape(-1, len(columns) + 1)
-    agrees, disagrees, pair_counts = table[:, :-1] == 1, table[:, :-1] == 0, table[:, -1]
-
-    def likelihood(chances: np.ndarray) -> np.ndarray:
-        return np.where(agrees, chances, np.where(disagrees, 1 - chances, 1.0)).prod(axis=1)
-
-    def smoothed_chances(weights: np.ndarray) -> np.ndarray:
-        return (weights @ agrees + 1) / (weights @ (agrees | disagrees) + 2)
-
     m, u, share = np.full(len(columns), 0.9), np.full(len(columns), 0.1), 0.5
-    for _ in range(iterations):
-        as_match, as_non_match = share * likelihood(m), (1 - share) * likelihood(u)
-        matches = pair_counts * as_match / (as_match + as_non_match)
-        m, u = smoothed_chances(matches), smoothed_chances(pair_counts - matches)
-        share = float((matches.sum() + 1) / (pair_counts.sum() + 2))
+    with scratch_scope(keyed.sparkSession):
+        pairs = with_neighbours(keyed, ["match_key", id_column], carry=columns).where(F.col("next_row").isNotNull())
+        pattern = F.array(*(named(name) == F.col("next_row")[name] for name in columns)).cast("array<boolean>")
+        patterns = materialize(pairs.groupBy(pattern.alias("pattern")).count())
+        for _ in range(iterations):
+            m, u, share = _refit(patterns, m, u, share)
 
     fitted = np.column_stack([m, u, np.log2(m / u), np.log2((1 - m) / (1 - u))]).tolist()
     return report_table(
@@ -52,3 +38,21 @@ def learn_field_weights(keyed: DataFrame, id_column: str, columns: Sequence[str]
         "column_name string, m_probability double, u_probability double, "
         "agree_weight double, disagree_weight double, match_share double",
     )
+
+
+def _refit(patterns: DataFrame, m: np.ndarray, u: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Divide each pattern's pairs between the two classes by their posterior chances, and estimate anew from those."""
+    weights = zip(np.log(m / u).tolist(), np.log((1 - m) / (1 - u)).tolist())
+    log_odds = F.lit(float(np.log(share / (1 - share))))
+    for at, (if_equal, if_different) in enumerate(weights):
+        log_odds += F.when(F.col("pattern")[at], if_equal).when(~F.col("pattern")[at], if_different).otherwise(0.0)
+    divided = patterns.select("pattern", *(F.col("count") / (1 + F.exp(sign * log_odds)) for sign in (-1, 1)))
+    outcomes = divided.toDF("pattern", "matches", "others").select("*", F.posexplode("pattern").alias("at", "agrees"))
+
+    # By outcome, class and column.
+    totals = {outcome: np.zeros((2, len(m))) for outcome in (True, False, None)}
+    for at, agrees, *by_class in outcomes.groupBy("at", "agrees").sum("matches", "others").collect():
+        totals[agrees][:, at] = by_class
+    m, u = (totals[True] + 1) / (totals[True] + totals[False] + 2)
+    matches, others = sum(totals.values())[:, :1].sum(axis=1)
+    return m, u, float((matches + 1) / (matches + others + 2))
