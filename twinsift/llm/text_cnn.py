@@ -36,7 +36,7 @@ _TELLING_SHARE = 0.002
 _MOST_LIFT = 7
 
 _STEPS = 150
-_TEXTS_PER_CLASS_AND_STEP = 16
+_TEXTS_PER_CLASS_AND_STEP = 32
 _LEARNING_RATE = 0.02
 # The embeddings have enough freedom to memorise every text, so they learn more slowly.
 _EMBEDDING_LEARNING_RATE = 0.003
