@@ -3,6 +3,11 @@ that quote a benchmark, and encode what is left.
 
 Each stage takes ``(spark, docs, data_dir)``. ``data_dir`` holds the Parquet tables ``documents``, ``labels`` and
 ``benchmark``. All stages but the last return the columns that they were given.
+
+A null text counts as an empty one and stays null, and texts of any length are read whole. Repeated rows share one
+fate. Rows without an id are judged for toxicity and contamination, but are never taken for copies. Ties go to the
+smaller id, empty tables give empty results, and extra columns pass through, except that the last stage replaces
+``token_ids`` and ``n_tokens``.
 """
 
 from __future__ import annotations
