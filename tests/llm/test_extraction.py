@@ -82,6 +82,16 @@ def test_the_article_is_found_in_each_layout(layouts):
         assert main_text(page, wrapper) == article
 
 
+@pytest.mark.parametrize("copies", [2, 50])
+def test_siblings_are_aligned_however_many_they_are(copies):
+    draw = random.Random(17)
+    notices = "".join(f"<div class={name}>Small print.</div>" for name in "abcdef" * copies)
+    stories = [plain.prose(draw, 40) for _ in range(8)]
+    pages = [f"<article><{tag}>{story}</{tag}>{notices}</article>" for tag, story in zip(["p", "pre"] * 4, stories)]
+    wrapper = wrapper_of(pages)
+    assert [main_text(page, wrapper) for page in pages] == stories
+
+
 def test_a_headline_with_a_summary_does_not_displace_the_story():
     story = "Long story. " * 40
     page = f"<div class=a><h1>Title</h1><p>{'Summary. ' * 9}<p>By me</div><div class=b><p>{story}<p>{story}</div>"
@@ -134,6 +144,17 @@ def test_sites_and_odd_rows_by_broadcast_and_by_shuffle(spark, rows_per_task, ta
     assert_same_rows(extract_main_text(pages, wrappers).select("text", "host"), [(row[2], "mine") for row in rows])
 
 
+def test_a_site_whose_pages_share_thousands_of_nodes_keeps_its_template(spark):
+    draw = random.Random(16)
+    index = "<nav>" + "".join(f"<div class={name}>entry</div>" for name in "abcdef" * 200) + "</nav>"
+    made = [made_up_page(draw, "unnamed") for _ in range(12)]
+    rows = [("http://large.example/", page + index, article) for page, article in made]
+    pages = plain.table(spark, rows, "url string, html string, article string")
+    wrappers = infer_wrappers(pages)
+    assert_same_rows(extract_main_text(pages, wrappers).select("text"), [(article,) for _, article in made])
+    assert sum(node.pages == len(rows) for node in loads(wrappers.first().wrapper).walk()) > 2_000
+
+
 def test_empty_table(spark):
     assert rows_of(extract_main_text(plain.table(spark, [], "url string, html string"))) == []
 

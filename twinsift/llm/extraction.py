@@ -8,7 +8,7 @@ ones.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -19,21 +19,20 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.llm.documents import ascii_lower, text_of
 from twinsift.llm.main_text import main_text
-from twinsift.llm.wrappers import Node, describe, dumps, first_wrapper, generalise, loads, trim
+from twinsift.llm.wrappers import Node, describe, dumps, first_wrapper, generalise, loads
 from twinsift.operators.skew import look_up
 from twinsift.sizing import spread
 from twinsift.storage import materialize
 
 _WRAPPERS = "host string, n_pages bigint, expression string, wrapper string"
 _MERGE_SALTS = 256
-_TRIM_EVERY = 32
-_WRAPPERS_KEPT_PARSED = 256
+_CHARS_KEPT_PARSED = 16 * 2**20
 
 
 def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Store for each ``host`` its ``n_pages``, its ``wrapper`` as JSON, and that wrapper as a readable ``expression``.
 
-    Pages without a host or without HTML teach nothing.
+    A wrapper keeps every part that any page has. Pages without a host or without HTML teach nothing.
     """
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,9 +68,9 @@ def extract_main_text(
 
     @F.arrow_udf("string")
     def article(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        parse = lru_cache(_WRAPPERS_KEPT_PARSED)(lambda stored: stored and loads(stored))
+        parsed = _ParsedWrappers()
         for htmls, stored in batches:
-            texts = [main_text(html.as_py(), parse(wrapper.as_py())) for html, wrapper in zip(htmls, stored)]
+            texts = [main_text(html.as_py(), parsed[wrapper.as_py()]) for html, wrapper in zip(htmls, stored)]
             yield pa.array(texts, pa.string())
 
     if wrappers is None:
@@ -84,15 +83,25 @@ def extract_main_text(
     return found.select(*kept, article(html, "wrapper").alias("text"))
 
 
+class _ParsedWrappers(dict):
+    """A cache from JSON to wrapper. Wrappers may have any size, so it is bounded by their length, not their number."""
+
+    chars = 0
+
+    def __missing__(self, stored: str | None) -> Node | None:
+        if not stored:
+            return None
+        if self.chars > _CHARS_KEPT_PARSED:
+            self.clear()
+            self.chars = 0
+        self.chars += len(stored)
+        return self.setdefault(stored, loads(stored))
+
+
 def _generalise_by_host(wrappers: Iterable[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
     """Fold each host's run of wrappers into one, holding no more than two at a time."""
     for host, run in groupby(wrappers, itemgetter(0)):
-        merged = next(run)[1]
-        for number, (_, wrapper) in enumerate(run, 1):
-            generalise(merged, wrapper)
-            if number % _TRIM_EVERY == 0:
-                trim(merged)
-        trim(merged)
+        merged = reduce(generalise, map(itemgetter(1), run))
         row = {"host": host, "n_pages": merged.pages, "expression": describe(merged), "wrapper": dumps(merged)}
         yield pa.RecordBatch.from_pylist([row])
 

@@ -19,7 +19,6 @@ from twinsift.llm.html_tokens import CLOSE, OPEN, tokenize
 GROUP = "group"
 
 _LONGEST_REPEATED_GROUP = 4
-_MOST_NODES = 2_000
 _MOST_FIXED_BLOCKS = 16
 
 
@@ -111,15 +110,6 @@ def align(known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node |
     return _align_by([_opening, lambda node: node.label], known, _regroup(new, known))
 
 
-def trim(wrapper: Node) -> Node:
-    """Forget the rarest parts of an oversized wrapper. Pages are still read whole; those parts speak for themselves."""
-    counts = sorted((node.pages for node in wrapper.walk()), reverse=True)
-    if len(counts) > _MOST_NODES:
-        for node in wrapper.walk():
-            node.children = [child for child in node.children if child.pages > counts[_MOST_NODES]]
-    return wrapper
-
-
 def checksum(block: str) -> int:
     """Identify a block of text."""
     return zlib.crc32(block.encode())
@@ -201,7 +191,8 @@ def _align_by(keys: list, known: list[Node], new: list[Node]) -> list[tuple[Node
     if not (keys and known and new):
         return [(node, None) for node in known] + [(None, node) for node in new]
     pairs = []
-    matcher = SequenceMatcher(None, list(map(keys[0], known)), list(map(keys[0], new)))
+    # By default, frequent keys would start no match in a sequence of 200 or more.
+    matcher = SequenceMatcher(None, list(map(keys[0], known)), list(map(keys[0], new)), autojunk=False)
     for kind, start, end, new_start, new_end in matcher.get_opcodes():
         sides = known[start:end], new[new_start:new_end]
         pairs += zip(*sides) if kind == "equal" else _align_by(keys[1:], *sides)
