@@ -92,6 +92,16 @@ def test_siblings_are_aligned_however_many_they_are(copies):
     assert [main_text(page, wrapper) for page in pages] == stories
 
 
+def test_template_text_is_recognised_anywhere_in_a_slot():
+    draw = random.Random(18)
+    small_print = [f"Clause {number} of the small print." for number in range(12)]
+    stories = [[plain.prose(draw, 40) for _ in range(20)] for _ in range(8)]
+    for at in (0, 10, 20):
+        pages = ["<p>".join(["<article>", *story[:at], *small_print, *story[at:]]) for story in stories]
+        wrapper = wrapper_of(pages)
+        assert [main_text(page, wrapper).split("\n") for page in pages] == stories
+
+
 def test_a_headline_with_a_summary_does_not_displace_the_story():
     story = "Long story. " * 40
     page = f"<div class=a><h1>Title</h1><p>{'Summary. ' * 9}<p>By me</div><div class=b><p>{story}<p>{story}</div>"

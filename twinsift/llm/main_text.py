@@ -71,7 +71,7 @@ def _survey(node: Node, known: Node, proof: float, in_paragraph: bool) -> _Part:
     part = _Part(node.tag)
     if node.blocks:
         if node.label != LINKS or in_paragraph:
-            fixed = known.fixed if known.pages >= proof else ()
+            fixed = set(known.fixed) if known.pages >= proof else ()
             part.blocks = [block for block in node.blocks if checksum(block[1]) not in fixed] if fixed else node.blocks
             usual = known.chars / known.pages if known.chars else _chars(node.blocks)
             part.weight = usual * _chars(part.blocks) / _chars(node.blocks)

@@ -19,7 +19,6 @@ from twinsift.llm.html_tokens import CLOSE, OPEN, tokenize
 GROUP = "group"
 
 _LONGEST_REPEATED_GROUP = 4
-_MOST_FIXED_BLOCKS = 16
 
 
 @dataclass(slots=True)
@@ -76,9 +75,7 @@ def first_wrapper(html: str) -> Node:
         node.pages = 1
         if node.blocks:
             texts = [text for _, text in node.blocks]
-            # What a template adds to a long run of blocks stands at its ends.
-            ends = texts[: _MOST_FIXED_BLOCKS // 2] + texts[-_MOST_FIXED_BLOCKS // 2 :]
-            node.chars, node.fixed, node.blocks = sum(map(len, texts)), sorted(set(map(checksum, ends))), []
+            node.chars, node.fixed, node.blocks = sum(map(len, texts)), sorted(set(map(checksum, texts))), []
     return page
 
 
@@ -89,7 +86,7 @@ def generalise(wrapper: Node, other: Node) -> Node:
     wrapper.pages += other.pages
     if not wrapper.children and not other.children:
         wrapper.chars += other.chars
-        wrapper.fixed = [block for block in wrapper.fixed if block in other.fixed]
+        wrapper.fixed = wrapper.fixed and sorted(set(wrapper.fixed).intersection(other.fixed))
         wrapper.blocks += other.blocks
         return wrapper
     mine = _regroup(wrapper.children, other.children)
