@@ -124,6 +124,34 @@ def test_broken_markup(page, text):
     assert main_text(page, None) == main_text(page, wrapper_of([page] * 6)) == text
 
 
+@pytest.mark.parametrize("depth", [70, 5_000])
+def test_text_after_a_deep_nest_stays_and_furniture_inside_it_goes(depth):
+    nest = "<div>" * depth + "<nav>menu</nav><p>B</p><div class=ad>advert</div>" + "</div>" * depth
+    page = f"<div><article><p>A</p>{nest}<p>C</p></article></div>"
+    assert main_text(page, None) == main_text(page, wrapper_of([page] * 6)) == "A\nB\nC"
+
+
+@pytest.mark.parametrize("depth", [70, 5_000])
+def test_a_template_is_learned_at_any_depth(depth):
+    draw = random.Random(19)
+    made = [made_up_page(draw, "unnamed") for _ in range(8)]
+    pages = ["<div>" * depth + page for page, _ in made]
+    wrapper = wrapper_of(pages)
+    assert [main_text(page, wrapper) for page in pages] == [article for _, article in made]
+    assert describe(wrapper) == "<div>" * depth + describe(wrapper_of(page for page, _ in made)) + "</div>" * depth
+
+
+@pytest.mark.parametrize("depth", [10, 5_000])
+def test_a_story_in_unclosed_elements_stays_whole(depth):
+    lines = [f"Line {number}." for number in range(depth)]
+    assert main_text("<div>".join(["", *lines]), None).split("\n") == lines
+
+
+def test_a_wrapper_stored_as_nested_json_is_read():
+    stored = '{"label": "group", "children": [{"label": "p", "repeated": true, "children": [{"label": "#text"}]}]}'
+    assert describe(loads(stored)) == "(<p>#text</p>)+"
+
+
 INGREDIENTS = "<p> </p> <div> </div> <li> <h2> </h2> <br> <article> a b".split()
 SOUP = st.lists(st.sampled_from(INGREDIENTS), max_size=40).map("".join)
 

@@ -25,8 +25,6 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Deeper tags still separate blocks but add no structure, which keeps the recursion over a page shallow.
-_DEEPEST = 60
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -49,6 +47,7 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
     nothing.
     """
     open_tags: list[str] = []
+    times_open = dict.fromkeys(_BLOCKS, 0)
     pieces: list[str] = []
     linked, in_link = 0, False
     parts = _MARKUP.split(html.removeprefix("\ufeff"))
@@ -67,14 +66,17 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
                 yield LINKS if 3 * linked > 2 * len(block) else TEXT, block
             pieces, linked = [], 0
         if slash:
-            for _ in range(open_tags[::-1].index(tag) + 1 if tag in open_tags else 0):
-                yield CLOSE, open_tags.pop()
+            closed = None
+            while closed != tag and times_open.get(tag):
+                times_open[closed := open_tags.pop()] -= 1
+                yield CLOSE, closed
         elif tag in _BLOCKS:
             while open_tags and _ends(tag, open_tags[-1]):
-                yield CLOSE, open_tags.pop()
-            if len(open_tags) < _DEEPEST:
-                open_tags.append(tag)
-                yield OPEN, _label(tag, attributes) if attributes else tag
+                times_open[closed := open_tags.pop()] -= 1
+                yield CLOSE, closed
+            open_tags.append(tag)
+            times_open[tag] += 1
+            yield OPEN, _label(tag, attributes) if attributes else tag
     for tag in reversed(open_tags):
         yield CLOSE, tag
 

@@ -7,9 +7,10 @@ lies. The names that the markup gives its parts tell varying furniture, such as
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from twinsift.llm.html_tokens import LINKS
+from twinsift.llm.html_tokens import LINKS, TEXT
 from twinsift.llm.wrappers import GROUP, Node, align, checksum, read_page
 
 # Elements, and words in class, id and role attributes, that mark the furniture around an article.
@@ -35,6 +36,8 @@ _DOMINANT_SHARE = 0.7
 _DECLARED_SHARE = 0.1
 # A container with less text than this many times its headline is only the head of a story.
 _STORY_PER_HEADLINE = 10
+# Text at so many levels of a nest in a row is one story, not a story inside its surroundings.
+_LEVELS_OF_A_RUN = 3
 
 
 @dataclass(slots=True, eq=False)
@@ -44,15 +47,20 @@ class _Part:
     Attributes:
         weight: the varying text that it holds on an average page of the site.
         in_boxes: how much of that lies in repeated containers, as comments and teasers do.
+        chars, headline_chars: the length of all the text and of all the headlines that it holds on this page.
+        blocks: the text of a slot. Other parts hold theirs in ``parts``, so that deep nests don't copy it.
+        headed: the parts directly below it that hold a headline, the header of an article included.
         is_declared: whether it is or holds an ``article`` or ``main`` element.
     """
 
     tag: str
     weight: float = 0.0
     in_boxes: float = 0.0
+    chars: int = 0
+    headline_chars: int = 0
     blocks: list[tuple[int, str]] = field(default_factory=list)
-    headlines: list[tuple[int, str]] = field(default_factory=list)
     parts: list[_Part] = field(default_factory=list)
+    headed: list[_Part] = field(default_factory=list)
     is_declared: bool = False
 
 
@@ -60,51 +68,83 @@ def main_text(html: str, wrapper: Node | None) -> str:
     """Return the blocks of a page's article in page order, one per line. Without a wrapper the page is its own."""
     page = read_page(html)
     wrapper = wrapper or page
-    varying = _survey(page, wrapper, max(_PAGES_TO_PROVE_A_TEMPLATE, wrapper.pages // 2), False)
+    varying = _survey(page, wrapper, max(_PAGES_TO_PROVE_A_TEMPLATE, wrapper.pages // 2))
     # If nothing varies, the site's pages are copies of one article rather than empty.
-    whole = varying if varying.weight else _survey(page, page, float("inf"), False)
+    whole = varying if varying.weight else _survey(page, page, float("inf"))
     return "\n".join(text for _, text in sorted(set(_article(whole))))
 
 
-def _survey(node: Node, known: Node, proof: float, in_paragraph: bool) -> _Part:
-    """Match a node against its counterpart in the wrapper. Text is the template's if ``proof`` pages all had it."""
-    part = _Part(node.tag)
-    if node.blocks:
-        if node.label != LINKS or in_paragraph:
-            fixed = set(known.fixed) if known.pages >= proof else ()
-            part.blocks = [block for block in node.blocks if checksum(block[1]) not in fixed] if fixed else node.blocks
-            usual = known.chars / known.pages if known.chars else _chars(node.blocks)
-            part.weight = usual * _chars(part.blocks) / _chars(node.blocks)
-        return part
-
-    for counterpart, child in align(known.children, node.children):
-        if child is None:
-            continue
-        is_furniture = _is_furniture(child, node)
-        if is_furniture and not (part.tag in ("article", "main") and "header" in child.label):
+def _survey(page: Node, wrapper: Node, proof: float) -> _Part:
+    """Match a page against a wrapper, at any depth. Text is the template's if ``proof`` pages all had it."""
+    whole = _Part(page.tag)
+    waiting, opened = [(whole, page, wrapper, False)], []
+    while waiting:
+        part, node, known, in_paragraph = waiting.pop()
+        if node.blocks:
+            if node.label != LINKS or in_paragraph:
+                _read_slot(part, node, known, proof)
             continue
-        below = _survey(child, counterpart or child, proof, in_paragraph or part.tag in _PARAGRAPHS)
-        part.headlines += below.headlines
-        if not is_furniture and below.blocks:
+        inner = []
+        for counterpart, child in align(known.children, node.children):
+            if child is None:
+                continue
+            is_furniture = _is_furniture(child, node)
+            if is_furniture and not (part.tag in ("article", "main") and "header" in child.label):
+                continue
+            inner.append((below := _Part(child.tag), is_furniture))
+            waiting.append((below, child, counterpart or child, in_paragraph or part.tag in _PARAGRAPHS))
+        opened.append((part, inner, known.repeated))
+    for part, inner, is_repeated in reversed(opened):
+        _add_up(part, inner, is_repeated)
+    return whole
+
+
+def _read_slot(part: _Part, node: Node, known: Node, proof: float) -> None:
+    fixed = set(known.fixed) if known.pages >= proof else ()
+    part.blocks = [block for block in node.blocks if checksum(block[1]) not in fixed] if fixed else node.blocks
+    part.chars, all_chars = _chars(part.blocks), _chars(node.blocks)
+    usual = known.chars / known.pages if known.chars else all_chars
+    part.weight = usual * part.chars / all_chars
+
+
+def _add_up(part: _Part, inner: list[tuple[_Part, bool]], is_repeated: bool) -> None:
+    """Complete a part from the finished ones below it. Those that are furniture give only their headlines."""
+    for below, is_furniture in inner:
+        if below.headline_chars:
+            part.headed.append(below)
+            part.headline_chars += below.headline_chars
+        if not is_furniture and below.chars:
             part.parts.append(below)
-            part.blocks += below.blocks
+            part.chars += below.chars
             part.weight += below.weight
             part.in_boxes += below.in_boxes
             part.is_declared |= below.is_declared
     if part.tag == "h1":
-        part.headlines = part.blocks
-    if known.repeated and part.tag in _CONTAINERS:
+        part.headline_chars = part.chars
+    if is_repeated and part.tag in _CONTAINERS:
         part.in_boxes = part.weight
     part.is_declared |= part.tag in ("article", "main")
-    return part
 
 
 def _article(part: _Part) -> list[tuple[int, str]]:
     """Narrow a page down to the innermost container of its article, and keep a headline that stands outside it."""
-    headlines = part.headlines
+    headed = part
     while part.parts and part.tag != "article" and (inner := _container_of_article(part)):
-        part, headlines = inner, inner.headlines or headlines
-    return headlines + part.blocks
+        part, headed = inner, inner if inner.headline_chars else headed
+    blocks, waiting = [], [part, *_headlines(headed)]
+    while waiting:
+        blocks += (part := waiting.pop()).blocks
+        waiting += part.parts
+    return blocks
+
+
+def _headlines(whole: _Part) -> Iterator[_Part]:
+    waiting = [whole]
+    while waiting:
+        if (part := waiting.pop()).tag == "h1":
+            yield part
+        else:
+            waiting += part.headed
 
 
 def _container_of_article(whole: _Part) -> _Part | None:
@@ -116,9 +156,19 @@ def _container_of_article(whole: _Part) -> _Part | None:
     if not containers or any(part.tag in _PARAGRAPHS and part.tag != "h1" for part in whole.parts):
         return None
     story = max(whole.parts, key=lambda part: part.weight - part.in_boxes)
-    if story in containers and story.headlines and story.weight > _STORY_PER_HEADLINE * _chars(story.headlines):
+    if story in containers and story.headline_chars and story.weight > _STORY_PER_HEADLINE * story.headline_chars:
         return story
-    return next((part for part in containers if part.weight >= _DOMINANT_SHARE * whole.weight), None)
+    dominant = next((part for part in containers if part.weight >= _DOMINANT_SHARE * whole.weight), None)
+    return None if dominant is whole.parts[-1] and _runs_on(whole) else dominant
+
+
+def _runs_on(part: _Part) -> bool:
+    """Tell whether text goes on in ever deeper elements of one tag, as paragraphs do whose end tags are missing."""
+    for _ in range(_LEVELS_OF_A_RUN):
+        if part.parts[0].tag != TEXT or part.parts[-1].tag != part.tag:
+            return False
+        part = part.parts[-1]
+    return True
 
 
 def _is_furniture(node: Node, parent: Node) -> bool:

@@ -4,6 +4,8 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). The first page is the
 aligned with it. Where they differ the wrapper is generalised: text that varies leaves a *slot*, tags that repeat become
 a *repeated* group, and tags that only one side has become an *optional* group. There are no alternatives, so
 ``describe`` gives expressions such as ``<article>(<h1>#text</h1>)?(<p>#text</p>)+</article>``.
+
+Markup may be nested to any depth, so trees are walked with explicit stacks instead of recursion.
 """
 
 from __future__ import annotations
@@ -81,22 +83,24 @@ def first_wrapper(html: str) -> Node:
 
 def generalise(wrapper: Node, other: Node) -> Node:
     """Widen a wrapper, in place, to match all that another one with the same label matches. The other is used up."""
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.pages += other.pages
-    if not wrapper.children and not other.children:
-        wrapper.chars += other.chars
-        wrapper.fixed = wrapper.fixed and sorted(set(wrapper.fixed).intersection(other.fixed))
-        wrapper.blocks += other.blocks
-        return wrapper
-    mine = _regroup(wrapper.children, other.children)
-    wrapper.children = []
-    for known, new in align(mine, other.children):
-        if known and new:
-            wrapper.children.append(generalise(known, new))
-        else:
-            wrapper.children.append(known or new)
-            wrapper.children[-1].optional = True
+    waiting = [(wrapper, other)]
+    while waiting:
+        mine, theirs = waiting.pop()
+        mine.optional |= theirs.optional
+        mine.repeated |= theirs.repeated
+        mine.pages += theirs.pages
+        if not mine.children and not theirs.children:
+            mine.chars += theirs.chars
+            mine.fixed = mine.fixed and sorted(set(mine.fixed).intersection(theirs.fixed))
+            mine.blocks += theirs.blocks
+            continue
+        pairs = align(_regroup(mine.children, theirs.children), theirs.children)
+        mine.children = [known or new for known, new in pairs]
+        for known, new in pairs:
+            if known and new:
+                waiting.append((known, new))
+            else:
+                (known or new).optional = True
     return wrapper
 
 
@@ -114,23 +118,44 @@ def checksum(block: str) -> int:
 
 def describe(node: Node) -> str:
     """Write a wrapper as a regular expression over tags and slots."""
-    body = "".join(map(describe, node.children))
-    if node.tag != GROUP:
-        body = node.label if node.label.startswith("#") else f"<{node.label}>{body}</{node.tag}>"
-    if node.repeated:
-        return f"({body})*" if node.optional else f"({body})+"
-    return f"({body})?" if node.optional else body
+    written: list[str] = []
+    waiting: list[Node | str] = [node]
+    while waiting:
+        if isinstance(item := waiting.pop(), str):
+            written.append(item)
+            continue
+        start = end = ""
+        if item.tag != GROUP:
+            start, end = (item.label, "") if item.label.startswith("#") else (f"<{item.label}>", f"</{item.tag}>")
+        if item.repeated:
+            start, end = f"({start}", f"{end})*" if item.optional else f"{end})+"
+        elif item.optional:
+            start, end = f"({start}", f"{end})?"
+        written.append(start)
+        waiting += [end, *reversed(item.children)]
+    return "".join(written)
 
 
 def dumps(wrapper: Node) -> str:
-    """Write a wrapper as JSON."""
-    fields = ("label", "children", "optional", "repeated", "pages", "chars", "fixed")
-    return json.dumps(wrapper, default=lambda node: {name: value for name in fields if (value := getattr(node, name))})
+    """Write a wrapper as a flat JSON list of its nodes, the root first. Children are given by their place in it."""
+    fields = ("label", "optional", "repeated", "pages", "chars", "fixed")
+    nodes, rows = [wrapper], []
+    for node in nodes:
+        rows.append({name: value for name in fields if (value := getattr(node, name))})
+        if node.children:
+            rows[-1]["children"] = list(range(len(nodes), len(nodes) + len(node.children)))
+            nodes += node.children
+    return json.dumps(rows, separators=(",", ":"))
 
 
 def loads(text: str) -> Node:
-    """Read what ``dumps`` wrote."""
-    return json.loads(text, object_hook=lambda fields: Node(**fields))
+    """Read what ``dumps`` wrote, or a wrapper that is stored as nested objects."""
+    stored = json.loads(text, object_hook=lambda fields: Node(**fields))
+    if isinstance(stored, Node):
+        return stored
+    for node in stored:
+        node.children = [stored[place] for place in node.children]
+    return stored[0]
 
 
 def _append(nodes: list[Node], node: Node) -> None:
@@ -159,7 +184,11 @@ def _alike(one: list[Node], other: list[Node]) -> bool:
 
 def _opening(node: Node) -> tuple[str, ...]:
     """The tags up to a node's first slot, which tell a menu from a story when both are plain ``div`` elements."""
-    return (node.label, *_opening(node.children[0])) if node.children else (node.label,)
+    labels = [node.label]
+    while node.children:
+        node = node.children[0]
+        labels.append(node.label)
+    return tuple(labels)
 
 
 def _labels(nodes: list[Node]) -> list[str]:
