@@ -41,6 +41,38 @@ def test_every_template_at_every_offset_and_odd_rows(spark):
     assert len(found) == len(rows) and [pair for pair in found if pair[0] != pair[1]] == []
 
 
+def test_a_license_beaten_at_one_place_still_counts_at_another(spark):
+    draw = random.Random(8)
+    texts = {template.license: template.text for template in TEMPLATES}
+    two, three = "BSD-2-Clause", "BSD-3-Clause"
+    orders = [[three, two], [two, three], [three, two, three], [three, three], [two, two]]
+    # Made-up notices files: license texts with random words between them.
+    rows = [(number, f" {plain.prose(draw, 300)} ".join(map(texts.get, order))) for number, order in enumerate(orders)]
+    found = {row.doc_id: row for row in scan_licenses(plain.table(spark, rows)).collect()}
+    assert [found[number].licenses for number, _ in rows] == [sorted(set(order)) for order in orders]
+    assert [match.near_word > 300 for match in found[0].matches] == [True, False]
+
+
+def test_neighbouring_statements_of_one_family_both_count(spark):
+    draw = random.Random(9)
+    rows = [
+        (1, f"{one.text} {plain.prose(draw, gap)} {other.text}", sorted({one.license, other.license}))
+        for one in TEMPLATES
+        for other in TEMPLATES
+        for gap in (0, 20)
+        if one.family == other.family
+    ]
+    docs = plain.table(spark, rows, f"{plain.DOCUMENTS}, stated array<string>")
+    assert rows_of(scan_licenses(docs).where("licenses != stated").select("licenses", "stated")) == []
+
+
+def test_a_short_notice_inside_a_longer_one_yields_at_every_offset(spark):
+    # Made-up licenses, one worded as the end of the other.
+    templates = [Template("short", "one", "for private use"), Template("long", "one", "not ever free for private use")]
+    rows = [(offset, f"{'word ' * offset}{templates[1].text}{' more' * 20}") for offset in range(17)]
+    assert rows_of(scan_licenses(plain.table(spark, rows), templates).where("licenses != array('long')")) == []
+
+
 def test_no_documents_or_no_usable_templates(spark):
     assert rows_of(scan_licenses(plain.table(spark, []))) == []
     templates = [Template("tiny", "tiny", "two words"), Template("none", "none", None)]

@@ -13,7 +13,7 @@ import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.llm.documents import attach, indexes, row_key, split_words, text_of
@@ -65,9 +65,10 @@ def scan_licenses(
     """Add to every row the sorted ``licenses`` that it states, and the ``matches`` behind them.
 
     A match gives a ``license``, its best ``containment`` and ``near_word``, the start of the first window where that
-    was reached. Case and punctuation are ignored. A match yields to a better one of its family at the same place;
-    equally good ones both stay. Rows without a statement, null and empty texts included, get two empty arrays. Every
-    row is judged by its own text, also if its id is null or repeated. Templates shorter than a shingle match nothing.
+    was reached. Case and punctuation are ignored. A match yields to a better one of its family at the same place, but
+    its license still counts if it is stated elsewhere; equally good ones both stay. Rows without a statement, null and
+    empty texts included, get two empty arrays. Every row is judged by its own text, also if its id is null or repeated.
+    Templates shorter than a shingle match nothing.
 
     Raises:
         ValueError: if the templates are too large to broadcast. Scan for them in several calls then.
@@ -82,7 +83,9 @@ def scan_licenses(
         if measure(index)[1] + measure(worded)[1] > BROADCAST_BYTES:
             raise ValueError("These templates are too large to broadcast; scan for fewer at a time.")
         texts = spread(docs.select(key, text_of(text_column).alias("text")))
-        return _best_matches(_verify(_retrieve(texts, worded, index, settings), worded, settings))
+        verified = _verify(_retrieve(texts, worded, index, settings), worded, settings)
+        longest = worded.agg(F.max(F.size("words"))).first()[0] or 0
+        return _best_matches(_unbeaten(_locate(verified), longest, settings))
 
     found = attach(docs, key, stored_result(spark, compute))
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("licenses", "matches")})
@@ -154,29 +157,59 @@ def _window_starts(templates: DataFrame, settings: ScanSettings) -> Column:
 
 def _verify(candidates: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
     spelt = _shingles(settings, lambda *words: F.concat_ws(" ", *words))
-    wanted = templates.select(
-        "template", "license", "family", F.size("words").alias("reach"), F.array_distinct(spelt).alias("wanted")
-    )
+    worded = templates.select("template", "license", "family", F.size("words").alias("reach"), spelt.alias("wording"))
+    wanted = worded.withColumn("wanted", F.array_distinct("wording"))
     compared = candidates.withColumn("words", F.split("surroundings", " ")).join(F.broadcast(wanted), "template")
-    counted = compared.withColumn("shared", F.size(F.array_intersect("wanted", spelt)))
+    counted = compared.withColumn("spelt", spelt).withColumn("shared", F.size(F.array_intersect("wanted", "spelt")))
     measured = counted.withColumn("containment", F.try_divide("shared", F.size("wanted")))
     return measured.where(F.col("containment") >= settings.containment)
 
 
-def _best_matches(verified: DataFrame) -> DataFrame:
-    quality = F.struct("containment", "shared").alias("quality")
-    match = F.struct(quality, (-F.col("start")).alias("earliness"), "license", "family", "start", "reach")
-    best = verified.groupBy("key", "license").agg(F.max(match).alias("match"))
-    gathered = best.groupBy("key").agg(F.collect_list("match").alias("found"))
+def _locate(verified: DataFrame) -> DataFrame:
+    """Add each match's ``place``: the word where its template ``begins``, and as ``fit`` the share of it found there.
 
-    def beats(one: Column, other: Column) -> Column:
-        overlap = F.abs(one["start"] - other["start"]) <= F.greatest(one["reach"], other["reach"])
-        return (one["family"] == other["family"]) & overlap & (one["quality"] > other["quality"])
+    Surroundings may take in a similar statement next door. Read from either side, the last of the template's shingles
+    to turn up is one that such a neighbour lacks, so the template is laid over the text at that shingle.
+    """
+    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
+
+    def offset(shingles: Column, wording: Column) -> Column:
+        last_new = F.try_element_at(F.array_intersect(shingles, "wanted"), F.lit(-1))
+        return (F.array_position(shingles, last_new) - F.array_position(wording, last_new)).cast("int")
+
+    def place(at: Column) -> Column:
+        covered = F.slice("spelt", F.greatest(at, F.lit(0)) + 1, F.size("wording") + F.least(at, F.lit(0)))
+        fit = F.try_divide(F.size(F.array_intersect(covered, "wanted")), F.size("wanted"))
+        return F.struct(fit.alias("fit"), (first + at).alias("begins"))
+
+    from_start = offset(F.col("spelt"), F.col("wording"))
+    from_end = F.size("spelt") - F.size("wording") - offset(F.reverse("spelt"), F.reverse("wording"))
+    return verified.withColumn("place", F.array_max(F.transform(F.array(from_start, from_end), place)))
+
+
+def _unbeaten(located: DataFrame, longest: int, settings: ScanSettings) -> DataFrame:
+    """Drop each ``match`` that a better one of its family overlaps. No template has more than ``longest`` words."""
+    quality = F.struct("containment", "place.fit", "shared").alias("quality")
+    facts = ("template", "family", "start", "reach", "place.begins")
+    match = F.struct(quality, (-F.col("start")).alias("earliness"), *facts)
+    farthest = 2 * (longest + settings.stride)
+    nearby = Window.partitionBy("key").orderBy("start").rangeBetween(-farthest, farthest)
+
+    def beats(one: Column, other: Column, kin: str) -> Column:
+        overlap = (one["begins"] < other["begins"] + other["reach"]) & (other["begins"] < one["begins"] + one["reach"])
+        return (one[kin] == other[kin]) & overlap & (one["quality"] > other["quality"])
+
+    def settle(matches: DataFrame, kin: str) -> DataFrame:
+        compared = matches.withColumn("rivals", F.collect_list("match").over(nearby))
+        return compared.where(~F.exists("rivals", lambda rival: beats(rival, F.col("match"), kin))).drop("rivals")
+
+    # Each template first finds its own places, so that a reading pieced together from two statements beats neither.
+    return settle(settle(located.select("key", "license", "start", match.alias("match")), "template"), "family")
 
-    def shown(one: Column) -> Column:
-        containment = one["quality"]["containment"].alias("containment")
-        return F.struct(one["license"].alias("license"), containment, one["start"].alias("near_word"))
 
-    unbeaten = F.filter("found", lambda one: ~F.exists("found", lambda rival: beats(rival, one)))
-    matches = gathered.select("key", F.sort_array(F.transform(unbeaten, shown)).alias("matches"))
+def _best_matches(unbeaten: DataFrame) -> DataFrame:
+    best = unbeaten.groupBy("key", "license").agg(F.max("match").alias("match"))
+    containment = F.col("match.quality.containment").alias("containment")
+    shown = F.struct("license", containment, F.col("match.start").alias("near_word"))
+    matches = best.groupBy("key").agg(F.sort_array(F.collect_list(shown)).alias("matches"))
     return matches.select("key", F.col("matches.license").alias("licenses"), "matches")
