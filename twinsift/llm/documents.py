@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import named, row_of
+from twinsift.functions.columns import named
 from twinsift.operators.skew import look_up
 from twinsift.sizing import broadcast_if_small, spread
 from twinsift.storage import materialize, stored_result
@@ -41,9 +41,11 @@ def row_key(id_column: str, text_column: str) -> Column:
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Add to ``rows`` the columns of stored ``results``, which hold at most one row per ``key``."""
     added = [name for name in results.columns if name != "key"]
-    joined = rows.select(key, row_of(rows.columns).alias("_row")).join(broadcast_if_small(results), "key", "left")
-    kept = (F.col("_row")[name].alias(name) for name in rows.columns if name.lower() not in added)
-    return joined.select(*kept, *added)
+    kept = [name for name in rows.columns if name.lower() not in added]
+    # Columns cross the join one by one under neutral names, so that those which nobody selects are never read.
+    carried = (named(name).alias(f"_{place}") for place, name in enumerate(kept))
+    joined = rows.select(key, *carried).join(broadcast_if_small(results), "key", "left")
+    return joined.drop("key").toDF(*kept, *added)
 
 
 def list_copies(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
