@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import tiktoken
+import xxhash
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -109,3 +112,76 @@ def tokenizer(ranks=None):
         lines = (Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE).read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def simhash(text, size=4):
+    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_ASCII_LOWER))
+    spelt = [" ".join(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in spelt]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def leaf_digest(values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves):
+    """Return the root and each leaf's steps as (sibling or None, whether the sibling is on the left)."""
+    level, proofs = list(leaves), [[] for _ in leaves]
+    while len(level) > 1:
+        for number, proof in enumerate(proofs):
+            at = number >> len(proof)
+            proof.append((level[at ^ 1] if at ^ 1 < len(level) else None, at % 2 == 1))
+        level = [sha256(*level[at : at + 2]) for at in range(0, len(level), 2)]
+    return level[0], proofs
+
+
+def manifest(entries):
+    """Turn (id, group, leaf) into (id, leaf, subroot, root, proof)."""
+    groups = defaultdict(list)
+    for row_id, group, leaf in sorted(entries, key=lambda row: [(row[at] is not None, row[at]) for at in (1, 0, 2)]):
+        groups[group].append((row_id, leaf))
+    trees = [merkle_tree([leaf for _, leaf in members]) for members in groups.values()]
+    root, upper = merkle_tree([subroot for subroot, _ in trees])
+    return [
+        (*member, subroot, root, proof + above)
+        for members, (subroot, proofs), above in zip(groups.values(), trees, upper)
+        for member, proof in zip(members, proofs)
+    ]
+
+
+def fold(node, proof):
+    for sibling, is_left in proof:
+        node = sha256(sibling, node) if is_left else sha256(node, sibling or "")
+    return node
+
+
+def trie(conversations):
+    """Turn lists of (role, text) by id into one row per node, which ends with the ids that end there."""
+
+    def new_node(parent, text):
+        depth = parent.depth + 1 if parent else 0
+        nodes.append(SimpleNamespace(parent=parent, depth=depth, text=text, ids=[], ends=[], children={}))
+        return nodes[-1]
+
+    nodes = []
+    root = new_node(None, "")
+    for conv_id, turns in sorted(conversations.items()):
+        (node := root).ids.append(conv_id)
+        for turn in turns:
+            node.children[turn] = node = node.children.get(turn) or new_node(node, turn[1])
+            node.ids.append(conv_id)
+        node.ends.append(conv_id)
+    for node in reversed(nodes):
+        below = node.children.values()
+        node.leaves = sum(child.leaves for child in below) or 1
+        node.saved = (len(node.ids) - 1) * len(node.text.encode()) + sum(child.saved for child in below)
+    return [
+        (node.ids[0], node.depth, node.parent and node.parent.ids[0], len(node.ids), len(node.children))
+        + (node.leaves, node.saved, tuple(node.ends))
+        for node in nodes
+    ]

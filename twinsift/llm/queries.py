@@ -22,6 +22,7 @@ from twinsift.llm.jaccard import near_duplicate_groups
 from twinsift.llm.licenses import scan_licenses
 from twinsift.llm.neighbours import VectorIndex
 from twinsift.llm.repeats import find_repeats, kept_bytes
+from twinsift.llm.simhash import simhash_groups
 from twinsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, judge_toxicity, train_model
 from twinsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from twinsift.sizing import spread
@@ -129,6 +130,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints differ in at most 4 bits, directly or via others."""
+    grouped = simhash_groups(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; report the token count and the digests of ids and decoded bytes."""
 
