@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import Upload
 from twinsift import EmptyInputError, MalformedInputError, read_csv, write_csv
+from twinsift.sources import csv_files
 from twinsift.sources.uploads import read_uploads, upload_records
 
 
@@ -102,6 +103,43 @@ def test_many_tasks_parse_a_file_of_random_text_like_one_reader(spark, read, row
     assert list(map(list, rows_of(records.orderBy("place").drop("place")))) == Upload.parse(text).records
 
 
+def test_only_records_across_a_border_are_shuffled(spark, read, monkeypatch):
+    steps, materialize = [], csv_files.materialize
+
+    def recording(rows):
+        stored = materialize(rows)
+        steps.append(("Exchange" in rows._jdf.queryExecution().executedPlan().toString(), stored.count()))
+        return stored
+
+    monkeypatch.setattr(csv_files, "materialize", recording)
+    text = "number,text\n" + "".join(f'{number},"one\ntwo\nthree"\n' for number in range(2_000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        records = read(text, order_column="place")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_of(records.orderBy("place").drop("place")) == [(number, "one\ntwo\nthree") for number in range(2_000)]
+    assert [shuffles for shuffles, _ in steps] == [False, True] and 0 < steps[1][1] <= len(text) // 2_000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+@pytest.mark.parametrize("split_bytes", [3, 16])
+def test_headers_and_records_that_span_many_splits_of_several_files(spark, tmp_path, split_bytes):
+    header = '\n \n\n\n"first\n\nname","a\n""b"""\n'
+    bodies = ['"\n\n","\n"\n"x\n",y\r"\nz",\n', "", 'a line that is longer than any split,"\n,""\n"\n5" nail,last']
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.csv").write_bytes((header + body).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.maxPartitionNum", 3)
+    try:
+        records = read_csv(spark, str(tmp_path), order_column="place")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.maxPartitionNum")
+    expected = [record for body in bodies for record in Upload.parse(header + body).records]
+    assert list(map(list, rows_of(records.orderBy("place").drop("place")))) == expected
+
+
 def test_files_with_different_headers_are_an_error(spark, tmp_path):
     (tmp_path / "one.csv").write_text("given,surname\nann,lee\n")
     (tmp_path / "other.csv").write_text("surname,given\nlee,ann\n")

@@ -6,15 +6,16 @@ import logging
 from itertools import count
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, StructType
 
 from twinsift.functions import csv_text
 from twinsift.functions.columns import named
 from twinsift.functions.keys import value_text
-from twinsift.sizing import rows_per_task, shuffle_width
-from twinsift.storage import materialize, stored_result
+from twinsift.sizing import rows_per_task
+from twinsift.sources.csv_splits import MalformedInputError, cut_into_pieces, join_fragments, same_splits
+from twinsift.storage import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -30,17 +31,12 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
-_PIECES_PER_TASK = 100
 
 
 class EmptyInputError(ValueError):
     """The input exists but doesn't even hold a header."""
 
 
-class MalformedInputError(ValueError):
-    """The input isn't UTF-8, has a quote that never closes, or has a record that doesn't fit its header or schema."""
-
-
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Return the fields of an input's header, reading hardly more than that.
 
@@ -68,7 +64,7 @@ def read_csv(
     """Parse a headed CSV file, or a folder of files with the same header, once into a stored table.
 
     Missing markers become null, blank lines are skipped, and short records are padded with nulls. A large file is
-    parsed by many tasks, also if its fields hold line breaks.
+    parsed by the many tasks that scan it, also if its fields hold line breaks; see ``csv_splits``.
 
     Args:
         schema: the columns' names and types, in order. Without it, names come from the header and types are
@@ -83,10 +79,9 @@ def read_csv(
     if schema is not None and len(schema) != len(header):
         raise MalformedInputError(f"{path} has {len(header)} columns, but the schema has {len(schema)}.")
 
-    stored = stored_result(spark, lambda: _parse(_whole_records(_read_lines(spark, path)), header, schema))
-    if faulty := stored.where("fault IS NOT NULL").select("place.file_path", "fault").first():
-        raise MalformedInputError(f"{faulty.file_path} has {faulty.fault}.")
-    records, texts = stored.where("NOT is_header"), [F.col(f"field_{number}") for number in range(len(header))]
+    with same_splits(spark):
+        records = _store_records(cut_into_pieces(_read_lines(spark, path)), header, schema)
+    texts = [F.col(f"field_{number}") for number in range(len(header))]
 
     if schema is None:
         inferred = records.agg(*(csv_text.inferred_type(text, F.count("*")) for text in texts)).first()
@@ -123,73 +118,32 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Regroup the lines into pieces of ``text`` that begin and end between records, each with its ``place``.
-
-    Whether a line break ends a record depends on all quotes before it. So each piece first works out how it would end
-    for both ways of beginning. Chaining just those two bits tells which pieces begin inside a quoted field, and they
-    hand the rest of that record back to the piece where it started.
-    """
-    pieces = _cut_into_pieces(lines)
-    layout = materialize(_chain(pieces))
-    if faulty := layout.where("fault IS NOT NULL").first():
-        raise MalformedInputError(f"{faulty.place.file_path} {faulty.fault}.")
-
-    def fragment(owner: str, text: str) -> Column:
-        return F.struct(F.col(owner).alias("owner"), F.expr(text).alias("text"))
-
-    both = F.array(fragment("earlier", "left(text, handed_back)"), fragment("place", "substr(text, handed_back + 1)"))
-    fragments = pieces.join(layout, "place").select("place", "holds_header", F.inline(both)).where("text != ''")
-    dealt = fragments.repartition(shuffle_width(lines.sparkSession), "owner")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "")
-    regrouped = dealt.groupBy("owner").agg(text.alias("text"), F.bool_or("holds_header").alias("holds_header"))
-    return regrouped.withColumnRenamed("owner", "place")
-
-
-def _cut_into_pieces(lines: DataFrame) -> DataFrame:
-    size = max(rows_per_task(lines.sparkSession) // _PIECES_PER_TASK, 1)
-    line = F.monotonically_increasing_id().alias("line")
-    numbered = lines.select("_metadata.file_path", "_metadata.file_block_start", line, "value")
-    place = F.struct("file_path", "file_block_start", F.expr(f"line div {size}").alias("piece")).alias("place")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
-    pieces, text = numbered.groupBy(place).agg(F.concat(joined, F.lit("\n")).alias("text")), F.col("text")
-    facts = {
-        "is_utf8": F.is_valid_utf8(text),
-        "is_filled": text.rlike(r"[^ \t\r\n]"),
-        "opens": csv_text.ends_inside_quotes(text),
-        "stays_open": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
-        "rest": csv_text.rest_of_open_record(text),
-        "size": F.length(text),
-    }
-    return materialize(pieces.withColumns(facts))
-
-
-def _chain(pieces: DataFrame) -> DataFrame:
-    """Follow the quotes through each file, on one narrow row per piece."""
-    in_file = Window.partitionBy("place.file_path").orderBy("place")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    # Some pieces end alike however they begin. From the last of them on, each piece that opens a quote flips the state.
-    settled = F.last(F.when(F.col("opens") == F.col("stays_open"), F.col("flips")), ignorenulls=True).over(before)
-    counted = pieces.drop("text").withColumn("flips", F.count_if("opens").over(before))
-    chained = counted.withColumn("inside", (F.col("flips") - F.coalesce(settled, F.lit(0))) % 2 == 1)
-
-    is_unclosed = F.expr("if(inside, stays_open, opens)") & F.lead("size").over(in_file).isNull()
-    return chained.select(
-        "place",
-        F.expr("if(inside, coalesce(rest, size), 0)").alias("handed_back"),
-        F.last(F.expr("if(inside AND rest IS NULL, NULL, place)"), ignorenulls=True).over(before).alias("earlier"),
-        (F.col("is_filled") & (F.count_if("is_filled").over(before) == 0)).alias("holds_header"),
-        F.when(~F.col("is_utf8"), "is not UTF-8").when(is_unclosed, "ends inside a quoted field").alias("fault"),
-    )
+def _store_records(pieces: DataFrame, header: list[str], schema: StructType | None) -> DataFrame:
+    """Parse and store the whole records of some pieces, and then those that their fragments make up."""
+    stored = materialize(_parse(pieces, header, schema))
+    fault = F.concat("place.file_path", F.lit(" has "), "fault", F.lit("."))
+    noted = stored.where("fault IS NOT NULL OR owner IS NOT NULL")
+    first_fault, n_fragments = noted.agg(F.min(fault), F.count("owner")).first()
+    if first_fault:
+        raise MalformedInputError(first_fault)
+    records = stored.where("owner IS NULL AND NOT is_header")
+    if not n_fragments:
+        return records
+    fragments = stored.where("owner IS NOT NULL").withColumnsRenamed({"is_header": "holds_header", "fragment": "text"})
+    return records.union(_store_records(join_fragments(fragments), header, schema))
 
 
 def _parse(pieces: DataFrame, header: list[str], schema: StructType | None) -> DataFrame:
-    record = F.posexplode(csv_text.split_records(F.col("text"))).alias("number", "record")
-    records = pieces.select("place", "holds_header", record)
+    """Split pieces into records and fields. A fragment stays one row, which keeps its text."""
+    is_whole = F.col("owner").isNull()
+    found = F.when(is_whole, csv_text.split_records(F.col("text"))).otherwise(F.array("text"))
+    records = pieces.select("place", "owner", "holds_header", F.posexplode(found).alias("number", "record"))
     split = records.select(
         F.col("place").withField("record", F.col("number")).alias("place"),
+        "owner",
+        F.when(~is_whole, F.col("record")).alias("fragment"),
         F.expr("holds_header AND number = 0").alias("is_header"),
-        csv_text.split_fields(F.col("record")).alias("fields"),
+        F.when(is_whole, csv_text.split_fields(F.col("record"))).alias("fields"),
     )
     texts = {f"field_{number}": csv_text.missing_as_null(F.get("fields", number)) for number in range(len(header))}
     other_header = F.when(F.col("fields") != F.lit(header), "a header that differs from another file's")
