@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.made_up import START
+from twinsift.operators import ordering
 from twinsift.operators.ordering import SortRanges, fill_gaps, with_neighbours, with_position
 from twinsift.storage import materialize
 
@@ -62,6 +63,25 @@ def test_gaps_are_filled_across_many_ranges(rows, rows_per_task, marked):
     assert sorted(rows_of(filled)) == list(zip(range(60), carried(range(60)), carried(range(59, -1, -1))[::-1]))
 
 
+@pytest.mark.parametrize(("key_repeats", "most_keys"), [(1, 1_500), (40, 400)])
+def test_no_task_sorts_a_whole_large_sample_and_the_cuts_stay_the_same(spark, monkeypatch, key_repeats, most_keys):
+    text = F.when(F.col("id") < 10_000, "hot").otherwise(F.md5(F.col("id").cast("string")))
+    keyed = spark.range(30_000).withColumn("text", F.repeat(text, key_repeats))
+    loads, numbered = [], ordering._numbered
+
+    def recording(sample, ranges, name):
+        loads.extend(load for _, load in ranges.assign(sample).groupBy(ordering.RANGE).count().collect())
+        return numbered(sample, ranges, name)
+
+    monkeypatch.setattr(ordering, "_SAMPLED_RANGES_PER_TASK", 1_000)
+    by_one_task = SortRanges.balanced(keyed, ["text", "id"], rows_per_range=100)
+    monkeypatch.setattr(ordering, "_SAMPLED_RANGES_PER_TASK", 10)
+    monkeypatch.setattr(ordering, "_SAMPLED_BYTES_PER_TASK", 250_000)
+    monkeypatch.setattr(ordering, "_numbered", recording)
+    assert SortRanges.balanced(keyed, ["text", "id"], rows_per_range=100) == by_one_task
+    assert by_one_task.count == 300 and max(loads) < most_keys
+
+
 def test_plans_stay_short_with_thousands_of_ranges_and_long_keys(spark, rows_per_task):
     rows_per_task(2)
     rows = spark.range(4_000).withColumn("text", F.repeat(F.lpad("id", 4, "0"), 100))

@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 from twinsift.functions.columns import all_of, named, row_of, uniform_draw
-from twinsift.sizing import max_ranges, piece_size
+from twinsift.sizing import max_ranges, measure, piece_size
+from twinsift.storage import materialize, scratch_scope
 
 RANGE = "_range"
 
 _SAMPLE_PER_RANGE = 100
+# The share of a sample that one task sorts: that of so many ranges, or less if its keys are long.
+_SAMPLED_RANGES_PER_TASK = 128
+_SAMPLED_BYTES_PER_TASK = 32 * 2**20
 # Longer lists of cuts or border rows enter a plan through a subquery, so that its text stays short.
 _LONGEST_LITERAL = 16_384
 
@@ -56,11 +60,28 @@ class SortRanges:
         total = max(rows.count() if total_rows is None else total_rows, 1)
         rows_per_range = rows_per_range or piece_size(rows.sparkSession, total)
         wanted = min(max(math.ceil(total / rows_per_range), 2), max_ranges(rows.sparkSession))
-        value, in_order = row_of(columns), Window.orderBy("value")
-        drawn = rows.where(uniform_draw(value, 0) <= wanted * _SAMPLE_PER_RANGE / total).select(value.alias("value"))
-        tiles = drawn.distinct().coalesce(1).withColumn("tile", F.ntile(wanted).over(in_order))
-        firsts = tiles.withColumn("previous_tile", F.lag("tile").over(in_order)).where("tile > previous_tile")
-        cuts = sorted(firsts.select("tile", _to_json(F.col("value"))).collect())
+        with scratch_scope(rows.sparkSession):
+            return cls._at_quantiles(rows, columns, total, wanted, seed=0)
+
+    @classmethod
+    def _at_quantiles(cls, rows: DataFrame, columns: Sequence[str], total: int, wanted: int, seed: int) -> SortRanges:
+        """Cut at the quantiles of a sample. A sample too large for one task is itself sorted in coarser ranges."""
+        value = row_of(columns)
+        drawn = rows.where(uniform_draw(value, seed) <= wanted * _SAMPLE_PER_RANGE / total)
+        sample = drawn.select(value.alias("value")).distinct()
+        if wanted <= _SAMPLED_RANGES_PER_TASK:
+            in_order = Window.orderBy("value")
+            tiles = sample.coalesce(1).withColumn("tile", F.ntile(wanted).over(in_order))
+            tiles = tiles.withColumn("previous_tile", F.lag("tile").over(in_order))
+        else:
+            sample = materialize(sample)
+            size, n_bytes = (max(figure, 1) for figure in measure(sample))
+            tasks = math.ceil(max(wanted / _SAMPLED_RANGES_PER_TASK, n_bytes / _SAMPLED_BYTES_PER_TASK))
+            coarse = cls._at_quantiles(sample, ["value"], size, min(tasks, wanted // 2), seed + 1)
+            tiles = _numbered(sample, coarse, "at").selectExpr(
+                "value", f"at * {wanted} div {size} AS tile", f"greatest(at - 1, 0) * {wanted} div {size} previous_tile"
+            )
+        cuts = sorted(tiles.where("tile > previous_tile").select("tile", _to_json(F.col("value"))).collect())
         return cls(tuple(columns), tuple(cut for _, cut in cuts))
 
     @classmethod
@@ -96,13 +117,7 @@ class SortRanges:
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "sort_position") -> DataFrame:
     """Number the rows from 0 without gaps, ascending by ``order_by`` (nulls first), which must be unique."""
-    ranges = SortRanges.balanced(rows, order_by)
-    assigned = ranges.assign(rows)
-    sizes = dict(assigned.groupBy(RANGE).count().collect())
-    offsets = accumulate((sizes.get(number, 0) for number in range(len(ranges.cuts))), initial=0)
-    window = Window.partitionBy(RANGE).orderBy(*map(named, order_by))
-    position = _per_range(map(str, offsets), LongType()) + F.row_number().over(window) - 1
-    return ranges.partition(assigned).withColumn(name, position).drop(RANGE)
+    return _numbered(rows, SortRanges.balanced(rows, order_by), name)
 
 
 def with_position_nulls_last(
@@ -180,6 +195,15 @@ def top_ranked(rows: DataFrame, ascending_by: Sequence[Column], count: int, name
     return placed.select((F.col("_place") + 1).alias(name), "_row.*")
 
 
+def _numbered(rows: DataFrame, ranges: SortRanges, name: str) -> DataFrame:
+    assigned = ranges.assign(rows)
+    sizes = dict(assigned.groupBy(RANGE).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(len(ranges.cuts))), initial=0)
+    window = Window.partitionBy(RANGE).orderBy(*map(named, ranges.columns))
+    position = _per_range(map(str, offsets), LongType()) + F.row_number().over(window) - 1
+    return ranges.partition(assigned).withColumn(name, position).drop(RANGE)
+
+
 def _surroundings(
     assigned: DataFrame, ranges: SortRanges, row: Column, within: Sequence[str]
 ) -> tuple[Column, Column, Column]:
