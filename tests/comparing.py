@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from twinsift.operators import skew
+
 
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples."""
@@ -32,3 +34,17 @@ def run_sql(sql, data_dir):
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
+
+
+def count_meetings(monkeypatch):
+    """Return a list that receives, for each call of ``meet_once``, the rows of its join before any condition."""
+    counts, join = [], skew._join
+
+    def counting(left, right, on, *arguments, **options):
+        joined = join(left, right, on, *arguments, **options)
+        if on == ["group", "first", "second"]:
+            counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(skew, "_join", counting)
+    return counts

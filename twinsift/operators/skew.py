@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, name_list, named, row_of
 from twinsift.sizing import fits_broadcast, rows_per_task, shuffle_width
 from twinsift.sources.tables import constant_table
+from twinsift.storage import materialize
 
 # Bounds the broadcast: a key that doesn't make the list holds less than a tenth of an average partition.
 _HOT_KEYS_PER_PARTITION = 10
@@ -55,7 +56,9 @@ def salted_join(
     return _join(dealt.drop(*helpers), copied.drop(*helpers), [*on, "_salt"], how, fan_out).drop("_salt")
 
 
-def look_up(rows: DataFrame, stored: DataFrame, on: str, how: str = "inner", *, spread_by: ColumnNames) -> DataFrame:
+def look_up(
+    rows: DataFrame, stored: DataFrame, on: ColumnNames, how: str = "inner", *, spread_by: ColumnNames
+) -> DataFrame:
     """Join a stored table to ``rows``: by broadcast if it is measured to be small, else with hot keys salted."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), on, how)
@@ -77,6 +80,31 @@ def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str) -> DataFram
     return found
 
 
+def meet_once(members: DataFrame, is_candidate: Column) -> DataFrame:
+    """Test once every two members of a group of which at least one seeks partners, and return those that pass.
+
+    ``members`` has a ``group``, a struct ``member`` that is unique within it, and whether that member ``seeks``.
+    ``is_candidate`` sees two members as ``one`` and ``other``, and is applied inside the join.
+
+    A group of n members is cut into tiles of about 2√n, and each tile of seekers meets itself and the later tiles. So a
+    large group is shared by many tasks, and its pairs aren't formed a second time in the other direction.
+    """
+    total, seekers = F.count("*"), F.count_if("seeks")
+    size = 2 * F.sqrt(total)
+    counts = F.ceil(seekers / size).alias("seeking_tiles"), F.ceil((total - seekers) / size).alias("other_tiles")
+    groups = members.groupBy("group").agg(*counts, total.alias("total")).where("seeking_tiles > 0 AND total > 1")
+    tile = "if(seeks, pmod(hash(member), seeking_tiles), seeking_tiles + pmod(hash(member), greatest(other_tiles, 1)))"
+    sized = look_up(members, materialize(groups.drop("total")), "group", spread_by="member")
+    tiled = sized.withColumn("tile", F.expr(tile))
+
+    later = "explode(sequence(tile, seeking_tiles + other_tiles - 1))"
+    ones = tiled.where("seeks").selectExpr("group", "tile AS first", f"{later} AS second", "member AS one")
+    earlier = "explode(sequence(0, least(tile, seeking_tiles - 1)))"
+    others = tiled.selectExpr("group", f"{earlier} AS first", "tile AS second", "member AS other")
+    met = _join(ones, others.hint("merge"), ["group", "first", "second"], "inner", fan_out=2)
+    return met.where(F.expr("first < second OR one < other") & is_candidate).select("one", "other")
+
+
 def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, fan_out: int) -> DataFrame:
     if fan_out > 1:
         # Small inputs can still make a huge result, so Spark mustn't size this join by its inputs.
