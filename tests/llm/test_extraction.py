@@ -9,18 +9,22 @@ import html
 import random
 import re
 from functools import reduce
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
+from twinsift.llm import extraction
 from twinsift.llm.extraction import extract_main_text, infer_wrappers
 from twinsift.llm.html_tokens import LINKS, TEXT, tokenize
-from twinsift.llm.main_text import main_text
+from twinsift.llm.main_text import first_wrapper, main_text
 from twinsift.llm.queries import page_articles
-from twinsift.llm.wrappers import describe, dumps, first_wrapper, generalise, loads, read_page
+from twinsift.llm.wrappers import describe, dumps, generalise, loads, read_page
 
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>{story}"
@@ -105,7 +109,7 @@ def test_template_text_is_recognised_anywhere_in_a_slot():
 def test_a_headline_with_a_summary_does_not_displace_the_story():
     story = "Long story. " * 40
     page = f"<div class=a><h1>Title</h1><p>{'Summary. ' * 9}<p>By me</div><div class=b><p>{story}<p>{story}</div>"
-    assert main_text(page, None).split("\n") == ["Title", story.strip(), story.strip()]
+    assert main_text(page, None).split("\n") == ["Title", ("Summary. " * 9).strip(), "By me", *[story.strip()] * 2]
 
 
 @pytest.mark.parametrize(
@@ -117,8 +121,9 @@ def test_a_headline_with_a_summary_does_not_displace_the_story():
         ("<div>" * 5_000 + "deep", "deep"),
         ("&#" + "9" * 5_000 + ";" + "<a " * 5_000, "\ufffd"),
         ("<nav class=ſ>only furniture</nav>", ""),
+        ("&#" + "0" * 5_000 + "65;", "A"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_broken_markup(page, text):
     assert main_text(page, None) == main_text(page, wrapper_of([page] * 6)) == text
@@ -147,9 +152,149 @@ def test_a_story_in_unclosed_elements_stays_whole(depth):
     assert main_text("<div>".join(["", *lines]), None).split("\n") == lines
 
 
-def test_a_wrapper_stored_as_nested_json_is_read():
-    stored = '{"label": "group", "children": [{"label": "p", "repeated": true, "children": [{"label": "#text"}]}]}'
-    assert describe(loads(stored)) == "(<p>#text</p>)+"
+def texts_of(pages):
+    wrapper = wrapper_of(pages)
+    return [main_text(page, wrapper).split("\n") for page in pages]
+
+
+def random_name(draw):
+    return "".join(draw.choices("bcdfghjklmpqrstvwxz", k=8))
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("size", [2, 4, 5, 50])
+def test_an_article_does_not_depend_on_how_many_pages_its_host_has(layout, size):
+    draw = random.Random(20)
+    pages, articles = zip(*(made_up_page(draw, layout) for _ in range(size)))
+    assert texts_of(pages) == [article.split("\n") for article in articles]
+
+
+@pytest.mark.parametrize("size", [2, 5, 50])
+@pytest.mark.parametrize("box", ["article", "div"])
+@pytest.mark.parametrize("stamp", ["div", "p"])
+def test_copies_of_a_story_with_a_time_stamp_stay_whole(size, box, stamp):
+    draw = random.Random(21)
+    story = [plain.prose(draw, words) for words in (5, 40, 40)]
+    body = f"<{box}><h1>{story[0]}</h1><p>{story[1]}<p>{story[2]}</p>"
+    stamps = [f"Served at 12:{minute:02}" for minute in range(size)]
+    assert texts_of([f"{body}</{box}><{stamp}>{time}</{stamp}>" for time in stamps]) == [story] * size
+    assert texts_of([f"{body}<{stamp}>{time}</{stamp}>" for time in stamps]) == [[*story, time] for time in stamps]
+
+
+def test_edited_and_extended_versions_of_a_story_stay_whole():
+    draw = random.Random(22)
+    story = [plain.prose(draw, 40) for _ in range(7)]
+    edited = [text[:100] + "edit" + text[100:] for text in story[:5]] + story[5:]
+    for versions in ([story, edited], [story, [*story, plain.prose(draw, 80)]]):
+        assert texts_of(["<p>".join(["<article>", *version]) for version in versions]) == versions
+
+
+def test_what_only_copies_of_one_story_have_is_no_notice_on_a_large_site():
+    draw = random.Random(23)
+    stories = [plain.prose(draw, 40) for _ in range(9)]
+    quoting = [f"<article><p>{stories[0]}<blockquote>A quotation.</blockquote>"] * 20
+    assert texts_of(quoting + [f"<article><p>{story}" for story in stories])[0] == [stories[0], "A quotation."]
+
+
+@pytest.mark.parametrize("size", [2, 5, 50])
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_headings_and_list_items_that_every_article_has_stay(size, box):
+    draw = random.Random(24)
+    recipes = [[plain.prose(draw, 4), "Ingredients", "Salt", plain.prose(draw, 3), "Method"] for _ in range(size)]
+    recipes = [[*recipe, plain.prose(draw, 40)] for recipe in recipes]
+    layout = f"<{box}>" + "<h1>{}</h1><h2>{}</h2><ul><li>{}<li>{}</ul><h2>{}</h2><p>{}"
+    assert texts_of([layout.format(*recipe) for recipe in recipes]) == recipes
+
+
+def test_one_line_that_two_declared_articles_happen_to_share_stays():
+    draw = random.Random(25)
+    stories = [[plain.prose(draw, 40), "The end."] for _ in range(2)]
+    assert texts_of(["<p>".join(["<article>", *story]) for story in stories]) == stories
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<section id=related-work><p>kept</section>",
+        "<section class=related-work><p>kept</section>",
+        "<section id=discussion><p>kept</section>",
+        "<section id=advertising><p>kept</section>",
+        "<h2 id=social-history>kept</h2>",
+        "<div id=history-of-advertising>kept</div>",
+        "<table><tr><td><a href=x>kept</a></table>",
+        "<ul><li><a href=x>kept</a></ul>",
+        "<p>kept<div class=related-posts>gone</div><div id=comment-list>gone</div><h2 hidden>gone</h2>",
+    ],
+)
+def test_names_and_links_inside_an_article(markup):
+    draw = random.Random(26)
+    stories = [plain.prose(draw, 40) for _ in range(3)]
+    pages = [f"<article><p>{story}</p>{markup.replace('kept', story[:9])}</article>" for story in stories]
+    assert texts_of(pages) == [[story, story[:9].strip()] for story in stories]
+    assert main_text(pages[0], None).split("\n") == texts_of(pages)[0]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><p>{}<p>{}<p>{}</div><div class=b><p>{}</div>",
+        "<div class=a><p>{}</div><div class=b><p>{}<p>{}<p>{}</div>",
+        "<div class=a>{}<br>{}<br>{}</div><div class=b>{}</div>",
+        "<div><h1>{}</h1><p>{}</div><div><p>{}</div><div><p>{}</div>",
+        "<main><h1>{}</h1><div class=a><p>{}<p>{}</div><div class=b>{}</div></main>",
+        "<div class=a><h1>{}</h1></div><div class=b><div class=c><p>{}<p>{}</div><div class=d><p>{}</div></div>",
+    ],
+)
+@pytest.mark.parametrize("size", [1, 6])
+def test_a_story_in_several_boxes_stays_whole(layout, size):
+    draw = random.Random(27)
+    stories = [[plain.prose(draw, 40) for _ in range(4)] for _ in range(size)]
+    assert texts_of([layout.format(*story) for story in stories]) == stories
+
+
+def test_only_the_wrapper_can_find_the_article_among_meaningless_names():
+    draw = random.Random(28)
+    blurb = "".join(f"<p>{plain.prose(draw, 90)}" for _ in range(4))
+    stories = [[plain.prose(draw, 40) for _ in range(draw.randint(2, 4))] for _ in range(3)]
+    pages = [
+        f"<div class=qx><h1>The site</h1>{blurb}</div><div class=zk>{plain.prose(draw, 6)}</div><div class=wv>"
+        f"<p>{'<p>'.join(story)}</div><div class=pf>{blurb}</div>"
+        for story in stories
+    ]
+    assert texts_of(pages) == stories
+    assert all(main_text(page, None).split("\n") != story for page, story in zip(pages, stories))
+
+
+@pytest.mark.parametrize("period", [2, 4, 5, 26, 300])
+def test_groups_of_any_period_fold(period):
+    names = ["".join(letters) for letters in product(ascii_lowercase, repeat=2)][-period:]
+    page = read_page("".join(f"<div class={name}>text</div>" for name in names) * 20)
+    assert len(list(page.walk())) == 2 * period + 2 and page.children[0].repeated
+
+
+def test_names_that_differ_on_every_page_do_not_grow_the_wrapper():
+    draw = random.Random(29)
+
+    def page():
+        sections = "".join(f"<h2 id={random_name(draw)}>head</h2><p>text" for _ in range(draw.randint(1, 4)))
+        return f"<div class='post {random_name(draw)}'>{sections}</div><div id={random_name(draw)}>more</div>"
+
+    expression = "<div post>(<h2>#text</h2><p>#text</p>)+</div><div>#text</div>"
+    assert describe(wrapper_of(page() for _ in range(500))) == expression
+
+
+def test_wrappers_do_not_depend_on_the_partitions_and_read_like_sequential_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extraction, "_BITS_PER_MERGE", 3)
+    draw = random.Random(30)
+    made = [made_up_page(draw, layout) for layout in ["semantic", "named", "tables in a form"] * 25]
+    pages = plain.table(spark, [("http://one.example/", page) for page, _ in made], "url string, html string")
+    stored = []
+    for partitions in (1, 7):
+        pages.repartition(partitions).write.parquet(str(tmp_path / str(partitions)))
+        stored += rows_of(infer_wrappers(spark.read.parquet(str(tmp_path / str(partitions)))))
+    assert len(stored) == 2 and stored[0] == stored[1]
+    merged, sequential = loads(stored[0][-1]), wrapper_of(page for page, _ in made)
+    assert all(main_text(page, merged) == main_text(page, sequential) == article for page, article in made)
 
 
 INGREDIENTS = "<p> </p> <div> </div> <li> <h2> </h2> <br> <article> a b".split()
@@ -184,7 +329,7 @@ def test_sites_and_odd_rows_by_broadcast_and_by_shuffle(spark, rows_per_task, ta
 
 def test_a_site_whose_pages_share_thousands_of_nodes_keeps_its_template(spark):
     draw = random.Random(16)
-    index = "<nav>" + "".join(f"<div class={name}>entry</div>" for name in "abcdef" * 200) + "</nav>"
+    index = "<nav>" + "".join(f"<div class={random_name(draw)}>entry</div>" for _ in range(1_200)) + "</nav>"
     made = [made_up_page(draw, "unnamed") for _ in range(12)]
     rows = [("http://large.example/", page + index, article) for page, article in made]
     pages = plain.table(spark, rows, "url string, html string, article string")
@@ -197,10 +342,23 @@ def test_empty_table(spark):
     assert rows_of(extract_main_text(plain.table(spark, [], "url string, html string"))) == []
 
 
-def test_sample_corpus(spark, data_root):
-    expected = []
-    for page_id, url, page in plain.stored_rows(data_root / "sf0.1", "pages", "page_id", "url", "html"):
+def sample_articles(folder):
+    for page_id, url, page in plain.stored_rows(folder, "pages", "page_id", "url", "html"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        expected.append((page_id, url, text, len(text)))
-    assert_same_rows(page_articles(spark, str(data_root / "sf0.1")), expected)
+        yield page_id, url, text, len(text)
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_sample_corpus(spark, data_root, tables):
+    assert_same_rows(page_articles(spark, str(data_root / tables)), sample_articles(data_root / tables))
+
+
+def test_sample_corpus_without_any_telling_tag_or_name(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.1" / "pages.parquet"))
+    plain_boxes = F.replace("html", F.lit('class="ad"'), F.lit("class=q"))
+    for tag, name in {"nav": "x", "article": "y", "footer": "z"}.items():
+        opened = F.replace(plain_boxes, F.lit(f"<{tag}>"), F.lit(f"<div class={name}>"))
+        plain_boxes = F.replace(opened, F.lit(f"</{tag}>"), F.lit("</div>"))
+    found = extract_main_text(pages.withColumn("html", plain_boxes)).select("page_id", "url", "text", F.length("text"))
+    assert_same_rows(found, sample_articles(data_root / "sf0.1"))

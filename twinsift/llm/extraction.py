@@ -1,14 +1,15 @@
 """Extract the articles of web pages, with a wrapper inferred for each host from all its pages.
 
-Aligning a page with a wrapper and aligning two wrappers are the same step. So every task infers wrappers from the pages
-that it reads, and only those are shuffled and merged: a host with a third of the pages is no more work than many small
-ones.
+Aligning a page with a wrapper and aligning two wrappers are the same step. So every task turns the pages that it reads
+into wrappers without text, one for each structure that a host shows, and only those are shuffled. They are merged in a
+tree that follows the hashes of their structures: a host with a third of the pages is shared by many tasks, and no
+wrapper depends on how the input is partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,15 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
+from twinsift.llm.batches import slices
 from twinsift.llm.documents import ascii_lower, text_of
-from twinsift.llm.main_text import main_text
-from twinsift.llm.wrappers import Node, describe, dumps, first_wrapper, generalise, loads
+from twinsift.llm.main_text import first_wrapper, main_text
+from twinsift.llm.wrappers import Node, describe, dumps, generalise, loads, structure
 from twinsift.operators.skew import look_up
 from twinsift.sizing import spread
-from twinsift.storage import materialize
+from twinsift.storage import materialize, stored_result
 
-_WRAPPERS = "host string, n_pages bigint, expression string, wrapper string"
-_MERGE_SALTS = 256
+_WRAPPERS = "host string, branch bigint, n_pages bigint, wrapper string"
+# Each step of the merge unites the branches that differ only in this many last bits.
+_BITS_PER_MERGE = 10
 _CHARS_KEPT_PARSED = 16 * 2**20
 
 
@@ -35,22 +38,21 @@ def infer_wrappers(pages: DataFrame, *, url_column: str = "url", html_column: st
     A wrapper keeps every part that any page has. Pages without a host or without HTML teach nothing.
     """
 
-    def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, htmls = batch["host"].to_pylist(), batch["html"]
-            by_host = sorted(range(len(hosts)), key=hosts.__getitem__)
-            yield from _generalise_by_host((hosts[at], first_wrapper(htmls[at].as_py())) for at in by_host)
+    @F.arrow_udf("string")
+    def expression(stored: pa.Array) -> pa.Array:
+        return pa.array([describe(loads(wrapper.as_py())) for wrapper in stored], pa.string())
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return _generalise_by_host((row["host"], loads(row["wrapper"])) for row in rows)
+    def compute() -> DataFrame:
+        sources = spread(pages.select(_host(url_column).alias("host"), _html(html_column).alias("html")))
+        wrappers = materialize(sources.where("host != '' AND html != ''").mapInArrow(_wrap_pages, _WRAPPERS))
+        most_pages = wrappers.groupBy("host").agg(F.sum("n_pages").alias("total")).agg(F.max("total")).first()[0] or 0
+        later_merges = most_pages.bit_length() // _BITS_PER_MERGE
+        for bits in [63 - later_merges * _BITS_PER_MERGE, *[_BITS_PER_MERGE] * later_merges]:
+            gathered = wrappers.repartition("host", F.shiftright("branch", bits)).sortWithinPartitions("host", "branch")
+            wrappers = gathered.mapInArrow(partial(_merge_branches, bits), _WRAPPERS)
+        return wrappers.select("host", "n_pages", expression("wrapper").alias("expression"), "wrapper")
 
-    sources = spread(pages.select(_host(url_column).alias("host"), _html(html_column).alias("html")))
-    wrappers = materialize(sources.where("host != '' AND html != ''").mapInArrow(infer, _WRAPPERS))
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_MERGE_SALTS))], ["host"]):
-        gathered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = gathered.mapInArrow(merge, _WRAPPERS)
-    return materialize(wrappers)
+    return stored_result(pages.sparkSession, compute)
 
 
 def extract_main_text(
@@ -61,6 +63,7 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. The text is
     empty if there is no article, as for null HTML. Rows are read one by one and whole, however broken their markup. A
     page without a host or a wrapper is judged on its own, and so are the parts of a page that its wrapper lacks.
+    Repeated rows and copies of an article never make its text a notice, and of equal containers the first one leads.
 
     Args:
         wrappers: a stored result of ``infer_wrappers``, perhaps of an earlier crawl. By default those of ``pages``.
@@ -98,12 +101,28 @@ class _ParsedWrappers(dict):
         return self.setdefault(stored, loads(stored))
 
 
-def _generalise_by_host(wrappers: Iterable[tuple[str, Node]]) -> Iterator[pa.RecordBatch]:
-    """Fold each host's run of wrappers into one, holding no more than two at a time."""
-    for host, run in groupby(wrappers, itemgetter(0)):
-        merged = reduce(generalise, map(itemgetter(1), run))
-        row = {"host": host, "n_pages": merged.pages, "expression": describe(merged), "wrapper": dumps(merged)}
-        yield pa.RecordBatch.from_pylist([row])
+def _wrap_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each host one wrapper for each structure in a batch. That structure's hash is its ``branch``."""
+    for batch in slices(batches, "html"):
+        found: dict[tuple[str, int], Node] = {}
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            wrapper = first_wrapper(html.as_py())
+            if (known := found.setdefault((host, structure(wrapper)), wrapper)) is not wrapper:
+                generalise(known, wrapper)
+        yield pa.RecordBatch.from_pylist([_stored(*address, wrapper) for address, wrapper in found.items()])
+
+
+def _merge_branches(bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold each branch, and then in order those that differ only in the last bits, holding three at a time."""
+    rows = (row for batch in slices(batches, "wrapper") for row in batch.to_pylist())
+    for address, united in groupby(rows, lambda row: (row["host"], row["branch"] >> bits)):
+        branches = ((loads(row["wrapper"]) for row in own) for _, own in groupby(united, itemgetter("branch")))
+        merged = reduce(generalise, (reduce(generalise, branch) for branch in branches))
+        yield pa.RecordBatch.from_pylist([_stored(*address, merged)])
+
+
+def _stored(host: str, branch: int, wrapper: Node) -> dict:
+    return {"host": host, "branch": branch, "n_pages": wrapper.pages, "wrapper": dumps(wrapper)}
 
 
 def _host(url_column: str) -> Column:

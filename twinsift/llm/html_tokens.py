@@ -6,7 +6,10 @@ import re
 from collections.abc import Iterator
 from html import unescape
 
+from twinsift.llm.furniture import is_furniture
+
 OPEN, CLOSE, TEXT, LINKS = "open", "close", "#text", "#links"
+FURNITURE = " !"
 
 # Elements of the HTML standard: those that start a new block, and those of them that have no content.
 _BLOCKS = frozenset(
@@ -14,6 +17,8 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav object ol p pre section "
     "select summary svg table td template th tr ul video".split()
 )
+# Their ids name parts of a layout. Those of other elements are mostly link targets, which differ on every page.
+_NAMED_BY_ID = frozenset({"div", "table", "td"})
 _BREAKS = frozenset({"br", "hr"})
 _ALLOWED_IN_PARAGRAPHS = frozenset("audio button canvas object select svg template video".split())
 # The open elements that a start tag ends without an end tag.
@@ -42,9 +47,9 @@ _NAME = re.compile(r"[a-z]+(?:[-_]+[a-z]+)*", re.IGNORECASE | re.ASCII)
 def tokenize(html: str) -> Iterator[tuple[str, str]]:
     """Yield ``(OPEN, label)``, ``(CLOSE, tag)``, and ``(TEXT, block)`` or, if it is mostly links, ``(LINKS, block)``.
 
-    A label is the tag followed by the names in its class, id and role, without their numbers. A block is the decoded
-    text between two block-level tags or line breaks, with white space squeezed. Scripts, styles and comments yield
-    nothing.
+    A label is the tag followed by the names in its class, id and role, without their numbers, and by ``FURNITURE`` if
+    the markup says so. A block is the decoded text between two block-level tags or line breaks, with white space
+    squeezed. Scripts, styles and comments yield nothing.
     """
     open_tags: list[str] = []
     times_open = dict.fromkeys(_BLOCKS, 0)
@@ -76,7 +81,7 @@ def tokenize(html: str) -> Iterator[tuple[str, str]]:
                 yield CLOSE, closed
             open_tags.append(tag)
             times_open[tag] += 1
-            yield OPEN, _label(tag, attributes) if attributes else tag
+            yield OPEN, _label(tag, attributes) if attributes else _BARE_LABELS[tag]
     for tag in reversed(open_tags):
         yield CLOSE, tag
 
@@ -86,16 +91,21 @@ def _ends(tag: str, open_tag: str) -> bool:
 
 
 def _decode(text: str) -> str:
-    # A reference with thousands of digits names no character, and Python would refuse to read it as a number.
-    return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text) if "&#" in text else text)
+    if "&#" in text:
+        # Python refuses to read thousands of digits as a number. Without leading zeros, that many name no character.
+        text = re.sub(r"&#[0-9]{8,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", text))
+    return unescape(text)
 
 
 def _label(tag: str, attributes: str) -> str:
-    names = set()
+    classes, ids, is_hidden = [], [], False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            names.update(_NAME.findall(value))
-        elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            names.add("hidden")
-    return " ".join([tag, *sorted(names)])
+            (ids if name == "id" else classes).extend(_NAME.findall(value))
+        is_hidden |= name == "hidden" or (name == "style" and "display:none" in value.replace(" ", ""))
+    label = " ".join([tag, *sorted({*classes, *(ids if tag in _NAMED_BY_ID else ())})])
+    return label + FURNITURE if is_hidden or is_furniture(tag, classes, ids) else label
+
+
+_BARE_LABELS = {tag: _label(tag, "") for tag in _BLOCKS}

@@ -1,192 +1,121 @@
-"""Choose the slots of a wrapper that hold the article, and read them from a page.
+"""Choose the slots of a page that hold its article.
 
-The wrapper tells what no single page can: which text belongs to the template, and where the site's varying text usually
-lies. The names that the markup gives its parts tell varying furniture, such as adverts and comments, from the article.
+The page is narrowed down to the part with the headline or with most of the site's varying text (see ``slots``), and to
+the siblings that carry that text on. No part is dropped for being small. Inside the article everything stays but named
+furniture, menus, and notices that the wrapper proves to be the template's.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-
-from twinsift.llm.html_tokens import LINKS, TEXT
-from twinsift.llm.wrappers import GROUP, Node, align, checksum, read_page
-
-# Elements, and words in class, id and role attributes, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disclaimer discussion footer gdpr header hidden "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# Class names that begin with these describe a state or topic of their element, as ``has-sidebar`` does.
-_MODIFIERS = frozenset({"category", "has", "is", "no", "tag", "with", "without"})
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-_PARAGRAPHS = _HEADINGS | {"blockquote", "p", "pre"}
-_CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "td", "tr"})
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-_PAGES_TO_PROVE_A_TEMPLATE = 5
-# The share of the varying text that makes a container the article, without and with markup that says so.
-_DOMINANT_SHARE = 0.7
-_DECLARED_SHARE = 0.1
-# A container with less text than this many times its headline is only the head of a story.
-_STORY_PER_HEADLINE = 10
-# Text at so many levels of a nest in a row is one story, not a story inside its surroundings.
-_LEVELS_OF_A_RUN = 3
-
-
-@dataclass(slots=True, eq=False)
-class _Part:
-    """A part of a page without its furniture.
-
-    Attributes:
-        weight: the varying text that it holds on an average page of the site.
-        in_boxes: how much of that lies in repeated containers, as comments and teasers do.
-        chars, headline_chars: the length of all the text and of all the headlines that it holds on this page.
-        blocks: the text of a slot. Other parts hold theirs in ``parts``, so that deep nests don't copy it.
-        headed: the parts directly below it that hold a headline, the header of an article included.
-        is_declared: whether it is or holds an ``article`` or ``main`` element.
-    """
 
-    tag: str
-    weight: float = 0.0
-    in_boxes: float = 0.0
-    chars: int = 0
-    headline_chars: int = 0
-    blocks: list[tuple[int, str]] = field(default_factory=list)
-    parts: list[_Part] = field(default_factory=list)
-    headed: list[_Part] = field(default_factory=list)
-    is_declared: bool = False
+from twinsift.llm.slots import Block, Part, checksum, match_page
+from twinsift.llm.wrappers import Node, read_page
 
+_CONTAINERS = frozenset({"article", "center", "div", "form", "main", "section", "table", "td", "tr"})
+_MENUS = frozenset({"center", "div", "dl", "ol", "section", "table", "ul"})
 
-def main_text(html: str, wrapper: Node | None) -> str:
-    """Return the blocks of a page's article in page order, one per line. Without a wrapper the page is its own."""
-    page = read_page(html)
-    wrapper = wrapper or page
-    varying = _survey(page, wrapper, max(_PAGES_TO_PROVE_A_TEMPLATE, wrapper.pages // 2))
-    # If nothing varies, the site's pages are copies of one article rather than empty.
-    whole = varying if varying.weight else _survey(page, page, float("inf"))
-    return "\n".join(text for _, text in sorted(set(_article(whole))))
+# Lengths in characters: the shortest block that tells a story, the longest that may be a mere time stamp or counter,
+# and the most text that may be only the head of a story, with its summary and byline.
+_SHORTEST_STORY = 48
+_LONGEST_STAMP = 120
+_LONGEST_HEAD = 300
+# An edited copy of a block usually keeps this much of its start or of its end.
+_MARK_CHARS = 24
 
 
-def _survey(page: Node, wrapper: Node, proof: float) -> _Part:
-    """Match a page against a wrapper, at any depth. Text is the template's if ``proof`` pages all had it."""
-    whole = _Part(page.tag)
-    waiting, opened = [(whole, page, wrapper, False)], []
-    while waiting:
-        part, node, known, in_paragraph = waiting.pop()
+def first_wrapper(html: str) -> Node:
+    """Return the wrapper of a single page, which keeps figures about the text instead of the text."""
+    page = read_page(html)
+    longest = max((text for _, text in _article(match_page(page, page))), key=len, default="")
+    marks = sorted({checksum(longest[:_MARK_CHARS]), checksum(longest[-_MARK_CHARS:])})
+    for node in page.walk():
+        node.pages = 1
         if node.blocks:
-            if node.label != LINKS or in_paragraph:
-                _read_slot(part, node, known, proof)
-            continue
-        inner = []
-        for counterpart, child in align(known.children, node.children):
-            if child is None:
-                continue
-            is_furniture = _is_furniture(child, node)
-            if is_furniture and not (part.tag in ("article", "main") and "header" in child.label):
-                continue
-            inner.append((below := _Part(child.tag), is_furniture))
-            waiting.append((below, child, counterpart or child, in_paragraph or part.tag in _PARAGRAPHS))
-        opened.append((part, inner, known.repeated))
-    for part, inner, is_repeated in reversed(opened):
-        _add_up(part, inner, is_repeated)
-    return whole
-
-
-def _read_slot(part: _Part, node: Node, known: Node, proof: float) -> None:
-    fixed = set(known.fixed) if known.pages >= proof else ()
-    part.blocks = [block for block in node.blocks if checksum(block[1]) not in fixed] if fixed else node.blocks
-    part.chars, all_chars = _chars(part.blocks), _chars(node.blocks)
-    usual = known.chars / known.pages if known.chars else all_chars
-    part.weight = usual * part.chars / all_chars
-
-
-def _add_up(part: _Part, inner: list[tuple[_Part, bool]], is_repeated: bool) -> None:
-    """Complete a part from the finished ones below it. Those that are furniture give only their headlines."""
-    for below, is_furniture in inner:
-        if below.headline_chars:
-            part.headed.append(below)
-            part.headline_chars += below.headline_chars
-        if not is_furniture and below.chars:
-            part.parts.append(below)
-            part.chars += below.chars
-            part.weight += below.weight
-            part.in_boxes += below.in_boxes
-            part.is_declared |= below.is_declared
-    if part.tag == "h1":
-        part.headline_chars = part.chars
-    if is_repeated and part.tag in _CONTAINERS:
-        part.in_boxes = part.weight
-    part.is_declared |= part.tag in ("article", "main")
-
-
-def _article(part: _Part) -> list[tuple[int, str]]:
-    """Narrow a page down to the innermost container of its article, and keep a headline that stands outside it."""
-    headed = part
-    while part.parts and part.tag != "article" and (inner := _container_of_article(part)):
-        part, headed = inner, inner if inner.headline_chars else headed
-    blocks, waiting = [], [part, *_headlines(headed)]
-    while waiting:
-        blocks += (part := waiting.pop()).blocks
-        waiting += part.parts
-    return blocks
+            texts = [text for _, text in node.blocks]
+            node.chars, node.fixed, node.blocks = sum(map(len, texts)), sorted(set(map(checksum, texts))), []
+            node.story = marks if len(longest) >= _SHORTEST_STORY else None
+    return page
 
 
-def _headlines(whole: _Part) -> Iterator[_Part]:
-    waiting = [whole]
-    while waiting:
-        if (part := waiting.pop()).tag == "h1":
-            yield part
-        else:
-            waiting += part.headed
+def main_text(html: str, wrapper: Node | None) -> str:
+    """Return the blocks of a page's article in page order, one per line. Without a wrapper the page is its own.
 
+    Of several containers that are equally likely to be the article, the first one is.
+    """
+    page = read_page(html)
+    whole = match_page(page, wrapper or page)
+    if wrapper and not whole.headline and whole.form.weight <= _LONGEST_STAMP and not _has_notices(whole):
+        # Hardly anything varies, so the site's pages are copies of one article rather than empty.
+        whole = match_page(page, page)
+    return "\n".join(text for _, text in _article(whole))
 
-def _container_of_article(whole: _Part) -> _Part | None:
-    """Pick the one part that holds the article: by its markup, by its headline, or by holding most of the text."""
-    sizeable = [part for part in whole.parts if part.weight >= _DECLARED_SHARE * whole.weight]
-    if declared := [part for part in sizeable if part.is_declared]:
-        return max(declared, key=lambda part: part.weight)
-    containers = [part for part in sizeable if part.tag in _CONTAINERS]
-    if not containers or any(part.tag in _PARAGRAPHS and part.tag != "h1" for part in whole.parts):
-        return None
-    story = max(whole.parts, key=lambda part: part.weight - part.in_boxes)
-    if story in containers and story.headline_chars and story.weight > _STORY_PER_HEADLINE * story.headline_chars:
-        return story
-    dominant = next((part for part in containers if part.weight >= _DOMINANT_SHARE * whole.weight), None)
-    return None if dominant is whole.parts[-1] and _runs_on(whole) else dominant
 
+def _has_notices(whole: Part) -> bool:
+    waiting = [whole]
+    while waiting and not waiting[-1].notices:
+        waiting += waiting.pop().parts
+    return bool(waiting)
 
-def _runs_on(part: _Part) -> bool:
-    """Tell whether text goes on in ever deeper elements of one tag, as paragraphs do whose end tags are missing."""
-    for _ in range(_LEVELS_OF_A_RUN):
-        if part.parts[0].tag != TEXT or part.parts[-1].tag != part.tag:
-            return False
-        part = part.parts[-1]
-    return True
+
+def _article(page: Part) -> list[Block]:
+    """Narrow a page down to the innermost containers of its article, and keep a headline that stands outside them."""
+    blocks, waiting = set(), [(page, None, True)]
+    while waiting:
+        part, headline, is_outermost = waiting.pop()
+        headline = part.headline or headline
+        if lead := _lead(part, is_outermost):
+            waiting.append((lead, headline, is_outermost and len(part.parts) == 1 and not lead.is_declared))
+            waiting += ((sibling, None, False) for sibling in _continuations(part, lead))
+        else:
+            blocks.update(_text_of(part), _text_of(headline) if headline else ())
+    return sorted(blocks)
 
 
-def _is_furniture(node: Node, parent: Node) -> bool:
-    tag, *names = node.label.split()
-    if tag == GROUP:
-        return False
-    worded = ([word.lower() for word in _WORD.findall(name)] for name in names)
-    words = {word for name in worded if name[0] not in _MODIFIERS for word in name}
-    if tag not in _FURNITURE_TAGS and words.isdisjoint(_FURNITURE_WORDS):
-        return False
-    # Some sites wrap the whole page in a form, or in an element that is named after its sidebar.
-    holds_article = any(inner.tag in ("h1", "main") for inner in node.walk())
-    return not (holds_article and 2 * _text_size(node) > _text_size(parent))
+def _lead(whole: Part, is_outermost: bool) -> Part | None:
+    """Pick the container below ``whole`` where the article is at home, unless that is ``whole`` itself."""
 
+    def claim(part: Part) -> tuple:
+        return part.is_declared + bool(part.headline), part.weight - part.in_records, part.weight
 
-def _text_size(node: Node) -> int:
-    return sum(_chars(inner.blocks) for inner in node.walk() if inner.label != LINKS)
+    containers = (part for part in whole.parts if part.is_declared or (part.weight and part.tag in _CONTAINERS))
+    if whole.tag == "article" or not (lead := max(containers, key=claim, default=None)):
+        return None
+    loose = [part for part in whole.parts if part.weight and part.tag not in _CONTAINERS]
+    if lead.is_declared or not loose:
+        return lead
+    if lead.headline:
+        is_stray = not any(part.form.is_run for part in loose) and sum(part.weight for part in loose) <= _LONGEST_STAMP
+        return lead if is_stray and lead.weight > _LONGEST_STAMP else None
+    # A headline at the top of the whole page doesn't make everything beside it the article.
+    return lead if is_outermost and all(part.tag == "h1" for part in loose) else None
+
+
+def _continuations(whole: Part, lead: Part) -> Iterator[Part]:
+    """Yield the siblings that carry an article on. Nothing comes before its headline, or beside declared markup."""
+    if lead.is_declared:
+        return
+    form, so_far = lead.form, lead.weight
+    for part in whole.parts[whole.parts.index(lead) if lead.headline else 0 :]:
+        if part is lead or not (part.is_declared or (part.weight and part.tag in _CONTAINERS)):
+            continue
+        if 2 * part.in_records > part.weight:
+            reads_alike = part.label == lead.label and part.form.depth == form.depth
+        else:
+            holds_a_run = part.form.is_run and part.form.depth > 1
+            reads_alike = holds_a_run or (part.form.tag, part.form.depth) == (form.tag, form.depth)
+        if reads_alike or (so_far <= _LONGEST_HEAD and (part.is_declared or part.weight > so_far)):
+            form, so_far = max(form, part.form), so_far + part.weight
+            yield part
 
 
-def _chars(blocks: list[tuple[int, str]]) -> int:
-    return sum(len(text) for _, text in blocks)
+def _text_of(region: Part) -> Iterator[Block]:
+    """Yield the blocks of a region. An ``article`` element vouches for its links and its single recurring lines."""
+    is_vouched_for, waiting = region.tag == "article", [region]
+    while waiting:
+        part = waiting.pop()
+        if part.tag in _MENUS and not (part.has_text or is_vouched_for):
+            continue
+        waiting += part.parts
+        is_one_line = len({text for _, text in part.notices}) == 1 and len(part.notices) < len(part.blocks)
+        yield from part.blocks if is_vouched_for and is_one_line else set(part.blocks).difference(part.notices)

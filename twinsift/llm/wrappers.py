@@ -2,8 +2,9 @@
 
 After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). The first page is the first wrapper, and each further page is
 aligned with it. Where they differ the wrapper is generalised: text that varies leaves a *slot*, tags that repeat become
-a *repeated* group, and tags that only one side has become an *optional* group. There are no alternatives, so
-``describe`` gives expressions such as ``<article>(<h1>#text</h1>)?(<p>#text</p>)+</article>``.
+a *repeated* group, tags that only one side has become an *optional* group, and of names that differ in elements of the
+same shape only the common ones stay. There are no alternatives, so ``describe`` gives expressions such as
+``<article>(<h1>#text</h1>)?(<p>#text</p>)+</article>``.
 
 Markup may be nested to any depth, so trees are walked with explicit stacks instead of recursion.
 """
@@ -11,16 +12,18 @@ Markup may be nested to any depth, so trees are walked with explicit stacks inst
 from __future__ import annotations
 
 import json
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from operator import attrgetter
 
-from twinsift.llm.html_tokens import CLOSE, OPEN, tokenize
+import xxhash
+
+from twinsift.llm.html_tokens import CLOSE, FURNITURE, OPEN, tokenize
 
 GROUP = "group"
 
-_LONGEST_REPEATED_GROUP = 4
+_STORED_FIELDS = ("label", "optional", "repeated", "pages", "chars", "fixed", "story")
 
 
 @dataclass(slots=True)
@@ -30,24 +33,45 @@ class Node:
     Attributes:
         pages: how many pages have it.
         chars: the text that a slot held in all of them together.
-        fixed: checksums of blocks that a slot held in every one of them.
+        fixed: checksums of the blocks that a slot held in every one of them.
+        story: the marks that the articles of all those pages share. It is empty once they are known to tell different
+            stories, and None while none of them has told any.
         blocks: while a single page is read, the position and text of each block in a slot.
+        opening, shape: hashes of the labels, and of the bare tags, down to its first slot. They tell a menu from a
+            story when both are plain ``div`` elements, and are only ever compared within one process.
     """
 
     label: str
-    children: list[Node] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     pages: int = 1
     chars: int = 0
-    fixed: list[int] = field(default_factory=list)
+    fixed: Sequence[int] = ()
+    story: Sequence[int] | None = None
+    children: list[Node] = field(default_factory=list)
     blocks: list[tuple[int, str]] = field(default_factory=list)
+    opening: int = 0
+    shape: int = 0
 
     @property
     def tag(self) -> str:
         """The first word of the label."""
         return self.label.partition(" ")[0]
 
+    @property
+    def is_furniture(self) -> bool:
+        """Whether the markup calls it furniture."""
+        return self.label.endswith(FURNITURE)
+
+    def sealed(self) -> Node:
+        """Work out ``opening`` and ``shape``, once the children have theirs."""
+        first = self.children[0] if self.children else None
+        while first and first.label.startswith(GROUP):
+            first = first.children[0]
+        opening, shape = (first.opening, first.shape) if first else (0, 0)
+        self.opening, self.shape = hash((self.label, opening)), hash((self.tag, self.is_furniture, shape))
+        return self
+
     def walk(self) -> Iterator[Node]:
         """Yield this node and all below it."""
         waiting = [self]
@@ -58,40 +82,29 @@ class Node:
 
 def read_page(html: str) -> Node:
     """Turn a page into the expression that matches it, with its repetitions folded and its text in the slots."""
-    path = [Node(GROUP)]
+    path = [_Folding(Node(GROUP))]
     for position, (kind, value) in enumerate(tokenize(html)):
         if kind == OPEN:
-            path.append(Node(value))
-        elif kind == CLOSE:
-            closed = path.pop()
-            _append(path[-1].children, closed)
+            path.append(_Folding(Node(value)))
         else:
-            _append(path[-1].children, Node(kind, blocks=[(position, value)]))
-    return path[0]
-
-
-def first_wrapper(html: str) -> Node:
-    """Return the wrapper of a single page, which keeps figures about the text instead of the text."""
-    page = read_page(html)
-    for node in page.walk():
-        node.pages = 1
-        if node.blocks:
-            texts = [text for _, text in node.blocks]
-            node.chars, node.fixed, node.blocks = sum(map(len, texts)), sorted(set(map(checksum, texts))), []
-    return page
+            finished = path.pop().parent if kind == CLOSE else Node(kind, blocks=[(position, value)])
+            path[-1].append(finished.sealed())
+    return path[0].parent
 
 
 def generalise(wrapper: Node, other: Node) -> Node:
-    """Widen a wrapper, in place, to match all that another one with the same label matches. The other is used up."""
+    """Widen a wrapper, in place, to match all that another one with the same tag matches. The other is used up."""
     waiting = [(wrapper, other)]
     while waiting:
         mine, theirs = waiting.pop()
+        if mine.label != theirs.label and mine.tag != GROUP:
+            mine.label = " ".join(filter(set(theirs.label.split()).__contains__, mine.label.split()))
         mine.optional |= theirs.optional
         mine.repeated |= theirs.repeated
         mine.pages += theirs.pages
         if not mine.children and not theirs.children:
             mine.chars += theirs.chars
-            mine.fixed = mine.fixed and sorted(set(mine.fixed).intersection(theirs.fixed))
+            mine.fixed, mine.story = _common(mine.fixed, theirs.fixed), _common(mine.story, theirs.story)
             mine.blocks += theirs.blocks
             continue
         pairs = align(_regroup(mine.children, theirs.children), theirs.children)
@@ -105,15 +118,16 @@ def generalise(wrapper: Node, other: Node) -> Node:
 
 
 def align(known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node | None]]:
-    """Pair up two sequences in order: first nodes that open alike, then others by label. Mismatches pair with None."""
+    """Pair up two sequences in order: nodes that open alike, then by label, then by shape. The rest pair with None."""
     if _labels(known) == _labels(new):
         return list(zip(known, new))
-    return _align_by([_opening, lambda node: node.label], known, _regroup(new, known))
+    return _align_by([attrgetter(key) for key in ("opening", "label", "shape")], known, _regroup(new, known))
 
 
-def checksum(block: str) -> int:
-    """Identify a block of text."""
-    return zlib.crc32(block.encode())
+def structure(wrapper: Node) -> int:
+    """Hash the labels and nesting into 63 bits. Wrappers that agree in those merge to the same in any order."""
+    spelt = "".join(f"<{node.label}>{len(node.children)}" for node in wrapper.walk())
+    return xxhash.xxh3_64_intdigest(spelt.encode()) >> 1
 
 
 def describe(node: Node) -> str:
@@ -137,58 +151,81 @@ def describe(node: Node) -> str:
 
 
 def dumps(wrapper: Node) -> str:
-    """Write a wrapper as a flat JSON list of its nodes, the root first. Children are given by their place in it."""
-    fields = ("label", "optional", "repeated", "pages", "chars", "fixed")
-    nodes, rows = [wrapper], []
-    for node in nodes:
-        rows.append({name: value for name in fields if (value := getattr(node, name))})
-        if node.children:
-            rows[-1]["children"] = list(range(len(nodes), len(nodes) + len(node.children)))
-            nodes += node.children
-    return json.dumps(rows, separators=(",", ":"))
+    """Write a wrapper as a flat JSON list of its nodes, each after its children and with their number."""
+    facts = attrgetter(*_STORED_FIELDS)
+    return json.dumps([(len(node.children), *facts(node)) for node in wrapper.walk()][::-1], separators=(",", ":"))
 
 
 def loads(text: str) -> Node:
-    """Read what ``dumps`` wrote, or a wrapper that is stored as nested objects."""
-    stored = json.loads(text, object_hook=lambda fields: Node(**fields))
-    if isinstance(stored, Node):
-        return stored
-    for node in stored:
-        node.children = [stored[place] for place in node.children]
-    return stored[0]
-
-
-def _append(nodes: list[Node], node: Node) -> None:
-    """Add a node to a sequence. If its end then repeats what stands before, fold the two into one repeated group."""
-    nodes.append(node)
-    for size in range(1, min(_LONGEST_REPEATED_GROUP, len(nodes) - 1) + 1):
-        last, before = nodes[-size:], nodes[-size - 1]
-        if before.label.startswith(GROUP) and _alike(before.children, last):
-            start = -size - 1
-        elif _alike(nodes[-2 * size : -size], last):
-            start, before = -2 * size, _group(nodes[-2 * size : -size])
-        else:
-            continue
-        before.repeated = True
+    """Read what ``dumps`` wrote."""
+    finished: list[Node] = []
+    for n_children, *facts in json.loads(text):
+        first = len(finished) - n_children
+        finished[first:] = [Node(*facts, children=finished[first:]).sealed()]
+    return finished[0]
+
+
+class _Folding:
+    """The children of an open element. Whenever their end repeats what stands before it, the two become one group."""
+
+    __slots__ = ("_group_sizes", "_spelt", "parent")
+
+    def __init__(self, parent: Node) -> None:
+        # One letter for each child lets string search find the repeats.
+        self.parent, self._spelt, self._group_sizes = parent, "", ()
+
+    def append(self, node: Node | None) -> None:
+        nodes = self.parent.children
+        while node:
+            self._spelt = self._spelt[: len(nodes)] + chr(node.opening % 2**16)
+            nodes.append(node)
+            node = self._fold_end(nodes) if len(nodes) > 1 else None
+
+    def _fold_end(self, nodes: list[Node]) -> Node | None:
+        """Take a repetition off the end and return it as one node."""
+        before = nodes[-2]
+        if before.opening == nodes[-1].opening:
+            return self._take(nodes, -2, 1)
+        for size in self._group_sizes:
+            if size < len(nodes) and nodes[-size - 1].tag == GROUP and _alike(nodes[-size - 1].children, nodes[-size:]):
+                return self._take(nodes, -size - 1, size)
+        if size := self._period(nodes):
+            self._group_sizes = sorted({*self._group_sizes, size})
+            return self._take(nodes, -2 * size, size)
+        # A group's last member may go on repeating, as the paragraphs do in (heading, paragraphs)+.
+        if before.tag == GROUP and before.children[-1].opening == nodes[-1].opening:
+            generalise(before.children[-1], nodes.pop()).repeated = True
+        return None
+
+    def _period(self, nodes: list[Node]) -> int:
+        """Return the length of the shortest run of several nodes that stands twice at the end, or 0.
+
+        Such a run is at least as long as the distance to the nearest earlier copy of any ending shorter than it.
+        """
+        size, spelt = 2, self._spelt
+        while 2 * size <= len(spelt) and (start := spelt.rfind(spelt[-size:], 0, -size)) >= 0:
+            distance = len(spelt) - size - start
+            if distance == size and _alike(nodes[-2 * size : -size], nodes[-size:]):
+                return size
+            size = max(distance, size + 1)
+        return 0
+
+    @staticmethod
+    def _take(nodes: list[Node], start: int, size: int) -> Node:
+        earlier, last = _group(nodes[start:-size]), _group(nodes[-size:])
+        earlier.repeated = True
         del nodes[start:]
-        _append(nodes, generalise(before, _group(last)))
-        return
-    # A group's last member may go on repeating, as the paragraphs do in (heading, paragraphs)+.
-    if len(nodes) > 1 and nodes[-2].label.startswith(GROUP) and _alike(nodes[-2].children[-1:], [node]):
-        generalise(nodes[-2].children[-1], nodes.pop()).repeated = True
+        return generalise(earlier, last)
 
 
-def _alike(one: list[Node], other: list[Node]) -> bool:
-    return _labels(one) == _labels(other) and list(map(_opening, one)) == list(map(_opening, other))
+def _common(mine: Sequence[int] | None, theirs: Sequence[int] | None) -> Sequence[int] | None:
+    if mine is None or theirs is None:
+        return theirs if mine is None else mine
+    return mine and sorted(set(mine).intersection(theirs))
 
 
-def _opening(node: Node) -> tuple[str, ...]:
-    """The tags up to a node's first slot, which tell a menu from a story when both are plain ``div`` elements."""
-    labels = [node.label]
-    while node.children:
-        node = node.children[0]
-        labels.append(node.label)
-    return tuple(labels)
+def _alike(one: list[Node], other: list[Node]) -> bool:
+    return [node.opening for node in one] == [node.opening for node in other]
 
 
 def _labels(nodes: list[Node]) -> list[str]:
@@ -198,7 +235,7 @@ def _labels(nodes: list[Node]) -> list[str]:
 def _group(nodes: list[Node]) -> Node:
     if len(nodes) == 1:
         return nodes[0]
-    return Node(" ".join([GROUP, *(node.tag for node in nodes)]), nodes, pages=nodes[0].pages)
+    return Node(" ".join([GROUP, *(node.tag for node in nodes)]), pages=nodes[0].pages, children=nodes).sealed()
 
 
 def _regroup(nodes: list[Node], model: list[Node]) -> list[Node]:
@@ -207,13 +244,13 @@ def _regroup(nodes: list[Node], model: list[Node]) -> list[Node]:
         regrouped = []
         for node in nodes:
             regrouped.append(node)
-            if _labels(regrouped[-len(body) :]) == body:
+            if node.label == body[-1] and _labels(regrouped[-len(body) :]) == body:
                 regrouped[-len(body) :] = [_group(regrouped[-len(body) :])]
         nodes = regrouped
     return nodes
 
 
-def _align_by(keys: list, known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node | None]]:
+def _align_by(keys: list[Callable], known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node | None]]:
     if not (keys and known and new):
         return [(node, None) for node in known] + [(None, node) for node in new]
     pairs = []
