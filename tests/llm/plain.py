@@ -7,7 +7,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 from types import SimpleNamespace
@@ -107,6 +107,20 @@ def contamination(text, items, window=13):
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
+def containment(text, template, drift=0.25):
+    """Return the largest share of a template's 3-word shingles that a text holds at about their own distances."""
+
+    def shingles_of(source):
+        words = re.findall(r"[^\W_]+", source.lower())
+        return list(zip(words, words[1:], words[2:]))
+
+    wanted = shingles_of(template)
+    pairs = product(enumerate(shingles_of(text)), enumerate(wanted))
+    shared, slack = [(at - offset, one) for (at, one), (offset, other) in pairs if one == other], len(wanted) * drift
+    counts = (len({one for begins, one in shared if 0 <= begins - first <= slack}) for first, _ in shared)
+    return max(counts, default=0) / len(set(wanted))
+
+
 def tokenizer(ranks=None):
     if ranks is None:
         lines = (Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE).read_bytes().splitlines()

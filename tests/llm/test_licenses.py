@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from tests.comparing import rows_of
 from tests.llm import plain
+from twinsift.llm import licenses
 from twinsift.llm.license_texts import TEMPLATES, Template
-from twinsift.llm.licenses import ScanSettings, scan_licenses
+from twinsift.llm.licenses import TEMPLATE_SCHEMA, ScanSettings, scan_licenses
 from twinsift.llm.queries import document_licenses
 
 
@@ -73,6 +76,54 @@ def test_a_short_notice_inside_a_longer_one_yields_at_every_offset(spark):
     assert rows_of(scan_licenses(plain.table(spark, rows), templates).where("licenses != array('long')")) == []
 
 
+def test_another_version_is_not_reported(spark):
+    header = max((template.text for template in TEMPLATES if template.license == "GPL-3.0"), key=len)
+    # Made-up statements, most of them of versions that no template has.
+    cases = {
+        "GNU Affero General Public License, version 1": [],
+        "GNU Lesser General Public License, version 2.5": [],
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.1": [],
+        header.replace("version 3", "version 1"): [],
+        header.replace("version 3", "version 2").replace("later", "newer"): ["GPL-2.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+    }
+    assert dict(rows_of(scan_licenses(plain.table(spark, enumerate(cases))).select("text", "licenses"))) == cases
+
+
+@pytest.mark.parametrize("task_size", [20, 500_000])
+def test_recall_on_texts_edited_to_about_the_threshold_by_shuffle_and_by_broadcast(spark, rows_per_task, task_size):
+    rows_per_task(task_size)
+    draw, rows, expected = random.Random(10), [], {}
+    # Made-up licenses of random words.
+    templates = [Template(str(words), str(words), plain.prose(draw, words)) for words in (7, 18, 35, 70, 150)]
+    for number, template in enumerate(templates * 80):
+        words = template.text.split()
+        for _ in range(len(words) // 14 + draw.randrange(2)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = ["x"] * draw.randrange(3)
+        rows.append((number, " ".join([plain.prose(draw, draw.randrange(40)), *words, plain.prose(draw, 20)])))
+        if (share := plain.containment(rows[-1][1], template.text)) >= 0.8:
+            expected[number] = [(template.license, share)]
+    scanned = scan_licenses(plain.table(spark, rows), plain.table(spark, templates, TEMPLATE_SCHEMA)).collect()
+    found = {row.doc_id: [match[:2] for match in row.matches] for row in scanned if row.matches}
+    barely = [number for number, ((_, share),) in expected.items() if share < 0.85]
+    assert found.items() <= expected.items() and len(barely) > 100
+    assert sum(number in found for number in barely) >= 0.99 * len(barely)
+
+
+def test_the_work_for_a_quotation_is_linear_in_its_length(spark, monkeypatch):
+    draw, verified, verify = random.Random(11), [], licenses._verify
+
+    def counting(shared, *rest):
+        verified.append(shared.count())
+        return verify(shared, *rest)
+
+    monkeypatch.setattr(licenses, "_verify", counting)
+    template = Template("long", "long", plain.prose(draw, 4_000))
+    docs = plain.table(spark, [(1, f"{plain.prose(draw, 50)} {template.text}")])
+    assert scan_licenses(docs, [template]).first().matches == [("long", 1.0, 50)] and verified == [3_998]
+
+
 def test_no_documents_or_no_usable_templates(spark):
     assert rows_of(scan_licenses(plain.table(spark, []))) == []
     templates = [Template("tiny", "tiny", "two words"), Template("none", "none", None)]
@@ -83,4 +134,4 @@ def test_sample_corpus(spark, data_root):
     texts = dict(plain.stored_rows(data_root / "sf0.01", "documents", "doc_id", "text"))
     found = dict(rows_of(document_licenses(spark, str(data_root / "sf0.01")).select("doc_id", "licenses")))
     quoted = {doc_id: {one.license for one in TEMPLATES if one.text in text} for doc_id, text in texts.items()}
-    assert any(quoted.values()) and {doc_id: set(licenses) for doc_id, licenses in found.items()} == quoted
+    assert any(quoted.values()) and {doc_id: set(names) for doc_id, names in found.items()} == quoted

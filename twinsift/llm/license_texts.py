@@ -32,6 +32,7 @@ _GNU_HEADER = (
 _GNU_LICENSES = {
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
@@ -45,9 +46,10 @@ _COMMONS_LICENSES = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_WORDINGS = (
     Template("All-Rights-Reserved", "reserved", "All rights reserved"),
     Template("Apache-2.0", "Apache", "Apache License, Version 2.0"),
+    Template("Apache-2.0", "Apache", "Apache License 2.0"),
     Template("BSD-2-Clause", "BSD", _BSD_CONDITIONS),
     Template("BSD-3-Clause", "BSD", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"),
     Template("CC0-1.0", "CC", "CC0 1.0 Universal"),
@@ -80,3 +82,12 @@ TEMPLATES = (
     Template("MPL-2.0", "MPL", "Mozilla Public License Version 2.0"),
     Template("Unlicense", "Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# Source files state a license by a tag with its identifier.
+_TAGS = dict.fromkeys(
+    Template(license_id, family, f"SPDX-License-Identifier: {license_id}")
+    for license_id, family, _ in _WORDINGS
+    if family != "reserved"
+)
+
+TEMPLATES = (*_WORDINGS, *_TAGS)

@@ -1,16 +1,17 @@
 """Find license statements anywhere in a document, in Spark expressions alone.
 
-Documents are read in half-overlapping windows of word shingles, and templates in passages of half a window, so
-every passage of a quoted template lies whole in some window. MinHash bands of the windows probe a broadcast index
-of the passages. The text around each collision is then checked exactly for the share of the template's shingles
-that it contains. Only those surroundings are shuffled.
+Documents are read in half-overlapping windows of word shingles, and templates in passages of half a window, so every
+passage of a quoted template lies whole in some window. MinHash bands of the windows probe an index of the passages.
+Colliding windows are merged into regions, and each region is checked once, exactly, for the share of the template's
+shingles that it contains. So the work is linear in the length of a template, and only windows that share a shingle with
+some template ever leave the scan.
 """
 
 from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,18 @@ from pyspark.sql import functions as F
 
 from twinsift.llm.documents import attach, indexes, row_key, split_words, text_of
 from twinsift.llm.license_texts import TEMPLATES, Template
-from twinsift.sizing import BROADCAST_BYTES, measure, spread
+from twinsift.operators.skew import look_up
+from twinsift.sizing import spread
 from twinsift.sources.tables import constant_table
 from twinsift.storage import materialize, stored_result
 
+TEMPLATE_SCHEMA = "license string, family string, text string"
+
+# A shingle that ends in a version number, or in a later part of one.
+_STATES_A_VERSION = r"(^| )(version|v|\d+) \d+$"
+# The set of known shingles gets a 64-bit word for each of them, up to this many: 8 MB.
+_MOST_SET_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class ScanSettings:
@@ -29,12 +38,14 @@ class ScanSettings:
 
     Attributes:
         containment: the share of a template's distinct shingles that must occur together.
+        drift: how far insertions and deletions may shift those against each other, as a share of the template's length.
         miss_rate: the highest chance that a window holding that share of a passage collides with it in no band.
         shingle_words: the words in a shingle, and so in the shortest template.
         stride: the shingles in a passage and between the starts of windows. A window has twice as many.
     """
 
     containment: float = 0.8
+    drift: float = 0.25
     miss_rate: float = 0.001
     shingle_words: int = 3
     stride: int = 8
@@ -56,7 +67,7 @@ class ScanSettings:
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
+    templates: Sequence[Template] | DataFrame = TEMPLATES,
     settings: ScanSettings = ScanSettings(),
     *,
     id_column: str = "doc_id",
@@ -64,28 +75,26 @@ def scan_licenses(
 ) -> DataFrame:
     """Add to every row the sorted ``licenses`` that it states, and the ``matches`` behind them.
 
-    A match gives a ``license``, its best ``containment`` and ``near_word``, the start of the first window where that
-    was reached. Case and punctuation are ignored. A match yields to a better one of its family at the same place, but
-    its license still counts if it is stated elsewhere; equally good ones both stay. Rows without a statement, null and
-    empty texts included, get two empty arrays. Every row is judged by its own text, also if its id is null or repeated.
-    Templates shorter than a shingle match nothing.
+    A match gives a ``license``, its best ``containment`` and ``near_word``, about where that statement first begins.
+    Case and punctuation are ignored, and a template's version number must be among what is contained. A match yields to
+    a better one of its family at the same place, but its license still counts if it is stated elsewhere; equally good
+    ones both stay. Rows without a statement, null and empty texts included, get two empty arrays. Every row is judged
+    by its own text, also if its id is null or repeated. Templates shorter than a shingle match nothing.
 
-    Raises:
-        ValueError: if the templates are too large to broadcast. Scan for them in several calls then.
+    Args:
+        templates: a list, or a table of ``TEMPLATE_SCHEMA`` of any size. It is broadcast if measured to be small.
     """
     spark, key = docs.sparkSession, row_key(id_column, text_column)
 
     def compute() -> DataFrame:
-        numbered = [(number, *template) for number, template in enumerate(templates)]
-        table = constant_table(spark, numbered, "template int, license string, family string, text string")
-        worded = materialize(table.withColumn("words", _words(text_of("text"))).drop("text"))
-        index = materialize(_passage_index(worded, settings))
-        if measure(index)[1] + measure(worded)[1] > BROADCAST_BYTES:
-            raise ValueError("These templates are too large to broadcast; scan for fewer at a time.")
+        table = templates if isinstance(templates, DataFrame) else constant_table(spark, templates, TEMPLATE_SCHEMA)
+        library = materialize(_describe_templates(table, settings))
+        wording = materialize(library.select("template", F.posexplode("shingles").alias("offset", "shingle")))
         texts = spread(docs.select(key, text_of(text_column).alias("text")))
-        verified = _verify(_retrieve(texts, worded, index, settings), worded, settings)
-        longest = worded.agg(F.max(F.size("words"))).first()[0] or 0
-        return _best_matches(_unbeaten(_locate(verified), longest, settings))
+        windows = materialize(_windows(texts, wording, settings))
+        regions = _regions(_collisions(windows, materialize(_passage_index(library, settings)), settings), settings)
+        statements = _verify(_shared_shingles(regions, windows, wording, settings), library.drop("shingles"), settings)
+        return _best_matches(_unbeaten(statements))
 
     found = attach(docs, key, stored_result(spark, compute))
     return found.withColumns({name: F.coalesce(name, F.array()) for name in ("licenses", "matches")})
@@ -95,23 +104,77 @@ def _words(text: Column) -> Column:
     return split_words(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def _shingles(settings: ScanSettings, combine: Callable[..., Column]) -> Column:
-    """Combine each run of neighbouring ``words`` into one value."""
-    width = settings.shingle_words
-    starts = indexes(F.size("words") - width + 1)
-    return F.transform(starts, lambda at: combine(*(F.get("words", at + offset) for offset in range(width))))
+def _shingle(at: Column, settings: ScanSettings) -> Column:
+    return F.concat_ws(" ", *(F.get("words", at + offset) for offset in range(settings.shingle_words)))
+
+
+def _shingle_starts(settings: ScanSettings) -> Column:
+    return indexes(F.size("words") - settings.shingle_words + 1)
+
+
+def _shingles(settings: ScanSettings) -> Column:
+    return F.transform(_shingle_starts(settings), lambda at: _shingle(at, settings))
+
+
+def _describe_templates(table: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Give each ``template`` its ``shingles``, what a match needs of them, and the ``reach`` of a match in strides."""
+    names = "license", "family"
+    number = F.xxhash64(*(text_of(name) for name in (*names, "text"))).alias("template")
+    worded = table.select(number, *names, _words(text_of("text")).alias("words")).distinct()
+    shingled = worded.where(F.size("words") >= settings.shingle_words).withColumn("shingles", _shingles(settings))
+    distinct, slack = F.array_distinct("shingles"), F.floor(F.size("shingles") * settings.drift).cast("int")
+    facts = {
+        "n_words": F.size("words"),
+        "n_wanted": F.size(distinct),
+        "n_versions": F.size(F.filter(distinct, lambda shingle: shingle.rlike(_STATES_A_VERSION))),
+        "slack": slack,
+        "reach": F.ceil((F.size("shingles") + slack) / settings.stride).cast("int") + 1,
+        "longest_in_family": F.max(F.size("words")).over(Window.partitionBy("family")),
+    }
+    return shingled.withColumns(facts).drop("words")
+
+
+def _windows(texts: DataFrame, wording: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Return the ``words`` of each window from ``start`` on. One that holds no template's shingle can't collide."""
+    stride, (known, size) = settings.stride, _known_shingles(wording)
+
+    def bit_is_set(hashed: Column) -> Column:
+        return F.bit_get(F.get("known", F.pmod(F.shiftright(hashed, 6), F.lit(size))), hashed.bitwiseAND(63)) == 1
+
+    def window(number: Column) -> Column:
+        words = F.slice("words", number * stride + 1, 2 * stride + settings.shingle_words - 1)
+        return F.struct((number * stride).alias("start"), words.alias("words"))
+
+    worded = texts.select("key", _words(F.col("text")).alias("words")).withColumn("known", known)
+    hashes = F.transform(_shingle_starts(settings), lambda at: F.hash(_shingle(at, settings)))
+    strides = F.transform(hashes, lambda hashed, at: F.when(bit_is_set(hashed), F.floor(at / stride).cast("int")))
+    in_two_windows = F.transform(F.array_compact(strides), lambda number: F.array(number - 1, number))
+    numbers = F.array_remove(F.array_distinct(F.flatten(in_two_windows)), -1)
+    return worded.withColumn("found", F.transform(numbers, window)).select("key", F.inline_outer("found")).dropna()
+
+
+def _known_shingles(wording: DataFrame) -> tuple[Column, int]:
+    """Return an array of bounded size with a bit set for each shingle's hash, and that size."""
+    size, hashed = min(max(wording.count(), 2**14), _MOST_SET_WORDS), F.col("hashed")
+    bits = wording.select(F.hash("shingle").alias("hashed")).select(
+        F.pmod(F.shiftright(hashed, 6), F.lit(size)).alias("id"), F.expr("shiftleft(1L, hashed & 63)").alias("bits")
+    )
+    words = wording.sparkSession.range(size).withColumn("bits", F.lit(0)).union(bits).groupBy("id")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]
+    return words.agg(F.bit_or("bits").alias("bits")).agg(in_order).scalar(), size
 
 
 def _band_keys(pieces: DataFrame, size: int, bands: Column) -> DataFrame:
-    """Give the ``size`` ``shingles`` from ``start`` on one row per band, with a ``band_key`` of its MinHash values."""
-    shingles = {f"shingle_{at}": F.get("shingles", F.col("start") + at).cast("bigint") for at in range(size)}
+    """Give each piece of at most ``size`` ``shingles`` one row per band, with a ``band_key`` of its MinHash values."""
+    hashed = pieces.withColumn("shingles", F.transform("shingles", lambda shingle: F.hash(shingle).cast("bigint")))
+    hashes = {f"hash_{at}": F.get("shingles", at) for at in range(size)}
 
     def min_hash(factor: str) -> Column:
         # Multiplying by an odd number permutes the 32-bit hashes.
-        permuted = ((F.col(name) * F.col(factor)).bitwiseAND(0xFFFFFFFF) for name in shingles)
+        permuted = ((F.col(name) * F.col(factor)).bitwiseAND(0xFFFFFFFF) for name in hashes)
         return F.when(F.col(factor) > 0, F.least(*permuted))
 
-    banded = pieces.withColumns(shingles).select("*", F.inline_outer(bands).alias("first", "second"))
+    banded = hashed.withColumns(hashes).select("*", F.inline_outer(bands).alias("first", "second"))
     return banded.withColumn("band_key", F.xxhash64("first", min_hash("first"), min_hash("second")))
 
 
@@ -122,94 +185,80 @@ def _bands(rows: int, count: int) -> Column:
     return F.expr("array(" + ", ".join(f"struct({first}L, {second}L)" for first, second in factors) + ")")
 
 
-def _passage_index(templates: DataFrame, settings: ScanSettings) -> DataFrame:
+def _passage_index(library: DataFrame, settings: ScanSettings) -> DataFrame:
     stride = settings.stride
-    hashed = templates.select("template", F.size("words").alias("reach"), _shingles(settings, F.hash).alias("shingles"))
-    passages = hashed.withColumn("start", F.explode(indexes(F.size("shingles"), stride)))
-    size = F.size(F.array_distinct(F.slice("shingles", F.col("start") + 1, stride)))
+    cut = F.transform(indexes(F.size("shingles"), stride), lambda start: F.slice("shingles", start + 1, stride))
+    passages = library.select("template", "reach", F.explode(cut).alias("shingles"))
     bands_by_size = F.array(*(_bands(*settings.banding(size)) for size in range(1, stride + 1)))
-    banded = _band_keys(passages, stride, F.get(bands_by_size, size - 1))
+    banded = _band_keys(passages, stride, F.get(bands_by_size, F.size(F.array_distinct("shingles")) - 1))
     return banded.select("band_key", "template", "reach").distinct()
 
 
-def _retrieve(texts: DataFrame, templates: DataFrame, index: DataFrame, settings: ScanSettings) -> DataFrame:
-    """Return each colliding window once per template, with all the ``surroundings`` that the template could span."""
-    stride = settings.stride
-    most_bands = dict(sorted(settings.banding(size) for size in range(1, stride + 1)))
+def _collisions(windows: DataFrame, index: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Return each window once for every template that it collides with."""
+    most_bands = dict(sorted(settings.banding(size) for size in range(1, settings.stride + 1)))
     bands = F.concat(*(_bands(rows, count) for rows, count in most_bands.items()))
-    worded = texts.select("key", _words(F.col("text")).alias("words"))
-    hashed = worded.withColumn("shingles", _shingles(settings, F.hash))
-    listed = hashed.withColumn("starts", _window_starts(templates, settings))
-    windows = listed.withColumn("start", F.explode_outer("starts")).where("start IS NOT NULL")
-    collisions = _band_keys(windows, 2 * stride, bands).join(F.broadcast(index), "band_key")
-    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
-    around = F.slice("words", first + 1, F.col("start") + 2 * stride + F.col("reach") - first)
-    return collisions.select("key", "template", "start", F.array_join(around, " ").alias("surroundings")).distinct()
-
-
-def _window_starts(templates: DataFrame, settings: ScanSettings) -> Column:
-    """List the windows worth signing. One that shares no shingle with any template can't collide in any band."""
-    listed = templates.select(F.explode(_shingles(settings, F.hash))).distinct().collect()
-    known, stride = ", ".join(str(shingle) for (shingle,) in listed) or "NULL", settings.stride
-    shares_one = f"exists(slice(shingles, start + 1, {2 * stride}), shingle -> shingle IN ({known}))"
-    return F.expr(f"filter(sequence(0, size(shingles), {stride}), start -> {shares_one})")
-
-
-def _verify(candidates: DataFrame, templates: DataFrame, settings: ScanSettings) -> DataFrame:
-    spelt = _shingles(settings, lambda *words: F.concat_ws(" ", *words))
-    worded = templates.select("template", "license", "family", F.size("words").alias("reach"), spelt.alias("wording"))
-    wanted = worded.withColumn("wanted", F.array_distinct("wording"))
-    compared = candidates.withColumn("words", F.split("surroundings", " ")).join(F.broadcast(wanted), "template")
-    counted = compared.withColumn("spelt", spelt).withColumn("shared", F.size(F.array_intersect("wanted", "spelt")))
-    measured = counted.withColumn("containment", F.try_divide("shared", F.size("wanted")))
-    return measured.where(F.col("containment") >= settings.containment)
-
-
-def _locate(verified: DataFrame) -> DataFrame:
-    """Add each match's ``place``: the word where its template ``begins``, and as ``fit`` the share of it found there.
-
-    Surroundings may take in a similar statement next door. Read from either side, the last of the template's shingles
-    to turn up is one that such a neighbour lacks, so the template is laid over the text at that shingle.
-    """
-    first = F.greatest(F.col("start") - F.col("reach"), F.lit(0))
+    signed = _band_keys(windows.withColumn("shingles", _shingles(settings)), 2 * settings.stride, bands)
+    collided = look_up(signed.select("key", "start", "band_key"), index, "band_key", spread_by="key")
+    return collided.drop("band_key").distinct()
 
-    def offset(shingles: Column, wording: Column) -> Column:
-        last_new = F.try_element_at(F.array_intersect(shingles, "wanted"), F.lit(-1))
-        return (F.array_position(shingles, last_new) - F.array_position(wording, last_new)).cast("int")
 
-    def place(at: Column) -> Column:
-        covered = F.slice("spelt", F.greatest(at, F.lit(0)) + 1, F.size("wording") + F.least(at, F.lit(0)))
-        fit = F.try_divide(F.size(F.array_intersect(covered, "wanted")), F.size("wanted"))
-        return F.struct(fit.alias("fit"), (first + at).alias("begins"))
+def _regions(collisions: DataFrame, settings: ScanSettings) -> DataFrame:
+    """List once each ``start`` of a stride that a template may cover, given the windows that it collides with."""
+    stride, in_order = settings.stride, Window.partitionBy("key", "template").orderBy("start")
+    reach = F.col("reach") * stride
+    first = F.greatest(F.col("start") - reach, F.lag("start").over(in_order) + reach + stride, F.lit(0))
+    starts = F.explode(F.sequence("first", F.col("start") + reach, F.lit(stride)))
+    return collisions.withColumn("first", first).select("key", "template", starts.alias("start"))
 
-    from_start = offset(F.col("spelt"), F.col("wording"))
-    from_end = F.size("spelt") - F.size("wording") - offset(F.reverse("spelt"), F.reverse("wording"))
-    return verified.withColumn("place", F.array_max(F.transform(F.array(from_start, from_end), place)))
 
+def _shared_shingles(regions: DataFrame, windows: DataFrame, wording: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Return each ``shingle`` that a region shares with its template, and the word where it says that ``begins``."""
+    covered = regions.join(windows.distinct(), ["key", "start"])
+    first_stride = F.posexplode(F.slice(_shingles(settings), 1, settings.stride)).alias("at", "shingle")
+    spelt = materialize(covered).select("key", "template", "start", first_stride)
+    shared = look_up(spelt, wording, ["template", "shingle"], spread_by="key")
+    return shared.selectExpr("key", "template", "shingle", "start + at - offset AS begins")
+
+
+def _verify(shared: DataFrame, library: DataFrame, settings: ScanSettings) -> DataFrame:
+    """Slide each template along its regions, and return the places where it finds enough of its shingles.
+
+    A shingle counts from the place that it names until ``slack`` words later, and only once at a time.
+    """
+    described = look_up(shared, library, "template", spread_by="key").repartition("key")
+    expiry = F.col("begins") + F.col("slack") + 1
+    earlier_expiry = F.lag(expiry).over(Window.partitionBy("key", "template", "shingle").orderBy("begins"))
+    spans = described.withColumns({"arrives": F.greatest("begins", earlier_expiry), "leaves": expiry})
+    changes = spans.selectExpr("*", "stack(2, arrives, 1, leaves, -1) AS (place, change)")
+
+    so_far = Window.partitionBy("key", "template").orderBy("place")
+    of_version = F.when(F.col("shingle").rlike(_STATES_A_VERSION), F.col("change")).otherwise(0)
+    counted = changes.withColumns({"found": F.sum("change").over(so_far), "versions": F.sum(of_version).over(so_far)})
+    measured = counted.withColumn("containment", F.col("found") / F.col("n_wanted"))
+    is_contained = F.col("containment") >= settings.containment
+    return measured.where(is_contained & F.expr("versions = n_versions AND place = begins"))
 
-def _unbeaten(located: DataFrame, longest: int, settings: ScanSettings) -> DataFrame:
-    """Drop each ``match`` that a better one of its family overlaps. No template has more than ``longest`` words."""
-    quality = F.struct("containment", "place.fit", "shared").alias("quality")
-    facts = ("template", "family", "start", "reach", "place.begins")
-    match = F.struct(quality, (-F.col("start")).alias("earliness"), *facts)
-    farthest = 2 * (longest + settings.stride)
-    nearby = Window.partitionBy("key").orderBy("start").rangeBetween(-farthest, farthest)
 
-    def beats(one: Column, other: Column, kin: str) -> Column:
-        overlap = (one["begins"] < other["begins"] + other["reach"]) & (other["begins"] < one["begins"] + one["reach"])
-        return (one[kin] == other[kin]) & overlap & (one["quality"] > other["quality"])
+def _unbeaten(statements: DataFrame) -> DataFrame:
+    """Drop each statement that mostly overlaps one of its family with more ``evidence``: shingles found less missed."""
+    reading = F.struct(F.expr("2 * found - n_wanted AS evidence"), "begins", F.expr("begins + n_words AS ends"))
+    stretch = F.floor(F.col("begins") / F.col("longest_in_family")).alias("stretch")
+    readings = statements.select("key", "family", "license", "containment", stretch, reading.alias("own")).distinct()
+    nearby, own = Window.partitionBy("key", "family").orderBy("stretch").rangeBetween(-1, 1), F.col("own")
 
-    def settle(matches: DataFrame, kin: str) -> DataFrame:
-        compared = matches.withColumn("rivals", F.collect_list("match").over(nearby))
-        return compared.where(~F.exists("rivals", lambda rival: beats(rival, F.col("match"), kin))).drop("rivals")
+    def beats(rival: Column) -> Column:
+        overlap = F.least(rival["ends"], own["ends"]) - F.greatest(rival["begins"], own["begins"])
+        shorter = F.least(rival["ends"] - rival["begins"], own["ends"] - own["begins"])
+        return (2 * overlap > shorter) & (rival["evidence"] > own["evidence"])
 
-    # Each template first finds its own places, so that a reading pieced together from two statements beats neither.
-    return settle(settle(located.select("key", "license", "start", match.alias("match")), "template"), "family")
+    return readings.withColumn("rivals", F.collect_list(own).over(nearby)).where(~F.exists("rivals", beats))
 
 
 def _best_matches(unbeaten: DataFrame) -> DataFrame:
-    best = unbeaten.groupBy("key", "license").agg(F.max("match").alias("match"))
-    containment = F.col("match.quality.containment").alias("containment")
-    shown = F.struct("license", containment, F.col("match.start").alias("near_word"))
+    near_word = F.min_by(F.greatest("own.begins", F.lit(0)), F.struct(-F.col("containment"), "own.begins"))
+    containment = F.max("containment").alias("containment")
+    best = unbeaten.groupBy("key", "license").agg(containment, near_word.alias("near_word"))
+    shown = F.struct("license", "containment", "near_word")
     matches = best.groupBy("key").agg(F.sort_array(F.collect_list(shown)).alias("matches"))
     return matches.select("key", F.col("matches.license").alias("licenses"), "matches")
