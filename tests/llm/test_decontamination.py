@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.llm import plain
+from twinsift.llm import decontamination
 from twinsift.llm.decontamination import cut_hits, drop_contaminated, find_contamination
 from twinsift.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 
@@ -17,7 +19,7 @@ LONG_ITEMS = [(2, QUESTION), (10, QUESTION), (10, QUESTION)]
 ITEMS = [*LONG_ITEMS, (3, "Two words"), (4, "Élan"), (5, "?!"), (6, None), (None, "no id")]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2_000, 2**20])
+@pytest.mark.parametrize("broadcast_bytes", [40, 2**20])
 def test_hits_with_a_benchmark_in_several_parts_or_one(spark, broadcast_bytes):
     filler = plain.prose(random.Random(6), 30_000)
     texts = [None, "", "...", "two", "élan Élan", "no id"]
@@ -33,6 +35,36 @@ def test_hits_with_a_benchmark_in_several_parts_or_one(spark, broadcast_bytes):
         assert row.contaminated == (hit > 0 and 20 * hit >= words)
 
 
+def test_a_million_windows_take_one_scan_that_lets_only_hits_through(spark, monkeypatch):
+    passed, suspects = [], decontamination._suspects
+
+    def counting(*arguments):
+        found = suspects(*arguments)
+        passed.append(found.where("phrase IS NOT NULL").count())
+        assert not plain.uses_python(found)
+        return found
+
+    monkeypatch.setattr(decontamination, "_suspects", counting)
+    words = F.sequence(F.col("id") * 1_012, F.col("id") * 1_012 + 1_011).cast("array<string>")
+    benchmark = spark.range(1_000).select(F.col("id").alias("item_id"), F.array_join(words, " ").alias("text"))
+    docs = plain.table(spark, [(1, " ".join(map(str, range(5_070, 5_090)))), (2, plain.prose(random.Random(1), 9_000))])
+    assert_same_rows(find_contamination(docs, benchmark).selectExpr("n_hit", "string(items)"), [(20, "[5]"), (0, "[]")])
+    assert passed == [8]
+
+
+def test_a_prompt_that_many_items_share_names_each_of_them_once(spark, monkeypatch):
+    rows, summarize = [], decontamination._summarize
+
+    def counting(suspects, hits, items, percent):
+        rows.extend([hits.count(), items.count()])
+        return summarize(suspects, hits, items, percent)
+
+    monkeypatch.setattr(decontamination, "_summarize", counting)
+    benchmark = plain.table(spark, [(number, f"{QUESTION} case{number}") for number in range(1_000)], BENCHMARK)
+    found = find_contamination(plain.table(spark, [(1, f"{QUESTION} or " * 200)]), benchmark).first()
+    assert (found.n_hit, len(found["items"])) == (4_000, 1_000) and rows == [200 * 8, 1_000]
+
+
 def test_spans_or_documents_are_removed(spark):
     texts = [f"» Before, {QUESTION}! After.", "Clean.", None, "(Two words)" + " x" * 50]
     docs = plain.table(spark, enumerate(texts, 1))

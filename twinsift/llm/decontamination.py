@@ -1,7 +1,8 @@
 """Find and remove benchmark passages in training documents, in Spark expressions alone.
 
-The word windows of the benchmark are hashed and broadcast. Every window of every document probes that set where the
-document lies, and a hit counts only if its words are equal too. Only hits are shuffled.
+The hashes of the benchmark's distinct word windows are broadcast as a packed set, at eight bytes each. Every window of
+every document probes that set where the document lies. Only the few that it holds leave the scan, and those are hits if
+their words are equal too. Items are looked up last, once for each document and set of items.
 
 Words are runs of digits, letters A to Z in either case, and characters beyond ASCII.
 """
@@ -9,7 +10,7 @@ Words are runs of digits, letters A to Z in either case, and characters beyond A
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
 from twinsift.llm.documents import ascii_lower, attach, indexes, row_key, split_words, text_of
-from twinsift.sizing import BROADCAST_BYTES, broadcast_if_small, measure, spread
+from twinsift.operators.skew import look_up
+from twinsift.sizing import BROADCAST_BYTES, broadcast_if_small, spread
 from twinsift.storage import materialize, stored_result
 
 WINDOW_WORDS = 13
@@ -25,6 +27,9 @@ CONTAMINATED_PERCENT = 5
 
 # The ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# A hash picks a bucket of the set, which holds four further bytes of it. A bucket's own cost doubles that.
+_HASHES_PER_BUCKET = 16
+_BYTES_PER_HASH = 8
 
 
 def find_contamination(
@@ -47,7 +52,8 @@ def find_contamination(
     * ``items``: the distinct ids of the items that occur, as sorted strings. An item without id hits but isn't listed;
     * ``contaminated``: whether some words are hit, and at least ``percent`` percent of them.
 
-    A benchmark whose windows exceed ``broadcast_bytes`` is broadcast in parts, with one scan of ``docs`` for each.
+    By default ``broadcast_bytes`` holds four million distinct windows. More are broadcast in parts, with one probing
+    scan of ``docs`` for each; raise it if the executors have the memory.
     """
     report = _report(docs, benchmark, id_column, text_column, window, percent, broadcast_bytes)
     return attach(docs, row_key(id_column, text_column), report)
@@ -61,9 +67,10 @@ def drop_contaminated(
     text_column: str = "text",
     window: int = WINDOW_WORDS,
     percent: int = CONTAMINATED_PERCENT,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Return the rows that ``find_contamination`` doesn't call contaminated, unchanged."""
-    report = _report(docs, benchmark, id_column, text_column, window, percent, BROADCAST_BYTES)
+    report = _report(docs, benchmark, id_column, text_column, window, percent, broadcast_bytes)
     dropped = broadcast_if_small(report.where("contaminated").select("key"))
     return docs.join(dropped, row_key(id_column, text_column) == dropped["key"], "left_anti")
 
@@ -87,13 +94,17 @@ def _report(
 ) -> DataFrame:
     def compute() -> DataFrame:
         windows = materialize(_item_windows(benchmark, window))
-        lengths = sorted(windows.agg(F.collect_set("length")).first()[0]) or [window]
+        phrases = materialize(_distinct_phrases(windows))
+        n_phrases, lengths = phrases.agg(F.count("*"), F.collect_set("length")).first()
         texts = spread(docs.select(row_key(id_column, text_column), text_of(text_column).alias("text")))
-        probes = _probes(texts, lengths)
-        parts = max(math.ceil(measure(windows)[1] / part_bytes), 1)
-        part = F.pmod(F.xxhash64("hash", "item_id"), F.lit(parts))
-        hits = [materialize(_verified_hits(probes, windows.where(part == number))) for number in range(parts)]
-        return _summarize(reduce(DataFrame.union, hits), percent)
+        probes = _probes(texts, sorted(lengths) or [window])
+        parts = max(math.ceil(n_phrases * _BYTES_PER_HASH / part_bytes), 1)
+        buckets = parts * (n_phrases // (parts * _HASHES_PER_BUCKET) + 1)
+        shares = (phrases.where(F.pmod("hash", F.lit(parts)) == part) for part in range(parts))
+        suspects = reduce(DataFrame.union, (materialize(_suspects(probes, share, buckets)) for share in shares))
+        wordings = phrases.select("phrase", "length", "item_set")
+        hits = materialize(look_up(suspects.where("phrase IS NOT NULL"), wordings, "phrase", spread_by="key"))
+        return _summarize(suspects, hits, _items(hits, windows), percent)
 
     return stored_result(docs.sparkSession, compute)
 
@@ -106,9 +117,15 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), _words(text_of("text")).alias("words"))
     starts = indexes(F.greatest(F.size("words") - window + 1, F.least(F.size("words"), F.lit(1))))
     cut = items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at + 1, window))))
-    windows = cut.toDF("item_id", "window").distinct()
-    rolled = F.aggregate("window", F.lit(0).cast("bigint"), lambda so_far, word: _extend(so_far, F.xxhash64(word)))
-    return windows.withColumns({"length": F.size("window"), "hash": rolled})
+    rolled = F.aggregate("col", F.lit(0).cast("bigint"), lambda so_far, word: _extend(so_far, F.xxhash64(word)))
+    facts = {"phrase": F.array_join("col", " "), "length": F.size("col"), "hash": rolled}
+    return cut.withColumns(facts).drop("col").distinct()
+
+
+def _distinct_phrases(windows: DataFrame) -> DataFrame:
+    """List each window once. Those that the same items have get the same ``item_set``, a 128-bit sum over them."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item_id")).alias(f"half_{seed}") for seed in range(2))
+    return windows.groupBy("phrase", "length", "hash").agg(F.struct(*halves).alias("item_set"))
 
 
 def _extend(window_hash: Column, word_hash: Column) -> Column:
@@ -125,27 +142,40 @@ def _probes(texts: DataFrame, lengths: list[int]) -> DataFrame:
     for shorter, length in pairwise([0, *lengths]):
         further = (F.get("hashes", F.col("start") + offset) for offset in range(shorter, length))
         starts = starts.withColumn(f"hash_{length}", reduce(_extend, further, F.col(f"hash_{shorter}")))
-    probe = F.explode(F.array(*(f"hash_{length}" for length in lengths)))
-    return starts.select("key", "n_words", "words", "start", probe.alias("probe"))
+    probes = (F.struct(F.lit(length).alias("length"), F.col(f"hash_{length}").alias("hash")) for length in lengths)
+    return starts.select("key", "n_words", "words", "start", F.inline(F.array(*probes)))
+
+
+def _suspects(probes: DataFrame, phrases: DataFrame, buckets: int) -> DataFrame:
+    """Keep the ``phrase`` of each probe whose hash is in the set, and a row for every document's first position."""
+    bucket, tail = F.pmod("hash", F.lit(buckets)).alias("bucket"), F.shiftright("hash", 32).cast("int")
+    hash_set = phrases.groupBy(bucket).agg(F.collect_set(tail).alias("tails"))
+    probed = probes.select("*", bucket).join(F.broadcast(hash_set), "bucket", "left")
+    is_known = F.array_contains("tails", tail)
+    phrase = F.when(is_known, F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
+    kept = probed.where(is_known | (F.coalesce("start", F.lit(0)) == 0))
+    return kept.select("key", "n_words", "start", phrase.alias("phrase"))
 
 
-def _verified_hits(probes: DataFrame, windows: DataFrame) -> DataFrame:
-    """Keep the hits, and each document's first position so that clean documents are reported too."""
-    same_words = F.slice("words", F.col("start") + 1, F.col("length")) == F.col("window")
-    probed = probes.join(F.broadcast(windows), (F.col("probe") == F.col("hash")) & same_words, "left")
-    kept = probed.where(F.col("hash").isNotNull() | (F.coalesce("start", F.lit(0)) == 0))
-    return kept.select("key", "n_words", "start", (F.col("start") + F.col("length")).alias("end"), "item_id")
+def _items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """Return the ``item_id`` values of each document, which one phrase of each ``item_set`` is enough to tell."""
+    examples = hits.groupBy("item_set").agg(F.min("phrase").alias("phrase"))
+    members = materialize(look_up(windows, materialize(examples), "phrase", spread_by="item_id"))
+    occurring = hits.select("key", "item_set").distinct()
+    return look_up(occurring, members.select("item_set", "item_id"), "item_set", spread_by="key").drop("item_set")
 
 
-def _summarize(hits: DataFrame, percent: int) -> DataFrame:
+def _summarize(suspects: DataFrame, hits: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     def cover(state: Column, span: Column) -> Column:
         reach = F.greatest(state["reach"], span["end"])
         covered = state["covered"] + reach - F.greatest(state["reach"], span["start"])
         return F.struct(covered.alias("covered"), reach.alias("reach"))
 
-    gathered = hits.groupBy("key").agg(
+    spans = hits.select("key", F.struct("start", F.expr("start + length AS end")).alias("span"))
+    facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [suspects, spans, items])
+    gathered = facts.groupBy("key").agg(
         F.max("n_words").cast("bigint").alias("n_words"),
-        F.sort_array(F.collect_set(F.when(F.col("end").isNotNull(), F.struct("start", "end")))).alias("hits"),
+        F.sort_array(F.collect_set("span")).alias("hits"),
         F.sort_array(F.collect_set("item_id")).alias("items"),
     )
     nothing = F.struct(F.lit(0).alias("covered"), F.lit(0).alias("reach"))
