@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
 from tests.brute_force import clusters
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, count_meetings, rows_of
 from tests.llm import plain
 from twinsift.llm import jaccard
 from twinsift.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
@@ -77,6 +78,23 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert len(set(verified)) == len(verified) < 5 * len(texts)
 
 
+def test_form_letters_meet_in_fewer_rows_than_there_are_ordered_pairs(spark, monkeypatch):
+    draw, meetings = random.Random(6), count_meetings(monkeypatch)
+    form = plain.prose(draw, 200).split()
+    fillings = [[draw.randrange(4) for _ in range(20)] for _ in range(900)]
+    fillings += [[draw.choice([value] * 4 + [value ^ 1]) for value in filling] for filling in fillings[:100]]
+    texts = [
+        " ".join(f"{word}{filling[at // 10]}" if at % 10 == 5 else word for at, word in enumerate(form))
+        for filling in fillings
+    ]
+    sets = [set(map(hash, plain.shingles(text))) for text in texts]
+    pairs = combinations(range(len(texts)), 2)
+    links = [(one, other) for one, other in pairs if 9 * len(sets[one] & sets[other]) >= 8 * len(sets[one])]
+    found = near_duplicate_groups(plain.table(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert_same_rows(found, [(doc_id, group[0]) for doc_id, group in clusters(range(len(texts)), links).items()])
+    assert len(links) > 30 and meetings[0] < 0.75 * len(texts) ** 2
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicate_groups(plain.table(spark, []))) == []
 

@@ -2,10 +2,11 @@
 
 After Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008). Every document's
 shingles are ordered from rare to frequent in the whole corpus. Two similar documents must then share one of their first
-few shingles, so only those *prefixes* are joined. Length, position, a bitmap and the suffixes rule out most pairs that
-meet, and each remaining pair is verified once. No filter loses a link.
+few shingles, so only those *prefixes* are joined, and of shingles that the very same documents hold only the first.
+Length, position, a bitmap and the suffixes rule out most pairs that meet, and each remaining pair is verified once. No
+filter loses a link.
 
-Words are the stretches between ASCII white space, with A to Z lower-cased. Shingles are told apart by their hashes.
+Words are the stretches between ASCII white space, with A to Z lower-cased. Shingles are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from twinsift.llm.batches import as_lists, coded_words, hash_words, mix, offsets
 from twinsift.llm.documents import attach, first_copies, list_copies, row_key
 from twinsift.llm.exchange import Question, Request, block_numbers, parts_of, round_trip
 from twinsift.operators.components import connected_components
-from twinsift.operators.skew import look_up, look_up_ends, salted_join
+from twinsift.operators.skew import look_up, look_up_ends, meet_once, salted_join
 from twinsift.sizing import broadcast_if_small, rows_per_task
 from twinsift.storage import materialize, stored_result
 
@@ -36,12 +37,14 @@ _BLOCK_BYTES = 4 * 2**20
 _TEXT_BYTES_PER_ROW = 16
 _BITMAP_WORDS = [f"bits_{number}" for number in range(4)]
 _SETS = "doc_id bigint, size bigint, shared array<bigint>, " + ", ".join(f"{name} bigint" for name in _BITMAP_WORDS)
-# An entry holds 48 bits of a shingle's hash, the rest of which picks its part, above the row of its document.
-_ENTRY = np.dtype([("entry", "<u8"), ("documents", "u1")])
+# A block names the row of the one document that holds a shingle, or else adds the number of holders to _SEVERAL.
+_ENTRY = np.dtype([("hash", "<u8"), ("row", "<u2")])
 _TOKEN = np.dtype([("token", "<i8"), ("row", "<u2")])
-_SEVERAL_ROWS = 0xFFFF
+_SEVERAL = 2**15
+_FREQUENCY_SHIFT = 48
+# Rarer shingles than this bring too few pairs together for collapsing them to pay.
+_COLLAPSED_FREQUENCY = 8
 _SUFFIX_FILTER_DEPTH = 2
-_STRAY_FAN_OUT = 1_000
 
 
 def similar_pairs(
@@ -61,9 +64,8 @@ def similar_pairs(
     def compute() -> DataFrame:
         copies = list_copies(docs, id_column, text_column)
         sets = _shingle_sets(first_copies(docs, copies, id_column, text_column), copies, shingle_words, percent)
-        prefixes = materialize(_prefixes(sets, percent))
-        met = salted_join(prefixes, prefixes.toDF("token", "other"), "token", spread_by="one", fan_out=_STRAY_FAN_OUT)
-        return _verify(materialize(_candidates(met.where("one.doc_id < other.doc_id"), percent)), sets, percent)
+        members = _posting_lists(sets, percent).selectExpr("token AS group", "one AS member", "true AS seeks")
+        return _verify(materialize(_distinct_pairs(meet_once(members, _may_link(percent)))), sets, percent)
 
     return stored_result(docs.sparkSession, compute)
 
@@ -122,31 +124,61 @@ def _components(sets: DataFrame, percent: int) -> DataFrame:
     """Give each linked ``doc_id`` its ``component``, without verifying links that would change nothing.
 
     First every document under a prefix shingle is compared with that shingle's hub alone, which connects a family of
-    near copies in linear time. Then the strays, which that left apart from their hub, meet everybody under the shingle.
+    near copies in linear time. Then the strays, which that left outside the shingle's largest family, meet everybody
+    else under it.
     """
-    prefixes = _prefixes(sets, percent)
-    centrality = F.struct(F.col("one.rest") / F.col("one.size"), -F.col("one.doc_id").cast("double"))
-    hubs = prefixes.groupBy("token").agg(F.max_by("one", centrality).alias("other"), F.count("*").alias("members"))
-    # The smaller set of a link has enough left to match one of its own size; and if any member has, the hub has.
-    hubs = hubs.where((F.col("members") > 1) & _suffices(F.col("other.rest"), 2 * F.col("other.size"), percent))
-    listed = materialize(salted_join(prefixes, hubs.drop("members"), "token", spread_by="one"))
-    with_hubs = materialize(_candidates(listed.where("one.doc_id != other.doc_id"), percent))
+    listed = _posting_lists(sets, percent)
+    with_hubs = materialize(_distinct_pairs(listed.where("one.doc_id != other.doc_id").where(_may_link(percent))))
     families = connected_components(_verify(with_hubs, sets, percent).select("low_id", "high_id"))
 
     def with_family(rows: DataFrame, end: str, name: str) -> DataFrame:
         found = look_up(rows.withColumn("node", F.col(end)), families, "node", "left", spread_by=rows.columns)
         return found.select(*rows.columns, F.coalesce("component", "node").alias(name))
 
-    members = with_family(listed, "one.doc_id", "family")
-    apart = with_family(members, "other.doc_id", "hub_family").where("family != hub_family")
-    strays = materialize(apart.select("token", F.col("one").alias("other"), F.col("family").alias("other_family")))
-    met = salted_join(members.drop("other"), strays, "token", spread_by="one", fan_out=_STRAY_FAN_OUT, keys_from=listed)
-    untried = _candidates(met.where("family != other_family"), percent).join(with_hubs, with_hubs.columns, "left_anti")
+    members = with_family(listed.drop("other"), "one.doc_id", "family")
+    met = meet_once(_with_strays(members), F.expr("one.family != other.family") & _may_link(percent))
+    untried = _distinct_pairs(met).join(with_hubs, with_hubs.columns, "left_anti")
     links = materialize(_verify(materialize(untried), sets, percent))
     bridges = with_family(with_family(links, "low_id", "one"), "high_id", "other").select("one", "other")
     return _merge_families(families, connected_components(bridges))
 
 
+def _posting_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Store under each ``token`` every ``one`` for which it may be the first shared with a link, and the ``other``.
+
+    That other is the token's hub, the member that has most of its shingles still ahead there.
+    """
+    prefixes, one = _prefixes(sets, percent), F.col("one")
+    centrality = F.struct(one["rest"] / one["size"], -one["doc_id"].cast("double"))
+    # The smaller set of a link has enough left to match one of its own size, which makes its prefix much shorter.
+    smallest = F.min(F.when(_suffices(one["rest"], 2 * one["size"], percent), one["size"])).alias("smallest")
+    hubs = prefixes.groupBy("token").agg(F.max_by(one, centrality).alias("other"), F.count("*").alias("count"), smallest)
+    hubs = hubs.where("count > 1 AND smallest IS NOT NULL")
+    is_rare = F.col("token") < _COLLAPSED_FREQUENCY << _FREQUENCY_SHIFT
+    firsts = _first_of_their_holders(sets.select("doc_id", F.explode("shared").alias("token")).where(~is_rare))
+    hubs = hubs.join(firsts, "token", "left").where(is_rare | F.col("is_first"))
+    listed = salted_join(prefixes, hubs, "token", spread_by="one")
+    has_enough_left = _suffices(one["rest"], one["size"] + F.least("smallest", one["size"]), percent)
+    return materialize(listed.where(has_enough_left).select("token", "one", "other"))
+
+
+def _first_of_their_holders(held: DataFrame) -> DataFrame:
+    """Of tokens that the same documents hold, return the first. No other can be the first that two documents share."""
+    sums = (F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")) for seed in range(2))
+    holders = held.groupBy("token").agg(F.array(*sums).alias("holders"))
+    return holders.groupBy("holders").agg(F.min("token").alias("token")).selectExpr("token", "true AS is_first")
+
+
+def _with_strays(members: DataFrame) -> DataFrame:
+    """Store the members of the tokens that list several families. All but those of the largest one seek partners."""
+    sizes = members.groupBy("token", "family").count()
+    largest = F.max_by("family", F.struct("count", "family")).alias("largest")
+    mixed = sizes.groupBy("token").agg(largest, F.count("*").alias("families")).where("families > 1")
+    found = look_up(members, materialize(mixed), "token", spread_by="one")
+    member = F.col("one").withField("family", F.col("family")).alias("member")
+    return materialize(found.select(F.col("token").alias("group"), member, F.expr("family != largest AS seeks")))
+
+
 def _merge_families(families: DataFrame, bridged: DataFrame) -> DataFrame:
     """Apply the components of the families to their members, and name each by its smallest ``doc_id``."""
     everyone = materialize(families.union(bridged.select("node", "node")).distinct())
@@ -174,8 +206,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return tokens.select("token", F.struct("doc_id", "size", rest, "lone", *_BITMAP_WORDS).alias("one"))
 
 
-def _candidates(met: DataFrame, percent: int) -> DataFrame:
-    """Return the distinct pairs that pass the length, positional and bitmap filters."""
+def _may_link(percent: int) -> Column:
+    """Tell whether ``one`` and ``other`` pass the length, positional and bitmap filters."""
     one, other = F.col("one"), F.col("other")
     sizes = one["size"] + other["size"]
     by_length = 100 * F.least(one["size"], other["size"]) >= percent * F.greatest(one["size"], other["size"])
@@ -184,8 +216,11 @@ def _candidates(met: DataFrame, percent: int) -> DataFrame:
     # Every lone shingle and every bit that differs proves a shingle that only one of the sets has.
     differing_bits = (F.bit_count(one[name].bitwiseXOR(other[name])) for name in _BITMAP_WORDS)
     unshared = sum(differing_bits, one["lone"] + other["lone"])
-    passed = met.where(by_length & by_position & _suffices(sizes - unshared, 2 * sizes, percent))
-    return passed.select(*unordered_pair(one["doc_id"], other["doc_id"])).distinct()
+    return by_length & by_position & _suffices(sizes - unshared, 2 * sizes, percent)
+
+
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    return met.select(*unordered_pair(F.col("one.doc_id"), F.col("other.doc_id"))).distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -242,7 +277,7 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     sizes = np.maximum(counts - shingle_words + 1, np.minimum(counts, 1))
     rows = np.repeat(np.arange(len(texts)), sizes)
     hashes = hashes[np.arange(len(rows)) + (offsets_of(counts + shingle_words) - offsets_of(sizes))[rows]]
-    order = np.argsort(hashes >> 16 << 16 | rows.astype(np.uint64))
+    order = np.argsort(hashes, kind="stable")
     hashes, rows = hashes[order], rows[order].astype(np.uint16)
     distinct = run_starts(hashes) | run_starts(rows)
     return hashes[distinct], rows[distinct]
@@ -255,8 +290,8 @@ def _ask_counts(shingle_words: int, parts: int, batches: Iterator[pa.RecordBatch
         counts = np.diff(firsts, append=len(hashes))
         several = counts > 1
         records = np.empty(len(firsts), _ENTRY)
-        records["entry"] = hashes[firsts] << 16 | np.where(several, _SEVERAL_ROWS, rows[firsts])
-        records["documents"] = np.minimum(counts, 255)
+        records["hash"] = hashes[firsts]
+        records["row"] = np.where(several, _SEVERAL + np.minimum(counts, _SEVERAL - 1), rows[firsts])
         sizes = np.bincount(rows, minlength=batch.num_rows)
         note = batch["doc_id"].to_numpy(), sizes, counts[several].astype(np.uint16), rows[np.repeat(several, counts)]
         yield Request(block, records, parts_of(hashes[firsts], parts), note)
@@ -264,19 +299,20 @@ def _ask_counts(shingle_words: int, parts: int, batches: Iterator[pa.RecordBatch
 
 def _tokens(parts: int, part: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each shingle of several documents a token: its frequency above a number that no other shingle has."""
-    _, inverse = np.unique(records["entry"] >> 16, return_inverse=True)
-    frequencies = np.bincount(inverse, weights=records["documents"]).astype(np.int64)
+    _, inverse = np.unique(records["hash"], return_inverse=True)
+    holders = np.where(records["row"] >= _SEVERAL, records["row"] % _SEVERAL, 1)
+    frequencies = np.bincount(inverse, weights=holders).astype(np.int64)
     is_shared = frequencies > 1
-    tokens = np.minimum(frequencies, 2**15 - 1) << 48 | np.cumsum(is_shared) * parts + part
+    tokens = np.minimum(frequencies, 2**15 - 1) << _FREQUENCY_SHIFT | np.cumsum(is_shared) * parts + part
     answered = np.flatnonzero(is_shared[inverse])
     replies = np.empty(len(answered), _TOKEN)
-    replies["token"], replies["row"] = tokens[inverse[answered]], records["entry"][answered]
+    replies["token"], replies["row"] = tokens[inverse[answered]], records["row"][answered]
     return answered, replies
 
 
 def _order_sets(percent: int, note: tuple, replies: np.ndarray) -> pa.Table:
     doc_ids, sizes, group_sizes, group_rows = note
-    several = replies["row"] == _SEVERAL_ROWS
+    several = replies["row"] >= _SEVERAL
     rows = np.concatenate([replies["row"][~several], group_rows]).astype(np.int64)
     tokens = np.concatenate([replies["token"][~several], np.repeat(replies["token"][several], group_sizes)])
     counts = np.bincount(rows, minlength=len(doc_ids))
