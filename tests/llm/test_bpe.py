@@ -6,6 +6,7 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -28,6 +29,19 @@ def test_awkward_and_random_texts(spark):
         assert row.token_ids == tokenizer.encode_ordinary(row.text or "") and row.decoded == (row.text or "").encode()
 
 
+def test_every_scalar_value_next_to_a_letter_a_digit_and_a_contraction(spark):
+    # Each byte merges with these neighbours, so any other split of a text gives other ids.
+    pairs = (pair for byte in range(256) for near in b"a1'" for pair in (bytes([near, byte]), bytes([byte, near])))
+    ranks = {token: rank for rank, token in enumerate(dict.fromkeys([*SINGLE_BYTES, *pairs]))}
+    scalars = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    runs = (scalars[at : at + 4_096] for at in range(0, len(scalars), 4_096))
+    texts = ["".join(f"a{scalar} 1{scalar} {scalar}'s " for scalar in run) for run in runs]
+    encoded = encode(plain.table(spark, enumerate(texts)).repartition(8), BytePairModel.from_ranks(ranks))
+    found, tokenizer = encoded.drop("text").toArrow().sort_by("doc_id")["token_ids"], plain.tokenizer(ranks)
+    for ids, text in zip(found, texts, strict=True):
+        assert np.array_equal(ids.values, tokenizer.encode_to_numpy(text)), hex(ord(text[1]))
+
+
 def test_a_token_that_no_merge_leads_to(spark):
     ranks = SINGLE_BYTES | {b"abc": 256}
     encoded = encode(plain.table(spark, [(1, "abc abcd")]), BytePairModel.from_ranks(ranks))

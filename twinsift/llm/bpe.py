@@ -8,6 +8,7 @@ first is then the same as merging by rank.
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,18 @@ from twinsift.llm.documents import text_of
 # The published pattern that splits a text into pre-tokens for byte-level vocabularies of this kind.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's classes are those of Unicode 16.0, as in tiktoken. These letters and numbers were added later.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = re.compile("[" + re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS) + "]")
+# A noncharacter, which no version of Unicode will ever assign.
+_UNASSIGNED = "\uffff"
+
 # Bytes stand as the letters from U+0100 on, none of which means anything to sentencepiece.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
@@ -78,11 +91,11 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, ids_of = regex.compile(model.pattern).findall, _PreTokenIds(model.proto).__getitem__
+        pattern, ids_of = regex.compile(model.pattern), _PreTokenIds(model.proto).__getitem__
         for texts in batches:
             packed, counts = bytearray(), []
             for text in texts:
-                ids = b"".join(map(ids_of, split(text.as_py(), concurrent=False)))
+                ids = b"".join(map(ids_of, pre_tokens(text.as_py(), pattern)))
                 packed += ids
                 counts.append(len(ids) // 4)
             yield as_lists(np.frombuffer(packed, np.int32), counts)
@@ -111,6 +124,13 @@ def decode(
     return rows.withColumn(bytes_column, decoded(named(ids_column)))
 
 
+def pre_tokens(text: str, pattern: regex.Pattern) -> list[str]:
+    """Return the matches of a split pattern, reading characters newer than Unicode 16.0 as unassigned."""
+    if text.isascii() or not _NEWER.search(text):
+        return pattern.findall(text, concurrent=False)
+    return [text[slice(*match.span())] for match in pattern.finditer(_NEWER.sub(_UNASSIGNED, text))]
+
+
 class _PreTokenIds(dict):
     """Maps a pre-token to its packed ids, and remembers a bounded number of them."""
 
