@@ -34,9 +34,10 @@ def test_recall_on_shards_with_copies_and_a_tight_cluster(spark):
     vectors[::3] = vectors[0]
     vectors[1::9] = vectors[1] + draw.normal(0, 0.02, vectors[1::9].shape)
     rows = plain.table(spark, enumerate(vectors.tolist()), VECTORS)
-    index = VectorIndex.build(rows, shard_vectors=2_000)
+    index = VectorIndex.build(rows, shard_bytes=8 * 2**20)
+    assert index.nodes.select("shard").distinct().count() == 3
     assert sorted(vec_id for (ids,) in rows_of(index.nodes.select("ids")) for vec_id in ids) == list(range(6_000))
-    assert recall(rows_of(index.search(rows.where("vec_id % 50 = 0"), 5, block_queries=70)), vectors) >= 0.95
+    assert recall(rows_of(index.search(rows.where("vec_id % 50 = 0"), 5, block_bytes=2**18)), vectors) >= 0.95
 
 
 def test_every_node_is_reachable_even_in_a_sparse_graph():

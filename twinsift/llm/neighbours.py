@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine, on shards that each hold a robust-pruned graph.
 
-Vectors are dealt to shards by the hash of their id, so copies and dense clusters spread evenly. Queries visit every
-shard in blocks, and the best few answers of each shard compete by their exact cosine.
+Vectors are dealt to shards by the hash of their id, so copies and dense clusters spread evenly. A search scores about
+the square root of a shard's size times a constant, so shards are as large as a task's memory allows. Queries visit
+every shard in packed blocks, and the best few answers of each shard compete by their exact cosine.
 """
 
 from __future__ import annotations
@@ -21,12 +22,19 @@ from twinsift.llm.pruned_graph import GraphSettings, PrunedGraph
 from twinsift.sizing import tasks_for
 from twinsift.storage import materialize, stored_result
 
-SHARD_VECTORS = 5_000
-BLOCK_QUERIES = 20_000
-SEARCH_BEAM = 64
+SHARD_BYTES = 384 * 2**20
+
+# What a task needs for each vector, with all working copies: for each of its components, and for its edges.
+_BYTES_PER_COMPONENT = 40
+_BYTES_PER_NODE = 1_280
+# Cores are not kept busy with smaller shards than this.
+_SMALLEST_SHARD = 5_000
+# On uniform vectors in 64 dimensions, a hard case, a beam this wide finds over nine in ten neighbours.
+_BEAM_PER_ROOT_OF_SIZE = 0.9
+_NARROWEST_BEAM = 64
 
 _NODES = (
-    "dimensions int, shard bigint, node bigint, vector array<double>, ids array<bigint>, "
+    "dimensions int, shard int, node bigint, vector array<double>, ids array<bigint>, "
     "edges array<bigint>, is_entry boolean"
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -46,10 +54,10 @@ class VectorIndex:
         *,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        shard_vectors: int = SHARD_VECTORS,
+        shard_bytes: int = SHARD_BYTES,
         settings: GraphSettings = GraphSettings(),
     ) -> VectorIndex:
-        """Index every usable row, about ``shard_vectors`` to a task. Equal vectors in a shard share a node.
+        """Index every usable row, in shards that a task can build within ``shard_bytes``. Equal vectors share a node.
 
         A row takes no part if its integer id is null, or its vector is null, empty, zero, or holds a null or non-finite
         component. Of several vectors under one id only the greatest counts. Vectors are only ever compared with those
@@ -73,8 +81,11 @@ class VectorIndex:
             )
 
         def compute() -> DataFrame:
-            dealt, shards = _deal(rows, id_column, vector_column, "shard", shard_vectors)
-            by_shard = dealt.repartition(tasks_for(rows.sparkSession, 2 * shards), "shard")
+            usable = _usable(rows, id_column, vector_column)
+            busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, usable.count() // _SMALLEST_SHARD)
+            shards = max(_groups_within(usable, shard_bytes), busy_cores)
+            dealt = usable.withColumn("shard", _dealt(shards))
+            by_shard = dealt.repartitionById(tasks_for(rows.sparkSession, shards), "shard")
             return by_shard.groupBy("shard", "dimensions").applyInArrow(build_shard, _NODES)
 
         return cls(stored_result(rows.sparkSession, compute))
@@ -87,8 +98,8 @@ class VectorIndex:
         id_column: str = "vec_id",
         vector_column: str = "embedding",
         exclude_own_id: bool = True,
-        beam: int = SEARCH_BEAM,
-        block_queries: int = BLOCK_QUERIES,
+        beam: int | None = None,
+        block_bytes: int = SHARD_BYTES,
     ) -> DataFrame:
         """Return each query's ``k`` nearest found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -96,21 +107,25 @@ class VectorIndex:
         ``build`` would leave out get no rows.
 
         Args:
-            beam: the width of the search in each shard. A wider one is slower and misses fewer neighbours.
+            beam: the width of the search in each shard. A wider one is slower and misses fewer neighbours. By default
+                it grows with the shard.
+            block_bytes: sizes the blocks of queries as ``shard_bytes`` does the shards. A task searches one for one.
         """
 
         def search_shard(nodes: pa.Table, asked: pa.Table) -> pa.Table:
             if nodes.num_rows == 0 or asked.num_rows == 0:
                 return _FOUND.empty_table()
             shard = _Shard(nodes.sort_by("node"), k + 1)
-            batches = (asked.slice(start, _QUERIES_AT_ONCE) for start in range(0, asked.num_rows, _QUERIES_AT_ONCE))
-            return pa.concat_tables(shard.nearest(batch, max(beam, k + 1)) for batch in batches)
+            width = beam or max(round(_BEAM_PER_ROOT_OF_SIZE * math.sqrt(nodes.num_rows)), _NARROWEST_BEAM)
+            packs = zip(asked["ids"], asked["components"])
+            return pa.concat_tables(shard.nearest(ids.values, flat.values, max(width, k + 1)) for ids, flat in packs)
 
         def each(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1).cast("bigint")))
+            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-        asked, blocks = _deal(queries, id_column, vector_column, "block", block_queries)
-        shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
+        usable = _usable(queries, id_column, vector_column)
+        blocks, shards = _groups_within(usable, block_bytes), (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
+        asked = _packed(usable, blocks)
         tasks, meeting = tasks_for(queries.sparkSession, shards * blocks), ["shard", "block", "dimensions"]
         nodes, asked = (
             side.repartition(tasks, *meeting).groupBy(*meeting)
@@ -134,8 +149,8 @@ class _Shard:
         # Copies tie, so no more than the smallest few ids of a node can be among the nearest.
         self._ids, self._has_id = _padded(pc.list_slice(nodes["ids"], 0, wanted), 0)
 
-    def nearest(self, queries: pa.Table, beam: int) -> pa.Table:
-        points = _rescale(_matrix(queries))
+    def nearest(self, query_ids: pa.Array, components: pa.Array, beam: int) -> pa.Table:
+        points = _rescale(components.to_numpy().reshape(len(query_ids), -1))
         reached = self._graph.search(_unit(points), beam)
         nodes = np.minimum(reached, self._graph.size - 1)
         vectors, points = self._vectors[nodes], points[:, None]
@@ -146,18 +161,35 @@ class _Shard:
         best = np.lexsort((ids, -scores))[:, : self._wanted]
         ids, scores = np.take_along_axis(ids, best, 1), np.take_along_axis(scores, best, 1)
         rows, columns = np.nonzero(scores > -np.inf)
-        return pa.table([queries["id"].to_numpy()[rows], ids[rows, columns], scores[rows, columns]], schema=_FOUND)
+        return pa.table([query_ids.to_numpy()[rows], ids[rows, columns], scores[rows, columns]], schema=_FOUND)
 
 
-def _deal(rows: DataFrame, id_column: str, vector_column: str, name: str, size: int) -> tuple[DataFrame, int]:
-    """Store the usable rows, number them into groups of about ``size`` in a new column, and count the groups."""
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    """Store the ``id``, ``vector`` and ``dimensions`` of the rows that take part."""
     vector = named(vector_column).cast("array<double>")
     vectors = rows.select(named(id_column).cast("bigint").alias("id"), vector.alias("vector"))
     is_usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
     by_id = vectors.where(F.col("id").isNotNull() & is_usable).groupBy("id")
-    usable = materialize(by_id.agg(F.max("vector").alias("vector")))
-    groups = max(math.ceil(usable.count() / size), 1)
-    return usable.withColumns({"dimensions": F.size("vector"), name: F.pmod(F.xxhash64("id"), F.lit(groups))}), groups
+    return materialize(by_id.agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector")))
+
+
+def _groups_within(usable: DataFrame, budget: int) -> int:
+    """Return into how many groups the vectors must be dealt for a task to handle one within so many bytes."""
+    needed = usable.agg(F.sum(F.col("dimensions") * _BYTES_PER_COMPONENT + _BYTES_PER_NODE)).first()[0] or 1
+    return math.ceil(needed / budget)
+
+
+def _dealt(groups: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+
+
+def _packed(queries: DataFrame, blocks: int) -> DataFrame:
+    """Store the queries in packs of those that are searched at once, as ``ids`` and their joined ``components``."""
+    packs = blocks * (queries.count() // (blocks * _QUERIES_AT_ONCE) + 1)
+    members = F.collect_list(F.struct("id", "vector")).alias("members")
+    gathered = queries.groupBy("dimensions", _dealt(packs).alias("pack")).agg(members)
+    contents = "members.id AS ids", "flatten(members.vector) AS components"
+    return materialize(gathered.selectExpr("dimensions", f"pack % {blocks} AS block", *contents))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
