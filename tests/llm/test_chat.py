@@ -67,3 +67,9 @@ def test_endless_conversations_can_be_cut_and_empty_tables_stay_empty(spark):
 def test_a_mark_that_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(separator="\n\n")
+
+
+def test_a_role_that_completes_the_closing_mark_with_the_opening_one(spark):
+    turns = [(number, 0, role, "hi") for number, role in enumerate([">\nx", ">\n", "x|", "|>\n"])]
+    chats = format_chats(plain.table(spark, turns, TURNS))
+    assert_same_rows(chats.select(F.inline(read_turns(F.col("formatted")))), [turn[2:] for turn in turns])

@@ -99,11 +99,13 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
     def turns_of(message: Column) -> Column:
         texts = F.transform(F.split(message[1], re.escape(template.separator)), lambda text: template.unescape(text))
-        role = template.unescape(F.substr(message[0], F.lit(len(template.open_role) + 1)))
+        role = template.unescape(message[0])
         return F.transform(texts, lambda text: F.struct(role.alias("role"), text.alias("text")))
 
     messages = F.array_remove(F.split(F.substr(formatted, F.lit(len(template.begin) + 1)), re.escape(template.end)), "")
-    headed = F.transform(messages, lambda message: F.split(message, re.escape(template.close_role), 2))
+    # The opening mark goes first, since its end and the start of a role could spell the closing one.
+    opened = F.transform(messages, lambda message: F.substr(message, F.lit(len(template.open_role) + 1)))
+    headed = F.transform(opened, lambda message: F.split(message, re.escape(template.close_role), 2))
     return F.flatten(F.transform(headed, turns_of))
 
 
