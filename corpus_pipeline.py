@@ -2,7 +2,8 @@
 that quote a benchmark, and encode what is left.
 
 Each stage takes ``(spark, docs, data_dir)``. ``data_dir`` holds the Parquet tables ``documents``, ``labels`` and
-``benchmark``. All stages but the last return the columns that they were given.
+``benchmark``. Documents need ``doc_id`` and ``text``, and ``lang`` for the toxicity thresholds; ``n_chars`` is kept up
+to date if they have it. All stages but the last return the columns that they were given.
 
 A null text counts as an empty one and stays null, and texts of any length are read whole. Repeated rows share one
 fate. Rows without an id are judged for toxicity and contamination, but are never taken for copies. Ties go to the
@@ -43,8 +44,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut every passage of 100 bytes or more that occurred earlier, and update ``n_chars`` of the texts that shrink."""
     cut = cut_repeats(find_repeats(docs.select("doc_id", "text", F.struct("*").alias("row"))))
-    n_chars = F.when(F.size("repeats") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    updated = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    updated = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.size("repeats") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+        updated = updated.withField("n_chars", n_chars)
     return cut.select(updated.alias("row")).select("row.*")
 
 
