@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
+from twinsift.storage import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -36,5 +37,16 @@ def test_planted_cases(spark, tmp_path):
         assert row.n_chars == (row.text and len(row.text)) and row.score == row.repeats == row.key == "mine"
 
 
+def test_each_stage_keeps_repeated_rows_and_empty_and_very_long_texts_without_n_chars(spark, tmp_path):
+    draw = random.Random(17)
+    texts = [(1, ""), (2, ""), (3, plain.prose(draw, 60_000)), *[(4, plain.prose(draw, 150))] * 3]
+    folder = write_corpus(spark, tmp_path, [], [(3, 0), (4, 0)], [(1, plain.prose(draw, 20))])
+    docs = materialize(plain.table(spark, [(*row, "en") for row in texts], "doc_id bigint, text string, lang string"))
+    for _, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert result.columns[:3] == docs.columns
+        assert_same_rows(result.select("doc_id", "text"), texts)
+
+
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))) == []

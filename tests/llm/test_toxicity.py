@@ -11,7 +11,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import plain
-from twinsift.llm import toxicity
+from twinsift.llm import text_cnn, toxicity
 from twinsift.llm.queries import toxicity_scores
 from twinsift.llm.text_cnn import fit
 from twinsift.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_model
@@ -116,3 +116,20 @@ def test_without_labels_nothing_is_toxic(spark):
     thresholds = calibrate_thresholds(docs, known, model)
     assert rows_of(judge_toxicity(docs, model, thresholds).select("rejected")) == [(False,)]
     assert rows_of(judge_toxicity(docs.limit(0), model, thresholds)) == []
+
+
+def test_the_forward_pass_equals_plain_loops():
+    draw = random.Random(1)
+    texts = [plain.prose(draw, words) for words in (0, 1, 2, 3, 9, 60) * 8]
+    model = fit(pa.array(texts), np.array(["a" in text[:9] for text in texts]))
+    width = model.filters.shape[1]
+    for text, score in zip(texts, model.score(pa.array(texts))):
+        _, codes, hashes = text_cnn._featurize(pa.array([text]))
+        words = [model.embeddings[model._rows(hashes[code])].sum(axis=0) for code in codes]
+        logit = model.output_bias[0]
+        for number, weights in enumerate(model.filters):
+            windows = ([(at - start, word) for at, word in enumerate(words)] for start in range(-width, len(words)))
+            responses = (sum(weights[at] @ word for at, word in window if 0 <= at < width) for window in windows)
+            for peak, response in enumerate(sorted(responses, reverse=True)[: len(model.output)]):
+                logit += model.output[peak, number] * max(response + model.filter_bias[number], 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-4)

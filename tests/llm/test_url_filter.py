@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -56,3 +58,26 @@ def test_empty_tables(spark):
 def test_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
     assert_same_rows(url_verdicts(spark, folder), rows_of(run_sql(URL_VERDICTS_SQL, folder)))
+
+
+def test_random_urls_and_rules_against_a_plain_loop(spark):
+    draw = random.Random(1)
+
+    def address():
+        return ".".join(draw.choices(["a", "b", "ab"], k=draw.randint(1, 4))), "/" + "".join(draw.choices("x/", k=3))
+
+    urls, expected = [address() for _ in range(400)], []
+    rules = [(draw.choice(["allow", "block"]), host, path[: draw.randrange(5)]) for host, path in urls[:25]]
+    for number, (host, path) in enumerate(urls):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        best = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), len(rule[1]), rule[0]), default=None)
+        expected.append((number, best and best[1] + best[2], best[0] if best else "allow"))
+    pages = plain.table(spark, enumerate(f"http://{host}{path}" for host, path in urls), PAGES)
+    judged = judge_urls(pages, plain.table(spark, rules, RULE_SCHEMA))
+    assert_same_rows(judged.select("page_id", "rule", "verdict"), expected)
+
+
+def test_the_html_is_never_read(spark, data_root, capsys):
+    url_verdicts(spark, str(data_root / "sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<page_id:bigint,url:string>" in plan and "html" not in plan
