@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations, product
 from string import ascii_lowercase
 
 import pytest
@@ -11,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, count_meetings, rows_of
 from tests.made_up import write_tables
 from twinsift.functions import scoring
 from twinsift.functions.signatures import similarity_signatures
 from twinsift.functions.similarity import keys_match, sequence_score, token_set_score
-from twinsift.operators import similar
+from twinsift.operators import blocking
 from twinsift.plans.linking import approx_best_match
 from twinsift.plans.pairs import approx_all_matching_pairs, residual_duplicates
 
@@ -126,7 +127,7 @@ def test_recall_holds_at_every_key_length(spark, tmp_path):
 def test_blocked_pairs_lose_no_match(spark, threshold):
     edited = [*edited_pairs(900, [*range(60), 120], most_edits=7), *edited_pairs(300, [51, 80, 190], most_edits=30)]
     rows = [(block, key) for block, pair in enumerate(edited) for key in pair]
-    found = similar.blocked_pairs(spark.createDataFrame(rows, "block int, match_key string"), ["block"], threshold)
+    found = blocking.blocked_pairs(spark.createDataFrame(rows, "block int, match_key string"), ["block"], threshold)
     different = [(block, *sorted(pair)) for block, pair in enumerate(edited) if pair[0] != pair[1]]
     matching = [row for row in different if plain.match(*row[1:], threshold)]
     assert_same_rows(found.select("block", "first_key", "second_key"), matching)
@@ -134,13 +135,28 @@ def test_blocked_pairs_lose_no_match(spark, threshold):
 
 @pytest.mark.parametrize(("opening", "letters"), [("Baby girl of ", 10), ("", 131)])
 def test_a_crowded_block_is_far_from_being_compared_pair_by_pair(spark, monkeypatch, opening, letters):
-    draw, joined, colliding = random.Random(7), [], similar._colliding
-
-    def counting(left, *rest):
-        joined.append(left.groupBy("signature").count().selectExpr("sum(count * count)").first()[0] or 0)
-        return colliding(left, *rest)
-
-    monkeypatch.setattr(similar, "_colliding", counting)
+    draw, joined = random.Random(7), count_meetings(monkeypatch)
     keys = [f"{opening}{''.join(draw.choices(ascii_lowercase, k=letters))} Unknown 1900-01-01" for _ in range(2_000)]
-    similar.blocked_pairs(spark.createDataFrame([(1, key) for key in keys], "block int, match_key string"), ["block"])
+    blocking.blocked_pairs(spark.createDataFrame([(1, key) for key in keys], "block int, match_key string"), ["block"])
     assert joined[0] < len(keys) ** 2 / 10
+
+
+@pytest.mark.parametrize(("length", "count"), [(56, 400), (80, 200), (150, 100)])
+def test_keys_that_are_mostly_the_same_text_meet_about_once(spark, monkeypatch, length, count):
+    draw, joined = random.Random(8), count_meetings(monkeypatch)
+    remark = " on ward seven, " + " ".join("".join(draw.choices(ascii_lowercase, k=5)) for _ in range(20))
+    names = ("".join(draw.choices(ascii_lowercase, k=10)) for _ in range(count))
+    keys = sorted(f"Baby girl of {name}{remark[: length - 42]} Unknown 1900-01-01" for name in names)
+    rows = spark.createDataFrame([(1, key) for key in keys], "block int, match_key string")
+    found = blocking.blocked_pairs(rows, ["block"]).select("first_key", "second_key")
+    assert_same_rows(found, [pair for pair in combinations(keys, 2) if plain.match(*pair)])
+    assert joined[0] < 0.65 * count**2
+
+
+@pytest.mark.parametrize("threshold", [50, 80, 90, 97])
+def test_signatures_lose_no_match_between_two_tables(spark, threshold):
+    edited = [*edited_pairs(120, [*range(60), 120], most_edits=7), *edited_pairs(30, [51, 80, 190], most_edits=30)]
+    entries, register = ({*side, "on both sides", "on both side", "--"} for side in zip(*edited))
+    tables = (spark.createDataFrame(zip(keys), "match_key string") for keys in (entries, register))
+    expected = [pair for pair in product(entries, register) if plain.match(*pair, threshold)]
+    assert_same_rows(blocking.matches_between(*tables, threshold), expected)

@@ -1,7 +1,7 @@
 """Similarity joins: matching keys wherever they sort.
 
-All three work on different keys, join them on signatures, and verify the candidates with the match rule, so no
-reported pair is false. Crowded signatures are salted.
+Both work on different keys, join them on signatures, and verify the candidates with the match rule, so no
+reported pair is false. Crowded signatures are salted. For joins that miss no pair at all, see ``blocking``.
 """
 
 from __future__ import annotations
@@ -10,17 +10,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import all_of, named, row_of
-from twinsift.functions.signatures import (
-    COVERED_EDITS,
-    allowed_edits,
-    covering_signatures,
-    grams_and_losses,
-    similarity_signatures,
-)
+from twinsift.functions.columns import named
+from twinsift.functions.signatures import similarity_signatures
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
@@ -41,7 +35,7 @@ def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAUL
     keys = distinct_keys(keyed, id_column)
     candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(_signed(keys, threshold)))
     pairs = look_up_ends(candidates, keys.drop("key_rows"), "lowest_id")
-    return _verified(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
+    return verified_pairs(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
 
 
 def best_matches(
@@ -64,63 +58,14 @@ def best_matches(
     near = salted_join(near, known, "matched_id", spread_by="lowest_id", keys_from=collisions)
 
     candidates = equal.unionByName(near.drop("lowest_id"))
-    matches = _verified(candidates, key, F.col("matched_key"), threshold, keep=candidates.columns)
+    matches = verified_pairs(candidates, key, F.col("matched_key"), threshold, keep=candidates.columns)
     best = F.min_by(F.struct(*known.columns, "sequence_score"), F.struct(-F.col("sequence_score"), "matched_key"))
     return attach_links(entries, entry_id, matches.groupBy(key).agg(best.alias("best")).select(key, "best.*"))
 
 
-def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Find every matching pair of different keys among rows that are equal, and not null, in ``block_columns``.
-
-    The result is exact for blocks of any size and keys of any length, since keys meet on signatures that lose no match:
-    projections where those cover every allowed edit, and the key's rarest substrings where they don't.
-    """
-    in_a_block = keyed.where(all_of(named(name).isNotNull() for name in block_columns))
-
-    def members() -> DataFrame:
-        keys = materialize(in_a_block.select(row_of(block_columns).alias("block"), "match_key").distinct())
-        length = F.length("match_key")
-        blocks = keys.groupBy("block").agg(F.count("*").alias("size"), F.collect_set(length).alias("lengths"))
-        # Numbering the stored rows, rather than the joined ones, gives the same numbers when a task is retried.
-        numbered = keys.withColumns({"lowest_id": F.monotonically_increasing_id(), "block_hash": F.xxhash64("block")})
-        in_company = salted_join(numbered, blocks.where("size > 1"), "block", spread_by="match_key")
-        budgets = F.array_compact(F.transform("lengths", lambda other: allowed_edits(length, other, threshold)))
-        return in_company.select(*numbered.columns, F.array_distinct(budgets).alias("budgets"))
-
-    def candidates() -> DataFrame:
-        edits = F.array_max(F.filter("budgets", lambda budget: budget <= COVERED_EDITS))
-        projections = F.explode(covering_signatures(F.col("match_key"), edits)).alias("signature")
-        signed = spread(keys).select("lowest_id", "block_hash", projections).union(_rarest_grams(keys, threshold))
-        in_block = F.xxhash64("block_hash", "signature").alias("signature")
-        return _sharing_a_signature(signed.select(F.col("lowest_id").alias("id"), in_block))
-
-    keys = stored_result(keyed.sparkSession, members)
-    proposed = stored_result(keyed.sparkSession, candidates)
-    pairs = look_up_ends(proposed, keys, "lowest_id").where("low.block = high.block")
-    spelt = pairs.select("low.block.*", F.col("low.match_key").alias("_one"), F.col("high.match_key").alias("_other"))
-    return _verified(spelt, F.col("_one"), F.col("_other"), threshold, keep=block_columns)
-
-
-def _rarest_grams(keys: DataFrame, threshold: int) -> DataFrame:
-    """Sign the keys that projections don't cover with their rarest substrings, one more than a match can lack.
-
-    Two matching keys then both hold the rarest substring that they share, and text that a whole block has in common is
-    used last. A final blank brings together the keys that could match without sharing any.
-    """
-    grams, losses = grams_and_losses(F.col("match_key"), threshold)
-    uncovered = keys.where(F.array_max("budgets") > COVERED_EDITS)
-    gram = F.explode(F.array_append(grams, "")).alias("gram")
-    listed = uncovered.select("lowest_id", "block_hash", losses.alias("losses"), gram)
-    frequencies = listed.groupBy("block_hash", "gram").count()
-    counted = salted_join(listed, frequencies, ["block_hash", "gram"], spread_by="lowest_id")
-    rarity = F.row_number().over(Window.partitionBy("lowest_id").orderBy(F.col("gram") == "", "count", "gram"))
-    rarest = counted.withColumn("rarity", rarity).where("rarity <= losses + 1")
-    return rarest.select("lowest_id", "block_hash", F.xxhash64("gram").alias("signature"))
-
-
 def _sharing_a_signature(signed: DataFrame) -> DataFrame:
     """The different pairs of ``low_id`` and ``high_id`` within one signed table."""
-    shared = materialize(_without_lone_signatures(signed))
+    shared = materialize(without_lone_signatures(signed))
     return _colliding(shared, "low_id", shared, "high_id").where("low_id < high_id")
 
 
@@ -130,7 +75,7 @@ def _signed(keys: DataFrame, threshold: int) -> DataFrame:
     return spread(keys).select(F.col("lowest_id").alias("id"), F.explode(signatures).alias("signature"))
 
 
-def _without_lone_signatures(signed: DataFrame) -> DataFrame:
+def without_lone_signatures(signed: DataFrame) -> DataFrame:
     """Most signatures belong to one key only. One sorted pass drops those, so that the self-join sees few rows."""
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +96,7 @@ def _colliding(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -
     return collisions.select(left_id, right_id).distinct()
 
 
-def _verified(pairs: DataFrame, one: Column, other: Column, threshold: int, keep: Sequence[str] = ()) -> DataFrame:
+def verified_pairs(pairs: DataFrame, one: Column, other: Column, threshold: int, keep: Sequence[str] = ()) -> DataFrame:
     """Put each pair's keys in order, and keep the pairs that match, with their scores."""
     ordered = pairs.withColumns({"first_key": F.least(one, other), "second_key": F.greatest(one, other)})
     scored = ordered.withColumn("_scores", match_scores(F.col("first_key"), F.col("second_key"), threshold))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsift.jobs.matching import find_runs, list_token_set_pairs
-from twinsift.operators import pairs, similar
+from twinsift.operators import blocking, pairs, similar
 from twinsift.operators.labels import DUPLICATE, label_keyed
 from twinsift.plans.register import AS_RECORD_IDS, KEY_COLUMNS, KEY_ORDERS, keyed_people, people
 
@@ -67,7 +67,7 @@ def wide_neighbourhood_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocked_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all matching keys that share surname and date of birth, wherever they sort."""
     block = ("surname", "date_of_birth")
-    return similar.blocked_pairs(keyed_people(spark, data_dir, also=block), block)
+    return blocking.blocked_pairs(keyed_people(spark, data_dir, also=block), block)
 
 
 def approx_all_matching_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
