@@ -34,6 +34,7 @@ SQL = {
     "drop_repeated_subset": exact.DROP_REPEATED_SUBSET_SQL,
     "exact_split_job": exact.EXACT_SPLIT_SQL,
     "merge_feed_into_people": linking.MERGED_REGISTER_SQL,
+    "record_history_job": linking.RECORD_HISTORY_SQL,
     "stream_drop_redeliveries": streams.DISTINCT_MESSAGES_SQL,
     "stream_first_per_key": streams.FIRST_PER_KEY_SQL,
     "stream_hourly_duplicates": streams.HOURLY_REPEATS_SQL,

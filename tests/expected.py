@@ -312,6 +312,14 @@ class Expected:
         ids = inherited | dict(fresh)
         return [(rec_id, old.get(rec_id), group, inherited.get(group), ids[group]) for rec_id, group in new.items()]
 
+    def suppress_opt_outs_job(self):
+        refusals = grouped((row for row in self.table("enrolments") if row["consent"] is False), key_of)
+        hitting = {key: [other for other in refusals if match(key, other)] for key in self.keys}
+        for rows in plain.chains(self.labelled):
+            hits = [hitting[row["key"]] for row in rows]
+            ids = {row["enrolment_id"] for keys in hits for key in keys for row in refusals[key]}
+            yield rows[0]["rec_id"], len(rows), sum(map(bool, hits)), len(ids), min(ids, default=None), bool(ids)
+
     def golden_records(self):
         for rows in plain.chains(self.labelled):
             values = (next((row[name] for row in rows if row[name] is not None), None) for name in TEXTS)
@@ -438,6 +446,15 @@ class Expected:
         found = plain.clusters(self.by_id, [pair[:2] for pair in self.multi_pass_pairs()])
         return [(rec_id, *cluster) for rec_id, cluster in found.items()]
 
+    def cluster_weak_links(self):
+        cluster_of = {rec_id: tuple(cluster) for rec_id, *cluster in self.entity_clusters()}
+        by_cluster = grouped((pair[:2] for pair in self.multi_pass_pairs()), lambda pair: cluster_of[pair[0]])
+        for cluster, links in by_cluster.items():
+            for low, high in (link for link in links if len(set(self.keys_of(link))) == 2):
+                parts = plain.clusters(set().union(*links), set(links) - {(low, high)})
+                if parts[low][0] != parts[high][0]:
+                    yield low, high, *cluster, parts[low][1], parts[high][1]
+
     def shared_value_clusters(self):
         links = [
             (rows[0]["rec_id"], row["rec_id"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import logging
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,10 @@ from twinsift import dedupe, find_runs, label_records, list_token_set_pairs
 from twinsift.cli import main
 from twinsift.jobs.identities import assign_person_ids
 from twinsift.jobs.reporting import reconcile
+from twinsift.jobs.suppression import suppress_opt_outs
+from twinsift.operators.history import as_of, record_history
 from twinsift.plans import exact, labelling, uploads
-from twinsift.sources.tables import read_table
+from twinsift.sources.tables import read_table, write_table
 from twinsift.storage import CHECKPOINT_SETTING
 
 PERSONS = """rec_id,given_name,surname,date_of_birth,sex
@@ -202,3 +205,26 @@ def test_merge_and_purge_accounts_for_every_file(spark, odd_dir, tmp_path):
         output("file_report").drop("record_count"),
         [(file_id, counts[file_id, False], counts[file_id, True]) for file_id, file in files if file.status == "ok"],
     )
+
+
+def test_a_refusal_that_matches_any_record_withholds_the_person(spark, tmp_path, caplog):
+    names = ["jonathan smithers", "jonathon smithers", "maria gonzales", "maria gonzalez", "zoe adams", "--"]
+    register = spark.createDataFrame([(name, number) for number, name in enumerate(names)], "name string, id bigint")
+    refusals = spark.createDataFrame([(7, "yonathon smithers"), (8, "yonathon smithers"), (9, "--")], ["no", "name"])
+    write_table(register, str(tmp_path), "contact_list")
+    with caplog.at_level(logging.INFO, "twinsift"):
+        groups = suppress_opt_outs(register, "id", refusals, "no", ["name"], str(tmp_path))
+    assert_same_rows(groups.where("suppressed"), [(0, 2, 1, 2, 7, True)])
+    assert_same_rows(read_table(spark, str(tmp_path), "contact_list"), [(names[at], at) for at in (2, 4, 5)])
+    assert "3 kept + 1 duplicates + 2 withheld = 6 input records." in caplog.text
+
+
+def test_the_register_as_of_any_time(spark, rows_per_task):
+    rows_per_task(5)
+    schema = "rec_id int, entered_at timestamp, name string"
+    register = spark.createDataFrame([(1, None, "ann"), (2, datetime(2024, 1, 9), None)], schema)
+    versions = [(1, datetime(2024, 1, day), "ann" if day % 10 else "anne", day) for day in range(1, 32)]
+    history = record_history(register, spark.createDataFrame(versions * 2, f"{schema}, message_id int"), ["name"])
+    assert history.count() == 8
+    for time, expected in {"2023-01-01": [(1, 0, "ann")], "2024-01-20": [(1, 3, "anne"), (2, 0, None)]}.items():
+        assert_same_rows(as_of(history, time).select("rec_id", "version_no", "name"), expected)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.learning.verdicts import judged_pairs
 from twinsift.operators import clusters
-from twinsift.plans.register import KEY_ORDERS, clerk_verdicts, keyed_people, people
+from twinsift.operators.bridges import weak_links
+from twinsift.plans.register import AS_RECORD_IDS, KEY_ORDERS, clerk_verdicts, keyed_people, people
 
 # Column pairs whose exact agreement is taken to identify a person.
 _IDENTIFYING_SUBSETS = (("surname", "date_of_birth"), ("phone", "date_of_birth"), ("email", "given_name"))
@@ -17,6 +18,11 @@ def entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.multi_pass_clusters(people(spark, data_dir), list(KEY_ORDERS.values()), "rec_id")
 
 
+def cluster_weak_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the inexact matches that alone hold an entity cluster together, where one wrong match merges strangers."""
+    return weak_links(people(spark, data_dir), KEY_ORDERS, "rec_id").withColumnsRenamed(AS_RECORD_IDS)
+
+
 def shared_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine exact agreements in several column pairs, catching copies whose names are too different to match."""
     return clusters.shared_value_clusters(people(spark, data_dir), _IDENTIFYING_SUBSETS, "rec_id")

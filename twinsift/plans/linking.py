@@ -1,4 +1,4 @@
-"""Bring other data to the register: link the enrolments to it, and merge the feed into it."""
+"""Bring other data to the register: link the enrolments to it, heed their refusals, and merge the feed into it."""
 
 from __future__ import annotations
 
@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsift.functions.keys import with_match_key
 from twinsift.jobs.identities import assign_person_ids
+from twinsift.jobs.suppression import suppress_opt_outs
+from twinsift.operators.history import record_history
 from twinsift.operators.linking import link_to_neighbours
 from twinsift.operators.merge import label_changes, merge_feed
 from twinsift.operators.sets import with_groups
 from twinsift.operators.similar import best_matches
-from twinsift.plans.register import KEY_COLUMNS, keyed_people, people
+from twinsift.plans.register import KEY_COLUMNS, TEXT_COLUMNS, keyed_people, people
 from twinsift.sources.tables import read_table, write_table
-from twinsift.storage import materialize, scratch_folder
+from twinsift.storage import materialize, scratch_folder, scratch_scope
 
 MERGED_REGISTER_SQL = """
     SELECT * EXCLUDE (message_id),
@@ -22,6 +24,21 @@ MERGED_REGISTER_SQL = """
     QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY entered_at DESC NULLS LAST, message_id DESC NULLS LAST) = 1
 """
 
+RECORD_HISTORY_SQL = f"""
+    WITH versions AS (
+        SELECT *, to_json([{", ".join(TEXT_COLUMNS)}]) AS content
+        FROM (SELECT * FROM people UNION ALL BY NAME SELECT * FROM people_feed)
+        QUALIFY row_number() OVER (PARTITION BY rec_id, entered_at ORDER BY message_id DESC NULLS LAST) = 1
+    ),
+    changes AS (
+        SELECT * FROM versions
+        QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY rec_id ORDER BY entered_at NULLS FIRST)
+    )
+    SELECT rec_id, row_number() OVER in_order - 1 AS version_no, message_id, {", ".join(TEXT_COLUMNS)},
+           entered_at AS valid_from, lead(entered_at) OVER in_order AS valid_to
+    FROM changes WINDOW in_order AS (PARTITION BY rec_id ORDER BY entered_at NULLS FIRST)
+"""
+
 
 def link_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each enrolment to the better matching of its two sorted neighbours in the register."""
@@ -56,5 +73,20 @@ def stable_person_ids_job(spark: SparkSession, data_dir: str, output_dir: str |
     return assigned.withColumnRenamed("survivor_id", "survivor_rec_id")
 
 
+def record_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write and return every version of every record, so that ``history.as_of`` can give the register of any time."""
+    folder, feed = output_dir or scratch_folder(spark), read_table(spark, data_dir, "people_feed")
+    with scratch_scope(spark):
+        return write_table(record_history(people(spark, data_dir), feed, TEXT_COLUMNS), folder, "record_history")
+
+
+def suppress_opt_outs_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the contact list without the persons who match an enrolment that refused contact, and say who those are."""
+    refusals = read_table(spark, data_dir, "enrolments").where("NOT consent")
+    folder = output_dir or scratch_folder(spark)
+    groups = suppress_opt_outs(people(spark, data_dir), "rec_id", refusals, "enrolment_id", KEY_COLUMNS, folder)
+    return groups.withColumnsRenamed({"survivor_id": "survivor_rec_id", "first_opt_out_id": "first_enrolment_id"})
+
+
 def _enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_match_key(read_table(spark, data_dir, "enrolments"), KEY_COLUMNS)
