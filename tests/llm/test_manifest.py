@@ -54,8 +54,9 @@ def test_groups_of_every_size_and_odd_rows(spark, rows_per_task, block_height):
     rows_per_task(8)
     draw = random.Random(1)
     sizes = {None: 3, "": 1, "a": 2, "Z": 4, "b": 5, "é": 16, "Ｚ": 17, "𝐙": 66, "c": 1}
-    rows = [(draw.randrange(-99, 2**40), lang, plain.prose(draw, 3)) for lang, size in sizes.items() for _ in range(size)]
-    rows += [(None, "b", "no id"), (1, "d", None), (1, "d", ""), (1, "e", "-"), (2, "d", "long " * 200_000), *rows[:1] * 9]
+    rows = [(draw.randrange(-99, 2**40), lang, plain.prose(draw, 3)) for lang in sizes for _ in range(sizes[lang])]
+    rows += [(None, "b", "no id"), (1, "d", None), (1, "d", ""), (1, "e", "-"), (2, "d", "long " * 200_000)]
+    rows += rows[:1] * 9
     draw.shuffle(rows)
     docs = plain.with_clashes(plain.table(spark, rows, SCHEMA), "leaf", "group", "position", "block")
     checked = Manifest.build(docs, COLUMNS, block_height=block_height).verify(docs).cache()

@@ -10,7 +10,7 @@ lies; whole proofs are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -23,7 +23,7 @@ from twinsift.llm.batches import as_lists
 from twinsift.llm.veb_blocks import DIGEST, NO_SIBLING, Block
 from twinsift.operators.ordering import with_neighbours, with_position
 from twinsift.operators.skew import look_up
-from twinsift.sizing import shuffle_width, spread
+from twinsift.sizing import broadcast_if_small, shuffle_width, spread
 from twinsift.sources.tables import constant_table, read_table, write_table
 from twinsift.storage import materialize, stored_result
 
@@ -132,16 +132,16 @@ class Manifest:
         """Add ``subroot``, ``root`` and ``proof`` to some rows of ``self.leaves``, by default to all.
 
         A proof has a step for each level from the leaf to the root: the ``sibling`` there, which is null for a last
-        child that is alone, and whether that sibling ``is_left``.
+        child that is alone, and whether that sibling ``is_left``. Only blocks above the given leaves are shuffled.
         """
-        leaves = self.leaves if leaves is None else leaves
-        top = self._tier(self.tiers - 1).select("group", "block", F.array().cast(_PROOF).alias("proof"))
-        subroots = _as_one_group(self.groups.withColumn("below", F.col("group")))
-        proven = self._descend(top, range(self.group_tiers, self.tiers), subroots)
-        group_tops = proven.selectExpr("below AS group", "0L AS block", "proof")
-        wanted = look_up(leaves, self.groups.select("group", "subroot"), "group", spread_by="position")
-        proven = self._descend(group_tops, range(self.group_tiers), wanted)
-        return proven.withColumn("root", F.lit(self.root).cast("string"))
+        if leaves is None:
+            return self._with_proofs(self.leaves)
+        tier = F.explode(F.lit(list(range(self.group_tiers)))).alias("tier")
+        block = F.expr(f"shiftright(position, (tier + 1) * {self.block_height}) AS block")
+        above = materialize(leaves.select("group", "position", tier).select("tier", "group", block).distinct())
+        on_the_way = self.blocks.join(broadcast_if_small(above), above.columns, "left_semi")
+        needed = self.blocks.where(F.col("tier") >= self.group_tiers).unionByName(on_the_way)
+        return replace(self, blocks=needed)._with_proofs(leaves)
 
     def verify(self, rows: DataFrame) -> DataFrame:
         """Check another copy of the dataset: hash each row anew, and fold it with the proof stored for its id.
@@ -159,11 +159,20 @@ class Manifest:
             return both.select("entry.id", "group", "position", "leaf", "found_leaf")
 
         entries = stored_result(rows.sparkSession, paired)
-        proven = self.prove(entries.where("leaf IS NOT NULL"))
+        proven = self._with_proofs(entries.where("leaf IS NOT NULL"))
         folded = proven.withColumn("folded_root", fold_proof(F.col("found_leaf"), F.col("proof")))
         checked = folded.unionByName(entries.where("leaf IS NULL"), allowMissingColumns=True)
         return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def _with_proofs(self, leaves: DataFrame) -> DataFrame:
+        top = self._tier(self.tiers - 1).select("group", "block", F.array().cast(_PROOF).alias("proof"))
+        subroots = _as_one_group(self.groups.withColumn("below", F.col("group")))
+        proven = self._descend(top, range(self.group_tiers, self.tiers), subroots)
+        group_tops = proven.selectExpr("below AS group", "0L AS block", "proof")
+        wanted = look_up(leaves, self.groups.select("group", "subroot"), "group", spread_by="position")
+        proven = self._descend(group_tops, range(self.group_tiers), wanted)
+        return proven.withColumn("root", F.lit(self.root).cast("string"))
+
     def _tier(self, tier: int) -> DataFrame:
         return self.blocks.where(F.col("tier") == tier)
 
