@@ -206,10 +206,11 @@ def test_headings_and_list_items_that_every_article_has_stay(size, box):
     assert texts_of([layout.format(*recipe) for recipe in recipes]) == recipes
 
 
-def test_one_line_that_two_declared_articles_happen_to_share_stays():
+@pytest.mark.parametrize(("size", "ending"), [(2, ["The end."]), (4, []), (50, [])])
+def test_a_last_line_of_declared_articles_goes_unless_it_may_be_chance(size, ending):
     draw = random.Random(25)
-    stories = [[plain.prose(draw, 40), "The end."] for _ in range(2)]
-    assert texts_of(["<p>".join(["<article>", *story]) for story in stories]) == stories
+    stories = [plain.prose(draw, 40) for _ in range(size)]
+    assert texts_of([f"<article><p>{story}<p>The end." for story in stories]) == [[story, *ending] for story in stories]
 
 
 @pytest.mark.parametrize(
@@ -283,6 +284,16 @@ def test_names_that_differ_on_every_page_do_not_grow_the_wrapper():
     assert describe(wrapper_of(page() for _ in range(500))) == expression
 
 
+def test_bodies_in_any_order_do_not_grow_the_wrapper_and_stay_whole():
+    draw, pages, articles = random.Random(31), [], []
+    kinds = ["<p>{}</p>"] * 4 + ["<h2>{}</h2>", "<ul><li>{}</ul>", "<pre>{}</pre>", "<div class={1}>{0}</div>"]
+    for _ in range(400):
+        articles.append([plain.prose(draw, 20) for _ in range(draw.randint(3, 25))])
+        body = "".join(draw.choice(kinds).format(block, random_name(draw)) for block in articles[-1])
+        pages.append(f"<article>{body}<center>Tell your friends about us.</center></article>")
+    assert len(list(wrapper_of(pages).walk())) < 20 and texts_of(pages) == articles
+
+
 def test_wrappers_do_not_depend_on_the_partitions_and_read_like_sequential_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(extraction, "_BITS_PER_MERGE", 3)
     draw = random.Random(30)

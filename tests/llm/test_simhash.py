@@ -53,7 +53,8 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_every_bit_of_a_code_is_held_by_exactly_one_node_above_it():
     codes = np.array(drifting_codes(300, 4), np.uint64)
     codes = codes[np.argsort(gray_ranks(codes))]
-    paths = np.array([level[:, np.arange(len(codes)) // 4**at] for at, level in enumerate(GrayTree(codes, ~codes).levels)])
+    levels = GrayTree(codes, ~codes).levels
+    paths = np.array([level[:, np.arange(len(codes)) // 4**at] for at, level in enumerate(levels)])
     assert (paths.sum(axis=0) == [codes, ~codes]).all() and (np.bitwise_count(paths).sum(axis=(0, 1)) == 64).all()
 
 

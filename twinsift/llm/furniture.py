@@ -12,7 +12,9 @@ from collections.abc import Iterable
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 # Elements, and words in class, id and role attributes, that mark furniture.
-_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 _WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disclaimer footer gdpr header hidden masthead menu "

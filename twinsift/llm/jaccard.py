@@ -152,8 +152,8 @@ def _posting_lists(sets: DataFrame, percent: int) -> DataFrame:
     centrality = F.struct(one["rest"] / one["size"], -one["doc_id"].cast("double"))
     # The smaller set of a link has enough left to match one of its own size, which makes its prefix much shorter.
     smallest = F.min(F.when(_suffices(one["rest"], 2 * one["size"], percent), one["size"])).alias("smallest")
-    hubs = prefixes.groupBy("token").agg(F.max_by(one, centrality).alias("other"), F.count("*").alias("count"), smallest)
-    hubs = hubs.where("count > 1 AND smallest IS NOT NULL")
+    facts = F.max_by(one, centrality).alias("other"), F.count("*").alias("count"), smallest
+    hubs = prefixes.groupBy("token").agg(*facts).where("count > 1 AND smallest IS NOT NULL")
     is_rare = F.col("token") < _COLLAPSED_FREQUENCY << _FREQUENCY_SHIFT
     firsts = _first_of_their_holders(sets.select("doc_id", F.explode("shared").alias("token")).where(~is_rare))
     hubs = hubs.join(firsts, "token", "left").where(is_rare | F.col("is_first"))

@@ -22,6 +22,8 @@ _LONGEST_STAMP = 120
 _LONGEST_HEAD = 300
 # An edited copy of a block usually keeps this much of its start or of its end.
 _MARK_CHARS = 24
+# Articles often share a stock phrase or two. Among their own paragraphs, so many recurrences are put down to chance.
+_CHANCE_RECURRENCES = 2
 
 
 def first_wrapper(html: str) -> Node:
@@ -110,12 +112,12 @@ def _continuations(whole: Part, lead: Part) -> Iterator[Part]:
 
 
 def _text_of(region: Part) -> Iterator[Block]:
-    """Yield the blocks of a region. An ``article`` element vouches for its links and its single recurring lines."""
+    """Yield the blocks of a region. An ``article`` element vouches for its links, and for what may recur by chance."""
     is_vouched_for, waiting = region.tag == "article", [region]
     while waiting:
         part = waiting.pop()
         if part.tag in _MENUS and not (part.has_text or is_vouched_for):
             continue
         waiting += part.parts
-        is_one_line = len({text for _, text in part.notices}) == 1 and len(part.notices) < len(part.blocks)
-        yield from part.blocks if is_vouched_for and is_one_line else set(part.blocks).difference(part.notices)
+        may_be_chance = part.weight and part.recurrences <= _CHANCE_RECURRENCES
+        yield from part.blocks if is_vouched_for and may_be_chance else set(part.blocks).difference(part.notices)

@@ -2,7 +2,7 @@
 
 The wrapper tells what no single page can: which blocks never change, how much varying text a slot usually holds, and
 which parts repeat. Text that never changes is the template's only if the pages that have it tell different stories, so
-neither the number of pages nor copies of an article count as evidence.
+no number of copies makes an article a notice, and two articles are enough to expose one.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ class Part:
     Attributes:
         blocks: the text of a slot. Other parts hold theirs in ``parts``, so that deep nests don't copy it.
         notices: those of the blocks that the template puts there.
+        recurrences: how often those were seen again after their first page, all together.
         weight: the varying text that it holds on an average page of the site. Links have none.
         in_records: how much of that lies in repeated boxes, as comments and teasers do.
         headline: its first ``h1`` that isn't the same on all pages.
@@ -49,6 +50,7 @@ class Part:
     tag: str
     blocks: list[Block] = field(default_factory=list)
     notices: list[Block] = field(default_factory=list)
+    recurrences: int = 0
     parts: list[Part] = field(default_factory=list)
     weight: float = 0.0
     in_records: float = 0.0
@@ -108,7 +110,7 @@ def _judge_slot(slot: Part, blocks: list[Block], known: Node, parent_tag: str) -
     stands_apart = usual == fixed_chars or usual > 2 * fixed_chars
     has_several_stories = known.story is not None and not known.story
     if has_several_stories and stands_apart and not (slot.has_text and parent_tag in _LABELS_AND_CELLS):
-        slot.notices = fixed
+        slot.notices, slot.recurrences = fixed, len(unchanging) * (known.pages - 1)
 
 
 def _add_up(part: Part, is_repeated: bool) -> None:

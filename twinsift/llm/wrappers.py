@@ -4,7 +4,9 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). The first page is the
 aligned with it. Where they differ the wrapper is generalised: text that varies leaves a *slot*, tags that repeat become
 a *repeated* group, tags that only one side has become an *optional* group, and of names that differ in elements of the
 same shape only the common ones stay. There are no alternatives, so ``describe`` gives expressions such as
-``<article>(<h1>#text</h1>)?(<p>#text</p>)+</article>``.
+``<article>(<h1>#text</h1>)?(<p>#text</p>)+</article>``. Where optional groups pile up, as in a body whose paragraphs,
+lists and quotations come in any order, they are folded into one repeated group of optional members. So a wrapper stops
+growing once it has seen a site's kinds of parts.
 
 Markup may be nested to any depth, so trees are walked with explicit stacks instead of recursion.
 """
@@ -23,6 +25,8 @@ from twinsift.llm.html_tokens import CLOSE, FURNITURE, OPEN, tokenize
 
 GROUP = "group"
 
+_ANY_ORDER = f"{GROUP} *"
+_MOST_OPTIONAL_SIBLINGS = 32
 _STORED_FIELDS = ("label", "optional", "repeated", "pages", "chars", "fixed", "story")
 
 
@@ -107,7 +111,11 @@ def generalise(wrapper: Node, other: Node) -> Node:
             mine.fixed, mine.story = _common(mine.fixed, theirs.fixed), _common(mine.story, theirs.story)
             mine.blocks += theirs.blocks
             continue
-        pairs = align(_regroup(mine.children, theirs.children), theirs.children)
+        is_ordered = not (_is_unordered(mine.children) or _is_unordered(theirs.children))
+        pairs = align(_regroup(mine.children, theirs.children), theirs.children) if is_ordered else []
+        if not pairs or sum(not (known and new) or known.optional for known, new in pairs) > _MOST_OPTIONAL_SIBLINGS:
+            waiting += _give_up_order(mine, theirs)
+            continue
         mine.children = [known or new for known, new in pairs]
         for known, new in pairs:
             if known and new:
@@ -119,6 +127,9 @@ def generalise(wrapper: Node, other: Node) -> Node:
 
 def align(known: list[Node], new: list[Node]) -> list[tuple[Node | None, Node | None]]:
     """Pair up two sequences in order: nodes that open alike, then by label, then by shape. The rest pair with None."""
+    if _is_unordered(known):
+        members = {member.label: member for member in known[0].children}
+        return [(members.get(node.label) or members.get(_unnamed(node)), node) for node in _ungrouped(new)]
     if _labels(known) == _labels(new):
         return list(zip(known, new))
     return _align_by([attrgetter(key) for key in ("opening", "label", "shape")], known, _regroup(new, known))
@@ -218,6 +229,39 @@ class _Folding:
         return generalise(earlier, last)
 
 
+def _is_unordered(nodes: list[Node]) -> bool:
+    return bool(nodes) and nodes[0].label == _ANY_ORDER
+
+
+def _give_up_order(mine: Node, theirs: Node) -> list[tuple[Node, Node]]:
+    """Make the children of two nodes one group that matches them in any order, and return the pairs left to merge.
+
+    A part that all pages so far had stays a member of its own. All others are merged by their tags.
+    """
+    known = mine.children[0].children if _is_unordered(mine.children) else mine.children
+    names = {node.label for node in known if known is not mine.children or not node.optional}
+    members, pairs = {}, []
+    for node in _ungrouped(mine.children + theirs.children):
+        node.label, node.optional = node.label if node.label in names else _unnamed(node), True
+        if (member := members.setdefault(node.label, node)) is not node:
+            pairs.append((member, node))
+    mine.children = [Node(_ANY_ORDER, repeated=True, pages=mine.pages, children=list(members.values()))]
+    return pairs
+
+
+def _unnamed(node: Node) -> str:
+    return node.tag + FURNITURE * node.is_furniture
+
+
+def _ungrouped(nodes: list[Node]) -> Iterator[Node]:
+    waiting = nodes[::-1]
+    while waiting:
+        if (node := waiting.pop()).label.startswith(GROUP):
+            waiting += node.children[::-1]
+        else:
+            yield node
+
+
 def _common(mine: Sequence[int] | None, theirs: Sequence[int] | None) -> Sequence[int] | None:
     if mine is None or theirs is None:
         return theirs if mine is None else mine
