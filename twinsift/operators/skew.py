@@ -86,8 +86,8 @@ def meet_once(members: DataFrame, is_candidate: Column) -> DataFrame:
     ``members`` has a ``group``, a struct ``member`` that is unique within it, and whether that member ``seeks``.
     ``is_candidate`` sees two members as ``one`` and ``other``, and is applied inside the join.
 
-    A group of n members is cut into tiles of about 2√n, and each tile of seekers meets itself and the later tiles. So a
-    large group is shared by many tasks, and its pairs aren't formed a second time in the other direction.
+    A group is cut into tiles of twice the square root of its size, and each tile of seekers meets itself and the later
+    ones. So a large group is shared by many tasks, and its pairs aren't formed a second time in the other direction.
     """
     total, seekers = F.count("*"), F.count_if("seeks")
     size = 2 * F.sqrt(total)
