@@ -54,7 +54,7 @@ def _close_keys(keys: DataFrame, threshold: int) -> DataFrame:
     """Store once each pair ``_one`` and ``_other`` of a ``block`` that could match and of which some key ``seeks``."""
 
     def compute() -> DataFrame:
-        members = materialize(_with_company(materialize(keys), threshold))
+        members = materialize(_with_company(materialize(keys)))
         groups = members.withColumn("group", F.col("block_hash"))
         crowded = members.where(F.col("block_pairs") > _TESTS_PER_SIGNING * F.col("block_size"))
         if crowded.count():
@@ -71,21 +71,28 @@ def _pairs_among(total: Column, seekers: Column) -> Column:
     return seekers * (total - (seekers + 1) / 2)
 
 
-def _with_company(keys: DataFrame, threshold: int) -> DataFrame:
-    """Number the keys of blocks that have a pair, and give each the ``budgets`` of edits that its partners allow."""
-    length, size = F.length("match_key"), F.count("*")
-    facts = size.alias("block_size"), _pairs_among(size, F.count_if("seeks")).alias("block_pairs")
-    blocks = keys.groupBy("block").agg(*facts, F.collect_set(length).alias("lengths")).where("block_pairs > 0")
+def _with_company(keys: DataFrame) -> DataFrame:
+    """Number the keys of the blocks that have a pair to test."""
+    facts = F.count("*").alias("block_size"), _pairs_among(F.count("*"), F.count_if("seeks")).alias("block_pairs")
+    blocks = keys.groupBy("block").agg(*facts).where("block_pairs > 0")
     # Numbering the stored rows, rather than the joined ones, gives the same numbers when a task is retried.
     numbered = keys.withColumns({"id": F.monotonically_increasing_id(), "block_hash": F.xxhash64("block")})
+    return salted_join(numbered, blocks, "block", spread_by="match_key")
+
+
+def _with_budgets(keys: DataFrame, threshold: int) -> DataFrame:
+    """Give each key the ``budgets`` of edits that the lengths of the other keys in its block allow."""
+    measured, length = keys.withColumn("length", F.length("match_key")), F.col("length")
+    blocks = measured.groupBy("block_hash").agg(F.collect_set(length).alias("lengths"))
     budgets = F.array_compact(F.transform("lengths", lambda other: allowed_edits(length, other, threshold)))
-    in_company = salted_join(numbered, blocks, "block", spread_by="match_key")
-    return in_company.withColumn("budgets", F.array_distinct(budgets)).drop("lengths")
+    by_length = blocks.withColumn("length", F.explode("lengths")).withColumn("budgets", F.array_distinct(budgets))
+    return look_up(measured, materialize(by_length.drop("lengths")), ["block_hash", "length"], spread_by="id")
 
 
 def _by_signature_where_cheaper(by_block: DataFrame, crowded: DataFrame, threshold: int) -> DataFrame:
     """List the keys of a crowded block under their signatures instead, if fewer pairs meet that way."""
-    signed = materialize(without_lone_signatures(_sign(crowded, threshold)))
+    budgeted = materialize(_with_budgets(crowded, threshold))
+    signed = materialize(without_lone_signatures(_sign(budgeted, threshold)))
     holders = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in range(2))).alias("holders")
     pairs = _pairs_among(F.count("*"), F.count_if("seeks")).alias("pairs")
     shared = signed.groupBy("block_hash", "signature").agg(holders, pairs).where("pairs > 0")
