@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from twinsift.functions.selection import Selection
@@ -56,9 +58,9 @@ def dedupe(
         labelled = compared.drop(*labels.COMPARISON_COLUMNS)
         summary = report_labels(labelled, records.row_count).first()
 
-        write_csv(matching_pairs(compared, records.id_columns), output_dir, "match_log")
-        for name, (select, counted_in) in OUTPUTS.items():
-            write_csv(select(labelled), output_dir, name)
+        outputs = {name: select(labelled) for name, (select, _) in OUTPUTS.items()}
+        _write_together(spark, outputs | {"match_log": matching_pairs(compared, records.id_columns)}, output_dir)
+        for name, (_, counted_in) in OUTPUTS.items():
             logger.info("Wrote %d records to %s/%s.", summary[counted_in], output_dir, name)
     return summary
 
@@ -89,3 +91,14 @@ def list_token_set_pairs(
     """Return the neighbours of an input that the token-set score alone accepts; see ``token_set_pairs``."""
     records = open_input(spark, source, selection, id_column, schema)
     return token_set_pairs(records.rows, records.tiebreak, threshold, id_columns=records.id_columns)
+
+
+def _write_together(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str) -> None:
+    """Submit all writes at once, so that no cores idle while one of them finishes. Raises the first failure."""
+    with ThreadPoolExecutor(len(outputs)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(write_csv), rows, output_dir, name)
+            for name, rows in outputs.items()
+        ]
+    for write in writes:
+        write.result()
