@@ -92,7 +92,7 @@ def _with_budgets(keys: DataFrame, threshold: int) -> DataFrame:
 def _by_signature_where_cheaper(by_block: DataFrame, crowded: DataFrame, threshold: int) -> DataFrame:
     """List the keys of a crowded block under their signatures instead, if fewer pairs meet that way."""
     budgeted = materialize(_with_budgets(crowded, threshold))
-    signed = materialize(without_lone_signatures(_sign(budgeted, threshold)))
+    signed = materialize(_projections(budgeted, threshold).union(_rarest_grams(budgeted, threshold)))
     holders = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in range(2))).alias("holders")
     pairs = _pairs_among(F.count("*"), F.count_if("seeks")).alias("pairs")
     shared = signed.groupBy("block_hash", "signature").agg(holders, pairs).where("pairs > 0")
@@ -107,12 +107,12 @@ def _by_signature_where_cheaper(by_block: DataFrame, crowded: DataFrame, thresho
     return materialize(regrouped.select("group", "seeks", "match_key", "block"))
 
 
-def _sign(keys: DataFrame, threshold: int) -> DataFrame:
-    """Return each key's ``id`` under every ``signature`` of its block that a matching key might share with it."""
+def _projections(keys: DataFrame, threshold: int) -> DataFrame:
+    """Sign each key with the projections that cover its budgets, as far as any do."""
     edits = F.array_max(F.filter("budgets", lambda budget: budget <= COVERED_EDITS))
-    projections = F.explode(covering_signatures(F.col("match_key"), edits)).alias("signature")
-    signed = spread(keys).select("id", "seeks", "block_hash", projections).union(_rarest_grams(keys, threshold))
-    return signed.withColumn("signature", F.xxhash64("block_hash", "signature"))
+    projected = spread(keys).withColumn("projection", F.explode(covering_signatures(F.col("match_key"), edits)))
+    signature = F.xxhash64("block_hash", "projection").alias("signature")
+    return without_lone_signatures(projected.select("id", "seeks", "block_hash", signature))
 
 
 def _rarest_grams(keys: DataFrame, threshold: int) -> DataFrame:
@@ -128,5 +128,5 @@ def _rarest_grams(keys: DataFrame, threshold: int) -> DataFrame:
     frequencies = listed.groupBy("block_hash", "gram").count()
     counted = salted_join(listed, frequencies, ["block_hash", "gram"], spread_by="id")
     rarity = F.row_number().over(Window.partitionBy("id").orderBy(F.col("gram") == "", "count", "gram"))
-    rarest = counted.withColumn("rarity", rarity).where("rarity <= losses + 1")
-    return rarest.select("id", "seeks", "block_hash", F.xxhash64("gram").alias("signature"))
+    rarest = counted.withColumn("rarity", rarity).where("rarity <= losses + 1 AND count > 1")
+    return rarest.select("id", "seeks", "block_hash", F.xxhash64("block_hash", "gram").alias("signature"))
