@@ -4,10 +4,14 @@ A corpus has billions of shingles or suffixes, each far smaller than the overhea
 packed arrays: a *block* of the corpus sends each record to the *part* that is in charge of its key, the part answers
 all its records at once, and a second shuffle returns the answers. A block sends each key only once, so even a key that
 occurs in every document costs its part no more than one record per block.
+
+That takes a message from each block to each part, and with very many parts there is nothing left to pack. Records then
+travel by way of *relays*, so that a block, a relay and a part each write to only the square root of that many others.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import count
@@ -17,14 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.llm.batches import run_starts
-from twinsift.sizing import tasks_for
+from twinsift.sizing import rows_per_task, tasks_for
 
 _MESSAGES = "block bigint, part bigint, payload binary"
 _NOTE = -1
+# A message with fewer records than this costs more as a Spark row than their detour through a relay would.
+_LEAST_RECORDS_PER_MESSAGE = 8
 
 
 class Request(NamedTuple):
@@ -53,32 +59,22 @@ class Question(NamedTuple):
     schema: str
 
 
-def round_trip(rows: DataFrame, question: Question, wanted_tasks: int) -> DataFrame:
-    """Run a question over ``rows``, in two shuffles. A task holds one part or one block at a time."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, records, parts, note in question.ask(batches):
-            addressed, payloads = _pack(records, parts)
-            yield pa.record_batch({"block": np.full(len(addressed), block), "part": addressed, "payload": payloads})
-            yield pa.record_batch({"block": [block], "part": [_NOTE], "payload": [pickle.dumps(note)]})
+def round_trip(rows: DataFrame, question: Question, parts: int, parts_per_task: int = 1) -> DataFrame:
+    """Run a question over ``rows`` and so many ``parts``. A task holds one block, relay or part at a time.
 
-    def reply(messages: pa.Table) -> pa.Table:
-        part = messages["part"][0].as_py()
-        if part == _NOTE:
-            return messages.drop_columns("address")
-        sizes = pc.binary_length(messages["payload"]).to_numpy() // question.record_type.itemsize
-        answered, replies = question.answer(part, _unpack(messages, question.record_type))
-        blocks, payloads = _pack(replies, np.repeat(messages["block"].to_numpy(), sizes)[answered])
-        return pa.table({"block": blocks, "part": np.full(len(blocks), part), "payload": payloads})
+    It takes two shuffles, or four by way of relays. The result is the same either way.
+    """
 
     def deliver(messages: pa.Table) -> pa.Table:
         ordered = messages.sort_by("part")
         return question.receive(pickle.loads(ordered["payload"][0].as_py()), _unpack(ordered[1:], question.reply_type))
 
-    tasks = tasks_for(rows.sparkSession, wanted_tasks)
-    address = F.when(F.col("part") == _NOTE, _NOTE - F.col("block")).otherwise(F.col("part"))
-    requests = rows.mapInArrow(send, _MESSAGES).withColumn("address", address)
-    replies = requests.repartition(tasks, "address").groupBy("address").applyInArrow(reply, _MESSAGES)
+    tasks = tasks_for(rows.sparkSession, math.ceil(parts / parts_per_task))
+    # A block has about as many records as a task has rows.
+    if rows_per_task(rows.sparkSession) / parts >= _LEAST_RECORDS_PER_MESSAGE:
+        replies = _answer(_send(rows, question), question, tasks)
+    else:
+        replies = _ask_through_relays(rows, question, tasks, math.isqrt(parts))
     return replies.repartition(tasks, "block").groupBy("block").applyInArrow(deliver, question.schema)
 
 
@@ -92,6 +88,91 @@ def parts_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     return ((hashes >> 32) * parts >> 32).astype(np.int64)
 
 
+def _send(rows: DataFrame, question: Question) -> DataFrame:
+    """Turn each block into its note and one message for each part that it asks."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, records, parts, note in question.ask(batches):
+            addressed, payloads = _pack(records, parts)
+            yield pa.record_batch({"block": np.full(len(addressed), block), "part": addressed, "payload": payloads})
+            yield pa.record_batch({"block": [block], "part": [_NOTE], "payload": [pickle.dumps(note)]})
+
+    return rows.mapInArrow(send, _MESSAGES)
+
+
+def _answer(requests: DataFrame, question: Question, tasks: int) -> DataFrame:
+    """Let each part answer all its records, with one message for each sender that gets a reply."""
+
+    def reply(part: int, messages: pa.Table) -> pa.Table:
+        answered, replies = question.answer(part, _unpack(messages, question.record_type))
+        blocks, payloads = _pack(replies, _senders(messages, question.record_type)[answered])
+        return pa.table({"block": blocks, "part": np.full(len(blocks), part), "payload": payloads})
+
+    return _hop(requests, F.col("part"), reply, tasks)
+
+
+def _ask_through_relays(rows: DataFrame, question: Question, tasks: int, width: int) -> DataFrame:
+    """Return the replies to each block, in one message for each *run* of ``width`` parts.
+
+    Each run has ``width`` relays, which share the blocks between them, so a relay holds as many records as a part.
+    A record is tagged with its part on the way to the relay, and with its block from there on.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Request]:
+        for block, records, parts, note in question.ask(batches):
+            yield Request(block, _tagged(records, parts), parts // width, note)
+
+    def answer(part: int, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        answered, replies = question.answer(part, records["value"].copy())
+        return answered, _tagged(replies, records["tag"][answered])
+
+    def forward(relay: int, messages: pa.Table) -> pa.Table:
+        records = _unpack(messages, record_type)
+        order = np.argsort(records["tag"], kind="stable")
+        with_blocks = _tagged(records["value"], _senders(messages, record_type))
+        parts, payloads = _pack(with_blocks[order], records["tag"][order])
+        return pa.table({"block": np.full(len(parts), relay), "part": parts, "payload": payloads})
+
+    def hand_back(relay: int, messages: pa.Table) -> pa.Table:
+        replies = _unpack(messages.sort_by("part"), reply_type)
+        replies = replies[np.argsort(replies["tag"], kind="stable")]
+        blocks, payloads = _pack(replies["value"], replies["tag"])
+        return pa.table({"block": blocks, "part": np.full(len(blocks), relay // width), "payload": payloads})
+
+    record_type, reply_type = _with_tag(question.record_type), _with_tag(question.reply_type)
+    relayed = question._replace(ask=ask, answer=answer, record_type=record_type, reply_type=reply_type)
+    relay = F.col("part") * width + F.pmod(F.xxhash64("block"), F.lit(width))
+    forwarded = _hop(_send(rows, relayed), relay, forward, tasks)
+    return _hop(_answer(forwarded, relayed, tasks), F.col("block"), hand_back, tasks)
+
+
+def _hop(messages: DataFrame, address: Column, step: Callable[[int, pa.Table], pa.Table], tasks: int) -> DataFrame:
+    """Gather the messages for each address, and let ``step`` turn them into new ones. Notes pass by, each alone."""
+
+    def handle(arrived: pa.Table) -> pa.Table:
+        here = arrived["address"][0].as_py()
+        return arrived.drop_columns("address") if here <= _NOTE else step(here, arrived)
+
+    own = F.when(F.col("part") == _NOTE, _NOTE - F.col("block")).otherwise(address)
+    addressed = messages.withColumn("address", own).repartition(tasks, "address")
+    return addressed.groupBy("address").applyInArrow(handle, _MESSAGES)
+
+
+def _with_tag(kind: np.dtype) -> np.dtype:
+    return np.dtype([("tag", "<i8"), ("value", kind)])
+
+
+def _tagged(values: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    tagged = np.empty(len(values), _with_tag(values.dtype))
+    tagged["tag"], tagged["value"] = tags, values
+    return tagged
+
+
+def _senders(messages: pa.Table, kind: np.dtype) -> np.ndarray:
+    """Return for each record of some messages where it came from."""
+    return np.repeat(messages["block"].to_numpy(), pc.binary_length(messages["payload"]).to_numpy() // kind.itemsize)
+
+
 def _pack(records: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Cut records into one payload for each run of equal addresses."""
     starts = np.flatnonzero(run_starts(addresses))

@@ -117,7 +117,7 @@ def repeated_windows(blocks: DataFrame, wanted_ranges: int, window: int) -> Data
         return pa.table({"doc_id": origins["doc_id"].copy(), "start": origins["start"].copy(), "end": last_byte})
 
     question = Question(ask, answer, receive, np.dtype(f"V{width + _ORIGIN.itemsize}"), np.dtype(bool), _SPANS)
-    return round_trip(order.blocks, question, math.ceil(ranges / _RANGES_PER_TASK))
+    return round_trip(order.blocks, question, ranges, _RANGES_PER_TASK)
 
 
 def _suffix_order(text: _Text, depth: int, ranges: int) -> _Order:
@@ -177,7 +177,7 @@ def _names(order: _Order, ranges: int) -> DataFrame:
 
     kinds = np.dtype(f"V{order.width}"), np.dtype(f"V{name_width}")
     question = Question(ask, answer, receive, *kinds, "block bigint, names binary")
-    return round_trip(order.blocks, question, math.ceil(ranges / _RANGES_PER_TASK))
+    return round_trip(order.blocks, question, ranges, _RANGES_PER_TASK)
 
 
 def _splitters(order: _Order, ranges: int) -> np.ndarray:
