@@ -14,7 +14,7 @@ from tests.llm import plain
 from twinsift.llm import text_cnn, toxicity
 from twinsift.llm.queries import toxicity_scores
 from twinsift.llm.text_cnn import fit
-from twinsift.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_model
+from twinsift.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity, train_and_calibrate, train_model
 
 DOCUMENTS = f"{plain.DOCUMENTS}, lang string"
 LABELS = "doc_id bigint, toxic int"
@@ -110,6 +110,25 @@ def test_each_language_gets_its_own_threshold(spark):
     assert_same_rows(calibrate_thresholds(docs, known, Spelt()), [("high", 0.71), (None, 0.3), ("rare", 0.5)])
 
 
+def test_thresholds_rest_on_scores_of_unseen_texts(spark, monkeypatch):
+    """The labels are arbitrary and each text has three copies, so only a model that saw a copy can know its label."""
+    draw = random.Random(15)
+    texts = [" ".join("".join(draw.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(3)) for _ in range(90)] * 3
+    labels = np.arange(len(texts)) % 2
+    docs = plain.table(spark, [(number, text, "en") for number, text in enumerate(texts)], DOCUMENTS)
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", lambda docs, labels, scorer, **columns: scorer)
+    model, scorer = train_and_calibrate(docs, plain.table(spark, enumerate(labels.tolist()), LABELS))
+    assert np.mean((model.score(pa.array(texts)) >= 0.5) == labels) > 0.95
+    assert np.mean((scorer.score(pa.array(texts)) >= 0.5) == labels) < 0.65
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 0)]])
+def test_folds_without_any_text_leave_the_default_threshold(spark, labels):
+    docs = plain.table(spark, [(1, None, "en")], DOCUMENTS)
+    judged = judge_toxicity(docs, *train_and_calibrate(docs, plain.table(spark, labels, LABELS)))
+    assert rows_of(judged.select("threshold", "rejected")) == [(0.5, False)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs, known = plain.table(spark, [(1, "words", "en")], DOCUMENTS), plain.table(spark, [], LABELS)
     model = train_model(docs, known)

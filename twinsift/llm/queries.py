@@ -23,7 +23,7 @@ from twinsift.llm.licenses import scan_licenses
 from twinsift.llm.neighbours import VectorIndex
 from twinsift.llm.repeats import find_repeats, kept_bytes
 from twinsift.llm.simhash import simhash_groups
-from twinsift.llm.toxicity import DEFAULT_THRESHOLD, calibrate_thresholds, judge_toxicity, train_model
+from twinsift.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity, train_and_calibrate
 from twinsift.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
 from twinsift.sizing import spread
 from twinsift.sources.tables import constant_table, read_table
@@ -112,8 +112,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document. ``predicted`` cuts the score at 0.5, and ``rejected`` at its language's ``threshold``."""
     docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
-    model = train_model(docs, labels)
-    judged = judge_toxicity(docs, model, calibrate_thresholds(docs, labels, model))
+    judged = judge_toxicity(docs, *train_and_calibrate(docs, labels))
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted")
     return judged.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "threshold", "rejected")
 

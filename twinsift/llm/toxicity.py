@@ -1,18 +1,23 @@
 """Score documents for toxicity with a convolutional classifier, and reject them at thresholds set per language.
 
 A score depends on the text alone. The language only chooses the threshold at which that score rejects a document.
+A model is surer of the texts that it was fitted on than of any others, so thresholds are found by cross-fitting: every
+labelled text is scored by a model that hasn't seen it, and no label has to be held back from the final one.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
+from twinsift.llm.batches import hash_words, slice_bounds
 from twinsift.llm.documents import attach, text_of
 from twinsift.llm.text_cnn import TextCNN, fit
 from twinsift.sizing import broadcast_if_small, spread
@@ -21,12 +26,47 @@ from twinsift.storage import materialize, scratch_scope, stored_result
 DEFAULT_THRESHOLD = 0.5
 SAMPLE_DOCUMENTS = 10_000
 SAMPLE_BYTES = 32 * 2**20
+FOLDS = 3
 
 _THRESHOLD_STEPS = 100
 # A threshold moves by a tenth only if that saves more than one error, so a few labels can't pull it far.
 _ERRORS_PER_UNIT_MOVED = 10
 
 
+@dataclass(frozen=True)
+class CrossFitted:
+    """Models that each left out one fold of the texts. A text's hash decides its fold, so its copies share it."""
+
+    models: Sequence[TextCNN]
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """Score each text with the model that can't have been fitted on it."""
+        scores, folds = np.empty(len(texts)), _folds_of(texts, len(self.models))
+        for fold, model in enumerate(self.models):
+            if (is_own := folds == fold).any():
+                scores[is_own] = model.score(texts.filter(is_own))
+        return scores
+
+
+def train_and_calibrate(
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_bytes: int = SAMPLE_BYTES,
+    folds: int = FOLDS,
+) -> tuple[TextCNN, DataFrame]:
+    """Return the model of ``train_model``, and thresholds from scores that were cross-fitted in so many ``folds``."""
+    if folds < 2:
+        raise ValueError("Cross-fitting needs at least two folds.")
+    model, *others = _fit_models(docs, labels, id_column, text_column, sample_documents, sample_bytes, folds)
+    columns = {"id_column": id_column, "text_column": text_column, "language_column": language_column}
+    return model, calibrate_thresholds(docs, labels, CrossFitted(others), **columns)
+
+
 def train_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -45,20 +85,10 @@ def train_model(
         sample_documents: the most documents to train on. Each class may fill half.
         sample_bytes: the most text that they may hold, again half for each class. No text is shortened.
     """
-
-    def train(sample: pa.Table) -> pa.Table:
-        ordered = sample.sort_by("draw")
-        model = fit(ordered["text"].chunk(0), ordered["toxic"].to_numpy())
-        return pa.table({"weights": [pickle.dumps(vars(model))]})
-
-    with scratch_scope(docs.sparkSession):
-        labelled = _labelled(docs, labels, id_column, text_column, F.lit(None))
-        sample = _draw_sample(labelled, sample_documents, sample_bytes)
-        trained = sample.groupBy().applyInArrow(train, "weights binary").collect()
-    return TextCNN(**pickle.loads(trained[0].weights)) if trained else fit(pa.array([], pa.string()), [])
+    return _fit_models(docs, labels, id_column, text_column, sample_documents, sample_bytes, folds=0)[0]
 
 
-def toxicity_score(model: TextCNN, text_column: str = "text") -> Column:
+def toxicity_score(model: TextCNN | CrossFitted, text_column: str = "text") -> Column:
     """Score whole texts from 0 to 1 where they lie. A null text scores as an empty one."""
 
     @F.arrow_udf("double")
@@ -71,7 +101,7 @@ def toxicity_score(model: TextCNN, text_column: str = "text") -> Column:
 def calibrate_thresholds(
     docs: DataFrame,
     labels: DataFrame,
-    model: TextCNN,
+    model: TextCNN | CrossFitted,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -79,7 +109,8 @@ def calibrate_thresholds(
 ) -> DataFrame:
     """Store for each ``language`` the ``threshold`` that makes the fewest errors on all its labelled documents.
 
-    Null is a language like any other. Labels are read as in ``train_model``.
+    Null is a language like any other. Labels are read as in ``train_model``, and should be new to the model;
+    ``train_and_calibrate`` sees to that if there is only one set of them.
     """
 
     def compute() -> DataFrame:
@@ -119,6 +150,40 @@ def drop_toxic(
     return judge_toxicity(packed, model, thresholds).where(~F.col("rejected")).select("row.*")
 
 
+def _fit_models(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str,
+    text_column: str,
+    sample_documents: int,
+    sample_bytes: int,
+    folds: int,
+) -> list[TextCNN]:
+    """Fit a model on the whole sample, and then one without each fold. One after another, they need no more memory."""
+
+    def train(sample: pa.Table) -> pa.Table:
+        ordered = sample.sort_by("draw")
+        texts, toxic = ordered["text"].chunk(0), ordered["toxic"].to_numpy()
+        subsets = (_folds_of(texts, folds) != fold for fold in range(folds))
+        models = [fit(texts, toxic), *(fit(texts.filter(kept), toxic[kept]) for kept in subsets)]
+        return pa.table({"weights": [pickle.dumps([vars(model) for model in models])]})
+
+    with scratch_scope(docs.sparkSession):
+        labelled = _labelled(docs, labels, id_column, text_column, F.lit(None))
+        sample = _draw_sample(labelled, sample_documents, sample_bytes)
+        trained = sample.groupBy().applyInArrow(train, "weights binary").collect()
+    if not trained:
+        return [fit(pa.array([], pa.string()), [])] * (folds + 1)
+    return [TextCNN(**weights) for weights in pickle.loads(trained[0].weights)]
+
+
+def _folds_of(texts: pa.Array, folds: int) -> np.ndarray:
+    found = np.empty(len(texts), np.int64)
+    for start, end in slice_bounds(texts):
+        found[start:end] = hash_words(texts[start:end]) % folds
+    return found
+
+
 def _draw_sample(labelled: DataFrame, most_documents: int, most_bytes: int) -> DataFrame:
     ticketed = labelled.withColumn("draw", F.xxhash64("id", "text"))
     sizes = materialize(ticketed.select("draw", "toxic", F.octet_length("text").alias("size")).distinct())
