@@ -23,7 +23,7 @@ from twinsift.llm.decontamination import drop_contaminated
 from twinsift.llm.jaccard import drop_near_duplicates
 from twinsift.llm.queries import load_vocabulary, training_labels
 from twinsift.llm.repeats import cut_repeats, find_repeats
-from twinsift.llm.toxicity import calibrate_thresholds, drop_toxic, train_model
+from twinsift.llm.toxicity import drop_toxic, train_and_calibrate
 from twinsift.sizing import spread
 from twinsift.sources.tables import read_table
 from twinsift.storage import stored_result
@@ -31,9 +31,7 @@ from twinsift.storage import stored_result
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop every document that reaches its language's threshold."""
-    labels = training_labels(spark, data_dir)
-    model = train_model(docs, labels)
-    return drop_toxic(docs, model, calibrate_thresholds(docs, labels, model))
+    return drop_toxic(docs, *train_and_calibrate(docs, training_labels(spark, data_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
