@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from contextlib import contextmanager
 from itertools import combinations, pairwise
 
 import pytest
@@ -15,7 +17,8 @@ from tests.expected import Expected, grouped
 from tests.made_up import write_tables
 from twinsift import label_records
 from twinsift.operators.components import connected_components
-from twinsift.operators.skew import salted_join
+from twinsift.operators.similar import without_lone_signatures
+from twinsift.operators.skew import salted_join, salted_repartition
 from twinsift.plans import labelling, pairs, sets
 
 
@@ -23,6 +26,15 @@ def partition_sizes(rows):
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@contextmanager
+def setting(spark, name, value):
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def register_of(folder, given_names):
     people = [
         {"rec_id": number, "given_name": name, "surname": "Lee", "date_of_birth": "1980"}
@@ -61,6 +73,33 @@ def test_salted_join_splits_the_hot_key_and_keeps_the_result(spark, skewed, rows
     assert max(sizes) < 2 * sum(sizes) / len(sizes)
 
 
+def signed(keys):
+    """Give all keys one signature in common, the first two another, and each one of its own."""
+    return keys.selectExpr("id", "explode(array_compact(array(-1L, if(id < 2, -2L, NULL), id))) AS signature")
+
+
+def test_a_signature_that_all_keys_hold_is_dealt_out_to_many_tasks(spark, rows_per_task):
+    rows_per_task(200)
+    dealt = salted_repartition(spark.range(20_000), signed, "signature", spread_by="id")
+    # Left to itself, Spark would merge partitions as small as these.
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = rows_of(dealt.select("signature", "is_hot", F.spark_partition_id()))
+    shares = Counter(task for signature, _, task in placed if signature == -1)
+    assert shares.total() == 20_000 and max(shares.values()) < 8_000
+    assert len({task for signature, _, task in placed if signature == -2}) == 1
+    assert len(placed) == 40_002 and all(is_hot == (signature == -1) for signature, is_hot, _ in placed)
+
+
+@pytest.mark.parametrize(("count", "task_size"), [(6, 1), (3_000, 100), (3_000, 500_000)])
+def test_dropping_lone_signatures_keeps_every_shared_one(spark, rows_per_task, count, task_size):
+    rows_per_task(task_size)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        kept = rows_of(without_lone_signatures(spark.range(count), signed))
+    shared = [(0, -2), (1, -2), *((number, -1) for number in range(count))]
+    assert sorted(row for row in kept if row[1] < 0) == sorted(shared)
+    assert len(kept) < len(shared) + 10
+
+
 def test_components_of_a_long_path_a_big_star_and_scattered_edges(spark, rows_per_task):
     rows_per_task(500)
     draw = random.Random(5)

@@ -110,9 +110,12 @@ def _by_signature_where_cheaper(by_block: DataFrame, crowded: DataFrame, thresho
 def _projections(keys: DataFrame, threshold: int) -> DataFrame:
     """Sign each key with the projections that cover its budgets, as far as any do."""
     edits = F.array_max(F.filter("budgets", lambda budget: budget <= COVERED_EDITS))
-    projected = spread(keys).withColumn("projection", F.explode(covering_signatures(F.col("match_key"), edits)))
-    signature = F.xxhash64("block_hash", "projection").alias("signature")
-    return without_lone_signatures(projected.select("id", "seeks", "block_hash", signature))
+
+    def sign(some: DataFrame) -> DataFrame:
+        projected = some.withColumn("projection", F.explode(covering_signatures(F.col("match_key"), edits)))
+        return projected.select("id", "seeks", "block_hash", F.xxhash64("block_hash", "projection").alias("signature"))
+
+    return without_lone_signatures(keys, sign)
 
 
 def _rarest_grams(keys: DataFrame, threshold: int) -> DataFrame:

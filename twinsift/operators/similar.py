@@ -6,7 +6,7 @@ reported pair is false. Crowded signatures are salted. For joins that miss no pa
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from twinsift.functions.signatures import similarity_signatures
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
-from twinsift.operators.skew import look_up_ends, salted_join
+from twinsift.operators.skew import look_up_ends, salted_join, salted_repartition
 from twinsift.sizing import spread
 from twinsift.storage import materialize, stored_result
 
@@ -33,7 +33,7 @@ def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAUL
     1% of those that barely match are missed; see ``similarity_signatures``.
     """
     keys = distinct_keys(keyed, id_column)
-    candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(_signed(keys, threshold)))
+    candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(keys, threshold))
     pairs = look_up_ends(candidates, keys.drop("key_rows"), "lowest_id")
     return verified_pairs(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
 
@@ -52,7 +52,7 @@ def best_matches(
     equal = wanted.where(F.col("matched_id").isNotNull()).select(key, *known.columns)
     unknown = wanted.where(F.col("matched_id").isNull()).select("lowest_id", key)
 
-    asking, offering = materialize(_signed(unknown, threshold)), _signed(register_keys, threshold)
+    asking, offering = materialize(_signed(spread(unknown), threshold)), _signed(spread(register_keys), threshold)
     collisions = materialize(_colliding(asking, "lowest_id", offering, "matched_id"))
     near = salted_join(collisions, unknown, "lowest_id", spread_by="matched_id")
     near = salted_join(near, known, "matched_id", spread_by="lowest_id", keys_from=collisions)
@@ -63,30 +63,34 @@ def best_matches(
     return attach_links(entries, entry_id, matches.groupBy(key).agg(best.alias("best")).select(key, "best.*"))
 
 
-def _sharing_a_signature(signed: DataFrame) -> DataFrame:
-    """The different pairs of ``low_id`` and ``high_id`` within one signed table."""
-    shared = materialize(without_lone_signatures(signed))
+def _sharing_a_signature(keys: DataFrame, threshold: int) -> DataFrame:
+    """The different pairs of ``low_id`` and ``high_id`` within one stored table of keys."""
+    shared = materialize(without_lone_signatures(keys, lambda some: _signed(some, threshold)))
     return _colliding(shared, "low_id", shared, "high_id").where("low_id < high_id")
 
 
 def _signed(keys: DataFrame, threshold: int) -> DataFrame:
     """One narrow row per key and signature, in which the key's lowest ``id`` stands for it."""
     signatures = similarity_signatures(F.col("match_key"), threshold)
-    return spread(keys).select(F.col("lowest_id").alias("id"), F.explode(signatures).alias("signature"))
+    return keys.select(F.col("lowest_id").alias("id"), F.explode(signatures).alias("signature"))
 
 
-def without_lone_signatures(signed: DataFrame) -> DataFrame:
-    """Most signatures belong to one key only. One sorted pass drops those, so that the self-join sees few rows."""
+def without_lone_signatures(keys: DataFrame, sign: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``sign`` turn stored keys into rows with an ``id`` and a ``signature``, and keep those that may be shared.
+
+    Most signatures belong to one key only. One sorted pass drops those, so that a self-join sees few rows. Crowded
+    signatures are known to be shared, and pass through many tasks.
+    """
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = batch["signature"].to_numpy()
+            signatures, is_hot = batch["signature"].to_numpy(), batch["is_hot"].to_numpy(zero_copy_only=False)
             # The first and last row may have their equals in another batch.
             continues = np.concatenate([[True], signatures[1:] == signatures[:-1], [True]])
-            yield batch.filter(continues[:-1] | continues[1:])
+            yield batch.filter(continues[:-1] | continues[1:] | is_hot)
 
-    by_signature = signed.repartition("signature").sortWithinPartitions("signature")
-    return by_signature.mapInArrow(keep_repeated, signed.schema)
+    by_signature = salted_repartition(keys, sign, "signature", spread_by="id").sortWithinPartitions("signature")
+    return by_signature.mapInArrow(keep_repeated, by_signature.schema).drop("is_hot")
 
 
 def _colliding(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:

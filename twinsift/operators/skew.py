@@ -1,12 +1,14 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import ColumnNames, name_list, named, row_of
-from twinsift.sizing import fits_broadcast, rows_per_task, shuffle_width
+from twinsift.sizing import fits_broadcast, rows_per_task, shuffle_width, spread
 from twinsift.sources.tables import constant_table
 from twinsift.storage import materialize
 
@@ -56,6 +58,23 @@ def salted_join(
     return _join(dealt.drop(*helpers), copied.drop(*helpers), [*on, "_salt"], how, fan_out).drop("_salt")
 
 
+def salted_repartition(
+    stored: DataFrame, expand: Callable[[DataFrame], DataFrame], on: str, *, spread_by: str
+) -> DataFrame:
+    """Partition by a key the rows that ``expand`` makes of a stored table, dealing each hot key out to many tasks.
+
+    ``expand`` must treat each row by itself. It may be costly, since only a sample is expanded to find the hot keys.
+    The added column ``is_hot`` marks their rows; all rows of any other key lie in one partition.
+    """
+    rows, key = expand(spread(stored)), named(on)
+    hot_keys = _hot_keys(stored, [on], rows_per_task(stored.sparkSession), expand)
+    if hot_keys is None:
+        return rows.repartition(key).withColumn("is_hot", F.lit(False))
+    marked = rows.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_key_hash"), "left")
+    dealt = marked.repartition(key, F.pmod(F.hash(named(spread_by)), "_salts"))
+    return dealt.select(*map(named, rows.columns), F.col("_salts").isNotNull().alias("is_hot"))
+
+
 def look_up(
     rows: DataFrame, stored: DataFrame, on: ColumnNames, how: str = "inner", *, spread_by: ColumnNames
 ) -> DataFrame:
@@ -112,15 +131,16 @@ def _join(left: DataFrame, right: DataFrame, on: list[str], how: str, fan_out: i
     return left.join(right, on, how)
 
 
-def _hot_keys(rows: DataFrame, on: list[str], rows_per_salt: int) -> DataFrame | None:
+def _hot_keys(
+    rows: DataFrame, on: list[str], rows_per_salt: int, expand: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame | None:
     """Return the hashes of the keys that need several salts, as a fixed table that both join sides agree on."""
     fraction = min(_SAMPLED_ROWS_PER_SALT / rows_per_salt, 1.0)
     partitions = shuffle_width(rows.sparkSession)
     needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
     salts = F.least(needed, F.lit(_SALTS_PER_PARTITION * partitions)).cast("int")
     hot = (
-        rows.select(*map(named, on))
-        .sample(fraction, seed=0)
+        expand(rows.sample(fraction, seed=0))
         .groupBy(F.xxhash64(*map(named, on)).alias("_key_hash"))
         .agg(salts.alias("_salts"))
         .where(F.col("_salts") > 1)
