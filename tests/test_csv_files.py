@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
@@ -63,16 +64,29 @@ def test_line_breaks_inside_quotes_stay_as_they_are(read):
     assert rows_of(records) == [("x\r\ny", "p\nq"), ("short", None), ('5" nail', "\r\n"), ("1", "2")]
 
 
-def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, read):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, read, line_end):
+    lines = ["number,text", *(f'{number},"a,b"' for number in range(1_000)), ""]
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        records = read("number,text\n" + "".join(f'{number},"a,b"\n' for number in range(1_000)), order_column="place")
+        records = read(line_end.join(lines), order_column="place")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(records.inputFiles()) > 3
     assert [row.number for row in records.orderBy("place").collect()] == list(range(1_000))
 
 
+@pytest.mark.parametrize(("name", "pack"), [("a list, 100%25 é+.csv", bytes), ("list.csv.gz", gzip.compress)])
+def test_files_with_odd_names_or_compression(spark, tmp_path, name, pack):
+    (tmp_path / name).write_bytes(pack('\ufeffa,b\r1,"x\ry"\r2,z'.encode()))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1, "x\ry"), (2, "z")]
+
+
+def test_a_folder_without_files_is_empty(spark, tmp_path):
+    with pytest.raises(EmptyInputError):
+        read_csv(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("text", "records"),
     [
@@ -86,13 +100,14 @@ def test_mixed_line_ends_and_text_after_quotes(read, text, records):
     assert rows_of(read(text)) == records
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 7])
-def test_many_tasks_parse_a_file_of_random_text_like_one_reader(spark, read, rows_per_task, lines_per_piece):
+@pytest.mark.parametrize(("lines_per_piece", "line_end"), [(1, "\n"), (7, "\n"), (3, "\r")])
+def test_many_tasks_parse_a_file_of_random_text_like_one_reader(spark, read, rows_per_task, lines_per_piece, line_end):
     draw = random.Random(lines_per_piece)
     snippets = ["".join(draw.choices('aé,,"""\n\n\r \t\\', k=draw.randrange(14))) + "\n" for _ in range(1_500)]
     header = "\n" * 40 + 'h,"e\n\n",a,d\n'
     body = [snippet for snippet in snippets if Upload.parse(header + snippet).status == "ok"]
     text = "".join([header, "a,a,a,a\n", *body, '"' + "long\n" * 900 + '"'])
+    text = text.translate({ord("\n"): line_end, ord(line_end): "\n"})
     rows_per_task(100 * lines_per_piece)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:

@@ -7,6 +7,7 @@ Other quotes and all backslashes are literal. Lines of only spaces and tabs are
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -44,6 +45,7 @@ _FIELD = rf'(?>"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
 _NEXT_RECORD = rf"\G(?:[ \t]*+[\r\n])*+(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*+)'
+_FIRST_RECORD_UP_TO_LONE_CR = re.compile(rf"(?:[ \t]*+[\r\n])*+{_FIELD}(?:,{_FIELD})*+\r[^\n]")
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|inf) *+\z"
@@ -55,6 +57,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
+def line_end_of(opening: str) -> str:
+    """CR if that alone ends the first record in the opening of a CSV text, else LF."""
+    return "\r" if _FIRST_RECORD_UP_TO_LONE_CR.match(opening) else "\n"
+
+
 def split_records(text: Column) -> Column:
     """The raw records of a CSV text, header included."""
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD))
@@ -84,12 +91,6 @@ def ends_inside_quotes(text: Column) -> Column:
     return ~text.rlike(rf"\A(?:{_FIELD}(?:[,\r\n]|\z))*+\z")
 
 
-def rest_of_open_record(text: Column) -> Column:
-    """For a text that begins inside a quoted field: its length up to the end of that record, or null if it has none."""
-    record = F.regexp_substr(F.concat(F.lit('"'), text), F.lit(rf"\A{_FIELD}(?:,{_FIELD})*+[\r\n]"))
-    return F.length(record) - 1
-
-
 def missing_as_null(field: Column) -> Column:
     """Null for an empty field or a missing marker, else the field."""
     return F.when(~field.isin(*MISSING_MARKERS), field)

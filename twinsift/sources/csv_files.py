@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import logging
 from itertools import count
 
@@ -15,12 +16,14 @@ from twinsift.functions.columns import named
 from twinsift.functions.keys import value_text
 from twinsift.sizing import rows_per_task
 from twinsift.sources.csv_splits import MalformedInputError, cut_into_pieces, join_fragments, same_splits
-from twinsift.storage import materialize
+from twinsift.storage import materialize, read_opening
 
 logger = logging.getLogger(__name__)
 
 Schema = StructType | str
 
+_OPENING_BYTES = 2**16
+
 # Spark's defaults would trim values, escape with backslashes and cut timestamps to milliseconds.
 _WRITE_OPTIONS = {
     "header": True,
@@ -43,19 +46,7 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     Raises:
         FileNotFoundError, EmptyInputError, MalformedInputError
     """
-    lines = _read_lines(spark, path)
-    for attempt in count(1):
-        opening = lines.select(F.make_valid_utf8("value")).take(16**attempt)
-        text = F.lit("\n".join(line for (line,) in opening))
-        first_record = csv_text.split_fields(F.get(csv_text.split_records(text), 0))
-        header, is_open = spark.sql("VALUES 0").select(first_record, csv_text.ends_inside_quotes(text)).first()
-        is_whole = len(opening) < 16**attempt
-        if header is not None:
-            return header
-        if is_open and (is_whole or len(opening) > rows_per_task(spark)):
-            raise MalformedInputError(f"The header of {path} opens a quote and doesn't close it.")
-        if is_whole:
-            raise EmptyInputError(f"{path} is empty.")
+    return _header_of(*_read_lines(spark, path), path)
 
 
 def read_csv(
@@ -74,13 +65,14 @@ def read_csv(
     Raises:
         FileNotFoundError, EmptyInputError, MalformedInputError
     """
-    header = read_header(spark, path)
+    lines, line_end = _read_lines(spark, path)
+    header = _header_of(lines, line_end, path)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if schema is not None and len(schema) != len(header):
         raise MalformedInputError(f"{path} has {len(header)} columns, but the schema has {len(schema)}.")
 
     with same_splits(spark):
-        records = _store_records(cut_into_pieces(_read_lines(spark, path)), header, schema)
+        records = _store_records(cut_into_pieces(lines, line_end), header, schema)
     texts = [F.col(f"field_{number}") for number in range(len(header))]
 
     if schema is None:
@@ -109,13 +101,42 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> None:
         raise
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """Return the lines of an input and what ends them, which is what ends the header of its first file."""
     try:
-        return spark.read.text(path, lineSep="\n")
+        lines = spark.read.text(path, lineSep="\n")
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No such input: {path}") from error
         raise
+    line_end = csv_text.line_end_of(_plain_opening(lines))
+    return lines if line_end == "\n" else spark.read.text(path, lineSep=line_end), line_end
+
+
+def _plain_opening(lines: DataFrame) -> str:
+    """Return the text that the first file starts with; nothing if it is compressed, or if there is no file."""
+    files = lines.inputFiles()
+    opening = read_opening(lines.sparkSession, min(files), _OPENING_BYTES) if files else b""
+    try:
+        return codecs.getincrementaldecoder("utf-8-sig")().decode(opening)
+    except UnicodeDecodeError:
+        return ""
+
+
+def _header_of(lines: DataFrame, line_end: str, path: str) -> list[str]:
+    spark = lines.sparkSession
+    for attempt in count(1):
+        opening = lines.select(F.make_valid_utf8("value")).take(16**attempt)
+        text = F.lit(line_end.join(line for (line,) in opening))
+        first_record = csv_text.split_fields(F.get(csv_text.split_records(text), 0))
+        header, is_open = spark.sql("VALUES 0").select(first_record, csv_text.ends_inside_quotes(text)).first()
+        is_whole = len(opening) < 16**attempt
+        if header is not None:
+            return header
+        if is_open and (is_whole or len(opening) > rows_per_task(spark)):
+            raise MalformedInputError(f"The header of {path} opens a quote and doesn't close it.")
+        if is_whole:
+            raise EmptyInputError(f"{path} is empty.")
 
 
 def _store_records(pieces: DataFrame, header: list[str], schema: StructType | None) -> DataFrame:

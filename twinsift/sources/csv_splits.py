@@ -4,6 +4,8 @@ Whether a line break ends a record depends on every quote before it, so a split
 A first scan works out how each split would end for both ways of beginning, inside and outside a quoted field. Chaining
 those two bits tells how each one does begin. The second scan then follows the quotes from there. No text is shuffled,
 except the records that lie across the border of two splits.
+
+LF and CR both end records, so a file may be cut into lines at either of them and gives the same records.
 """
 
 from __future__ import annotations
@@ -54,11 +56,11 @@ def same_splits(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LEAST_SPLITS_SETTING)
 
 
-def cut_into_pieces(lines: DataFrame) -> DataFrame:
+def cut_into_pieces(lines: DataFrame, line_end: str) -> DataFrame:
     """Return pieces of ``text`` with their ``place`` in the input. Call this and compute it within ``same_splits``.
 
     A piece with a null ``owner`` holds whole records, the first of which is the header if it ``holds_header``. The
-    others are fragments of records that cross a border, for ``join_fragments``.
+    others are fragments of records that cross a border, for ``join_fragments``. Each line gets its ``line_end`` back.
 
     Raises:
         MalformedInputError: if a file isn't UTF-8 or ends inside a quoted field.
@@ -71,7 +73,7 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (path, start), parts in _by_split(batches, size):
             header_is_due, continues = openings.value.get((path, start), _Opening(start == 0))
-            for number, (owner, text) in enumerate(_pieces_of_split(parts, start, continues)):
+            for number, (owner, text) in enumerate(_pieces_of_split(parts, start, continues, line_end.encode())):
                 holds_header = header_is_due and bool(text.strip(b" \t\r\n"))
                 header_is_due &= not holds_header
                 place = {"file_path": [path], "file_block_start": [start], "piece": [number]}
@@ -116,7 +118,7 @@ def _survey(lines: DataFrame, size: int) -> DataFrame:
                 facts["is_utf8"] &= part["is_utf8"].false_count == 0
             yield pa.RecordBatch.from_pylist([{"file_path": path, "file_block_start": start, **facts}])
 
-    checks = F.col("value").rlike(r"[^ \t\r]").alias("is_filled"), F.is_valid_utf8("value").alias("is_utf8")
+    checks = F.col("value").rlike(r"[^ \t\r\n]").alias("is_filled"), F.is_valid_utf8("value").alias("is_utf8")
     schema = f"{_SPLIT}, opens boolean, stays_open boolean, finishes boolean, is_filled boolean, is_utf8 boolean"
     return _with_quote_effects(lines, *checks).mapInArrow(sum_up, schema)
 
@@ -143,7 +145,7 @@ def _unusual_openings(splits: Iterable[Row]) -> dict[Split, _Opening]:
 
 
 def _pieces_of_split(
-    parts: Iterable[pa.RecordBatch], start: int, continues: int | None
+    parts: Iterable[pa.RecordBatch], start: int, continues: int | None, line_end: bytes
 ) -> Iterator[tuple[int | None, bytes]]:
     """Yield the owner and text of each piece: the end of an earlier record, whole ones, and an unfinished last one."""
     is_inside, held = continues is not None, []
@@ -152,10 +154,10 @@ def _pieces_of_split(
         record_ends, done, is_inside = np.flatnonzero(~states) + 1, 0, states[-1]
         first_end = record_ends[: 0 if continues is None else 1]
         for end in sorted({*first_end, *record_ends[-1:]}):
-            yield continues, b"".join([*held, _text_of(part["line"][done:end])])
+            yield continues, b"".join([*held, _text_of(part["line"][done:end], line_end)])
             continues, held, done = None, [], end
         if is_inside:
-            held.append(_text_of(part["line"][done:]))
+            held.append(_text_of(part["line"][done:], line_end))
     if held:
         yield start if continues is None else continues, b"".join(held)
 
@@ -182,5 +184,5 @@ def _inside_after(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
     return (flips - settled) % 2 == 1
 
 
-def _text_of(lines: pa.Array) -> bytes:
-    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), b"\n")[0].as_py() + b"\n"
+def _text_of(lines: pa.Array, line_end: bytes) -> bytes:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), line_end)[0].as_py() + line_end

@@ -9,9 +9,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,13 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def read_opening(spark: SparkSession, uri: str, size: int) -> bytes:
+    """Return at most the first ``size`` bytes of a file, which is named as in ``DataFrame.inputFiles``."""
+    file_system, path = _locate(spark, unquote(uri))
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def _store(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     """Write a scratch table. Nothing needs the shuffle files behind it afterwards, so Spark may drop them at once."""
     settings = rows.sparkSession.conf
