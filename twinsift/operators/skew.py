@@ -84,19 +84,23 @@ def look_up(
     return salted_join(rows, stored, on, how, spread_by=spread_by)
 
 
-def look_up_ends(pairs: DataFrame, table: DataFrame, id_column: str) -> DataFrame:
+def look_up_ends(
+    pairs: DataFrame, table: DataFrame, id_column: str, *, worth_completing: Column | str = "true"
+) -> DataFrame:
     """Attach to stored pairs of ``low_id`` and ``high_id`` the rows of ``table`` that they name.
 
-    The rows arrive as structs ``low`` and ``high``. A pair with an unknown end is dropped.
+    The rows arrive as structs ``low`` and ``high``. A pair with an unknown end is dropped. So is one that, once it has
+    its ``low``, isn't ``worth_completing``; that spares carrying a wide row to the other end.
     """
-    found, is_small = pairs, fits_broadcast(table)
-    for end in ("low", "high"):
+    is_small = fits_broadcast(table)
+
+    def with_end(found: DataFrame, end: str) -> DataFrame:
         side = table.select(named(id_column).alias(f"{end}_id"), row_of(table.columns).alias(end))
         if is_small:
-            found = found.join(F.broadcast(side), f"{end}_id")
-        else:
-            found = salted_join(found, side, f"{end}_id", spread_by=["low_id", "high_id"], keys_from=pairs)
-    return found
+            return found.join(F.broadcast(side), f"{end}_id")
+        return salted_join(found, side, f"{end}_id", spread_by=["low_id", "high_id"], keys_from=pairs)
+
+    return with_end(with_end(pairs, "low").where(worth_completing), "high")
 
 
 def meet_once(members: DataFrame, is_candidate: Column) -> DataFrame:
