@@ -95,6 +95,23 @@ def test_form_letters_meet_in_fewer_rows_than_there_are_ordered_pairs(spark, mon
     assert len(links) > 30 and meetings[0] < 0.75 * len(texts) ** 2
 
 
+def test_long_form_letters_are_told_apart_without_fetching_their_sets(spark, monkeypatch):
+    draw, looked_up, look_up_ends = random.Random(7), {"bitmap": 0, "shared": 0}, jaccard.look_up_ends
+
+    def counting(pairs, table, *arguments, **options):
+        looked_up["shared" if "shared" in table.columns else "bitmap"] += pairs.count()
+        return look_up_ends(pairs, table, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "look_up_ends", counting)
+    form = list(enumerate(plain.prose(draw, 2_050).split()))
+    letters = [" ".join(word + draw.choice("abcd") * (at % 10 == 5) for at, word in form) for _ in range(60)]
+    texts = dict(enumerate([*letters, *(edited(draw, letter, 40) for letter in letters[:8])]))
+    links = plain.links(texts)
+    found = similar_pairs(plain.table(spark, texts.items()))
+    assert_same_rows(found, [(*pair, score) for pair, score in links.items()])
+    assert looked_up["bitmap"] > 1_000 and 0 < len(links) <= looked_up["shared"] <= 8
+
+
 def test_empty_table(spark):
     assert rows_of(near_duplicate_groups(plain.table(spark, []))) == []
 

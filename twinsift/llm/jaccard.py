@@ -3,8 +3,8 @@
 After Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008). Every document's
 shingles are ordered from rare to frequent in the whole corpus. Two similar documents must then share one of their first
 few shingles, so only those *prefixes* are joined, and of shingles that the very same documents hold only the first.
-Length, position, a bitmap and the suffixes rule out most pairs that meet, and each remaining pair is verified once. No
-filter loses a link.
+Length, position and a short bitmap rule out most pairs as they meet. The others are judged by their ``outlines``, which
+include the suffix filter, before two whole sets are brought together and verified once. No filter loses a link.
 
 Words are the stretches between ASCII white space, with A to Z lower-cased. Shingles are told apart by 64-bit hashes.
 """
@@ -25,6 +25,7 @@ from twinsift.functions.columns import unordered_pair
 from twinsift.llm.batches import as_lists, coded_words, hash_words, mix, offsets_of, run_starts, slices
 from twinsift.llm.documents import attach, first_copies, list_copies, row_key
 from twinsift.llm.exchange import Question, Request, block_numbers, parts_of, round_trip
+from twinsift.llm.outlines import OUTLINE, bitmap_words, least_difference, most_overlap, outline
 from twinsift.operators.components import connected_components
 from twinsift.operators.skew import look_up, look_up_ends, meet_once, salted_join
 from twinsift.sizing import broadcast_if_small, rows_per_task
@@ -36,7 +37,8 @@ SIMILARITY_PERCENT = 80
 _BLOCK_BYTES = 4 * 2**20
 _TEXT_BYTES_PER_ROW = 16
 _BITMAP_WORDS = [f"bits_{number}" for number in range(4)]
-_SETS = "doc_id bigint, size bigint, shared array<bigint>, " + ", ".join(f"{name} bigint" for name in _BITMAP_WORDS)
+_NUMBERS = ", ".join(f"{name} bigint" for name in ["doc_id", "size", "lone", *_BITMAP_WORDS])
+_SETS = f"{_NUMBERS}, shared array<bigint>, {OUTLINE}"
 # A block names the row of the one document that holds a shingle, or else adds the number of holders to _SEVERAL.
 _ENTRY = np.dtype([("hash", "<u8"), ("row", "<u2")])
 _TOKEN = np.dtype([("token", "<i8"), ("row", "<u2")])
@@ -44,7 +46,6 @@ _SEVERAL = 2**15
 _FREQUENCY_SHIFT = 48
 # Rarer shingles than this bring too few pairs together for collapsing them to pay.
 _COLLAPSED_FREQUENCY = 8
-_SUFFIX_FILTER_DEPTH = 2
 
 
 def similar_pairs(
@@ -188,7 +189,7 @@ def _merge_families(families: DataFrame, bridged: DataFrame) -> DataFrame:
     return look_up(placed, names, "whole", spread_by="doc_id").select("doc_id", "component")
 
 
-def _suffices(overlap: Column | int, sizes: Column | int, percent: int) -> Column | bool:
+def _suffices(overlap: Column, sizes: Column, percent: int) -> Column:
     """Tell whether two sets whose sizes add up to ``sizes`` link if they have so many shingles in common."""
     return (100 + percent) * overlap >= percent * sizes
 
@@ -200,7 +201,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     could meet nothing and are left out.
     """
     needed = F.expr(f"(size * {percent} + 99) div 100").cast("int")
-    sized = sets.where(F.size("shared") > 0).withColumn("lone", F.col("size") - F.size("shared"))
+    sized = sets.where("lone < size")
     tokens = sized.select("*", F.posexplode(F.slice("shared", 1, F.size("shared") - needed + 1)).alias("at", "token"))
     rest = (F.col("size") - F.col("lone") - F.col("at")).alias("rest")
     return tokens.select("token", F.struct("doc_id", "size", rest, "lone", *_BITMAP_WORDS).alias("one"))
@@ -224,39 +225,39 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Return the stored pairs that link, with their ``similarity``."""
+    """Return the stored pairs that link, with their ``similarity``.
 
-    def similarity(low: pa.StructScalar, high: pa.StructScalar) -> float | None:
-        one, other = low["shared"].values.to_numpy(), high["shared"].values.to_numpy()
-        sizes = low["size"].as_py() + high["size"].as_py()
-        if not _suffices(_most_overlap(one, other, _SUFFIX_FILTER_DEPTH), sizes, percent):
-            return None
-        overlap = len(np.intersect1d(one, other, assume_unique=True))
-        return overlap / (sizes - overlap) if _suffices(overlap, sizes, percent) else None
+    Bitmaps are compared before either set is fetched, and the suffix filter needs only one of the two.
+    """
+    low, high, sizes, overlap = map(F.col, ["low", "high", "sizes", "overlap"])
+    linkable = sets.where("lone < size")
+    outlined = look_up_ends(pairs, linkable.select("doc_id", "size", "lone", "bitmap", "stretches"), "doc_id")
+    unshared = low["lone"] + high["lone"] + least_difference(low["bitmap"], high["bitmap"])
+    sized = outlined.withColumn("sizes", low["size"] + high["size"])
+    close = sized.where(_suffices(sizes - unshared, 2 * sizes, percent))
+    remaining = materialize(close.select("low_id", "high_id", "sizes", "high.stretches"))
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = pa.array(map(similarity, batch["low"], batch["high"]), pa.float64())
-            yield batch.select(["low_id", "high_id"]).append_column("similarity", scores).drop_null()
+    by_suffixes = _suffices(most_overlap(low["shared"], F.col("stretches")), sizes, percent)
+    ends = look_up_ends(remaining, linkable.select("doc_id", "shared"), "doc_id", worth_completing=by_suffixes)
+    counted = ends.mapInArrow(_intersect, "low_id bigint, high_id bigint, sizes bigint, overlap bigint")
+    links = counted.where(_suffices(overlap, sizes, percent))
+    return links.select("low_id", "high_id", (overlap / (sizes - overlap)).alias("similarity"))
 
-    ends = look_up_ends(pairs, sets.where(F.size("shared") > 0).select("doc_id", "size", "shared"), "doc_id")
-    return ends.mapInArrow(verify, "low_id bigint, high_id bigint, similarity double")
 
+def _intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def overlap(*ends: pa.StructScalar) -> int:
+        return len(np.intersect1d(*(end["shared"].values.to_numpy() for end in ends), assume_unique=True))
 
-def _most_overlap(one: np.ndarray, other: np.ndarray, depth: int) -> int:
-    """The suffix filter: cut both sorted arrays at the same token, and let the shorter side bound each half."""
-    if depth == 0 or len(one) == 0:
-        return min(len(one), len(other))
-    middle = len(one) // 2
-    before, after = other.searchsorted([one[middle], one[middle] + 1]).tolist()
-    below = _most_overlap(one[:middle], other[:before], depth - 1)
-    return below + after - before + _most_overlap(one[middle + 1 :], other[after:], depth - 1)
+    for batch in batches:
+        overlaps = pa.array(map(overlap, batch["low"], batch["high"]), pa.int64())
+        yield batch.select(["low_id", "high_id", "sizes"]).append_column("overlap", overlaps)
 
 
 def _shingle_sets(texts: DataFrame, copies: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Count every shingle across the corpus, and store each text's ``size`` and the tokens of its ``shared`` shingles.
 
-    Tokens ascend from rare to frequent. A text that shares too few shingles to link with anything gets none.
+    Tokens ascend from rare to frequent, and ``lone`` counts the shingles without one. A text that shares too few
+    shingles to link with anything gets no tokens.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and the similarity must be from 1 to 100 percent.")
@@ -318,9 +319,8 @@ def _order_sets(percent: int, note: tuple, replies: np.ndarray) -> pa.Table:
     counts = np.bincount(rows, minlength=len(doc_ids))
     may_link = 100 * counts >= percent * sizes
     rows, tokens = rows[may_link[rows]], tokens[may_link[rows]]
+    tokens, counts = tokens[np.lexsort((tokens, rows))], counts * may_link
 
-    bits = (mix(tokens.astype(np.uint64)) >> 32).astype(np.int64) % (64 * len(_BITMAP_WORDS))
-    bitmaps = np.zeros((len(_BITMAP_WORDS), len(doc_ids)), np.int64)
-    np.bitwise_xor.at(bitmaps.ravel(), bits // 64 * len(doc_ids) + rows, 1 << bits % 64)
-    shared = as_lists(tokens[np.lexsort((tokens, rows))], counts * may_link)
-    return pa.table({"doc_id": doc_ids, "size": sizes, "shared": shared, **dict(zip(_BITMAP_WORDS, bitmaps))})
+    short = bitmap_words(tokens, counts, np.full_like(counts, len(_BITMAP_WORDS))).reshape(-1, len(_BITMAP_WORDS))
+    numbers = {"doc_id": doc_ids, "size": sizes, "lone": sizes - counts, **dict(zip(_BITMAP_WORDS, short.T))}
+    return pa.table({**numbers, "shared": as_lists(tokens, counts), **outline(tokens, counts)})
