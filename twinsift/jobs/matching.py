@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from twinsift.functions.selection import Selection
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, DEFAULT_TOKEN_SET_THRESHOLD
 from twinsift.jobs.inputs import INPUT_ORDER, open_input
-from twinsift.jobs.reporting import report_labels
+from twinsift.jobs.reporting import reconcile_labels
 from twinsift.operators import labels
+from twinsift.operators.ordering import SortRanges
 from twinsift.operators.pairs import matching_pairs, token_set_pairs
 from twinsift.operators.runs import with_runs
 from twinsift.sources.csv_files import Schema, write_csv
@@ -52,14 +55,17 @@ def dedupe(
     """
     with scratch_scope(spark):
         records = open_input(spark, source, selection, id_column, schema)
-        compared = labels.compare_neighbours(records.rows, records.tiebreak, threshold)
+        ranges = SortRanges.balanced(records.rows, ["match_key", records.tiebreak], total_rows=records.row_count)
+        compared = labels.compare_neighbours(records.rows, records.tiebreak, threshold, ranges=ranges)
         # The checkpoint keeps the sorted layout, so none of the four writes needs a shuffle of its own.
         compared = checkpoint(compared.drop(INPUT_ORDER, "previous_row", "previous_scores"))
         labelled = compared.drop(*labels.COMPARISON_COLUMNS)
-        summary = report_labels(labelled, records.row_count).first()
 
         outputs = {name: select(labelled) for name, (select, _) in OUTPUTS.items()}
-        _write_together(spark, outputs | {"match_log": matching_pairs(compared, records.id_columns)}, output_dir)
+        outputs["match_log"] = matching_pairs(compared, records.id_columns)
+        writes = (partial(write_csv, rows, output_dir, name) for name, rows in outputs.items())
+        summary, *_ = _run_together(spark, labels.summarize_labels(labelled).first, *writes)
+        reconcile_labels(summary, records.row_count)
         for name, (_, counted_in) in OUTPUTS.items():
             logger.info("Wrote %d records to %s/%s.", summary[counted_in], output_dir, name)
     return summary
@@ -93,12 +99,8 @@ def list_token_set_pairs(
     return token_set_pairs(records.rows, records.tiebreak, threshold, id_columns=records.id_columns)
 
 
-def _write_together(spark: SparkSession, outputs: dict[str, DataFrame], output_dir: str) -> None:
-    """Submit all writes at once, so that no cores idle while one of them finishes. Raises the first failure."""
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(spark)(write_csv), rows, output_dir, name)
-            for name, rows in outputs.items()
-        ]
-    for write in writes:
-        write.result()
+def _run_together(spark: SparkSession, *actions: Callable) -> list:
+    """Submit all actions at once, so that no cores idle while one of them finishes. Raises the first failure."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

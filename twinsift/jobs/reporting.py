@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from twinsift.operators.labels import summarize_labels
 from twinsift.storage import materialize
@@ -15,11 +15,15 @@ logger = logging.getLogger(__name__)
 def report_labels(labelled: DataFrame, input_rows: int) -> DataFrame:
     """Log the label counts, warn unless they add up to the input, and return them as a stored summary."""
     summary = materialize(summarize_labels(labelled))
-    counts = summary.first()
-    reconcile(input_rows, firsts=counts.firsts, duplicates=counts.duplicates, uniques=counts.uniques)
+    reconcile_labels(summary.first(), input_rows)
     return summary
 
 
+def reconcile_labels(counts: Row, input_rows: int) -> bool:
+    """Apply ``reconcile`` to a row of ``summarize_labels``."""
+    return reconcile(input_rows, firsts=counts.firsts, duplicates=counts.duplicates, uniques=counts.uniques)
+
+
 def reconcile(input_rows: int, **parts: int) -> bool:
     """Log how the input rows were divided, as a warning if the parts don't add up."""
     adds_up = sum(parts.values()) == input_rows
