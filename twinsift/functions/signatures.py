@@ -87,14 +87,14 @@ def _lowest_passages(texts: np.ndarray, count: int, passage_length: int) -> np.n
     projections = np.arange(1, count + 1, dtype=np.uint16)
     lengths = np.fromiter(map(len, texts), dtype=np.int64)
     starts = np.cumsum(lengths) - lengths
-    letters = _scramble(_scramble(np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32) + np.uint64(1)))
+    letters = scramble(scramble(np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32) + np.uint64(1)))
     # Each kept character pushes the earlier ones up by some bits, until they fall off the top.
     shift = 64 // passage_length
     letters <<= np.uint64(64 - shift * passage_length)
 
     rolling = np.zeros((len(texts), count), np.uint64)
     lowest, kept = rolling.copy(), np.zeros(rolling.shape, np.int32)
-    salts = _scramble(projections.astype(np.uint64))
+    salts = scramble(projections.astype(np.uint64))
     for place in range(lengths[0]):
         rows = slice(np.count_nonzero(lengths > place))
         letter = letters[starts[rows] + place, None]
@@ -103,11 +103,12 @@ def _lowest_passages(texts: np.ndarray, count: int, passage_length: int) -> np.n
         rolling[rows] += keeps * letter
         kept[rows] += keeps
         if place + 1 >= passage_length:
-            passage = _scramble(rolling[rows] ^ salts)
+            passage = scramble(rolling[rows] ^ salts)
             lowest[rows] = np.where(kept[rows] > passage_length, np.minimum(lowest[rows], passage), passage)
-    return np.where(kept > passage_length, lowest, _scramble(rolling ^ salts))
+    return np.where(kept > passage_length, lowest, scramble(rolling ^ salts))
 
 
-def _scramble(numbers: np.ndarray) -> np.ndarray:
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Hash unsigned 64-bit numbers, one to one."""
     product = numbers * _MIXER
     return (product ^ product >> np.uint64(32)) * _MIXER

@@ -4,7 +4,7 @@ Keys meet on signatures that lose no match: projections where those cover every
 substrings where they don't. Signatures that the very same keys hold count as one. Before anything is joined, the pairs
 that a block's signatures would bring together are counted. Where the keys are so alike that these exceed the block's
 own pairs, each of those is tested once instead. Either way an edit-distance bound is applied inside the join, and only
-what passes it is scored.
+what passes it is scored. Two whole tables, which have no blocks, are joined by ``close_keys``.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import all_of, named, row_of
 from twinsift.functions.signatures import COVERED_EDITS, allowed_edits, covering_signatures, grams_and_losses
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, could_match
+from twinsift.operators.close_keys import close_long_keys, close_short_keys
 from twinsift.operators.similar import verified_pairs, without_lone_signatures
 from twinsift.operators.skew import look_up, meet_once, salted_join
 from twinsift.sizing import broadcast_if_small, spread
@@ -36,18 +37,14 @@ def blocked_pairs(keyed: DataFrame, block_columns: Sequence[str], threshold: int
 
 def matches_between(entries: DataFrame, register: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Find every ``entry_key`` of one keyed table and ``register_key`` of another that match, equal ones included."""
-    both = entries.selectExpr("match_key", "true AS seeks").union(register.selectExpr("match_key", "false"))
-    sides = F.bool_or("seeks").alias("seeks"), F.bool_or(~F.col("seeks")).alias("is_registered")
-    keys = materialize(both.groupBy("match_key").agg(*sides))
-    close = _close_keys(keys.select(F.lit(0).alias("block"), "match_key", "seeks"), threshold).drop("block")
-    equal = keys.where("seeks AND is_registered").select("match_key", "match_key")
-    pairs = verified_pairs(close.union(equal), F.col("_one"), F.col("_other"), threshold)
-    either_way = "stack(2, first_key, second_key, second_key, first_key) AS (entry_key, register_key)"
-    found = materialize(pairs.selectExpr(either_way).distinct())
-    for end, is_on_that_side in (("entry_key", "seeks"), ("register_key", "is_registered")):
-        side = keys.where(is_on_that_side).select(F.col("match_key").alias(end))
-        found = look_up(found, side, end, spread_by=found.columns)
-    return found.select("entry_key", "register_key")
+
+    def compute() -> DataFrame:
+        sides = [materialize(side.select("match_key").distinct()) for side in (entries, register)]
+        close = spread(close_short_keys(*sides, threshold).union(close_long_keys(*sides, threshold)))
+        pairs = verified_pairs(close, F.col("one"), F.col("other"), threshold, keep=close.columns)
+        return pairs.selectExpr("one AS entry_key", "other AS register_key")
+
+    return stored_result(entries.sparkSession, compute)
 
 
 def _close_keys(keys: DataFrame, threshold: int) -> DataFrame:
