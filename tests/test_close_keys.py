@@ -58,3 +58,27 @@ def test_keys_of_two_letters_that_no_class_tells_apart(spark, rows_per_task):
     keys = sorted({"".join(draw.sample("ab" * 7, 14)) for _ in range(250)})
     found = blocking.matches_between(keyed(spark, keys[::3]), keyed(spark, keys))
     assert_same_rows(found, matches_among(product(keys[::3], keys)))
+
+
+@pytest.fixture
+def signed_lengths(monkeypatch):
+    """The lengths of all keys that are turned into a row for each signature."""
+    lengths, sign = set(), similar._signed
+
+    def noting(keys, threshold):
+        lengths.update(length for (length,) in rows_of(keys.select(F.length("match_key"))))
+        return sign(keys, threshold)
+
+    monkeypatch.setattr(similar, "_signed", noting)
+    return lengths
+
+
+def test_short_keys_are_all_paired_without_signature_rows(spark, rows_per_task, signed_lengths):
+    rows_per_task(100)
+    draw = random.Random(6)
+    cloud = sorted({f"Ann Leeson 19{draw.randrange(80, 90)}-0{draw.randrange(9)}-1{day % 9}" for day in range(150)})
+    pairs = [tuple(sorted(pair)) for pair in barely_matching(600, range(11, 51))]
+    found = similar.all_matching_pairs(keyed(spark, [*cloud, *(key for pair in pairs for key in pair)]), "id")
+    different = [pair for pair in [*pairs, *combinations(cloud, 2)] if pair[0] != pair[1]]
+    assert_same_rows(found.select("first_key", "second_key"), matches_among(different))
+    assert min(signed_lengths) > 50

@@ -1,7 +1,8 @@
 """Similarity joins: matching keys wherever they sort.
 
-Both work on different keys, join them on signatures, and verify the candidates with the match rule, so no
-reported pair is false. Crowded signatures are salted. For joins that miss no pair at all, see ``blocking``.
+Both work on different keys, and verify the candidates with the match rule, so no reported pair is false. Short keys
+meet in ``close_keys``, which misses none. Long ones are joined on signatures, of which the crowded ones are salted. For
+joins that miss no pair at all, see ``blocking``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.functions.signatures import similarity_signatures
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
+from twinsift.operators.close_keys import close_short_keys, long_keys
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
 from twinsift.operators.skew import look_up_ends, salted_join, salted_repartition
@@ -24,6 +26,7 @@ from twinsift.storage import materialize, stored_result
 
 # Signature joins are many-to-many, so a signature counts as hot much sooner than a key in a lookup.
 _SIGNATURE_FAN_OUT = 1_000
+_AS_ONE_AND_OTHER = "low.match_key AS one", "high.match_key AS other"
 
 
 def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -33,9 +36,11 @@ def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAUL
     1% of those that barely match are missed; see ``similarity_signatures``.
     """
     keys = distinct_keys(keyed, id_column)
-    candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(keys, threshold))
-    pairs = look_up_ends(candidates, keys.drop("key_rows"), "lowest_id")
-    return verified_pairs(pairs, F.col("low.match_key"), F.col("high.match_key"), threshold)
+    long = materialize(long_keys(keys, threshold).drop("key_rows"))
+    candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(long, threshold))
+    long_pairs = materialize(look_up_ends(candidates, long, "lowest_id").selectExpr(*_AS_ONE_AND_OTHER))
+    pairs = spread(close_short_keys(keys, None, threshold)).union(spread(long_pairs))
+    return verified_pairs(pairs, F.col("one"), F.col("other"), threshold)
 
 
 def best_matches(
