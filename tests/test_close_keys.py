@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, count_meetings, rows_of
+from tests.made_up import write_tables
 from twinsift.operators import blocking, similar
+from twinsift.plans.pairs import residual_duplicates
 
 
 def keyed(spark, keys):
@@ -82,3 +84,12 @@ def test_short_keys_are_all_paired_without_signature_rows(spark, rows_per_task,
     different = [pair for pair in [*pairs, *combinations(cloud, 2)] if pair[0] != pair[1]]
     assert_same_rows(found.select("first_key", "second_key"), matches_among(different))
     assert min(signed_lengths) > 50
+
+
+def test_survivors_are_audited_without_signature_rows(spark, tmp_path, signed_lengths):
+    names = ["Catharina", "Emil", "Katharina"]
+    rest = {"surname": "Leeson", "date_of_birth": "1980"}
+    people = [{"rec_id": number, "given_name": name, **rest} for number, name in enumerate(names)]
+    found = residual_duplicates(spark, write_tables(tmp_path, {"people": people}))
+    assert_same_rows(found.select("first_key", "second_key"), [("Catharina Leeson 1980", "Katharina Leeson 1980")])
+    assert not signed_lengths
