@@ -93,3 +93,12 @@ def test_survivors_are_audited_without_signature_rows(spark, tmp_path, signed_le
     found = residual_duplicates(spark, write_tables(tmp_path, {"people": people}))
     assert_same_rows(found.select("first_key", "second_key"), [("Catharina Leeson 1980", "Katharina Leeson 1980")])
     assert not signed_lengths
+
+
+def test_best_matches_of_short_keys_are_found_without_signature_rows(spark, signed_lengths):
+    pairs = list(barely_matching(600, range(11, 51)))
+    entries, register = zip(*pairs)
+    found = similar.best_matches(keyed(spark, entries), "id", keyed(spark, register * 2), "id").dropna()
+    expected = [(number, number, pair[1]) for number, pair in enumerate(pairs) if plain.match(*pair)]
+    assert_same_rows(found.drop("sequence_score"), expected)
+    assert min(signed_lengths) > 50

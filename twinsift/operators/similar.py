@@ -54,18 +54,27 @@ def best_matches(
     register_keys = distinct_keys(register, register_id)
     known = register_keys.selectExpr("lowest_id AS matched_id", "match_key AS matched_key")
     wanted = materialize(distinct_keys(entries, entry_id).join(known, key == F.col("matched_key"), "left"))
-    equal = wanted.where(F.col("matched_id").isNotNull()).select(key, *known.columns)
+    equal = wanted.where(F.col("matched_id").isNotNull()).select(key, "matched_key")
     unknown = wanted.where(F.col("matched_id").isNull()).select("lowest_id", key)
 
-    asking, offering = materialize(_signed(spread(unknown), threshold)), _signed(spread(register_keys), threshold)
-    collisions = materialize(_colliding(asking, "lowest_id", offering, "matched_id"))
-    near = salted_join(collisions, unknown, "lowest_id", spread_by="matched_id")
-    near = salted_join(near, known, "matched_id", spread_by="lowest_id", keys_from=collisions)
-
-    candidates = equal.unionByName(near.drop("lowest_id"))
+    short_pairs = spread(close_short_keys(unknown, register_keys, threshold))
+    long_pairs = stored_result(entries.sparkSession, lambda: _long_candidates(unknown, register_keys, threshold))
+    candidates = equal.union(short_pairs).union(spread(long_pairs))
     matches = verified_pairs(candidates, key, F.col("matched_key"), threshold, keep=candidates.columns)
-    best = F.min_by(F.struct(*known.columns, "sequence_score"), F.struct(-F.col("sequence_score"), "matched_key"))
-    return attach_links(entries, entry_id, matches.groupBy(key).agg(best.alias("best")).select(key, "best.*"))
+    best = F.min_by(F.struct("matched_key", "sequence_score"), F.struct(-F.col("sequence_score"), "matched_key"))
+    chosen = materialize(matches.groupBy(key).agg(best.alias("best")).select(key, "best.*"))
+    return attach_links(entries, entry_id, salted_join(chosen, known, "matched_key", spread_by="match_key"))
+
+
+def _long_candidates(keys: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
+    """Each long key of one stored table of keys with the long keys of another that share a signature with it."""
+    asking, offering = (materialize(long_keys(side, threshold)) for side in (keys, others))
+    signed = materialize(_signed(spread(asking), threshold))
+    collisions = materialize(_colliding(signed, "lowest_id", _signed(spread(offering), threshold), "other_id"))
+    near = salted_join(collisions, asking, "lowest_id", spread_by="other_id")
+    offered = offering.selectExpr("lowest_id AS other_id", "match_key AS other")
+    near = salted_join(near, offered, "other_id", spread_by="lowest_id", keys_from=collisions)
+    return near.select("match_key", "other")
 
 
 def _sharing_a_signature(keys: DataFrame, threshold: int) -> DataFrame:
