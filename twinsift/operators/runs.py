@@ -23,12 +23,12 @@ from twinsift.functions.scoring import count_following_matches
 from twinsift.functions.similarity import DEFAULT_THRESHOLD, with_match_scores
 from twinsift.operators.ordering import SortRanges, with_neighbours
 from twinsift.operators.skew import look_up
-from twinsift.sizing import piece_size
+from twinsift.sizing import GROUP_ROWS, piece_size
 from twinsift.storage import materialize
 
 # The first step looks at least this many rows ahead, and each further one this many times as far as the last.
 _REACH = 256
-_BLOCKS_PER_TASK = 4
+_BLOCKS_PER_GROUP = 4
 
 
 def with_runs(
@@ -57,7 +57,7 @@ def with_runs(
     def ending_here(condition: str) -> DataFrame:
         return rows.where(condition).select("_key", position.alias("_end"))
 
-    block_size = math.ceil(piece_size(keyed.sparkSession, total) / _BLOCKS_PER_TASK)
+    block_size = math.ceil(min(piece_size(keyed.sparkSession, total), GROUP_ROWS) / _BLOCKS_PER_GROUP)
     closed, still_open, reach = [ending_here("_itself AND NOT _next")], ending_here("_next"), _REACH
     while reach == _REACH or still_open.count():
         step = _extend(still_open, rows, within, min(reach, total), block_size, ranges.count, threshold)
@@ -85,11 +85,11 @@ def _extend(
 ) -> DataFrame:
     """Follow each open run through all blocks within ``reach`` rows of its end at once, and move its end."""
 
-    def follow(task: pa.Table) -> pa.Table:
-        task = task.sort_by([(name, "ascending") for name in ("block", "position", "is_run")])
-        is_run = task["is_run"].to_numpy()
-        asked, stops = task.filter(is_run), task.filter(~is_run)
-        blocks = np.cumsum(np.concatenate([[False], pc.not_equal(task["block"][1:], task["block"][:-1])]))
+    def follow(group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("block", "position", "is_run")])
+        is_run = group["is_run"].to_numpy()
+        asked, stops = group.filter(is_run), group.filter(~is_run)
+        blocks = np.cumsum(np.concatenate([[False], pc.not_equal(group["block"][1:], group["block"][:-1])]))
         starts, limits = np.cumsum(~is_run)[is_run], np.searchsorted(blocks[~is_run], blocks[is_run], side="right")
         keys, stop_keys = (side["match_key"].to_numpy() for side in (asked, stops))
         ends = starts + count_following_matches(keys, stop_keys, starts, limits, threshold)
@@ -110,9 +110,10 @@ def _extend(
     probes = runs.withColumn("block_no", ahead)
     both = in_blocks(stops, "sort_position", F.col("_closes_table"), is_run=False)
     both = both.union(in_blocks(probes, "_end", F.lit(False), is_run=True))
-    dealt = both.withColumn("task", F.pmod(F.hash("block"), F.lit(tasks))).repartitionById(tasks, "task")
+    groups = tasks * max(math.ceil(rows.count() / (tasks * GROUP_ROWS)), 1)
+    dealt = both.withColumn("group", F.pmod(F.hash("block"), F.lit(groups))).repartitionById(tasks, "group")
     schema = both.selectExpr("_key", "block_no", "bigint(NULL) AS reached", "is_run AS is_open").schema
-    followed = dealt.groupBy("task").applyInArrow(follow, schema)
+    followed = dealt.groupBy("group").applyInArrow(follow, schema)
 
     # A run that matches nothing in a block ends just before it, if it gets that far.
     end = F.coalesce("reached", F.col("block_no") * block_size - 1)

@@ -20,6 +20,9 @@ _SMALLEST_USEFUL_TASK = 2_000
 # The usual size of a Parquet row group, which is the least that a scan gives to a task.
 _SPLITTABLE_BYTES = 128 * 2**20
 
+# About the most rows that a Python worker gets as one group. A task goes through several such groups in turn.
+GROUP_ROWS = 25_000
+
 BROADCAST_BYTES = 32 * 2**20
 # What a row costs in a hash table besides its values.
 _ROW_OVERHEAD_BYTES = 32
