@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from twinsift.functions.columns import named
 from twinsift.functions.csv_text import missing_as_null
 from twinsift.functions.keys import normalized_text
-from twinsift.operators.skew import look_up
-from twinsift.sizing import spread
-from twinsift.storage import materialize, stored_result
+from twinsift.operators.skew import salted_join
+from twinsift.sizing import fits_broadcast, spread
+from twinsift.storage import materialize
 
 # What is left, after cleaning, of the values that entry forms and clerks put in place of real ones.
 _PLACEHOLDER_NAMES = ("", "none", "test", "test user", "unknown")
@@ -91,25 +91,41 @@ def person_profiles(people: DataFrame, id_column: str) -> DataFrame:
     # Sorted digits are the same in every date format, and survive swapped digits.
     birth_digits = F.array_join(F.sort_array(F.split("birth_date", "")), "")
     profiles = cleaned.withColumns(blanked).withColumn("birth_digits", birth_digits)
-    return stored_result(people.sparkSession, lambda: _without_dummies(materialize(profiles)))
+    return _without_dummies(materialize(profiles))
 
 
 def _without_dummies(profiles: DataFrame) -> DataFrame:
+    """Clear the dummies of stored profiles. A short list of them is applied on reading, which spares a second copy."""
     is_dummy = (F.count("*") > _HOUSEHOLD_BIRTH_DATES) & (F.max("count") <= _OWNERS_SHARE * F.sum("count"))
     cleared = profiles
     for contact in ("phone", "email"):
         holders = profiles.dropna(subset=[contact, "birth_date"]).groupBy(contact, "birth_date").count()
         dummies = materialize(holders.groupBy(contact).agg(is_dummy.alias("is_dummy")).where("is_dummy"))
-        marked = look_up(cleared, dummies, contact, "left", spread_by="id")
-        cleared = marked.withColumn(contact, F.when(F.isnull("is_dummy"), F.col(contact))).select(profiles.columns)
+        real = F.when(F.isnull("is_dummy"), F.col(contact)).alias(contact)
+        columns = [real if name == contact else name for name in profiles.columns]
+        if fits_broadcast(dummies):
+            cleared = cleared.join(F.broadcast(dummies), contact, "left").select(columns)
+        else:
+            cleared = materialize(salted_join(cleared, dummies, contact, "left", spread_by="id").select(columns))
     return cleared
 
 
 def with_pattern(pairs: DataFrame) -> DataFrame:
     """Replace the profiles ``low`` and ``high`` by their ``pattern``: an array with the level of each comparison."""
 
+    def edits(one: str, other: str) -> Column:
+        return F.expr(f"if(low.{one} = high.{other}, 0, levenshtein(low.{one}, high.{other}))")
+
+    def longer(one: str, other: str) -> Column:
+        return F.expr(f"greatest(length(low.{one}), length(high.{other}))")
+
     def distance(one: str, other: str) -> Column:
-        return F.expr(f"levenshtein(low.{one}, high.{other}) / greatest(length(low.{one}), length(high.{other}))")
+        return edits(one, other) / longer(one, other)
+
+    def nearly_equal(one: str, other: str) -> Column:
+        """Whether the distance is at most 0.2, which is told much sooner than the distance itself."""
+        most = (longer(one, other) / 5).cast("int")
+        return F.call_function("levenshtein", F.col(f"low.{one}"), F.col(f"high.{other}"), most) >= 0
 
     def level(conditions: Sequence[str]) -> Column:
         branches = (f"WHEN {condition} THEN {number}" for number, condition in enumerate(conditions, 1))
@@ -118,13 +134,14 @@ def with_pattern(pairs: DataFrame) -> DataFrame:
     straight = F.array(distance("given_name", "given_name"), distance("surname", "surname"))
     crossed = F.sort_array(F.array(distance("given_name", "surname"), distance("surname", "given_name")), asc=False)
     # Names are compared crosswise if only that fits, as it does when they were typed into the wrong fields.
-    swapped = F.expr("array_min(crossed) <= 0.2 AND coalesce(array_min(straight), 1) > 0.2")
-    names = F.when(swapped, F.col("crossed")).otherwise(F.col("straight"))
+    fit_crosswise = nearly_equal("given_name", "surname") | nearly_equal("surname", "given_name")
+    swapped = F.expr("coalesce(array_min(straight), 1) > 0.2") & fit_crosswise
+    names = F.when(swapped, crossed).otherwise(F.col("straight"))
     measures = {
-        "given_name_distance": names[0],
-        "surname_distance": names[1],
-        "birth_date_edits": F.levenshtein("low.birth_date", "high.birth_date"),
+        "given_name_distance": F.col("names")[0],
+        "surname_distance": F.col("names")[1],
+        "birth_date_edits": edits("birth_date", "birth_date"),
     }
-    measured = pairs.withColumns({"straight": straight, "crossed": crossed}).withColumns(measures)
+    measured = pairs.withColumn("straight", straight).withColumn("names", names).withColumns(measures)
     kept = (name for name in pairs.columns if name not in ("low", "high"))
     return measured.select(*kept, F.array(*map(level, COMPARISONS.values())).alias("pattern"))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twinsift.functions.columns import unordered_pair
+from twinsift.functions.columns import row_of, unordered_pair
 from twinsift.learning.model import PairModel
 from twinsift.learning.profiles import with_pattern
 from twinsift.operators.clusters import cluster_records, pair_memberships
 from twinsift.operators.ordering import top_ranked, with_neighbours
-from twinsift.operators.skew import look_up_ends
+from twinsift.operators.skew import split_off_hot
 from twinsift.storage import materialize
 
 # Each pass pairs the profiles that agree on one field, next to each other in the order of some others. A slip
@@ -27,15 +27,31 @@ _PASSES = {
 
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Return ``low_id``, ``high_id`` and ``pattern`` for at most one pair per profile and pass."""
+    return _with_patterns(_neighbouring_ids(profiles), profiles)
+
+
+def _neighbouring_ids(profiles: DataFrame) -> DataFrame:
+    """The different pairs of all passes. Only a value that too many profiles share for one task is sorted in ranges."""
     entries = ", ".join(
-        f"struct({number} AS pass_no, {shared} AS shared, concat_ws(' ', {', '.join(order)}) AS rest)"
+        f"{shared} || '{number}', concat_ws(' ', {', '.join(order)})"
         for number, (shared, order) in enumerate(_PASSES.items())
     )
-    stacked = materialize(profiles.selectExpr("id", f"inline(array({entries}))").where("shared IS NOT NULL"))
-    neighbours = with_neighbours(stacked, ["pass_no", "shared", "rest", "id"])
-    agreeing = neighbours.where("next_row.pass_no = pass_no AND next_row.shared = shared")
-    pairs = agreeing.select(*unordered_pair(F.col("id"), F.col("next_row.id")))
-    return with_pattern(look_up_ends(materialize(pairs.distinct()), profiles, "id"))
+    stacked = profiles.selectExpr("id", f"stack({len(_PASSES)}, {entries}) AS (shared, rest)")
+    usual, crowded = split_off_hot(stacked.where("shared IS NOT NULL"), "shared")
+    pairs = usual.select("id", F.lead("id").over(Window.partitionBy("shared").orderBy("rest", "id")).alias("next_id"))
+    if crowded is not None:
+        in_ranges = with_neighbours(materialize(crowded), ["rest", "id"], within=["shared"])
+        pairs = pairs.union(in_ranges.select("id", "next_row.id"))
+    pairs = pairs.dropna().select(*unordered_pair(F.col("id"), F.col("next_id")))
+    return pairs.repartition("low_id").distinct()
+
+
+def _with_patterns(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Compare the two profiles of each pair. A profile has two neighbours a pass at most, so no id is hot."""
+    for end in ("low", "high"):
+        side = profiles.select(F.col("id").alias(f"{end}_id"), row_of(profiles.columns).alias(end))
+        pairs = pairs.join(side, f"{end}_id")
+    return with_pattern(pairs)
 
 
 def resolve_persons(profiles: DataFrame, model: PairModel, min_probability: float = 0.8) -> DataFrame:
@@ -43,8 +59,7 @@ def resolve_persons(profiles: DataFrame, model: PairModel, min_probability: floa
 
     Links need more than even odds, because one wrong link merges two whole clusters.
     """
-    links = candidate_pairs(profiles).withColumn("probability", model.match_probability())
-    likely = materialize(links.drop("pattern")).where(F.col("probability") >= min_probability)
+    likely = materialize(candidate_pairs(profiles)).where(model.match_probability() >= min_probability)
     return cluster_records(profiles, "id", pair_memberships(likely))
 
 

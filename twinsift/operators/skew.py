@@ -75,6 +75,16 @@ def salted_repartition(
     return dealt.select(*map(named, rows.columns), F.col("_salts").isNotNull().alias("is_hot"))
 
 
+def split_off_hot(rows: DataFrame, on: ColumnNames) -> tuple[DataFrame, DataFrame | None]:
+    """Return the rows whose key fills a small part of a task at most, and the others if a sample finds any."""
+    on = name_list(on)
+    hot_keys = _hot_keys(rows, on, max(rows_per_task(rows.sparkSession) // 4, 1))
+    if hot_keys is None:
+        return rows, None
+    split = F.broadcast(hot_keys), F.xxhash64(*map(named, on)) == F.col("_key_hash")
+    return rows.join(*split, "left_anti"), rows.join(*split, "left_semi")
+
+
 def look_up(
     rows: DataFrame, stored: DataFrame, on: ColumnNames, how: str = "inner", *, spread_by: ColumnNames
 ) -> DataFrame:
