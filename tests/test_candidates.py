@@ -29,3 +29,14 @@ def test_only_crowded_values_are_sorted_in_ranges(spark, tmp_path, rows_per_task
     found = resolution.candidate_pairs(profiles_of(spark, tmp_path, persons)).select("low_id", "high_id")
     assert_same_rows(found, [*pairwise(range(400)), *((number, number + 1) for number in range(400, 600, 2))])
     assert sizes == [400]
+
+
+def test_packed_profiles_give_the_same_patterns(spark, tmp_path):
+    texts = [None, "", " ", "X", "XaX", "xax", "Ⅹ Ｘ", "EX1 2XX", "EX1 2XY", "1980-01-02"]
+    names = ("given_name", "surname", "date_of_birth", "sex", "address", "postcode", "phone", "email")
+    persons = [{name: texts[(no + no // 10 * at) % 10] for at, name in enumerate(names)} for no in range(30)]
+    stored = profiles_of(spark, tmp_path, persons)
+    pairs = spark.range(900).selectExpr("id div 30 AS low_id", "id % 30 AS high_id")
+    travelled = profiles.unpacked(look_up_ends(pairs, profiles.packed(stored), "id"))
+    expected = profiles.with_pattern(look_up_ends(pairs, stored, "id"))
+    assert_same_rows(profiles.with_pattern(travelled), rows_of(expected))

@@ -30,6 +30,10 @@ _TITLE = r"\A(?:dr|miss|mr|mrs|ms|prof) "
 _HOUSEHOLD_BIRTH_DATES = 5
 _OWNERS_SHARE = 1 / 3
 
+# No cleaned field is empty, and only the postcode, which comes last, can hold a capital X.
+_FIELDS = ("given_name", "surname", "birth_date", "birth_digits", "sex", "address", "phone", "email", "postcode")
+_SEPARATOR = "X"
+
 # Each comparison of the profiles `low` and `high` takes the level of the first condition that holds, from 1.
 # Level 0 is left for a missing value. All conditions are symmetric, so the order of a pair can't matter.
 COMPARISONS = {
@@ -110,6 +114,23 @@ def _without_dummies(profiles: DataFrame) -> DataFrame:
     return cleared
 
 
+def packed(profiles: DataFrame) -> DataFrame:
+    """Each profile's ``id`` and its ``fields`` as one text, which takes far less room in a shuffle."""
+    fields = (F.coalesce(name, F.lit("")) for name in _FIELDS)
+    return profiles.select("id", F.concat_ws(_SEPARATOR, *fields).alias("fields"))
+
+
+def unpacked(pairs: DataFrame) -> DataFrame:
+    """Turn the ``packed`` ends ``low`` and ``high`` of pairs back into profiles."""
+
+    def profile(fields: Column) -> Column:
+        return F.struct(*(F.when(fields[at] != "", fields[at]).alias(name) for at, name in enumerate(_FIELDS)))
+
+    # The lambda keeps this step out of the comparisons' generated method, which would get too long to be compiled.
+    split = {end: F.array(F.split(f"{end}.fields", _SEPARATOR, len(_FIELDS))) for end in ("low", "high")}
+    return pairs.withColumns({end: F.transform(fields, profile)[0] for end, fields in split.items()})
+
+
 def with_pattern(pairs: DataFrame) -> DataFrame:
     """Replace the profiles ``low`` and ``high`` by their ``pattern``: an array with the level of each comparison."""
 
