@@ -161,3 +161,29 @@ def test_an_unfinished_batch_is_invisible(spark, tmp_path):
     table.write(spark.range(2), 0)
     write_rows(tmp_path / "batch=1" / "part-0.parquet", "lineitem", [{}])
     assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_a_batch_that_touches_every_zone_sorts_the_labels_once(spark, tmp_path, rows_per_task, monkeypatch):
+    rows_per_task(2_000)
+    draw, sizes, sort = random.Random(8), [], upkeep.with_neighbours
+    names = sorted("Wilhelmina " + "".join(draw.choices("abcdefgh", k=6)) for _ in range(2_000))
+    register = [{"rec_id": no, "given_name": name} for no, name in enumerate(names)]
+    # Both ends leave, and whole zones, and the two neighbours of a row. One message changes nothing.
+    moving = [0, 1, *range(500, 560), 900, 902, *range(25, 2_000, 50), 1_999, 2_000]
+    changes = {no: draw.choice(names) for no in moving} | {901: names[901]}
+    feed = [{"message_id": no, "rec_id": no, "given_name": name} for no, name in changes.items()]
+
+    def counted(rows, *rest, **options):
+        sizes.append(rows.count())
+        return sort(rows, *rest, **options)
+
+    monkeypatch.setattr(upkeep, "with_neighbours", counted)
+    check(spark, "stream_label_upkeep", write_tables(tmp_path, {"people": register, "people_feed": feed}))
+    assert sum(sizes) < 1.4 * len(register)
+
+
+@pytest.mark.parametrize("numbers", [range(3, 900), range(5, 2_000, 3), [0, 31, 32, 64]])
+def test_clusters_are_chosen_exactly_and_without_a_list(spark, numbers):
+    chosen = in_clusters("id", numbers)
+    assert_same_rows(spark.range(2_100).where(chosen), zip(numbers))
+    assert " IN " not in str(chosen).upper()

@@ -131,19 +131,21 @@ class LabelUpkeep(BatchwiseJob):
 
     def _changed_labels(self, winners: DataFrame, labels: DataFrame, zones: Zones) -> DataFrame:
         record = named(self.id_column)
-        places = winners.select(record, F.posexplode(F.array("match_key", "_former_key")).alias("age", "match_key"))
+        movers = winners.where("NOT match_key <=> _former_key")
+        places = movers.select(record, F.posexplode(F.array("match_key", "_former_key")).alias("age", "match_key"))
         places = materialize(zones.assign(places.dropna(subset="match_key")))
-        arrived = places.where("age = 0").drop("age")
-        current = labels.join(arrived, self.id_column, "left_anti").unionByName(arrived, allowMissingColumns=True)
+        gains = labels.selectExpr("zone", "1 AS gain").union(places.selectExpr("zone", "if(age = 0, 1, -1)"))
+
+        def holding_rows(near: set[int]) -> DataFrame:
+            sizes = gains.where(in_clusters("zone", near)).groupBy("zone").agg(F.sum("gain").alias("size"))
+            return sizes.where("size > 0")
 
         touched = clusters_of(places, "zone")
-        occupied = zones.occupied_around(touched, lambda near: current.where(in_clusters("zone", near)), wanted=2)
+        occupied = zones.occupied_around(touched, holding_rows, wanted=2)
         affected = widened(touched, occupied)
         # The outermost affected rows need their own neighbours, so one more zone on each side is read.
         around = in_clusters("zone", {*touched, *widened(affected, occupied)})
-        before = labels.where(around).withColumn("is_current", F.lit(False))
-        after = current.where(around).withColumn("is_current", F.lit(True))
-        moved = self._with_new_neighbours(materialize(before.unionByName(after))).where(in_clusters("zone", affected))
+        moved = self._with_new_neighbours(labels.where(around), places)
 
         key = F.col("match_key")
         pairs = {"back": (F.col("previous_key"), key), "ahead": (key, F.col("next_key"))}
@@ -151,10 +153,26 @@ class LabelUpkeep(BatchwiseJob):
         changed = with_match_scores(moved, pairs, self.threshold).where(~level.eqNullSafe(F.col("match_level")))
         return changed.withColumn("match_level", level).select(*map(named, labels.columns))
 
-    def _with_new_neighbours(self, versions: DataFrame) -> DataFrame:
-        """Keep the current rows that had another key, or other keys next to them, before the batch."""
-        neighbours = [F.col(f"{side}_row.match_key").alias(f"{side}_key") for side in ("previous", "next")]
-        ordered = with_neighbours(versions, self._order, within=["is_current"])
-        settings = ordered.groupBy(*map(named, self._order), "zone", *neighbours)
-        facts = F.bool_and("is_current").alias("is_new"), F.max("match_level").alias("match_level")
-        return settings.agg(*facts).where("is_new")
+    def _with_new_neighbours(self, labels: DataFrame, places: DataFrame) -> DataFrame:
+        """List the rows that arrive, and those beside an arrival or a departure, with the keys now next to them.
+
+        The labels are sorted once, together with the arrivals and with a mark on either ``_side`` of each departure.
+        """
+        sides = F.expr("explode(if(age = 0, array(0), array(-1, 1)))")
+        events = places.withColumn("_side", sides).withColumn("_is_event", F.lit(True)).drop("age")
+        stored = labels.withColumns({"_side": F.lit(0), "_is_event": F.lit(False)})
+        merged = materialize(stored.unionByName(events, allowMissingColumns=True))
+        ordered = with_neighbours(merged, [*self._order, "_side"], carry=["_is_event"])
+        staying = ordered.where("_side = 0 AND NOT previous_row._side <=> -1 AND NOT next_row._side <=> 1")
+        facts = {f"{side}_key": F.col(f"{side}_row.match_key") for side in ("previous", "next")}
+        facts |= {f"{side}_left": F.expr(f"coalesce({side}_row._side, 0) != 0") for side in ("previous", "next")}
+        concerned = staying.where("_is_event OR previous_row._is_event OR next_row._is_event")
+        concerned = materialize(concerned.withColumns(facts).drop("previous_row", "next_row"))
+
+        # Among the rows that border on departures, the two on either side of a gap are neighbours.
+        at_gap = F.col("previous_left") | F.col("next_left")
+        across = {
+            f"{side}_key": F.expr(f"if({side}_left, {side}_row.match_key, {side}_key)") for side in ("previous", "next")
+        }
+        bridged = with_neighbours(concerned.where(at_gap), self._order).withColumns(across)
+        return concerned.where(~at_gap).union(bridged.select(*map(named, concerned.columns)))

@@ -42,14 +42,21 @@ def clusters_of(rows: DataFrame, column: str) -> list[int]:
 
 def in_clusters(column: str, numbers: Collection[int]) -> Column:
     """A filter on buckets or zones. It also names them as spans, since Parquet can skip pages only by those."""
-    ordered = sorted(numbers)
+    ordered = sorted(set(numbers))
     if not ordered:
         return F.lit(False)
     by_gap = sorted(range(1, len(ordered)), key=lambda at: ordered[at - 1] - ordered[at])
     starts = sorted([0, *(at for at in by_gap[:_MOST_PUSHED_SPANS] if ordered[at] > ordered[at - 1] + 1)])
-    bounds = ((ordered[start], ordered[end - 1]) for start, end in pairwise([*starts, len(ordered)]))
-    spans = (f"{column} >= {low} AND {column} <= {high}" for low, high in bounds)
-    return F.expr(f"{column} IN ({', '.join(map(str, ordered))}) AND ({' OR '.join(spans)})")
+    bounds = [(ordered[start], ordered[end - 1]) for start, end in pairwise([*starts, len(ordered)])]
+    in_spans = F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in bounds))
+    if sum(high - low + 1 for low, high in bounds) == len(ordered):
+        return in_spans
+    # The numbers are given as bits, because Parquet would hold every page against each entry of a list.
+    words = [0] * ((ordered[-1] - ordered[0]) // 32 + 1)
+    for number in ordered:
+        words[(number - ordered[0]) // 32] |= 1 << (number - ordered[0]) % 32
+    place = f"({column} - {ordered[0]})"
+    return in_spans & F.expr(f"bit_get(get(from_json('{words}', 'array<long>'), {place} >> 5), {place} & 31) = 1")
 
 
 class AppendTable:
