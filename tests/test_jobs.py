@@ -228,3 +228,17 @@ def test_the_register_as_of_any_time(spark, rows_per_task):
     assert history.count() == 8
     for time, expected in {"2023-01-01": [(1, 0, "ann")], "2024-01-20": [(1, 3, "anne"), (2, 0, None)]}.items():
         assert_same_rows(as_of(history, time).select("rec_id", "version_no", "name"), expected)
+
+
+def test_the_history_shuffles_and_sorts_its_texts_once(spark, rows_per_task, capsys):
+    schema = "rec_id int, entered_at timestamp, name string"
+    register = spark.createDataFrame([(1, None, "ann"), (None, None, None), (2, None, "bo")], schema)
+    versions = [(no % 2 or None, datetime(2024, 1, 1 + no // 4), ["ann", None][no // 12 % 2], no) for no in range(40)]
+    feed = spark.createDataFrame([*versions, (2, None, "bob", 40)] * 2, f"{schema}, message_id int")
+    history = record_history(register, feed, ["name"])
+    history.explain("formatted")
+    tree = capsys.readouterr().out.split("\n\n")[0]
+    assert [tree.count(step) for step in ("Exchange", "Sort", "Scan parquet")] == [1, 1, 0]
+    rows_per_task(100)
+    assert_same_rows(record_history(register, feed, ["name"]), rows_of(history))
+    assert history.count() == 10

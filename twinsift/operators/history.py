@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named, row_of
 from twinsift.operators.merge import Versioning
 from twinsift.operators.ordering import SortRanges, with_neighbours
+from twinsift.sizing import broadcast_if_small, rows_per_task
 from twinsift.storage import materialize
 
+# A record is busy if its versions fill more than this share of a task.
+_BUSY_SHARE = 0.1
+
 
 def record_history(
     register: DataFrame, messages: DataFrame, columns: Sequence[str], versioning: Versioning = Versioning()
@@ -26,19 +30,20 @@ def record_history(
     record, message = versioning.record, versioning.message
     facts = named(record).alias("record"), named(versioning.time).alias("valid_from"), row_of(columns).alias("content")
     sent = messages.select(*facts, named(message).alias("message")).union(register.select(*facts, F.lit(None)))
-    winner = F.max_by(F.struct("message", "content"), F.struct("message")).alias("winner")
-    versions = materialize(sent.groupBy("record", "valid_from").agg(winner).select("record", "valid_from", "winner.*"))
-
-    in_order = {"within": ["record"], "ranges": SortRanges.balanced(versions, ["record", "valid_from"])}
-    compared = with_neighbours(versions, ["valid_from"], carry=["content"], **in_order)
-    changes = materialize(compared.where("NOT previous_row.content <=> content").select(versions.columns))
-    return with_neighbours(changes, ["valid_from"], **in_order).select(
+    counts = sent.groupBy(F.col("record").alias("busy_record")).count()
+    busy = materialize(counts.where(F.col("count") > _BUSY_SHARE * rows_per_task(register.sparkSession)))
+    if busy.isEmpty():
+        history = _by_record(sent)
+    else:
+        split = broadcast_if_small(busy), F.expr("record <=> busy_record")
+        history = _by_record(sent.join(*split, "left_anti")).unionByName(_by_range(sent.join(*split, "left_semi")))
+    return history.select(
         F.col("record").alias(record),
-        F.col("sort_position").alias("version_no"),
+        "version_no",
         F.col("message").alias(message),
         "content.*",
         "valid_from",
-        F.col("next_row.valid_from").alias("valid_to"),
+        "valid_to",
     )
 
 
@@ -46,3 +51,26 @@ def as_of(history: DataFrame, time: datetime | str) -> DataFrame:
     """Return the version of each record that held at a time. Records that were entered later are left out."""
     time, start, end = F.lit(time).cast(history.schema["valid_from"].dataType), F.col("valid_from"), F.col("valid_to")
     return history.where((start.isNull() | (start <= time)) & (end.isNull() | (time < end)))
+
+
+def _by_record(sent: DataFrame) -> DataFrame:
+    """Number the changes of records that each fit a task. All steps share one shuffle and one sort."""
+    in_order = Window.partitionBy("record").orderBy("valid_from", F.desc("message"))
+    changes = sent
+    for value in (F.struct("valid_from"), F.col("content")):
+        is_new = ~F.lag(value).over(in_order).eqNullSafe(value)
+        changes = changes.withColumn("is_new", is_new).where("is_new").drop("is_new")
+    number = F.row_number().over(in_order).cast("bigint") - 1
+    return changes.withColumns({"version_no": number, "valid_to": F.lead("valid_from").over(in_order)})
+
+
+def _by_range(sent: DataFrame) -> DataFrame:
+    """Number the changes of records that may each span many tasks."""
+    winner = F.max_by(F.struct("message", "content"), F.struct("message")).alias("winner")
+    versions = materialize(sent.groupBy("record", "valid_from").agg(winner).select("record", "valid_from", "winner.*"))
+
+    in_order = {"within": ["record"], "ranges": SortRanges.balanced(versions, ["record", "valid_from"])}
+    compared = with_neighbours(versions, ["valid_from"], carry=["content"], **in_order)
+    changes = materialize(compared.where("NOT previous_row.content <=> content").select(versions.columns))
+    numbered = with_neighbours(changes, ["valid_from"], **in_order)
+    return numbered.selectExpr(*changes.columns, "sort_position AS version_no", "next_row.valid_from AS valid_to")
