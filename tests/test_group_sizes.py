@@ -36,3 +36,10 @@ def test_runs_are_followed_in_bounded_groups(twins, monkeypatch, largest_groups)
     found = runs.with_runs(twins, "id", within=["file_id"]).where("run_length > 0").select("id", "run_length")
     assert sorted(found.collect()) == [(number, 1) for number in range(0, ROWS, 100)]
     assert max(largest_groups) < 30_000
+
+
+def test_anchors_are_swept_in_bounded_groups(twins, monkeypatch, largest_groups):
+    monkeypatch.setattr(sweeps, "piece_size", lambda spark, total: total)
+    found = sweeps.anchored_groups(twins, "id").where("anchor_id != id")
+    assert sorted(found.collect()) == [(number + 1, number, 2) for number in range(0, ROWS, 100)]
+    assert max(largest_groups) < 30_000

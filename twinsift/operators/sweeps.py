@@ -25,7 +25,7 @@ from twinsift.functions.similarity import DEFAULT_THRESHOLD, keys_match
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.ordering import with_neighbours
 from twinsift.operators.skew import salted_join
-from twinsift.sizing import piece_size
+from twinsift.sizing import GROUP_ROWS, piece_size
 from twinsift.storage import materialize
 
 # What a block hands to the next: the keys it ends on, each with a number whose meaning the sweep defines.
@@ -140,8 +140,9 @@ def _ranked(keys: DataFrame, threshold: int) -> DataFrame:
 def _sweep_keys(keys: DataFrame, sweep: Sweep, threshold: int) -> DataFrame:
     """Rank a table of different keys, and add the ``outcome`` of sweeping it from start to end."""
     key_count = keys.count()
-    block_size = piece_size(keys.sparkSession, key_count)
-    partitions = max(math.ceil(key_count / block_size), 1)
+    task_size = piece_size(keys.sparkSession, key_count)
+    partitions = max(math.ceil(key_count / task_size), 1)
+    block_size = math.ceil(task_size / math.ceil(task_size / GROUP_ROWS))
     ranked = _ranked(keys, threshold).withColumn("block", F.expr(f"int(rank div {block_size})"))
     unswept = ranked.withColumns({"pass_no": F.lit(0), "received": _nothing_handed_over()})
     passes = [_sweep_blocks(unswept, partitions, sweep, threshold)]
