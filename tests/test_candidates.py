@@ -38,5 +38,5 @@ def test_packed_profiles_give_the_same_patterns(spark, tmp_path):
     stored = profiles_of(spark, tmp_path, persons)
     pairs = spark.range(900).selectExpr("id div 30 AS low_id", "id % 30 AS high_id")
     travelled = profiles.unpacked(look_up_ends(pairs, profiles.packed(stored), "id"))
-    expected = profiles.with_pattern(look_up_ends(pairs, stored, "id"))
-    assert_same_rows(profiles.with_pattern(travelled), rows_of(expected))
+    expected = sorted(rows_of(profiles.with_pattern(look_up_ends(pairs, stored, "id"))))
+    assert len(expected) == 900 and sorted(rows_of(profiles.with_pattern(travelled))) == expected
