@@ -5,7 +5,7 @@ An edit is a character that one of two keys has and that is left unmatched in th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ _KEYS_AT_ONCE = 2**13
 # Testing so many pairs costs about as much as taking one key through one more class.
 _TESTS_PER_STEP = 16
 
-Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+Pairs = Iterable[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -91,27 +91,30 @@ class ShortKeys:
         sketches, budgets = self.sketches[members.rows], self.budgets[members.rows]
         for one, other in _spans(ends - partners, partners * ~goes_on):
             near = np.flatnonzero(np.bitwise_count(sketches[one] ^ sketches[other]) <= budgets[one])
-            yield from self._aligned(members[one[near]], members.rows[other[near]])
+            yield from self._aligned(members[one[near]], members[other[near]], depth)
         if goes_on.any():
             agreeing, differing = self.branches(members[goes_on], depth)
             yield from self.close_pairs(agreeing, depth + 1, is_other)
             yield from self._search(differing, depth + 1, is_other)
 
-    def _aligned(self, members: Members, others: np.ndarray) -> Pairs:
-        """Keep the pairs with enough letters in common. One that agrees in a skipped class is another group's."""
-        ones = members.rows
+    def _aligned(self, members: Members, partners: Members, depth: int) -> Pairs:
+        """Keep the pairs with enough letters in common, in the group that skipped just the classes they differ in."""
+        ones, others = members.rows, partners.rows
         total = self.lengths[ones] + self.lengths[others]
         edits = _edits_within(total, self.percent)
         hopeful = np.flatnonzero(np.bitwise_count(self.sketches[ones] ^ self.sketches[others]) <= edits)
-        for depth, hashes in enumerate(self.hashes):
-            if (is_skipped := members.skipped[hopeful] & 1 << depth > 0).any():
+        for number, hashes in enumerate(self.hashes[:depth]):
+            if (is_skipped := members.skipped[hopeful] & 1 << number > 0).any():
                 hopeful = hopeful[~is_skipped | (hashes[ones[hopeful]] != hashes[others[hopeful]])]
         for start in range(0, len(hopeful), _ALIGNMENTS_AT_ONCE):
             part = hopeful[start : start + _ALIGNMENTS_AT_ONCE]
             right = self.letters[others[part], : self.lengths[others[part]].max()]
             common = _common_subsequences(self.letters[ones[part]], self.lengths[ones[part]], right)
             close = part[total[part] - 2 * common <= edits[part]]
-            yield ones[close], others[close]
+            # Groups whose hashes collide are searched as one, and bring together pairs that belong elsewhere.
+            unequal = (1 << np.arange(depth)) @ (self.hashes[:depth, ones[close]] != self.hashes[:depth, others[close]])
+            own = close[(members.skipped[close] == unequal) & (partners.skipped[close] == unequal)]
+            yield ones[own], others[own]
 
 
 def most_edits(length: int | np.ndarray, percent: int) -> int | np.ndarray:

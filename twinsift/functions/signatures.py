@@ -20,6 +20,12 @@ _EDITS_PER_PASSAGE = 6.5
 _LONGEST_PASSAGE = 64
 _HASHES_AT_ONCE = 2**16
 
+# Characters are counted by the remainder of their code point, four counters to a word. A counter fills up with ones and
+# then with zeros again, so that every step flips one bit (a Johnson counter).
+_COUNTER_WORDS = 8
+_COUNTERS = 4 * _COUNTER_WORDS
+_COUNTER_STATES = (0xFFFF << np.arange(32) >> 16).astype(np.uint16)
+
 
 def similarity_signatures(key: Column, threshold: int) -> Column:
     """An array of hashes of which matching keys share one: surely up to ``COVERED_EDITS``, and nearly always beyond.
@@ -49,6 +55,26 @@ def allowed_edits(length: Column, other_length: Column, threshold: int) -> Colum
     return F.when(matched <= F.least(length, other_length), total - 2 * matched)
 
 
+def letter_counts(key: Column) -> Column:
+    """A narrow stand-in for a long key: its ``length``, and the ``counts`` of its letters in a few words."""
+
+    def count(keys: pa.Array) -> pa.Array:
+        texts = keys.to_numpy(zero_copy_only=False)
+        holders = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), dtype=np.int64))
+        counters = np.frombuffer("".join(texts).encode("utf-32-le"), dtype=np.uint32) % _COUNTERS
+        counts = np.bincount(holders * _COUNTERS + counters, minlength=len(texts) * _COUNTERS)
+        words = _COUNTER_STATES[counts % len(_COUNTER_STATES)].view(np.int64)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _COUNTER_WORDS, words)
+
+    return F.struct(F.length(key).alias("length"), F.arrow_udf(count, "array<bigint>")(key).alias("counts"))
+
+
+def counts_could_match(one: Column, other: Column, threshold: int) -> Column:
+    """A test on ``letter_counts`` that every matching pair passes: an unmatched character flips one of their bits."""
+    flips = sum(F.bit_count(one["counts"][word].bitwiseXOR(other["counts"][word])) for word in range(_COUNTER_WORDS))
+    return flips <= allowed_edits(one["length"], other["length"], threshold)
+
+
 def grams_and_losses(key: Column, threshold: int) -> tuple[Column, Column]:
     """Return the distinct short substrings of a key, and how many of them a matching key can lack at most.
 

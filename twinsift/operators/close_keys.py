@@ -5,6 +5,9 @@ agree in all but a few classes. Going through the classes, a group of keys branc
 next one, and one of the keys that can afford to differ in it. Groups branch before the shuffle only until they fit a
 task, and there until they are small enough to be tested pair by pair. Just the close pairs leave the task.
 
+The larger the table, the more groups a key is sent to. So the branches are searched in passes, each of which shuffles
+a few copies of the keys and frees them before the next begins.
+
 Long keys may differ in every class. They meet in tiles, and are sifted by the segments that they share.
 """
 
@@ -12,7 +15,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +37,7 @@ from twinsift.functions.edit_search import (
 )
 from twinsift.functions.signatures import scramble
 from twinsift.functions.similarity import could_match
-from twinsift.sizing import piece_size, rows_per_task, spread
+from twinsift.sizing import evened_out, piece_size, rows_per_task, spread
 from twinsift.storage import materialize
 
 _PAIRS_TYPE = "one string, other string"
@@ -40,6 +45,11 @@ _SAMPLED_KEYS = 5_000, 200_000
 _SAMPLED_KEYS_PER_TASK = 50
 # A sender packs as many members at a time as so many tasks hold.
 _TASKS_PER_SENDING = 8
+# A pass shuffles about so many copies of the keys, or as many members as so many tasks hold if that is more.
+_COPIES_PER_PASS = 4
+_TASKS_PER_PASS = 32
+# By the skipped classes, the number of a branch in depth-first order.
+_BRANCHES = np.array([int(f"{skipped:0{CLASSES}b}"[::-1], 2) for skipped in range(2**CLASSES)], np.int16)
 
 
 def longest_short_key(threshold: int) -> int:
@@ -59,29 +69,25 @@ def close_short_keys(keys: DataFrame, others: DataFrame | None, threshold: int)
 
     Both tables are stored and hold each ``match_key`` once. Without ``others``, the keys are paired among themselves.
     """
-    spark, longest, percent = keys.sparkSession, longest_short_key(threshold), _percent(threshold)
+    longest, percent = longest_short_key(threshold), _percent(threshold)
     has_sides = others is not None
     listed = keys.selectExpr("match_key", "false AS is_other")
     listed = listed.union(others.selectExpr("match_key", "true")) if has_sides else listed
     listed = listed.where(F.length("match_key") <= longest + most_edits(longest, percent))
-    routes = _Routes.fit(listed, percent)
 
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = (pa.ipc.open_stream(parcel.as_buffer()).read_all() for batch in parcels for parcel in batch["parcel"])
-        texts, *columns = (column.combine_chunks() for column in pa.concat_tables(opened).columns)
-        is_other, groups, skipped, depths = (column.to_numpy(zero_copy_only=False) for column in columns)
-        spelled = ShortKeys(texts, routes.class_of, percent)
-        members = Members(np.arange(len(texts)), scramble(groups.astype(np.uint64)), skipped)
-        for depth in np.unique(depths).tolist():
-            pairs = spelled.close_pairs(members[depths == depth], depth, is_other if has_sides else None)
-            yield from _as_batches(pairs, texts, texts)
+    def one_pass(routes: _Routes) -> DataFrame:
+        def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return routes.search(parcels, has_sides)
+
+        parcels = spread(listed).mapInArrow(routes.send, "task int, parcel binary")
+        found = parcels.repartitionById(routes.tasks, "task").groupBy("task").applyInArrow(search, _PAIRS_TYPE)
+        found = found.where(F.least(F.length("one"), F.length("other")) <= longest)
+        if not has_sides:
+            found = found.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        return materialize(found)
 
-    parcels = spread(listed).mapInArrow(routes.send, "task int, parcel binary")
-    found = parcels.repartitionById(routes.tasks, "task").groupBy("task").applyInArrow(search, _PAIRS_TYPE)
-    found = found.where(F.least(F.length("one"), F.length("other")) <= longest)
-    if not has_sides:
-        found = found.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(found.distinct())
+    stored = map(one_pass, _Routes.for_passes(listed, percent))
+    return evened_out(reduce(lambda so_far, more: so_far.union(more), stored))
 
 
 def close_long_keys(keys: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
@@ -114,11 +120,14 @@ class _Routes:
     class_of: np.ndarray
     # The groups that don't fit a task, with the tiles to cut them into if no class is left.
     crowded: dict[int, int] = field(default_factory=dict)
+    # The branches that this pass searches.
+    branches: range = range(2**CLASSES)
     tasks: int = 1
     keys_per_sending: int = 1
 
     @classmethod
-    def fit(cls, keys: DataFrame, percent: int) -> _Routes:
+    def for_passes(cls, keys: DataFrame, percent: int) -> Iterator[_Routes]:
+        """Divide all branches among passes with about equally many members."""
         spark, total = keys.sparkSession, max(keys.count(), 1)
         capacity = piece_size(spark, total)
         fraction = min(float(np.clip(_SAMPLED_KEYS_PER_TASK * total / capacity, *_SAMPLED_KEYS)) / total, 1.0)
@@ -133,10 +142,16 @@ class _Routes:
             if depth < CLASSES:
                 agreeing, differing = spelled.branches(members[np.isin(members.groups, groups[is_crowded])], depth)
                 members = agreeing + differing
-        copies = max(len(routes._place(sample)[1]) / max(len(sample), 1), 1)
-        routes.tasks = math.ceil(2 * total * copies / piece_size(spark, math.ceil(total * copies)))
-        routes.keys_per_sending = math.ceil(_TASKS_PER_SENDING * rows_per_task(spark) / copies)
-        return routes
+
+        branches = np.sort(_BRANCHES[routes._place(sample)[0].skipped])
+        weight, most_rows = total / max(len(sample), 1), rows_per_task(spark)
+        passes = math.ceil(len(branches) * weight / max(_COPIES_PER_PASS * total, _TASKS_PER_PASS * most_rows))
+        cuts = {int(branches[len(branches) * number // passes]) for number in range(1, passes)}
+        for start, stop in pairwise(sorted({0, *cuts, 2**CLASSES})):
+            sent = max(math.ceil(np.count_nonzero((branches >= start) & (branches < stop)) * weight), total)
+            tasks = math.ceil(2 * sent / piece_size(spark, sent))
+            keys_per_sending = min(math.ceil(_TASKS_PER_SENDING * most_rows * total / sent), most_rows)
+            yield replace(routes, branches=range(start, stop), tasks=tasks, keys_per_sending=keys_per_sending)
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn keys into compressed parcels, each with many members for one ``task``."""
@@ -149,34 +164,55 @@ class _Routes:
         if waiting:
             yield from self._parcels(pa.concat_batches(waiting))
 
+    def search(self, parcels: Iterator[pa.RecordBatch], has_sides: bool) -> Iterator[pa.RecordBatch]:
+        """Turn the parcels of one task into its close pairs. No other task or pass finds the same ones."""
+        opened = (pa.ipc.open_stream(parcel.as_buffer()).read_all() for batch in parcels for parcel in batch["parcel"])
+        texts, *columns = (column.combine_chunks() for column in pa.concat_tables(opened).columns)
+        is_other, groups, skipped, depths, own, opposite = (column.to_numpy(zero_copy_only=False) for column in columns)
+        spelled = ShortKeys(texts, self.class_of, self.percent)
+        members = Members(np.arange(len(texts)), scramble(groups.astype(np.uint64)), skipped)
+        for depth in np.unique(depths).tolist():
+            for one, other in spelled.close_pairs(members[depths == depth], depth, is_other if has_sides else None):
+                # Two keys of one tile are together in all its groups, but face each other in only one.
+                facing = (own[one] == opposite[other]) & (own[other] == opposite[one])
+                yield from _as_batches([(one[facing], other[facing])], texts, texts)
+
     def _parcels(self, keys: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        members, depths = self._place(keys["match_key"])
+        members, depths, tiles = self._place(keys["match_key"])
         packed = np.sort(members.groups >> 32 << 32 | np.arange(len(depths), dtype=np.uint64))
         tasks, starts = np.unique((packed >> 32) * self.tasks >> 32, return_index=True)
         options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for task, places in zip(tasks.tolist(), np.split(packed.astype(np.uint32), starts[1:])):
             sent, sink = members[places], pa.BufferOutputStream()
             columns = [*keys.take(sent.rows).columns, sent.groups.astype(np.uint32), sent.skipped, depths[places]]
-            content = pa.record_batch(columns, [*keys.column_names, "group", "skipped", "depth"])
+            names = [*keys.column_names, "group", "skipped", "depth", "own_tile", "opposite_tile"]
+            content = pa.record_batch([*columns, *tiles.take(places, axis=1)], names)
             with pa.ipc.new_stream(sink, content.schema, options=options) as stream:
                 stream.write(content)
             yield pa.record_batch({"task": pa.array([task], pa.int32()), "parcel": [sink.getvalue().to_pybytes()]})
 
-    def _place(self, keys: pa.Array) -> tuple[Members, np.ndarray]:
-        """List each key in every group that fits a task, and tell how many classes each of those has behind it."""
+    def _place(self, keys: pa.Array) -> tuple[Members, np.ndarray, np.ndarray]:
+        """List each key in every group of this pass that fits a task, with the classes behind it and its two tiles."""
         spelled, members = ShortKeys(keys, self.class_of, self.percent), _in_one_group(len(keys))
         crowded, placed, ends = np.fromiter(self.crowded, np.uint64), _in_one_group(0), []
         for depth in range(CLASSES):
             goes_on = np.isin(members.groups, crowded)
-            placed += members[~goes_on]
+            placed += self._in_this_pass(members[~goes_on], classes_left=0)
             ends.append(len(placed.rows))
             agreeing, differing = spelled.branches(members[goes_on], depth)
-            members = agreeing + differing
-        placed += self._in_tiles(members, spelled)
-        return placed, np.repeat(np.arange(CLASSES + 1, dtype=np.int8), np.diff([0, *ends, len(placed.rows)]))
-
-    def _in_tiles(self, members: Members, spelled: ShortKeys) -> Members:
-        """Replace each crowded group by a group for every two of its tiles."""
+            members = self._in_this_pass(agreeing + differing, classes_left=CLASSES - depth - 1)
+        tiled, tiles = self._in_tiles(members, spelled)
+        placed += tiled
+        depths = np.repeat(np.arange(CLASSES + 1, dtype=np.int8), np.diff([0, *ends, len(placed.rows)]))
+        return placed, depths, np.pad(tiles, ((0, 0), (ends[-1], 0)))
+
+    def _in_this_pass(self, members: Members, classes_left: int) -> Members:
+        """Keep the members that can still reach one of this pass's branches."""
+        first = _BRANCHES[members.skipped]
+        return members[(first + 2**classes_left > self.branches.start) & (first < self.branches.stop)]
+
+    def _in_tiles(self, members: Members, spelled: ShortKeys) -> tuple[Members, np.ndarray]:
+        """Replace each crowded group by a group for every two of its tiles: a member's own, and the opposite one."""
         groups, numbers = np.unique(members.groups, return_inverse=True)
         counts = np.array([self.crowded.get(group, 1) for group in groups.tolist()], np.int64)[numbers]
         words = spelled.letters[members.rows].view(np.uint64)
@@ -184,7 +220,8 @@ class _Routes:
         opposite = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
         cells = (np.minimum(own, opposite) << 32 | np.maximum(own, opposite)).astype(np.uint64)
         copied = members[np.repeat(np.arange(len(counts)), counts)]
-        return Members(copied.rows, scramble(copied.groups + cells), copied.skipped)
+        tiles = np.array([own, opposite], np.int16)
+        return Members(copied.rows, scramble(copied.groups + cells), copied.skipped), tiles
 
 
 def _balanced_classes(sample: pa.Array) -> np.ndarray:

@@ -1,8 +1,9 @@
 """Similarity joins: matching keys wherever they sort.
 
 Both work on different keys, and verify the candidates with the match rule, so no reported pair is false. Short keys
-meet in ``close_keys``, which misses none. Long ones are joined on signatures, of which the crowded ones are salted. For
-joins that miss no pair at all, see ``blocking``.
+meet in ``close_keys``, which misses none. Long ones are joined on signatures, of which the crowded ones are salted.
+Unrelated ones that share a signature by chance grow with the square of their number, so the self-join drops them by
+their letter counts. For joins that miss no pair at all, see ``blocking``.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinsift.functions.columns import named
-from twinsift.functions.signatures import similarity_signatures
-from twinsift.functions.similarity import DEFAULT_THRESHOLD, match_scores
+from twinsift.functions.signatures import counts_could_match, letter_counts, similarity_signatures
+from twinsift.functions.similarity import DEFAULT_THRESHOLD, could_match, match_scores
 from twinsift.operators.close_keys import close_short_keys, long_keys
 from twinsift.operators.keys import distinct_keys
 from twinsift.operators.linking import attach_links
-from twinsift.operators.skew import look_up_ends, salted_join, salted_repartition
+from twinsift.operators.skew import look_up, look_up_ends, salted_join, salted_repartition
 from twinsift.sizing import spread
 from twinsift.storage import materialize, stored_result
 
@@ -38,7 +39,8 @@ def all_matching_pairs(keyed: DataFrame, id_column: str, threshold: int = DEFAUL
     keys = distinct_keys(keyed, id_column)
     long = materialize(long_keys(keys, threshold).drop("key_rows"))
     candidates = stored_result(keys.sparkSession, lambda: _sharing_a_signature(long, threshold))
-    long_pairs = materialize(look_up_ends(candidates, long, "lowest_id").selectExpr(*_AS_ONE_AND_OTHER))
+    with_texts = look_up_ends(spread(candidates), long, "lowest_id").selectExpr(*_AS_ONE_AND_OTHER)
+    long_pairs = materialize(with_texts.where(could_match(F.col("one"), F.col("other"), threshold)))
     pairs = spread(close_short_keys(keys, None, threshold)).union(spread(long_pairs))
     return verified_pairs(pairs, F.col("one"), F.col("other"), threshold)
 
@@ -78,9 +80,14 @@ def _long_candidates(keys: DataFrame, others: DataFrame, threshold: int) -> Data
 
 
 def _sharing_a_signature(keys: DataFrame, threshold: int) -> DataFrame:
-    """The different pairs of ``low_id`` and ``high_id`` within one stored table of keys."""
+    """The different pairs of ``low_id`` and ``high_id`` in one stored table of keys whose letter counts are close."""
     shared = materialize(without_lone_signatures(keys, lambda some: _signed(some, threshold)))
-    return _colliding(shared, "low_id", shared, "high_id").where("low_id < high_id")
+    counted = keys.select(F.col("lowest_id").alias("id"), letter_counts(F.col("match_key")).alias("letters"))
+    described = look_up(shared, materialize(counted), "id", spread_by="signature")
+    low, high = (described.selectExpr("signature", f"id AS {end}_id", f"letters AS {end}") for end in ("low", "high"))
+    met = salted_join(low, high, "signature", spread_by="low_id", fan_out=_SIGNATURE_FAN_OUT, keys_from=shared)
+    close = met.where(F.expr("low_id < high_id") & counts_could_match(F.col("low"), F.col("high"), threshold))
+    return close.select("low_id", "high_id").distinct()
 
 
 def _signed(keys: DataFrame, threshold: int) -> DataFrame:

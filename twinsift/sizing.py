@@ -66,6 +66,15 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored if is_wide else stored.repartition(cores)
 
 
+def evened_out(stored: DataFrame) -> DataFrame:
+    """Deal a stored table out anew ahead of costly per-row work, if its scan gives one task too large a share."""
+    spark = stored.sparkSession
+    sizes = stored.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, most = (figure or 0 for figure in sizes.agg(F.sum("count"), F.max("count")).first())
+    is_even = most <= 2 * max(total / spark.sparkContext.defaultParallelism, _SMALLEST_USEFUL_TASK)
+    return stored if is_even else stored.repartition(shuffle_width(spark))
+
+
 def measure(stored: DataFrame) -> tuple[int, int]:
     """Return the rows of a stored table and about how many bytes they take in memory."""
     widths = (_width(named(field.name), field.dataType) for field in stored.schema)
